@@ -59,18 +59,18 @@ def rejected_activities(feed: DataFrame) -> DataFrame:
     return latest.filter(~_readable(latest)).withColumn("reason", reason)
 
 
-def normalize_activities(feed: DataFrame) -> DataFrame:
-    """Run rows from raw activity summaries.
-
-    Runs only, the latest fetch per id, metric units rounded as stored (exact
-    binary value to 2 decimals, ties to even), pace from the rounded values,
-    missing elevation as 0, and the start point from the route.
+def normalize_rows(rows: DataFrame) -> DataFrame:
+    """Run-row columns for raw activity rows, plus ``fetched_at`` and ``readable``.
+
+    Metric units are rounded as stored (exact binary value to 2 decimals, ties
+    to even), pace comes from the rounded values, missing elevation is 0 and
+    the start point comes from the route. ``readable`` is false when the start
+    time cannot be read or distance or moving time is missing; such rows are
+    set aside by the merge.
     """
-    latest = _latest_runs(feed)
-    readable = latest.filter(_readable(latest))
     km = round_exact(F.col("distance") / 1000.0, 2)
     minutes = round_exact(F.col("moving_time") / 60.0, 2)
-    shaped = readable.select(
+    shaped = rows.select(
         F.col("id").alias("activity_id"), "athlete_id",
         local_time(F.col("start_date_local")).alias("start_date_local"),
         F.col("name").alias("run_name"), km.alias("distance_km"),
@@ -78,7 +78,8 @@ def normalize_activities(feed: DataFrame) -> DataFrame:
         F.coalesce(round_exact(F.col("total_elevation_gain"), 2), F.lit(0.0))
         .alias("total_elevation_gain_m"),
         F.col("map.summary_polyline").alias("summary_polyline"),
-        "average_heartrate", "max_heartrate")
+        "average_heartrate", "max_heartrate", "fetched_at",
+        _readable(rows).alias("readable"))
     lat, lon = polyline.first_point(F.col("summary_polyline"))
     return shaped.select(
         "activity_id", "athlete_id", "start_date_local", "run_name", "distance_km",
@@ -87,7 +88,20 @@ def normalize_activities(feed: DataFrame) -> DataFrame:
                round_exact(F.col("moving_time_min") / F.col("distance_km"), 2))
         .alias("pace_min_per_km"),
         "total_elevation_gain_m", "summary_polyline", "average_heartrate", "max_heartrate",
-        lat.alias("latitude"), lon.alias("longitude"))
+        lat.alias("latitude"), lon.alias("longitude"), "fetched_at", "readable")
+
+
+RUN_COLUMNS = ["activity_id", "athlete_id", "start_date_local", "run_name", "distance_km",
+               "moving_time_min", "pace_min_per_km", "total_elevation_gain_m",
+               "summary_polyline", "average_heartrate", "max_heartrate", "latitude",
+               "longitude"]
+
+
+def normalize_activities(feed: DataFrame) -> DataFrame:
+    """Run rows from raw activity summaries: runs only, the latest fetch per id,
+    readable rows only (see :func:`normalize_rows`)."""
+    rows = normalize_rows(_latest_runs(feed))
+    return rows.filter(F.col("readable")).select(*RUN_COLUMNS)
 
 
 def sync_window(feed: DataFrame, limit: int | None = 30) -> DataFrame:

@@ -8,6 +8,7 @@ cut long lineages (iterative clustering).
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -42,9 +43,12 @@ def shared_dir(spark: SparkSession) -> str:
     if not path:
         path = spark.sparkContext.getCheckpointDir()
     if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; jobs that write tables or cut "
-            "lineage need a shared folder")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; jobs that write tables or cut "
+                "lineage need a folder every executor can reach")
+        # A local session runs on one machine, so a private folder is shared.
+        path = tempfile.mkdtemp(prefix="stridelab-")
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")
