@@ -108,3 +108,92 @@ def dashboard_refresh(spark: SparkSession, root: str,
     listing = write_new_version(reports.run_table(runs, fresh), "run_table")
     runs.unpersist()
     return listing
+
+
+# DuckDB statements of the same results, over views named like the tables.
+
+_FEATURE_NAMES = ops.FEATURES
+
+RUN_FEATURES_SQL = """
+WITH k AS (
+  SELECT *, heartrate - LAG(heartrate) OVER (PARTITION BY activity_id
+                                             ORDER BY time_sec, stream_index) AS dhr,
+         1000.0 / (60.0 * velocity_smooth) AS p
+  FROM run_streams
+  WHERE velocity_smooth > 0 AND velocity_smooth < 20 AND heartrate > 0 AND heartrate < 250),
+a AS (
+  SELECT activity_id, COUNT(*) AS n, COUNT(*) FILTER (WHERE heartrate > 141) AS hi,
+         COUNT(*) FILTER (WHERE dhr > 15) AS spikes, stddev_pop(p) AS sdp, AVG(p) AS mp,
+         stddev_pop(heartrate) AS sdh, AVG(velocity_smooth) AS av, AVG(heartrate) AS ah
+  FROM k GROUP BY activity_id),
+s AS (
+  SELECT activity_id, av, ah,
+         CASE WHEN n > 10 THEN LEAST(sdp / mp, 2.0) END AS pace_cv,
+         CASE WHEN n > 10 AND ah BETWEEN 50 AND 220 THEN LEAST(sdh / ah, 1.0) END AS hr_cv,
+         spikes / n AS spike_rate, hi / n AS high_pct,
+         CASE WHEN hi = 0 THEN 0.0 WHEN n - hi = 0 THEN NULL ELSE hi / (n - hi) END AS wrr
+  FROM a),
+j AS (
+  SELECT r.activity_id, r.athlete_id, r.distance_km, r.moving_time_min AS duration_min,
+         COALESCE(r.pace_min_per_km,
+                  CASE WHEN s.av > 0 THEN 1000.0 / (60.0 * s.av) END) AS avg_pace,
+         COALESCE(r.total_elevation_gain_m, 0.0) AS elevation_gain,
+         COALESCE(r.average_heartrate, s.ah) AS avg_hr,
+         COALESCE(s.pace_cv, 0.0) AS pace_variability, COALESCE(s.hr_cv, 0.0) AS hr_variability,
+         COALESCE(s.spike_rate, 0.0) AS effort_spikes,
+         COALESCE(s.high_pct, 0.0) AS high_intensity_time,
+         COALESCE(s.wrr, 0.0) AS work_rest_ratio
+  FROM runs r LEFT JOIN s USING (activity_id)
+  WHERE r.start_date_local >= TIMESTAMP '2020-01-01 00:00:00'),
+pm AS (SELECT athlete_id, median(avg_pace) AS m FROM j GROUP BY 1),
+d AS (
+  SELECT j.*, j.avg_pace / NULLIF(pm.m, 0) AS pace_per_km_norm,
+         j.distance_km / NULLIF(j.duration_min / 60.0, 0) AS distance_duration_ratio,
+         CASE WHEN j.avg_hr > 0 THEN j.avg_hr / 185.0 ELSE 0.0 END AS hr_intensity,
+         0.4 * j.pace_variability + 0.3 * j.hr_variability + 0.3 * j.effort_spikes
+           AS variability_score
+  FROM j LEFT JOIN pm USING (athlete_id)),
+f AS (SELECT *, 0.6 * hr_intensity + 0.4 * high_intensity_time AS intensity_score FROM d),
+med AS (SELECT athlete_id, """ + ", ".join(
+    f"median({c}) AS m_{c}" for c in _FEATURE_NAMES) + """ FROM f GROUP BY 1)
+SELECT f.activity_id, f.athlete_id, """ + ", ".join(
+    f"COALESCE(f.{c}, med.m_{c}) AS {c}" for c in _FEATURE_NAMES) + """
+FROM f LEFT JOIN med USING (athlete_id)
+"""
+
+RULE_LABELS_SQL = f"""
+WITH f AS ({RUN_FEATURES_SQL}),
+c AS (
+  SELECT activity_id, athlete_id,
+    CASE
+      WHEN distance_km >= 15 THEN 1
+      WHEN distance_km <= 6 AND variability_score > 0.25 AND work_rest_ratio > 0.23
+           AND high_intensity_time > 0.18 THEN 2
+      WHEN distance_km <= 6 AND variability_score > 0.3 AND avg_pace < 5.5
+           AND intensity_score < 0.5 THEN 3
+      WHEN distance_km <= 6 AND variability_score < 0.2 AND intensity_score < 0.6 THEN 4
+      WHEN distance_km >= 5 AND avg_pace >= 5.5 AND avg_pace <= 6.3
+           AND variability_score < 0.25 THEN 5
+      WHEN distance_km > 4 AND distance_km <= 12 AND variability_score > 0.4 THEN 6
+      WHEN distance_km <= 8 AND intensity_score > 0.75 THEN 7
+      WHEN distance_km > 6 AND variability_score > 0.3 AND intensity_score > 0.5 THEN 8
+      WHEN distance_km <= 6 AND variability_score > 0.3 AND intensity_score < 0.5 THEN 9
+    END AS rule
+  FROM f)
+SELECT activity_id, athlete_id, CAST(rule AS INTEGER) AS rule,
+       CASE rule WHEN 1 THEN 'long run' WHEN 2 THEN 'interval' WHEN 3 THEN 'interval'
+                 WHEN 4 THEN 'easy run' WHEN 5 THEN 'tempo run' WHEN 6 THEN 'tempo run'
+                 WHEN 7 THEN 'speed work' WHEN 8 THEN 'tempo run' WHEN 9 THEN 'interval'
+       END AS run_type
+FROM c
+"""
+
+STORE_RULE_LABELS_SQL = f"""
+WITH labels AS (SELECT * FROM ({RULE_LABELS_SQL}) WHERE run_type IS NOT NULL)
+SELECT activity_id, athlete_id, run_type, classified_at FROM run_types
+WHERE activity_id NOT IN (SELECT activity_id FROM labels)
+UNION ALL
+SELECT activity_id, athlete_id, run_type,
+       TIMESTAMPTZ '2025-06-01 00:00:00+00' AS classified_at
+FROM labels
+"""

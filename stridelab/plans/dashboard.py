@@ -113,3 +113,99 @@ def run_detail(spark: SparkSession, root: str) -> DataFrame:
     """Every run with its stored label and complete weather."""
     return lookups.run_detail(_runs(spark, root), load_table(spark, root, "weather_by_run"),
                               load_table(spark, root, "run_types"))
+
+
+# DuckDB statements of the same results, over views named like the tables.
+# They state each result independently of the Spark plan and are compared with
+# it in the tests.
+
+RUNS_SINCE_CUTOFF_SQL = """
+SELECT * FROM runs WHERE start_date_local >= TIMESTAMP '2020-01-01 00:00:00'
+"""
+
+CALENDAR_BUCKETS_SQL = """
+SELECT activity_id, athlete_id,
+       CAST(date_trunc('week', start_date_local) AS DATE) AS week_start,
+       strftime(start_date_local, '%Y-%m') AS year_month
+FROM runs WHERE start_date_local IS NOT NULL
+"""
+
+MONTHLY_TRENDS_SQL = """
+SELECT athlete_id, strftime(start_date_local, '%Y-%m') AS year_month,
+       COALESCE(SUM(distance_km), 0.0) AS total_km, AVG(pace_min_per_km) AS mean_pace
+FROM runs WHERE start_date_local >= TIMESTAMP '2020-01-01 00:00:00'
+GROUP BY 1, 2
+"""
+
+WEEKLY_DISTANCE_SQL = """
+WITH weekly AS (
+  SELECT athlete_id, CAST(date_trunc('week', start_date_local) AS DATE) AS week_start,
+         COALESCE(SUM(distance_km), 0.0) AS total_km, COUNT(distance_km) AS n_runs
+  FROM runs WHERE start_date_local >= TIMESTAMP '2020-01-01 00:00:00'
+  GROUP BY 1, 2)
+SELECT athlete_id, week_start, total_km, n_runs,
+       SUM(total_km) OVER (PARTITION BY athlete_id ORDER BY week_start
+                           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cumulative_km
+FROM weekly
+"""
+
+LAST_RUN_SQL = """
+SELECT athlete_id, MAX(start_date_local) AS last_start
+FROM runs WHERE start_date_local >= TIMESTAMP '2020-01-01 00:00:00'
+GROUP BY 1
+"""
+
+RELATIVE_PACE_SQL = """
+WITH r AS (SELECT * FROM runs WHERE start_date_local >= TIMESTAMP '2020-01-01 00:00:00'),
+     m AS (SELECT athlete_id, quantile_cont(pace_min_per_km, 0.5) AS m FROM r GROUP BY 1)
+SELECT r.activity_id, r.athlete_id, r.pace_min_per_km,
+       r.pace_min_per_km / NULLIF(m.m, 0) AS relative_pace
+FROM r LEFT JOIN m USING (athlete_id)
+"""
+
+RUN_TYPE_COUNTS_SQL = """
+SELECT r.athlete_id, t.run_type, COUNT(*) AS n_runs
+FROM runs r JOIN run_types t USING (activity_id)
+WHERE r.start_date_local >= TIMESTAMP '2020-01-01 00:00:00'
+GROUP BY 1, 2
+"""
+
+RUN_TYPE_SUMMARY_SQL = """
+SELECT r.athlete_id, t.run_type, COUNT(*) AS n_runs,
+       ROUND(SUM(r.distance_km), 2) AS total_km, ROUND(AVG(r.distance_km), 2) AS mean_km,
+       ROUND(AVG(r.moving_time_min), 2) AS mean_minutes,
+       ROUND(AVG(r.pace_min_per_km), 2) AS mean_pace
+FROM runs r JOIN run_types t USING (activity_id)
+WHERE r.start_date_local >= TIMESTAMP '2020-01-01 00:00:00'
+GROUP BY 1, 2
+"""
+
+WEEKLY_TYPE_MIX_SQL = """
+SELECT r.athlete_id, CAST(date_trunc('week', r.start_date_local) AS DATE) AS week_start,
+       t.run_type, COUNT(*) AS n_runs
+FROM runs r JOIN run_types t USING (activity_id)
+WHERE r.start_date_local >= TIMESTAMP '2020-01-01 00:00:00'
+GROUP BY 1, 2, 3
+"""
+
+RUNS_WITH_WEATHER_SQL = """
+SELECT r.activity_id, r.athlete_id, r.start_date_local, w.temp_c, w.humidity_pct
+FROM runs r LEFT JOIN weather_by_run w USING (activity_id)
+"""
+
+RUNS_WITH_READINESS_SQL = """
+SELECT r.activity_id, r.athlete_id, CAST(r.start_date_local AS DATE) AS day, d.score
+FROM runs r LEFT JOIN readiness d
+  ON d.athlete_id = r.athlete_id
+ AND CAST(d.timestamp AS DATE) = CAST(r.start_date_local AS DATE)
+"""
+
+RUN_DETAIL_SQL = """
+SELECT r.activity_id, r.athlete_id, r.run_name, r.start_date_local,
+       COALESCE(t.run_type, 'unknown') AS run_type,
+       CASE WHEN w.temp_c IS NOT NULL AND w.humidity_pct IS NOT NULL THEN w.temp_c END AS temp_c,
+       CASE WHEN w.temp_c IS NOT NULL AND w.humidity_pct IS NOT NULL
+            THEN w.humidity_pct END AS humidity_pct
+FROM runs r LEFT JOIN run_types t USING (activity_id)
+LEFT JOIN weather_by_run w USING (activity_id)
+"""

@@ -45,3 +45,108 @@ def samples_with_stats(spark: SparkSession, root: str) -> DataFrame:
 def run_profiles(spark: SparkSession, root: str) -> DataFrame:
     """Distance-indexed smoothed pace and heart-rate profile of every run."""
     return ops.run_profiles(_samples(spark, root))
+
+
+# DuckDB statements of the same results, over views named like the tables.
+
+_FEATURES_KEEP = ("velocity_smooth > 0 AND velocity_smooth < 20 "
+                  "AND heartrate > 0 AND heartrate < 250")
+_STRICT_KEEP = ("velocity_smooth > 0.5 AND velocity_smooth < 15 "
+                "AND heartrate >= 60 AND heartrate <= 220")
+
+VALID_SAMPLES_SQL = f"SELECT * FROM run_streams WHERE {_FEATURES_KEEP}"
+
+STREAM_PACE_SQL = """
+SELECT activity_id, stream_index, time_sec,
+       CASE WHEN velocity_smooth > 0 THEN 1000.0 / (60.0 * velocity_smooth) END
+         AS pace_min_per_km
+FROM run_streams
+"""
+
+HEART_RATE_DELTAS_SQL = f"""
+SELECT activity_id, stream_index, time_sec, heartrate,
+       heartrate - LAG(heartrate) OVER (PARTITION BY activity_id
+                                        ORDER BY time_sec, stream_index) AS hr_delta
+FROM run_streams WHERE {_FEATURES_KEEP}
+"""
+
+STREAM_FEATURES_SQL = f"""
+WITH k AS (
+  SELECT *, heartrate - LAG(heartrate) OVER (PARTITION BY activity_id
+                                             ORDER BY time_sec, stream_index) AS dhr,
+         1000.0 / (60.0 * velocity_smooth) AS p
+  FROM run_streams WHERE {_FEATURES_KEEP}),
+a AS (
+  SELECT activity_id, MAX(athlete_id) AS athlete_id, COUNT(*) AS n,
+         COUNT(*) FILTER (WHERE heartrate > 141) AS hi,
+         COUNT(*) FILTER (WHERE dhr > 15) AS spikes,
+         stddev_pop(p) AS sdp, AVG(p) AS mp, stddev_pop(heartrate) AS sdh,
+         AVG(velocity_smooth) AS avg_velocity_smooth, AVG(heartrate) AS avg_heartrate_stream
+  FROM k GROUP BY activity_id)
+SELECT activity_id, athlete_id,
+       CASE WHEN n > 10 THEN LEAST(sdp / mp, 2.0) END AS pace_cv,
+       CASE WHEN n > 10 AND avg_heartrate_stream BETWEEN 50 AND 220
+            THEN LEAST(sdh / avg_heartrate_stream, 1.0) END AS hr_cv,
+       spikes / n AS effort_spike_rate, hi / n AS high_intensity_pct,
+       CASE WHEN hi = 0 THEN 0.0 WHEN n - hi = 0 THEN NULL ELSE hi / (n - hi) END
+         AS work_rest_ratio,
+       avg_velocity_smooth, avg_heartrate_stream
+FROM a
+"""
+
+STREAM_FEATURES_STRICT_SQL = f"""
+WITH k AS (
+  SELECT *, heartrate - LAG(heartrate) OVER (PARTITION BY activity_id
+                                             ORDER BY time_sec, stream_index) AS dhr
+  FROM run_streams WHERE {_STRICT_KEEP}),
+a AS (
+  SELECT activity_id, MAX(athlete_id) AS athlete_id, COUNT(*) AS n,
+         COUNT(*) FILTER (WHERE heartrate > 141) AS hi,
+         COUNT(*) FILTER (WHERE dhr > 10) AS spikes,
+         stddev_pop(velocity_smooth) AS sdv, stddev_pop(heartrate) AS sdh,
+         AVG(velocity_smooth) AS avg_velocity_smooth, AVG(heartrate) AS avg_heartrate_stream
+  FROM k GROUP BY activity_id)
+SELECT activity_id, athlete_id,
+       LEAST(sdv / avg_velocity_smooth, 1.5) AS pace_cv,
+       LEAST(sdh / avg_heartrate_stream, 0.8) AS hr_cv,
+       spikes / n AS effort_spike_rate, hi / n AS high_intensity_pct,
+       CASE WHEN n - hi = 0 THEN 0.0 ELSE hi / (n - hi) END AS work_rest_ratio,
+       avg_velocity_smooth, avg_heartrate_stream
+FROM a WHERE n > 20
+"""
+
+SAMPLES_WITH_STATS_SQL = f"""
+WITH k AS (SELECT * FROM run_streams WHERE {_STRICT_KEEP}),
+s AS (
+  SELECT activity_id, COUNT(*) AS total_points, AVG(velocity_smooth) AS avg_velocity,
+         AVG(heartrate) AS avg_hr, stddev_pop(velocity_smooth) AS vel_stddev,
+         stddev_pop(heartrate) AS hr_stddev
+  FROM k GROUP BY activity_id HAVING COUNT(*) > 20)
+SELECT k.activity_id, k.time_sec, k.heartrate, k.velocity_smooth,
+       k.heartrate - LAG(k.heartrate) OVER (PARTITION BY k.activity_id
+                                            ORDER BY k.time_sec, k.stream_index) AS hr_change,
+       s.total_points, s.avg_velocity, s.avg_hr, s.vel_stddev, s.hr_stddev
+FROM k JOIN s USING (activity_id)
+"""
+
+RUN_PROFILES_SQL = """
+WITH d AS (
+  SELECT activity_id, athlete_id, stream_index, time_sec, heartrate, velocity_smooth AS v,
+         1000.0 / (60.0 * velocity_smooth) AS pace
+  FROM run_streams
+  WHERE velocity_smooth > 0 AND heartrate > 60 AND heartrate < 220
+    AND 1000.0 / (60.0 * velocity_smooth) > 2 AND 1000.0 / (60.0 * velocity_smooth) < 20),
+g AS (
+  SELECT *, COALESCE(time_sec - LAG(time_sec) OVER (PARTITION BY activity_id
+                                                    ORDER BY time_sec, stream_index), 0) AS dt
+  FROM d),
+i AS (
+  SELECT *, SUM(v * dt / 1000.0) OVER (PARTITION BY activity_id ORDER BY time_sec, stream_index
+                                       ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS km
+  FROM g)
+SELECT activity_id, athlete_id, time_sec, km, pace, heartrate,
+       AVG(pace) OVER w AS smoothed_pace, AVG(heartrate) OVER w AS smoothed_hr
+FROM i WHERE pace > 3 AND pace < 12
+WINDOW w AS (PARTITION BY activity_id ORDER BY time_sec, stream_index
+             ROWS BETWEEN 6 PRECEDING AND CURRENT ROW)
+"""

@@ -155,3 +155,149 @@ def weather_changes(spark: SparkSession, root: str, now: dt.datetime = DEFAULT_N
             .groupBy("athlete_id")
             .agg(F.count_if(F.col("reason") == "missing").alias("inserted"),
                  F.count_if(F.col("reason") == "incomplete").alias("updated")))
+
+
+# DuckDB statements of the same results, over views named like the tables.
+
+_BATCH_IDS = """
+SELECT * FROM (
+  SELECT * FROM activity_feed WHERE type = 'Run'
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY fetched_at DESC) = 1)
+WHERE length(start_date_local) >= 19
+  AND try_strptime(substr(start_date_local, 1, 19), '%Y-%m-%dT%H:%M:%S') IS NOT NULL
+  AND distance IS NOT NULL AND moving_time IS NOT NULL
+"""
+
+_UNWRAPPED = """
+SELECT athlete_id, kind, day, ts AS timestamp, score, total_sleep_duration, sleep_minutes,
+       record_id
+FROM (
+  SELECT athlete_id, kind,
+         COALESCE(CAST(try_strptime(r['day'], '%Y-%m-%d') AS DATE), CAST(ts AS DATE)) AS day,
+         ts, r['score'] AS score, r['total_sleep_duration'] AS total_sleep_duration,
+         r['duration'] / 60.0 AS sleep_minutes, r['record_id'] AS record_id
+  FROM (
+    SELECT athlete_id, kind, r,
+           COALESCE(
+             CASE WHEN length(r['timestamp']) >= 19 THEN
+               try_strptime(substr(r['timestamp'], 1, 19), '%Y-%m-%dT%H:%M:%S') END,
+             try_strptime(r['day'], '%Y-%m-%d'),
+             CASE WHEN length(r['bedtime_start']) >= 19 THEN
+               try_strptime(substr(r['bedtime_start'], 1, 19), '%Y-%m-%dT%H:%M:%S') END) AS ts
+    FROM (
+      SELECT athlete_id, kind, unnest(data) AS r
+      FROM wearable_feed WHERE len(data) > 0
+      QUALIFY row_number() OVER (PARTITION BY athlete_id, kind ORDER BY fetched_at DESC) = 1)))
+WHERE day BETWEEN DATE '2025-05-25' AND DATE '2025-06-01'
+"""
+
+_EXPLODED_STREAMS = """
+SELECT activity_id, athlete_id, CAST(i AS INTEGER) AS stream_index,
+       heartrate[i + 1] AS heartrate, velocity_smooth[i + 1] AS velocity_smooth,
+       time[i + 1] AS time_sec, distance[i + 1] AS distance_m
+FROM (
+  SELECT *, unnest(range(n)) AS i FROM (
+    SELECT *, LEAST(len(time),
+                    CASE WHEN len(heartrate) > 0 THEN len(heartrate) END,
+                    CASE WHEN len(velocity_smooth) > 0 THEN len(velocity_smooth) END,
+                    CASE WHEN len(distance) > 0 THEN len(distance) END) AS n
+    FROM stream_payloads
+    QUALIFY row_number() OVER (PARTITION BY activity_id ORDER BY fetched_at DESC) = 1)
+  WHERE len(time) > 0)
+"""
+
+_HOURLY = """
+SELECT lat, lon, fetched_at, CAST(i AS INTEGER) AS pos, hourly.time[i + 1] AS hour_text,
+       try_strptime(hourly.time[i + 1], '%Y-%m-%dT%H:%M') AS hour,
+       hourly.temperature_2m[i + 1] AS temp_c,
+       hourly.relative_humidity_2m[i + 1] AS humidity_pct
+FROM (SELECT *, unnest(range(len(hourly.time))) AS i
+      FROM (SELECT DISTINCT * FROM weather_payloads))
+"""
+
+_BACKLOG = """
+SELECT r.activity_id, r.athlete_id, r.start_date_local, r.latitude, r.longitude,
+       CASE WHEN w.activity_id IS NULL THEN 'missing' ELSE 'incomplete' END AS reason
+FROM runs r LEFT JOIN weather_by_run w USING (activity_id)
+WHERE r.latitude IS NOT NULL AND r.longitude IS NOT NULL AND r.start_date_local IS NOT NULL
+  AND (w.activity_id IS NULL OR w.temp_c IS NULL OR w.humidity_pct IS NULL)
+"""
+
+ONLY_RUNS_SQL = "SELECT * FROM activity_feed WHERE type = 'Run'"
+
+SYNC_WINDOW_SQL = """
+SELECT athlete_id, id, type, rank FROM (
+  SELECT athlete_id, id, type,
+         CAST(row_number() OVER (PARTITION BY athlete_id
+                                 ORDER BY substr(start_date_local, 1, 19) DESC NULLS LAST,
+                                          id DESC) AS INTEGER) AS rank
+  FROM (SELECT * FROM activity_feed
+        QUALIFY row_number() OVER (PARTITION BY id ORDER BY fetched_at DESC) = 1))
+WHERE rank <= 30
+"""
+
+SPLIT_NEW_EXISTING_SQL = f"""
+SELECT b.id AS activity_id, b.athlete_id,
+       NOT EXISTS (SELECT 1 FROM runs r WHERE r.activity_id = b.id) AS is_new
+FROM ({_BATCH_IDS}) b
+"""
+
+SYNC_COUNTS_SQL = f"""
+WITH athletes AS (SELECT athlete_id FROM activity_feed
+                  UNION SELECT athlete_id FROM wearable_feed),
+pulled AS (SELECT athlete_id, COUNT(DISTINCT id) AS n FROM activity_feed GROUP BY 1),
+split AS ({SPLIT_NEW_EXISTING_SQL}),
+runs_changed AS (SELECT athlete_id, COUNT(*) FILTER (WHERE is_new) AS new_runs,
+                        COUNT(*) FILTER (WHERE NOT is_new) AS updated_runs
+                 FROM split GROUP BY 1),
+records AS (SELECT athlete_id, COUNT(*) AS n FROM ({_UNWRAPPED}) GROUP BY 1)
+SELECT a.athlete_id,
+       CAST(COALESCE(p.n, 0) AS BIGINT) AS activities_pulled,
+       CAST(COALESCE(c.new_runs, 0) AS BIGINT) AS runs_new,
+       CAST(COALESCE(c.updated_runs, 0) AS BIGINT) AS runs_updated,
+       CAST(COALESCE(w.n, 0) AS BIGINT) AS wearable_records
+FROM athletes a LEFT JOIN pulled p USING (athlete_id)
+LEFT JOIN runs_changed c USING (athlete_id) LEFT JOIN records w USING (athlete_id)
+"""
+
+EXPLODE_STREAMS_SQL = _EXPLODED_STREAMS
+
+SYNC_SAMPLES_SQL = f"""
+WITH fresh AS ({_EXPLODED_STREAMS})
+SELECT activity_id, athlete_id, stream_index, heartrate, velocity_smooth, time_sec, distance_m
+FROM run_streams WHERE activity_id NOT IN (SELECT activity_id FROM fresh)
+UNION ALL SELECT * FROM fresh
+"""
+
+EXPLODE_WEATHER_HOURLY_SQL = _HOURLY
+
+WEATHER_BACKLOG_SQL = _BACKLOG
+
+MATCH_WEATHER_HOUR_SQL = f"""
+SELECT activity_id, athlete_id, hour_text, temp_c, humidity_pct,
+       temp_c IS NOT NULL AND humidity_pct IS NOT NULL AS complete
+FROM (
+  SELECT b.activity_id, b.athlete_id, h.hour_text, h.temp_c, h.humidity_pct
+  FROM ({_BACKLOG}) b JOIN ({_HOURLY}) h
+    ON h.lat = b.latitude AND h.lon = b.longitude
+   AND starts_with(h.hour_text, strftime(b.start_date_local, '%Y-%m-%dT%H'))
+  QUALIFY row_number() OVER (PARTITION BY b.activity_id ORDER BY h.fetched_at DESC, h.pos) = 1)
+"""
+
+UNWRAP_WEARABLE_RECORDS_SQL = _UNWRAPPED
+
+SYNC_READINESS_SQL = f"""
+WITH landed AS (SELECT athlete_id, timestamp, score FROM ({_UNWRAPPED})
+                WHERE kind = 'readiness')
+SELECT athlete_id, timestamp, score FROM readiness
+WHERE athlete_id NOT IN (SELECT athlete_id FROM landed)
+UNION ALL SELECT * FROM landed
+"""
+
+SYNC_SLEEP_SQL = f"""
+WITH landed AS (SELECT athlete_id, day, total_sleep_duration, sleep_minutes
+                FROM ({_UNWRAPPED}) WHERE kind = 'sleep')
+SELECT athlete_id, day, total_sleep_duration, CAST(NULL AS DOUBLE) AS sleep_minutes FROM sleep
+WHERE athlete_id NOT IN (SELECT athlete_id FROM landed)
+UNION ALL SELECT * FROM landed
+"""
