@@ -152,12 +152,16 @@ def robust_scale(rows: DataFrame, features: list[str] | None = None) -> DataFram
 
 
 def cluster_residual(scaled: DataFrame, k: int = 4, starts: int = 10, seed: int = 42,
-                     max_iter: int = 300) -> DataFrame:
-    """k-means per athlete on the scaled features; best of ``starts`` starts."""
+                     max_iter: int = 300, local_limit: int = 50000) -> DataFrame:
+    """k-means per athlete on the scaled features; best of ``starts`` starts.
+
+    Athletes with more than ``local_limit`` runs to cluster are fitted by
+    distributed iterations rather than inside one task.
+    """
     points = scaled.select("athlete_id", "activity_id",
                            F.array(*[F.col(c) for c in FEATURES]).alias("x"))
     assigned = kmeans.fit_assign(points, ks=[k], starts=starts, seed=seed, max_iter=max_iter,
-                                 dim=len(FEATURES))
+                                 dim=len(FEATURES), local_limit=local_limit)
     return assigned.select("activity_id", "athlete_id", "cluster")
 
 
@@ -186,7 +190,7 @@ def cluster_profiles(assigned: DataFrame, features: DataFrame) -> DataFrame:
 
 def classify_runs(features: DataFrame, min_runs: int = 5, min_residual: int = 4,
                   k: int = 4, starts: int = 10, seed: int = 42,
-                  max_iter: int = 300) -> DataFrame:
+                  max_iter: int = 300, local_limit: int = 50000) -> DataFrame:
     """Every run's workout type.
 
     Per athlete: with fewer than ``min_runs`` runs, all 'unknown'. Otherwise
@@ -198,7 +202,8 @@ def classify_runs(features: DataFrame, min_runs: int = 5, min_residual: int = 4,
     counts = labelled.groupBy("athlete_id").agg(F.count(F.lit(1)).alias("_n"))
     residual = residual_runs(labelled, min_runs, min_residual)
     scaled = robust_scale(residual)
-    assigned = cluster_residual(scaled, k=k, starts=starts, seed=seed, max_iter=max_iter)
+    assigned = cluster_residual(scaled, k=k, starts=starts, seed=seed, max_iter=max_iter,
+                                local_limit=local_limit)
     names = cluster_profiles(assigned, features).select("athlete_id", "cluster", "cluster_name")
     named = assigned.join(names, ["athlete_id", "cluster"], "left").select(
         "activity_id", "cluster_name")
@@ -213,7 +218,7 @@ def classify_runs(features: DataFrame, min_runs: int = 5, min_residual: int = 4,
 
 def choose_k(features: DataFrame, max_k: int = 6, min_k: int = 3, small_n: int = 10,
              small_k: int = 5, starts: int = 10, seed: int = 42,
-             max_iter: int = 300) -> DataFrame:
+             max_iter: int = 300, local_limit: int = 50000) -> DataFrame:
     """Each athlete's cluster count with the best silhouette.
 
     Candidates are k = ``min_k`` .. min(``max_k``, n // 2 - 1) for an athlete
@@ -231,9 +236,8 @@ def choose_k(features: DataFrame, max_k: int = 6, min_k: int = 3, small_n: int =
     ks = list(range(min_k, max_k + 1))
     assigned = kmeans.fit_assign(
         candidates.select("athlete_id", "activity_id", "x"), ks=ks, starts=starts,
-        seed=seed, max_iter=max_iter, dim=len(FEATURES),
-        k_allowed=lambda k: F.lit(k) <= F.least(F.lit(max_k), F.floor(F.col("n_runs") / 2) - 1),
-        group_info=big.select("athlete_id", "n_runs"))
+        seed=seed, max_iter=max_iter, dim=len(FEATURES), cap_by_half=True,
+        local_limit=local_limit)
     sil = kmeans.silhouette(assigned, len(FEATURES))
     best = (sil.groupBy("athlete_id")
             .agg(F.min_by(F.struct(F.col("k"), F.col("silhouette")),

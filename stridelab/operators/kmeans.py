@@ -1,6 +1,9 @@
-"""k-means fitted separately for every athlete, as distributed Lloyd iterations.
+"""k-means fitted separately for every athlete.
 
-One iteration is one Spark job over all athletes at once: each point meets its
+Athletes whose points fit in one task are fitted there (grouped pandas with
+NumPy Lloyd iterations, one Spark job for all of them). A heavier athlete, such
+as a shared account holding a large share of all runs, is fitted by
+distributed Lloyd iterations instead. One iteration is one Spark job over all athletes at once: each point meets its
 athlete's current centres (a bounded list: starts x sum(ks) centres per
 athlete, joined on ``athlete_id``), picks the nearest centre for every model
 (k, start) with array functions, and the new centres are grouped means. The
@@ -18,8 +21,8 @@ centres after every round, so a lost executor recomputes at most one round.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
+import numpy as np
+import pandas as pd
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -79,17 +82,14 @@ def _seed_centres(vectors: DataFrame, max_k: int, starts: int, seed: int) -> Dat
 
 
 def _initial_centres(points: DataFrame, ks: list[int], starts: int, seed: int,
-                     k_allowed: Callable[[int], Column] | None,
-                     group_info: DataFrame | None) -> DataFrame:
+                     counts: DataFrame, cap_by_half: bool) -> DataFrame:
     vectors = points.select("athlete_id", "x").distinct()
     seeds = _seed_centres(vectors, max(ks), starts, seed)
     per_model = seeds.withColumn("k", F.explode(F.array(*[F.lit(k) for k in ks])))
     per_model = per_model.filter(F.col("cluster") < F.col("k"))
-    if k_allowed is not None and group_info is not None:
-        allowed = F.lit(False)
-        for k in ks:
-            allowed = allowed | ((F.col("k") == k) & k_allowed(k))
-        per_model = per_model.join(group_info, "athlete_id", "inner").filter(allowed)
+    if cap_by_half:
+        per_model = (per_model.join(counts, "athlete_id", "inner")
+                     .filter(F.col("k") <= F.floor(F.col("n") / 2) - 1))
     return per_model.select("athlete_id", "k", "start", "cluster", "c")
 
 
@@ -116,26 +116,82 @@ def _nearest(points: DataFrame, centres: DataFrame) -> DataFrame:
         F.col("m.best.d").alias("d"))
 
 
-def fit_assign(points: DataFrame, ks: list[int], starts: int = 10, seed: int = 42,
-               max_iter: int = 300, tol: float = 1e-18,
-               dim: int | None = None,
-               k_allowed: Callable[[int], Column] | None = None,
-               group_info: DataFrame | None = None) -> DataFrame:
-    """Fit k-means for every athlete and every k in ``ks``; assign each point.
+def allowed_ks(ks: list[int], n: int, cap_by_half: bool) -> list[int]:
+    """The k of ``ks`` fitted for a group of ``n`` points."""
+    return [k for k in ks if not cap_by_half or k <= n // 2 - 1]
 
-    ``points`` has (athlete_id, activity_id, x array<double>) with vectors of
-    length ``dim``. ``k_allowed`` and ``group_info`` optionally restrict which
-    k an athlete is fitted for (a predicate over ``group_info`` columns).
-    Returns (athlete_id, activity_id, k, cluster, d, x) for the best start of
-    each (athlete, k).
+
+def _kmeans_plus_plus(x: np.ndarray, k: int, rng: np.random.Generator) -> np.ndarray:
+    centres = [x[rng.integers(len(x))]]
+    d2 = ((x - centres[0]) ** 2).sum(axis=1)
+    while len(centres) < k and d2.sum() > 0:
+        nxt = x[rng.choice(len(x), p=d2 / d2.sum())]
+        centres.append(nxt)
+        d2 = np.minimum(d2, ((x - nxt) ** 2).sum(axis=1))
+    return np.array(centres)
+
+
+def lloyd(x: np.ndarray, k: int, starts: int, seed: tuple[int, ...],
+          max_iter: int) -> tuple[np.ndarray, np.ndarray]:
+    """Best-of-``starts`` k-means of the rows of ``x``: (labels, squared distances).
+
+    k-means++ seeding from a generator seeded by ``seed`` and the start;
+    iterations run until no label changes; an emptied centre keeps its place;
+    the lowest within-cluster sum of squares wins (ties: earliest start).
     """
-    spark = points.sparkSession
-    shared_dir(spark)
-    pts = points.select("athlete_id", "activity_id", "x").checkpoint(eager=True)
-    if dim is None:
-        row = pts.select(F.max(F.size("x")).alias("dim")).first()
-        dim = int(row["dim"] or 0) if row else 0
-    centres = _initial_centres(pts, ks, starts, seed, k_allowed, group_info).checkpoint(eager=True)
+    best = None
+    for start in range(starts):
+        rng = np.random.default_rng([*seed, start])
+        centres = _kmeans_plus_plus(x, k, rng)
+        labels = None
+        for _ in range(max_iter):
+            dist = ((x[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2)
+            new = dist.argmin(axis=1)
+            if labels is not None and np.array_equal(new, labels):
+                break
+            labels = new
+            for c in range(len(centres)):
+                members = x[labels == c]
+                if len(members):
+                    centres[c] = members.mean(axis=0)
+        dist = ((x[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2)
+        labels = dist.argmin(axis=1)
+        d = dist[np.arange(len(x)), labels]
+        if best is None or d.sum() < best[1].sum():
+            best = (labels, d)
+    return best
+
+
+def _fit_groups_locally(points: DataFrame, ks: list[int], starts: int, seed: int,
+                        max_iter: int, cap_by_half: bool) -> DataFrame:
+    """k-means of each group inside one task (groups small enough to hold)."""
+    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("activity_id", kind="stable")
+        athlete = int(pdf.athlete_id.iloc[0])
+        x = np.vstack(pdf.x.to_numpy()).astype(float)
+        out = []
+        for k in allowed_ks(ks, len(pdf), cap_by_half):
+            labels, d = lloyd(x, k, starts, (seed, athlete & 0xFFFFFFFF, k), max_iter)
+            out.append(pd.DataFrame({"athlete_id": athlete, "activity_id": pdf.activity_id.values,
+                                     "k": k, "cluster": labels.astype("int32"), "d": d,
+                                     "x": list(x)}))
+        if not out:
+            return pd.DataFrame({c: [] for c in ASSIGNED_COLUMNS})
+        return pd.concat(out, ignore_index=True)
+
+    return points.groupBy("athlete_id").applyInPandas(fit, ASSIGNED_SCHEMA)
+
+
+ASSIGNED_SCHEMA = ("athlete_id bigint, activity_id bigint, k int, cluster int, d double, "
+                   "x array<double>")
+ASSIGNED_COLUMNS = ["athlete_id", "activity_id", "k", "cluster", "d", "x"]
+
+
+def _fit_groups_distributed(points: DataFrame, counts: DataFrame, ks: list[int], starts: int,
+                            seed: int, max_iter: int, tol: float, dim: int,
+                            cap_by_half: bool) -> DataFrame:
+    pts = points.checkpoint(eager=True)
+    centres = _initial_centres(pts, ks, starts, seed, counts, cap_by_half).checkpoint(eager=True)
     keys = ["athlete_id", "k", "start", "cluster"]
     for _ in range(max_iter):
         near = _nearest(pts, centres)
@@ -160,8 +216,40 @@ def fit_assign(points: DataFrame, ks: list[int], starts: int = 10, seed: int = 4
     cost = final.groupBy("athlete_id", "k", "start").agg(F.sum("d").alias("cost"))
     best = cost.groupBy("athlete_id", "k").agg(
         F.min_by("start", F.struct("cost", "start")).alias("start"))
-    return final.join(best, ["athlete_id", "k", "start"], "left_semi").select(
-        "athlete_id", "activity_id", "k", "cluster", "d", "x")
+    return final.join(best, ["athlete_id", "k", "start"], "left_semi").select(*ASSIGNED_COLUMNS)
+
+
+def fit_assign(points: DataFrame, ks: list[int], starts: int = 10, seed: int = 42,
+               max_iter: int = 300, tol: float = 1e-18, dim: int | None = None,
+               cap_by_half: bool = False, local_limit: int = 50000) -> DataFrame:
+    """Fit k-means for every athlete and every k in ``ks``; assign each point.
+
+    ``points`` has (athlete_id, activity_id, x array<double>) with vectors of
+    length ``dim``. With ``cap_by_half`` an athlete with n points is fitted
+    only for k <= n // 2 - 1. Athletes with at most ``local_limit`` points are
+    fitted inside one task each (grouped pandas, NumPy Lloyd iterations);
+    larger ones - a heavy shared account - run as distributed Lloyd iterations,
+    so no task ever holds more than ``local_limit`` points of one athlete.
+    Returns (athlete_id, activity_id, k, cluster, d, x) for the best start of
+    each (athlete, k).
+    """
+    spark = points.sparkSession
+    shared_dir(spark)
+    points = points.select("athlete_id", "activity_id", "x")
+    counts = points.groupBy("athlete_id").agg(F.count(F.lit(1)).alias("n"))
+    sized = points.join(counts, "athlete_id")
+    small = sized.filter(F.col("n") <= local_limit).drop("n")
+    local = _fit_groups_locally(small, ks, starts, seed, max_iter, cap_by_half)
+    heavy = counts.filter(F.col("n") > local_limit)
+    if heavy.limit(1).count() == 0:
+        return local
+    if dim is None:
+        row = points.select(F.max(F.size("x")).alias("dim")).first()
+        dim = int(row["dim"] or 0) if row else 0
+    large = sized.filter(F.col("n") > local_limit).drop("n")
+    spread = _fit_groups_distributed(large, heavy, ks, starts, seed, max_iter, tol, dim,
+                                     cap_by_half)
+    return local.unionByName(spread)
 
 
 def silhouette(assigned: DataFrame, dim: int) -> DataFrame:
