@@ -26,6 +26,16 @@ def features(spark: SparkSession, root: str) -> DataFrame:
     return ops.run_features(runs, stream_features(load_table(spark, root, "run_streams")))
 
 
+def stable_features(spark: SparkSession, root: str) -> DataFrame:
+    """Classifier features computed once and checkpointed.
+
+    Clustering reads the features several times (gates, residual runs,
+    scaling, profiles); the checkpoint keeps the sample aggregation from being
+    recomputed for each read and cuts the lineage before the iterative fit.
+    """
+    return features(spark, root).checkpoint(eager=True)
+
+
 def run_features(spark: SparkSession, root: str) -> DataFrame:
     """The fifteen classifier features of every run since 2020."""
     return features(spark, root)
@@ -37,7 +47,7 @@ def rule_labels(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _residual(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    feats = features(spark, root)
+    feats = stable_features(spark, root)
     return feats, ops.residual_runs(ops.with_rule_labels(feats))
 
 
@@ -61,12 +71,12 @@ def cluster_profiles(spark: SparkSession, root: str) -> DataFrame:
 
 def classify_runs(spark: SparkSession, root: str) -> DataFrame:
     """Workout type of every run since 2020: rules, then named clusters."""
-    return ops.classify_runs(features(spark, root))
+    return ops.classify_runs(stable_features(spark, root))
 
 
 def choose_k(spark: SparkSession, root: str) -> DataFrame:
     """Each athlete's cluster count by best silhouette."""
-    return ops.choose_k(features(spark, root))
+    return ops.choose_k(stable_features(spark, root))
 
 
 def store_rule_labels(spark: SparkSession, root: str,
@@ -81,7 +91,7 @@ def classify_and_store_labels(spark: SparkSession, root: str,
                               now: dt.datetime = DEFAULT_NOW) -> DataFrame:
     """Classify every run since 2020 and upsert the labels into a new
     version of ``run_types`` with one classification time."""
-    labels = ops.classify_runs(features(spark, root))
+    labels = ops.classify_runs(stable_features(spark, root))
     stored = merge.upsert_run_types(load_table(spark, root, "run_types"), labels, now)
     return write_new_version(stored, "run_types")
 
@@ -97,7 +107,8 @@ def dashboard_refresh(spark: SparkSession, root: str,
     """
     runs = trends.runs_since(load_table(spark, root, "runs")).persist(StorageLevel.MEMORY_AND_DISK)
     samples = load_table(spark, root, "run_streams")
-    labels = ops.classify_runs(ops.run_features(runs, stream_features(samples)))
+    feats = ops.run_features(runs, stream_features(samples)).checkpoint(eager=True)
+    labels = ops.classify_runs(feats)
     stored = write_new_version(
         merge.upsert_run_types(load_table(spark, root, "run_types"), labels, now), "run_types")
     fresh = stored.join(runs.select("activity_id"), "activity_id", "left_semi")

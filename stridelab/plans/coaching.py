@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from stridelab.operators import coaching as ops
 from stridelab.operators import lookups, reports, trends
 from stridelab.operators import predict as predict_ops
-from stridelab.plans.predict import train_pace_model
+from stridelab.plans.predict import pace_model
 from stridelab.sources.tables import load_table
 
 DEFAULT_AS_OF = ops.DEFAULT_AS_OF
@@ -73,8 +73,9 @@ def prediction_intent(spark: SparkSession, root: str) -> DataFrame:
 def coach_context(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """The coaching system prompt for every distinct user message.
 
-    Race paces come from the pooled forest, trained once per call; they are
-    added only to messages with prediction intent.
+    Race paces come from the saved pooled forest (fitted first if the
+    training tables changed); they are added only to messages with
+    prediction intent.
     """
     runs = load_table(spark, root, "runs")
     recent = ops.recent_runs(runs, load_table(spark, root, "weather_by_run"), as_of)
@@ -82,7 +83,7 @@ def coach_context(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF
         ops.training_summary(recent), ops.weather_summary(recent),
         ops.run_digest(ops.latest_runs(recent)), recovery_digest(spark, root), as_of)
     messages = ops.prediction_intent(load_table(spark, root, "chat_turns"))
-    model, _, _ = train_pace_model(spark, root, save=False)
+    model = pace_model(spark, root)
     races = ops.race_lines(predict_ops.race_paces(model, messages.select("athlete_id")))
     return ops.coach_context(messages, base, races)
 

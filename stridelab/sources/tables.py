@@ -32,6 +32,31 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def table_fingerprint(spark: SparkSession, root: str, names: list[str]) -> str:
+    """A digest of the files behind tables ``names`` (paths, sizes, times).
+
+    Two calls return the same digest exactly when no file was added, removed
+    or rewritten in between, so results derived from the tables (a fitted
+    model) can be stored under it and reused.
+    """
+    import hashlib
+
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    parts = []
+    for name in names:
+        hpath = jvm.org.apache.hadoop.fs.Path(table_path(root, name))
+        fs = hpath.getFileSystem(conf)
+        if not fs.exists(hpath):
+            parts.append(f"{name}:absent")
+            continue
+        files = fs.listFiles(hpath, True)
+        while files.hasNext():
+            st = files.next()
+            parts.append(f"{st.getPath().toString()}:{st.getLen()}:{st.getModificationTime()}")
+    return hashlib.sha256("\n".join(sorted(parts)).encode()).hexdigest()[:24]
+
+
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Select the schema's columns in order, cast to the schema's types.
 
