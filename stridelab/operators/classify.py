@@ -28,15 +28,13 @@ LABELS = ["long run", "interval", "easy run", "tempo run", "speed work",
 HR_INTENSITY_REFERENCE = 185.0
 
 
-def run_features(runs: DataFrame, stream_stats: DataFrame) -> DataFrame:
-    """The fifteen classifier features per run, median-imputed per athlete.
+def base_features(runs: DataFrame, stream_stats: DataFrame) -> DataFrame:
+    """Per-run summary and sample statistics, before derived columns.
 
-    ``runs`` are the runs to classify; ``stream_stats`` is
-    :func:`stridelab.operators.samples.stream_features`. Stored summaries win
-    over sample statistics; variability statistics missing for a run count as
-    0; ``pace_per_km_norm`` divides by the athlete's median pace taken before
-    imputation; finally every remaining NULL becomes its column's median over
-    the athlete's runs (a column that is NULL for all of them stays NULL).
+    Stored summaries win over sample statistics and missing variability
+    statistics count as 0. This is the one step that reads the samples; the
+    rest of :func:`run_features` works on its run-level rows, so a job that
+    materialises it scans the samples once.
     """
     s = stream_stats.select(
         "activity_id", "pace_cv", "hr_cv", "effort_spike_rate", "high_intensity_pct",
@@ -44,7 +42,7 @@ def run_features(runs: DataFrame, stream_stats: DataFrame) -> DataFrame:
     v = F.col("avg_velocity_smooth")
     base = runs.select("activity_id", "athlete_id", "distance_km", "moving_time_min",
                        "pace_min_per_km", "total_elevation_gain_m", "average_heartrate")
-    joined = base.join(s, "activity_id", "left").select(
+    return base.join(s, "activity_id", "left").select(
         "activity_id", "athlete_id", "distance_km",
         F.col("moving_time_min").alias("duration_min"),
         F.coalesce(F.col("pace_min_per_km"),
@@ -57,9 +55,18 @@ def run_features(runs: DataFrame, stream_stats: DataFrame) -> DataFrame:
         F.coalesce(F.col("high_intensity_pct"), F.lit(0.0)).alias("high_intensity_time"),
         F.coalesce(F.col("_wrr"), F.lit(0.0)).alias("work_rest_ratio"),
     )
-    pace_median = joined.groupBy("athlete_id").agg(F.median("avg_pace").alias("_pace_median"))
+
+
+def derive_and_impute(base: DataFrame) -> DataFrame:
+    """Derived classifier columns and per-athlete median imputation.
+
+    ``pace_per_km_norm`` divides by the athlete's median pace taken before
+    imputation; finally every remaining NULL becomes its column's median over
+    the athlete's runs (a column that is NULL for all of them stays NULL).
+    """
+    pace_median = base.groupBy("athlete_id").agg(F.median("avg_pace").alias("_pace_median"))
     hr = F.col("avg_hr")
-    derived = joined.join(pace_median, "athlete_id", "left").select(
+    derived = base.join(pace_median, "athlete_id", "left").select(
         "activity_id", "athlete_id", "distance_km", "duration_min", "avg_pace",
         "elevation_gain", "avg_hr", "pace_variability", "hr_variability", "effort_spikes",
         "high_intensity_time", "work_rest_ratio",
@@ -78,6 +85,15 @@ def run_features(runs: DataFrame, stream_stats: DataFrame) -> DataFrame:
         *[F.coalesce(F.col(c), F.col(f"_m_{c}")).alias(c) for c in FEATURES])
 
 
+def run_features(runs: DataFrame, stream_stats: DataFrame) -> DataFrame:
+    """The fifteen classifier features per run, median-imputed per athlete.
+
+    ``runs`` are the runs to classify; ``stream_stats`` is
+    :func:`stridelab.operators.samples.stream_features`.
+    """
+    return derive_and_impute(base_features(runs, stream_stats))
+
+
 def _rules() -> list[tuple[int, Column, str]]:
     d, V, I = F.col("distance_km"), F.col("variability_score"), F.col("intensity_score")
     WR, H, P = F.col("work_rest_ratio"), F.col("high_intensity_time"), F.col("avg_pace")

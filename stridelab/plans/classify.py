@@ -22,8 +22,15 @@ DEFAULT_NOW = dt.datetime(2025, 6, 1, 0, 0, 0)
 
 
 def features(spark: SparkSession, root: str) -> DataFrame:
+    """Classifier features of runs since 2020; the samples are aggregated once.
+
+    The per-run sample statistics feed three reads (the features, the median
+    pace and the imputation medians), so the run-level base is checkpointed
+    rather than letting each read scan and aggregate the samples again.
+    """
     runs = trends.runs_since(load_table(spark, root, "runs"))
-    return ops.run_features(runs, stream_features(load_table(spark, root, "run_streams")))
+    base = ops.base_features(runs, stream_features(load_table(spark, root, "run_streams")))
+    return ops.derive_and_impute(base.checkpoint(eager=True))
 
 
 def stable_features(spark: SparkSession, root: str) -> DataFrame:
@@ -107,7 +114,8 @@ def dashboard_refresh(spark: SparkSession, root: str,
     """
     runs = trends.runs_since(load_table(spark, root, "runs")).persist(StorageLevel.MEMORY_AND_DISK)
     samples = load_table(spark, root, "run_streams")
-    feats = ops.run_features(runs, stream_features(samples)).checkpoint(eager=True)
+    base = ops.base_features(runs, stream_features(samples)).checkpoint(eager=True)
+    feats = ops.derive_and_impute(base).checkpoint(eager=True)
     labels = ops.classify_runs(feats)
     stored = write_new_version(
         merge.upsert_run_types(load_table(spark, root, "run_types"), labels, now), "run_types")
