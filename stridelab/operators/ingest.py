@@ -316,3 +316,49 @@ def sync_counts(feed: DataFrame, split: DataFrame, records: DataFrame,
     cols = ["activities_pulled", "runs_new", "runs_updated", "wearable_records"]
     return out.select("athlete_id", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
                                       for c in cols])
+
+
+# -- schema coercion for inferred payloads ------------------------------------
+
+_DATE_PREFIX = r"^\d{4}-\d{2}-\d{2}"
+
+
+def _profile(df: DataFrame, exprs: dict[str, Column]) -> dict:
+    """One aggregate pass over ``df`` returning a dict of named flags."""
+    if not exprs:
+        return {}
+    row = df.agg(*[e.alias(k) for k, e in exprs.items()]).first()
+    return row.asDict() if row else {}
+
+
+def coerce_date_columns(df: DataFrame) -> DataFrame:
+    """Turn text columns that hold dates into timestamps.
+
+    A text column becomes a timestamp when some value starts with
+    'YYYY-MM-DD' and every non-NULL value parses; otherwise it stays text.
+    The decision takes one profiling aggregate over all text columns.
+    """
+    text = [f.name for f in df.schema.fields if f.dataType.typeName() == "string"]
+    flags = _profile(df, {
+        **{f"d_{c}": F.coalesce(F.bool_or(F.col(c).rlike(_DATE_PREFIX)), F.lit(False))
+           for c in text},
+        **{f"p_{c}": F.coalesce(F.bool_and(F.col(c).isNull()
+                                           | F.try_to_timestamp(F.col(c)).isNotNull()),
+                                F.lit(True)) for c in text},
+    })
+    cast = {c for c in text if flags.get(f"d_{c}") and flags.get(f"p_{c}")}
+    return df.select(*[F.try_to_timestamp(F.col(c)).alias(c) if c in cast else F.col(c)
+                       for c in df.columns])
+
+
+def protect_long_digits(df: DataFrame, digits: int = 20) -> DataFrame:
+    """Turn numeric columns holding any value of ``digits`` or more digits into
+    text, so identifiers too long for a 64-bit integer keep every digit."""
+    numeric = [f.name for f in df.schema.fields
+               if f.dataType.typeName() in ("decimal", "long", "integer", "double")]
+    flags = _profile(df, {
+        c: F.coalesce(F.bool_or(F.length(F.regexp_replace(
+            F.abs(F.col(c)).cast("decimal(38,0)").cast("string"), r"\D", "")) >= digits),
+            F.lit(False)) for c in numeric})
+    return df.select(*[F.col(c).cast("decimal(38,0)").cast("string").alias(c)
+                       if flags.get(c) else F.col(c) for c in df.columns])

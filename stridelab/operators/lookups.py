@@ -11,6 +11,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def select_runs(df: DataFrame, ids: DataFrame) -> DataFrame:
+    """Rows of ``df`` (runs, weather, labels or samples) whose ``activity_id``
+    is in ``ids``; a semi join, so any number of ids stays distributed."""
+    return df.join(ids.select("activity_id").distinct(), "activity_id", "left_semi")
+
+
 def runs_with_weather(runs: DataFrame, weather: DataFrame) -> DataFrame:
     """Each run with its stored temperature and humidity (NULL without a row)."""
     w = weather.select("activity_id", "temp_c", "humidity_pct")
@@ -39,8 +45,7 @@ def run_detail(runs: DataFrame, weather: DataFrame, run_types: DataFrame,
     ``ids`` is an optional one-column DataFrame of ``activity_id`` to look up;
     it is applied as a semi join, so any number of ids stays distributed.
     """
-    selected = runs if ids is None else runs.join(
-        ids.select("activity_id"), "activity_id", "left_semi")
+    selected = runs if ids is None else select_runs(runs, ids)
     complete = (weather.filter(F.col("temp_c").isNotNull() & F.col("humidity_pct").isNotNull())
                 .select("activity_id", "temp_c", "humidity_pct"))
     labels = run_types.select("activity_id", "run_type")
