@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stridelab.operators import lookups, routes, trends
+from stridelab.plans.sync import START_POINT_TEMPLATE_SQL
 from stridelab.sources.tables import load_table
 
 
@@ -209,3 +210,5 @@ SELECT r.activity_id, r.athlete_id, r.run_name, r.start_date_local,
 FROM runs r LEFT JOIN run_types t USING (activity_id)
 LEFT JOIN weather_by_run w USING (activity_id)
 """
+
+START_POINTS_SQL = START_POINT_TEMPLATE_SQL.replace("{source}", "runs")

@@ -301,3 +301,80 @@ SELECT athlete_id, day, total_sleep_duration, CAST(NULL AS DOUBLE) AS sleep_minu
 WHERE athlete_id NOT IN (SELECT athlete_id FROM landed)
 UNION ALL SELECT * FROM landed
 """
+
+# First route point: validity as in the decoder, then the first two tokens,
+# each the sum of ((c - 63) mod 32) * 32^k, zig-zag signed, in 1e-5 degrees.
+START_POINT_TEMPLATE_SQL = """
+SELECT activity_id,
+       CASE WHEN ok THEN (CASE WHEN v1 % 2 = 1 THEN -(v1 // 2) - 1 ELSE v1 // 2 END) / 100000.0
+       END AS latitude,
+       CASE WHEN ok THEN (CASE WHEN v2 % 2 = 1 THEN -(v2 // 2) - 1 ELSE v2 // 2 END) / 100000.0
+       END AS longitude
+FROM (
+  SELECT activity_id, ok,
+         CAST(list_sum(list_transform(range(length(t1)), lambda i:
+              ((ascii(t1[i + 1]) - 63) % 32) * CAST(32 ** i AS BIGINT))) AS BIGINT) AS v1,
+         CAST(list_sum(list_transform(range(length(t2)), lambda i:
+              ((ascii(t2[i + 1]) - 63) % 32) * CAST(32 ** i AS BIGINT))) AS BIGINT) AS v2
+  FROM (
+    SELECT activity_id,
+           COALESCE(regexp_full_match(route, '[?-~]+') AND regexp_matches(route, '[?-^]$')
+                    AND NOT regexp_matches(route, '[_-~]{12}')
+                    AND length(regexp_replace(route, '[_-~]', '', 'g')) % 2 = 0, false) AS ok,
+           regexp_extract(route, '^([_-~]*[?-^])([_-~]*[?-^])', 1) AS t1,
+           regexp_extract(route, '^([_-~]*[?-^])([_-~]*[?-^])', 2) AS t2
+    FROM (SELECT activity_id, summary_polyline AS route FROM {source})))
+"""
+
+_NORMALIZED = """
+WITH b AS (
+  SELECT id AS activity_id, athlete_id,
+         strptime(substr(start_date_local, 1, 19), '%Y-%m-%dT%H:%M:%S') AS start_date_local,
+         name AS run_name, CAST(printf('%.2f', distance / 1000.0) AS DOUBLE) AS distance_km,
+         CAST(printf('%.2f', moving_time / 60.0) AS DOUBLE) AS moving_time_min,
+         COALESCE(CAST(printf('%.2f', total_elevation_gain) AS DOUBLE), 0.0)
+           AS total_elevation_gain_m,
+         map.summary_polyline AS summary_polyline, average_heartrate, max_heartrate
+  FROM (""" + _BATCH_IDS + """)),
+p AS (""" + START_POINT_TEMPLATE_SQL.replace("{source}", "b") + """)
+SELECT b.activity_id, b.athlete_id, b.start_date_local, b.run_name, b.distance_km,
+       b.moving_time_min,
+       CASE WHEN b.distance_km > 0
+            THEN CAST(printf('%.2f', b.moving_time_min / b.distance_km) AS DOUBLE) END
+         AS pace_min_per_km,
+       b.total_elevation_gain_m, b.summary_polyline, b.average_heartrate, b.max_heartrate,
+       p.latitude, p.longitude
+FROM b JOIN p USING (activity_id)
+"""
+
+NORMALIZE_ACTIVITIES_SQL = _NORMALIZED
+
+_MERGED_RUNS = """
+WITH batch AS (""" + _NORMALIZED + """)
+SELECT * FROM runs WHERE activity_id NOT IN (SELECT activity_id FROM batch)
+UNION ALL
+SELECT *, TIMESTAMPTZ '2025-06-01 00:00:00+00' AS updated_at FROM batch
+"""
+
+SYNC_RUNS_SQL = _MERGED_RUNS
+
+SYNC_WEATHER_SQL = """
+WITH merged AS (""" + _MERGED_RUNS + """),
+backlog AS (""" + _BACKLOG.replace("FROM runs r", "FROM merged r") + """),
+accepted AS (
+  SELECT activity_id, temp_c AS t, humidity_pct AS h FROM (
+    SELECT b.activity_id, h.temp_c, h.humidity_pct
+    FROM backlog b JOIN (""" + _HOURLY + """) h
+      ON h.lat = b.latitude AND h.lon = b.longitude
+     AND starts_with(h.hour_text, strftime(b.start_date_local, '%Y-%m-%dT%H'))
+    QUALIFY row_number() OVER (PARTITION BY b.activity_id ORDER BY h.fetched_at DESC, h.pos) = 1)
+  WHERE temp_c IS NOT NULL AND humidity_pct IS NOT NULL)
+SELECT w.activity_id, w.athlete_id, w.timestamp, w.lat, w.lon,
+       CASE WHEN a.t IS NOT NULL THEN a.t ELSE w.temp_c END AS temp_c,
+       CASE WHEN a.t IS NOT NULL THEN a.h ELSE w.humidity_pct END AS humidity_pct
+FROM weather_by_run w LEFT JOIN accepted a USING (activity_id)
+UNION ALL
+SELECT b.activity_id, b.athlete_id, b.start_date_local AS timestamp, b.latitude AS lat,
+       b.longitude AS lon, a.t AS temp_c, a.h AS humidity_pct
+FROM backlog b JOIN accepted a USING (activity_id) WHERE b.reason = 'missing'
+"""

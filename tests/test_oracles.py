@@ -17,7 +17,8 @@ TOLERANCE = {"run_type_summary": 0.0100001}
 def _cases():
     for module in MODULES:
         for attr in dir(module):
-            if attr.endswith("_SQL") and not attr.startswith("_"):
+            if (attr.endswith("_SQL") and not attr.startswith("_")
+                    and not attr.endswith("_TEMPLATE_SQL")):
                 name = attr[:-4].lower()
                 yield pytest.param(module, name, getattr(module, attr), id=name)
 
