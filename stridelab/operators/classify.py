@@ -25,7 +25,7 @@ LABELS = ["long run", "interval", "easy run", "tempo run", "speed work",
           "recovery run", "unknown"]
 
 # Heart rate that counts as full intensity when scaling average heart rate.
-HR_INTENSITY_REFERENCE = 185.0
+FULL_INTENSITY_HR = 185.0
 
 
 def base_features(runs: DataFrame, stream_stats: DataFrame) -> DataFrame:
@@ -73,7 +73,7 @@ def derive_and_impute(base: DataFrame) -> DataFrame:
         safe_div(F.col("avg_pace"), F.col("_pace_median")).alias("pace_per_km_norm"),
         safe_div(F.col("distance_km"), F.col("duration_min") / 60.0)
         .alias("distance_duration_ratio"),
-        F.when(hr > 0, hr / HR_INTENSITY_REFERENCE).otherwise(F.lit(0.0)).alias("hr_intensity"),
+        F.when(hr > 0, hr / FULL_INTENSITY_HR).otherwise(F.lit(0.0)).alias("hr_intensity"),
         (0.4 * F.col("pace_variability") + 0.3 * F.col("hr_variability")
          + 0.3 * F.col("effort_spikes")).alias("variability_score"),
     ).withColumn("intensity_score",

@@ -116,7 +116,7 @@ def test_group_replacement_keeps_other_groups(spark):
     assert out == [(1, "z"), (2, "c"), (2, "c")]
 
 
-def _reference_decode(route: str) -> list[tuple[float, float]]:
+def _plain_decode(route: str) -> list[tuple[float, float]]:
     """Plain Python decoder used only to check the Spark decoder."""
     values, value, shift = [], 0, 0
     for ch in route:
@@ -162,7 +162,7 @@ def test_decoder_matches_plain_decoder_on_stored_routes(spark, sf001):
     shaped = runs.filter(polyline.is_well_formed(F.col("summary_polyline"))).toPandas()
     expected = []
     for rec in shaped.itertuples():
-        for seq, (lat, lon) in enumerate(_reference_decode(rec.summary_polyline)):
+        for seq, (lat, lon) in enumerate(_plain_decode(rec.summary_polyline)):
             expected.append((rec.activity_id, seq, lat, lon))
     exp = pd.DataFrame(expected, columns=["activity_id", "seq", "lat", "lon"])
     merged = got.merge(exp, on=["activity_id", "seq"], suffixes=("", "_ref"))
