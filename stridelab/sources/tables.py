@@ -102,8 +102,26 @@ def read_json_feed(spark: SparkSession, path: str, name: str) -> DataFrame:
     return df.filter(F.col("_corrupt_record").isNull()).drop("_corrupt_record")
 
 
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` as Parquet to a new folder and return a scan of it."""
+# Sort order of each table's files: rows of one key sit together, so Parquet
+# min/max statistics let a lookup by activity or athlete skip most row groups.
+WRITE_ORDER = {
+    "runs": ["athlete_id", "activity_id"],
+    "run_streams": ["activity_id", "time_sec", "stream_index"],
+    "weather_by_run": ["activity_id"],
+    "run_types": ["activity_id"],
+    "readiness": ["athlete_id", "timestamp"],
+    "sleep": ["athlete_id", "day"],
+}
+
+
+def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
+                order: list[str] | None = None) -> DataFrame:
+    """Write ``df`` as Parquet to a new folder and return a scan of it.
+
+    ``order`` sorts rows within each task before writing (no shuffle).
+    """
+    if order:
+        df = df.sortWithinPartitions(*order)
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -113,4 +131,5 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
 
 def write_new_version(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as a new version of table ``name`` in the shared folder."""
-    return write_table(df, fresh_path(df.sparkSession, name))
+    order = [c for c in WRITE_ORDER.get(name, []) if c in df.columns]
+    return write_table(df, fresh_path(df.sparkSession, name), order=order)
