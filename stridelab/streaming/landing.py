@@ -15,6 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from stridelab import schemas
 from stridelab.session import fresh_path
@@ -52,13 +53,18 @@ def batch_writer(log_path: str, shape: Callable[[DataFrame], DataFrame]) -> Call
     return write
 
 
+def start_draining(stream: DataFrame, checkpoint: str, writer: Callable) -> StreamingQuery:
+    """Start processing everything landed so far in micro-batches; the query
+    stops by itself once it has caught up."""
+    return (stream.writeStream.foreachBatch(writer)
+            .option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True)
+            .start())
+
+
 def run_until_drained(stream: DataFrame, checkpoint: str, writer: Callable) -> None:
     """Process everything landed so far in micro-batches, then stop."""
-    query = (stream.writeStream.foreachBatch(writer)
-             .option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True)
-             .start())
-    query.awaitTermination()
+    start_draining(stream, checkpoint, writer).awaitTermination()
 
 
 def read_log(spark: SparkSession, log_path: str, schema: T.StructType) -> DataFrame:

@@ -15,6 +15,7 @@ checkpoint. There is no watermark: edits of old runs still apply.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +27,7 @@ from stridelab.operators.merge import latest_per_key, replace_groups, upsert
 from stridelab.sources.tables import load_table, write_new_version
 from stridelab.streaming.landing import (batch_writer, feed_source, new_checkpoint,
                                          processing_time, read_feed_stream, read_log,
-                                         run_until_drained)
+                                         run_until_drained, start_draining)
 
 DEFAULT_AS_OF = dt.date(2025, 6, 1)
 
@@ -86,9 +87,8 @@ def merge_sample_log(stored: DataFrame, index: DataFrame, samples: DataFrame) ->
 
 # -- jobs ----------------------------------------------------------------------
 
-def land_samples(spark: SparkSession, source: str, checkpoint: str,
-                 max_files_per_trigger: int | None = None) -> tuple[DataFrame, DataFrame]:
-    """Stream sensor payloads into the sample log; return (index, samples) logs."""
+def _sample_writer(checkpoint: str) -> tuple[Callable, str, str]:
+    """foreachBatch writer of the sample log, with the index and sample folders."""
     index_log, sample_log = f"{checkpoint}/log/sample_index", f"{checkpoint}/log/samples"
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -101,6 +101,13 @@ def land_samples(spark: SparkSession, source: str, checkpoint: str,
         exploded.write.mode("overwrite").parquet(f"{sample_log}/batch_id={batch_id}")
         latest.unpersist()
 
+    return write, index_log, sample_log
+
+
+def land_samples(spark: SparkSession, source: str, checkpoint: str,
+                 max_files_per_trigger: int | None = None) -> tuple[DataFrame, DataFrame]:
+    """Stream sensor payloads into the sample log; return (index, samples) logs."""
+    write, index_log, sample_log = _sample_writer(checkpoint)
     stream = read_feed_stream(spark, source, "stream_payloads", max_files_per_trigger)
     run_until_drained(stream, f"{checkpoint}/query/samples", write)
     return read_log(spark, index_log, _SAMPLE_INDEX), read_log(spark, sample_log, _SAMPLE_LOG)
@@ -129,19 +136,22 @@ def sync_from_streams(spark: SparkSession, root: str, sources: dict[str, str],
     weather_payloads, wearable_feed) to its streaming source path.
     """
     log = f"{checkpoint}/log"
-    run_until_drained(read_feed_stream(spark, sources["activity_feed"], "activity_feed",
-                                       max_files_per_trigger),
-                      f"{checkpoint}/query/activities", batch_writer(f"{log}/runs", _run_batch))
-    index, samples = land_samples(spark, sources["stream_payloads"], checkpoint,
-                                  max_files_per_trigger)
-    run_until_drained(read_feed_stream(spark, sources["weather_payloads"], "weather_payloads",
-                                       max_files_per_trigger),
-                      f"{checkpoint}/query/weather",
-                      batch_writer(f"{log}/weather", lambda b: b.dropDuplicates()))
-    run_until_drained(read_feed_stream(spark, sources["wearable_feed"], "wearable_feed",
-                                       max_files_per_trigger),
-                      f"{checkpoint}/query/wearable",
-                      batch_writer(f"{log}/wearable", lambda b: b))
+    sample_writer, index_log, sample_log = _sample_writer(checkpoint)
+    feeds = [
+        ("activity_feed", "activities", batch_writer(f"{log}/runs", _run_batch)),
+        ("stream_payloads", "samples", sample_writer),
+        ("weather_payloads", "weather",
+         batch_writer(f"{log}/weather", lambda b: b.dropDuplicates())),
+        ("wearable_feed", "wearable", batch_writer(f"{log}/wearable", lambda b: b)),
+    ]
+    # The four feeds are independent, so their streams drain side by side.
+    queries = [start_draining(read_feed_stream(spark, sources[name], name, max_files_per_trigger),
+                              f"{checkpoint}/query/{label}", writer)
+               for name, label, writer in feeds]
+    for query in queries:
+        query.awaitTermination()
+    index = read_log(spark, index_log, _SAMPLE_INDEX)
+    samples = read_log(spark, sample_log, _SAMPLE_LOG)
 
     runs = write_new_version(
         merge_run_log(load_table(spark, root, "runs"), read_log(spark, f"{log}/runs", _RUN_LOG)),
