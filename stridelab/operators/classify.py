@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stridelab.functions.numbers import safe_div
+from stridelab.functions.numbers import nan_to_null, safe_div
 from stridelab.operators import kmeans
 
 FEATURES = [
@@ -153,7 +153,8 @@ def robust_scale(rows: DataFrame, features: list[str] | None = None) -> DataFram
     """(x - median) / IQR per athlete and feature, fitted on ``rows`` themselves.
 
     Quartiles interpolate linearly between order statistics (exact
-    ``percentile``). A zero IQR divides by 1; a column with no values scales to 0.
+    ``percentile``). A zero IQR divides by 1; a column with no values scales to 0,
+    and so does a NaN, so clustering only ever sees finite numbers.
     """
     cols = features or FEATURES
     fits = rows.groupBy("athlete_id").agg(
@@ -163,7 +164,7 @@ def robust_scale(rows: DataFrame, features: list[str] | None = None) -> DataFram
         q = F.col(f"_q_{c}")
         iqr = q[2] - q[0]
         div = F.when(iqr == 0, F.lit(1.0)).otherwise(iqr)
-        scaled.append(F.coalesce((F.col(c) - q[1]) / div, F.lit(0.0)).alias(c))
+        scaled.append(F.coalesce(nan_to_null((F.col(c) - q[1]) / div), F.lit(0.0)).alias(c))
     return rows.join(fits, "athlete_id", "left").select("activity_id", "athlete_id", *scaled)
 
 
