@@ -21,6 +21,11 @@ from stridelab.sources.tables import load_table, write_new_version
 DEFAULT_NOW = dt.datetime(2025, 6, 1, 0, 0, 0)
 
 
+def _base(spark: SparkSession, root: str) -> DataFrame:
+    runs = trends.runs_since(load_table(spark, root, "runs"))
+    return ops.base_features(runs, stream_features(load_table(spark, root, "run_streams")))
+
+
 def features(spark: SparkSession, root: str) -> DataFrame:
     """Classifier features of runs since 2020; the samples are aggregated once.
 
@@ -28,9 +33,7 @@ def features(spark: SparkSession, root: str) -> DataFrame:
     pace and the imputation medians), so the run-level base is checkpointed
     rather than letting each read scan and aggregate the samples again.
     """
-    runs = trends.runs_since(load_table(spark, root, "runs"))
-    base = ops.base_features(runs, stream_features(load_table(spark, root, "run_streams")))
-    return ops.derive_and_impute(base.checkpoint(eager=True))
+    return ops.derive_and_impute(_base(spark, root).checkpoint(eager=True))
 
 
 def stable_features(spark: SparkSession, root: str) -> DataFrame:
@@ -39,8 +42,13 @@ def stable_features(spark: SparkSession, root: str) -> DataFrame:
     Clustering reads the features several times (gates, residual runs,
     scaling, profiles); the checkpoint keeps the sample aggregation from being
     recomputed for each read and cuts the lineage before the iterative fit.
+    The run-level base only needs to live until the features are written, so
+    it is cached rather than checkpointed.
     """
-    return features(spark, root).checkpoint(eager=True)
+    base = _base(spark, root).persist(StorageLevel.MEMORY_AND_DISK)
+    feats = ops.derive_and_impute(base).checkpoint(eager=True)
+    base.unpersist()
+    return feats
 
 
 def run_features(spark: SparkSession, root: str) -> DataFrame:
@@ -114,8 +122,9 @@ def dashboard_refresh(spark: SparkSession, root: str,
     """
     runs = trends.runs_since(load_table(spark, root, "runs")).persist(StorageLevel.MEMORY_AND_DISK)
     samples = load_table(spark, root, "run_streams")
-    base = ops.base_features(runs, stream_features(samples)).checkpoint(eager=True)
+    base = ops.base_features(runs, stream_features(samples)).persist(StorageLevel.MEMORY_AND_DISK)
     feats = ops.derive_and_impute(base).checkpoint(eager=True)
+    base.unpersist()
     labels = ops.classify_runs(feats)
     stored = write_new_version(
         merge.upsert_run_types(load_table(spark, root, "run_types"), labels, now), "run_types")
