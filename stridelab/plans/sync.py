@@ -84,6 +84,21 @@ def sync_samples(spark: SparkSession, root: str) -> DataFrame:
     return write_new_version(merged, "run_streams")
 
 
+def samples_replaced(spark: SparkSession, root: str) -> DataFrame:
+    """What a sample sync replaces, per athlete: activities replaced, and
+    their stored and new sample counts."""
+    fresh = ingest.explode_streams(load_table(spark, root, "stream_payloads"))
+    new = fresh.groupBy("athlete_id", "activity_id").agg(F.count(F.lit(1)).alias("n_new"))
+    stored = (load_table(spark, root, "run_streams")
+              .join(new.select("activity_id"), "activity_id", "left_semi")
+              .groupBy("activity_id").agg(F.count(F.lit(1)).alias("n_old")))
+    return (new.join(stored, "activity_id", "left")
+            .groupBy("athlete_id")
+            .agg(F.count(F.lit(1)).alias("activities_replaced"),
+                 F.coalesce(F.sum("n_old"), F.lit(0)).cast("bigint").alias("samples_before"),
+                 F.sum("n_new").cast("bigint").alias("samples_after")))
+
+
 def explode_weather_hourly(spark: SparkSession, root: str) -> DataFrame:
     """Landed hourly weather as one row per place and hour."""
     return ingest.explode_weather_hourly(load_table(spark, root, "weather_payloads"))

@@ -180,3 +180,17 @@ def test_heat_cells_sum_to_points(spark, sf001):
     units = routes.route_point_units(runs)
     cells = routes.route_heat_cells(units)
     assert cells.agg(F.sum("points")).first()[0] == units.count()
+
+
+def test_samples_replaced_report_matches_the_merge(spark, sf001):
+    from stridelab.plans import sync as sync_plan
+    from stridelab.sources.tables import load_table
+
+    report = sync_plan.samples_replaced(spark, sf001)
+    fresh = ingest.explode_streams(load_table(spark, sf001, "stream_payloads"))
+    stored = load_table(spark, sf001, "run_streams")
+    merged = ingest.replace_streams(stored, fresh)
+    totals = report.agg(F.sum("samples_before"), F.sum("samples_after"),
+                        F.sum("activities_replaced")).first()
+    assert merged.count() == stored.count() - totals[0] + totals[1]
+    assert totals[2] == fresh.select("activity_id").distinct().count()
