@@ -150,10 +150,11 @@ def lloyd(x: np.ndarray, k: int, starts: int, seed: tuple[int, ...],
             if labels is not None and np.array_equal(new, labels):
                 break
             labels = new
-            for c in range(len(centres)):
-                members = x[labels == c]
-                if len(members):
-                    centres[c] = members.mean(axis=0)
+            sums = np.zeros_like(centres)
+            np.add.at(sums, labels, x)
+            counts = np.bincount(labels, minlength=len(centres))
+            filled = counts > 0
+            centres[filled] = sums[filled] / counts[filled, None]
         dist = ((x[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2)
         labels = dist.argmin(axis=1)
         d = dist[np.arange(len(x)), labels]
