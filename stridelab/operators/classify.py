@@ -251,11 +251,9 @@ def choose_k(features: DataFrame, max_k: int = 6, min_k: int = 3, small_n: int =
     big = counts.filter(F.col("n_runs") >= small_n)
     candidates = points.join(big.select("athlete_id", "n_runs"), "athlete_id", "inner")
     ks = list(range(min_k, max_k + 1))
-    assigned = kmeans.fit_assign(
-        candidates.select("athlete_id", "activity_id", "x"), ks=ks, starts=starts,
-        seed=seed, max_iter=max_iter, dim=len(FEATURES), cap_by_half=True,
-        local_limit=local_limit)
-    sil = kmeans.silhouette(assigned, len(FEATURES))
+    sil = kmeans.silhouettes(candidates.select("athlete_id", "activity_id", "x"), ks=ks,
+                             starts=starts, seed=seed, max_iter=max_iter, dim=len(FEATURES),
+                             cap_by_half=True, local_limit=local_limit)
     best = (sil.groupBy("athlete_id")
             .agg(F.min_by(F.struct(F.col("k"), F.col("silhouette")),
                           F.struct(-F.col("silhouette"), F.col("k"))).alias("b"))

@@ -183,6 +183,77 @@ def _fit_groups_locally(points: DataFrame, ks: list[int], starts: int, seed: int
     return points.groupBy("athlete_id").applyInPandas(fit, ASSIGNED_SCHEMA)
 
 
+def squared_silhouette(x: np.ndarray, labels: np.ndarray) -> float:
+    """Mean silhouette with squared Euclidean distance, from per-cluster sums.
+
+    Same definition as :func:`silhouette`: a point alone in its cluster and a
+    single-cluster labelling score 0.
+    """
+    clusters, index = np.unique(labels, return_inverse=True)
+    if len(clusters) < 2:
+        return 0.0
+    count = np.bincount(index).astype(float)
+    sums = np.zeros((len(clusters), x.shape[1]))
+    np.add.at(sums, index, x)
+    norms = (x * x).sum(axis=1)
+    sq_norms = np.bincount(index, weights=norms)
+    total = count[None, :] * norms[:, None] - 2 * x @ sums.T + sq_norms[None, :]
+    rows = np.arange(len(x))
+    own_n = count[index]
+    with np.errstate(divide="ignore", invalid="ignore"):
+        a = total[rows, index] / (own_n - 1)
+        other = total / count[None, :]
+        other[rows, index] = np.inf
+        b = other.min(axis=1)
+        s = (b - a) / np.maximum(a, b)
+    s = np.where((own_n <= 1) | ~np.isfinite(s), 0.0, s)
+    return float(s.mean())
+
+
+def _silhouettes_locally(points: DataFrame, ks: list[int], starts: int, seed: int,
+                         max_iter: int, cap_by_half: bool) -> DataFrame:
+    """Silhouette of each allowed k for groups small enough for one task."""
+    def score(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("activity_id", kind="stable")
+        athlete = int(pdf.athlete_id.iloc[0])
+        x = np.vstack(pdf.x.to_numpy()).astype(float)
+        rows = []
+        for k in allowed_ks(ks, len(pdf), cap_by_half):
+            labels, _ = lloyd(x, k, starts, (seed, athlete & 0xFFFFFFFF, k), max_iter)
+            rows.append((athlete, k, squared_silhouette(x, labels)))
+        return pd.DataFrame(rows, columns=["athlete_id", "k", "silhouette"])
+
+    return points.groupBy("athlete_id").applyInPandas(
+        score, "athlete_id bigint, k int, silhouette double")
+
+
+def silhouettes(points: DataFrame, ks: list[int], starts: int = 10, seed: int = 42,
+                max_iter: int = 300, dim: int | None = None, cap_by_half: bool = False,
+                local_limit: int = 50000) -> DataFrame:
+    """(athlete_id, k, silhouette) of the best k-means fit for every allowed k.
+
+    Athletes with at most ``local_limit`` points are fitted and scored inside
+    one task each; heavier athletes are fitted by distributed iterations and
+    scored from per-cluster sums with Spark aggregates.
+    """
+    points = points.select("athlete_id", "activity_id", "x")
+    counts = points.groupBy("athlete_id").agg(F.count(F.lit(1)).alias("n"))
+    sized = points.join(counts, "athlete_id")
+    local = _silhouettes_locally(sized.filter(F.col("n") <= local_limit).drop("n"), ks, starts,
+                                 seed, max_iter, cap_by_half)
+    heavy = counts.filter(F.col("n") > local_limit)
+    if heavy.limit(1).count() == 0:
+        return local
+    large = sized.filter(F.col("n") > local_limit).drop("n")
+    if dim is None:
+        row = large.select(F.max(F.size("x")).alias("dim")).first()
+        dim = int(row["dim"] or 0) if row else 0
+    assigned = _fit_groups_distributed(large, heavy, ks, starts, seed,
+                                       max_iter, 1e-18, dim, cap_by_half)
+    return local.unionByName(silhouette(assigned, dim).select(
+        "athlete_id", F.col("k").cast("int").alias("k"), "silhouette"))
+
+
 ASSIGNED_SCHEMA = ("athlete_id bigint, activity_id bigint, k int, cluster int, d double, "
                    "x array<double>")
 ASSIGNED_COLUMNS = ["athlete_id", "activity_id", "k", "cluster", "d", "x"]
