@@ -42,7 +42,8 @@ def route_bounds(runs: DataFrame) -> DataFrame:
     axis bounded on its own.
 
     Computed on each route's decoded point array where the run is stored, so
-    points are never exploded or shuffled.
+    points are never exploded or shuffled. A well-formed route always has at
+    least one point.
     """
     scale = float(polyline.UNITS_PER_DEGREE)
     shaped = runs.filter(polyline.is_well_formed(F.col("summary_polyline")))
@@ -50,7 +51,7 @@ def route_bounds(runs: DataFrame) -> DataFrame:
                         polyline.point_units(F.col("summary_polyline")).alias("p"))
     lat = F.transform("p", lambda x: x["lat_e5"])
     lon = F.transform("p", lambda x: x["lon_e5"])
-    return pts.filter(F.size("p") > 0).select(
+    return pts.select(
         "activity_id", "athlete_id",
         (F.array_min(lat) / scale).alias("min_lat"), (F.array_max(lat) / scale).alias("max_lat"),
         (F.array_min(lon) / scale).alias("min_lon"), (F.array_max(lon) / scale).alias("max_lon"))
