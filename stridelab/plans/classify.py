@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stridelab.operators import classify as ops
 from stridelab.operators import merge, reports, routes, trends
 from stridelab.operators.samples import stream_features
-from stridelab.sources.tables import load_table, write_new_version
+from stridelab.sources.tables import derived_table, load_table, write_new_version
 
 DEFAULT_NOW = dt.datetime(2025, 6, 1, 0, 0, 0)
 
@@ -36,18 +36,28 @@ def features(spark: SparkSession, root: str) -> DataFrame:
     return ops.derive_and_impute(_base(spark, root).checkpoint(eager=True))
 
 
-def stable_features(spark: SparkSession, root: str) -> DataFrame:
-    """Classifier features computed once and checkpointed.
+def stable_features(spark: SparkSession, root: str,
+                    runs: DataFrame | None = None) -> DataFrame:
+    """Classifier features written once per version of the input tables.
 
     Clustering reads the features several times (gates, residual runs,
-    scaling, profiles); the checkpoint keeps the sample aggregation from being
-    recomputed for each read and cuts the lineage before the iterative fit.
-    The run-level base only needs to live until the features are written, so
-    it is cached rather than checkpointed.
+    scaling, profiles) and several jobs cluster the same runs; the features
+    are stored under a digest of the runs and samples files, so the sample
+    aggregation runs once per data version and the iterative fit starts from
+    a short lineage. The run-level base is cached only while it is written.
+    ``runs`` optionally supplies the runs since the cutoff already in hand.
     """
-    base = _base(spark, root).persist(StorageLevel.MEMORY_AND_DISK)
-    feats = ops.derive_and_impute(base).checkpoint(eager=True)
-    base.unpersist()
+    cached: list[DataFrame] = []
+
+    def build() -> DataFrame:
+        since = runs if runs is not None else trends.runs_since(load_table(spark, root, "runs"))
+        base = ops.base_features(since, stream_features(load_table(spark, root, "run_streams")))
+        cached.append(base.persist(StorageLevel.MEMORY_AND_DISK))
+        return ops.derive_and_impute(cached[0])
+
+    feats = derived_table(spark, root, "classifier_features", ["runs", "run_streams"], build)
+    for base in cached:
+        base.unpersist()
     return feats
 
 
@@ -117,15 +127,13 @@ def dashboard_refresh(spark: SparkSession, root: str,
 
     Classifies runs since 2020, stores the labels, and writes the listing,
     monthly trends, weekly distance, last run and route heat cells as new
-    table versions. Runs and samples are each scanned once: the runs since the
-    cutoff are persisted and shared by every output.
+    table versions. Runs and samples are each scanned at most once: the runs
+    since the cutoff are persisted and shared by every output, and the
+    classifier features are built from them (or reused while the tables are
+    unchanged).
     """
     runs = trends.runs_since(load_table(spark, root, "runs")).persist(StorageLevel.MEMORY_AND_DISK)
-    samples = load_table(spark, root, "run_streams")
-    base = ops.base_features(runs, stream_features(samples)).persist(StorageLevel.MEMORY_AND_DISK)
-    feats = ops.derive_and_impute(base).checkpoint(eager=True)
-    base.unpersist()
-    labels = ops.classify_runs(feats)
+    labels = ops.classify_runs(stable_features(spark, root, runs))
     stored = write_new_version(
         merge.upsert_run_types(load_table(spark, root, "run_types"), labels, now), "run_types")
     fresh = stored.join(runs.select("activity_id"), "activity_id", "left_semi")

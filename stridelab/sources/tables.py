@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stridelab import schemas
-from stridelab.session import fresh_path
+from stridelab.session import fresh_path, shared_dir
 
 
 def table_path(root: str, name: str) -> str:
@@ -129,6 +129,22 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     return df.sparkSession.read.parquet(path)
 
 
+def derived_table(spark: SparkSession, root: str, name: str, inputs: list[str],
+                  build) -> DataFrame:
+    """A table derived from ``inputs`` under ``root``, built once per version.
+
+    The result of ``build()`` is written under a digest of the input tables'
+    files in the shared folder; while those files are unchanged, later calls
+    read the written table instead of recomputing it. A folder without Spark's
+    success marker is an interrupted earlier build and is written again.
+    """
+    digest = table_fingerprint(spark, root, inputs)
+    path = f"{shared_dir(spark)}/stridelab/derived/{name}/{digest}"
+    if not _exists(spark, f"{path}/_SUCCESS"):
+        build().write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def write_new_version(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as a new version of table ``name`` in the shared folder."""
     order = [c for c in WRITE_ORDER.get(name, []) if c in df.columns]
