@@ -21,21 +21,6 @@ from stridelab.sources.tables import derived_table, load_table, write_new_versio
 DEFAULT_NOW = dt.datetime(2025, 6, 1, 0, 0, 0)
 
 
-def _base(spark: SparkSession, root: str) -> DataFrame:
-    runs = trends.runs_since(load_table(spark, root, "runs"))
-    return ops.base_features(runs, stream_features(load_table(spark, root, "run_streams")))
-
-
-def features(spark: SparkSession, root: str) -> DataFrame:
-    """Classifier features of runs since 2020; the samples are aggregated once.
-
-    The per-run sample statistics feed three reads (the features, the median
-    pace and the imputation medians), so the run-level base is checkpointed
-    rather than letting each read scan and aggregate the samples again.
-    """
-    return ops.derive_and_impute(_base(spark, root).checkpoint(eager=True))
-
-
 def stable_features(spark: SparkSession, root: str,
                     runs: DataFrame | None = None) -> DataFrame:
     """Classifier features written once per version of the input tables.
@@ -63,12 +48,12 @@ def stable_features(spark: SparkSession, root: str,
 
 def run_features(spark: SparkSession, root: str) -> DataFrame:
     """The fifteen classifier features of every run since 2020."""
-    return features(spark, root)
+    return stable_features(spark, root)
 
 
 def rule_labels(spark: SparkSession, root: str) -> DataFrame:
     """First matching workout rule of every run since 2020."""
-    return ops.rule_labels(features(spark, root))
+    return ops.rule_labels(stable_features(spark, root))
 
 
 def _residual(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
@@ -107,7 +92,7 @@ def choose_k(spark: SparkSession, root: str) -> DataFrame:
 def store_rule_labels(spark: SparkSession, root: str,
                       now: dt.datetime = DEFAULT_NOW) -> DataFrame:
     """Upsert rule labels into a new version of ``run_types``."""
-    labels = ops.rule_labels(features(spark, root)).filter("run_type IS NOT NULL")
+    labels = ops.rule_labels(stable_features(spark, root)).filter("run_type IS NOT NULL")
     stored = merge.upsert_run_types(load_table(spark, root, "run_types"), labels, now)
     return write_new_version(stored, "run_types")
 
