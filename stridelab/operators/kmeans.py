@@ -1,21 +1,23 @@
 """k-means fitted separately for every athlete.
 
-Athletes whose points fit in one task are fitted there (grouped pandas with
-NumPy Lloyd iterations, one Spark job for all of them). A heavier athlete, such
-as a shared account holding a large share of all runs, is fitted by
-distributed Lloyd iterations instead. One iteration is one Spark job over all athletes at once: each point meets its
-athlete's current centres (a bounded list: starts x sum(ks) centres per
-athlete, joined on ``athlete_id``), picks the nearest centre for every model
-(k, start) with array functions, and the new centres are grouped means. The
-grouped means aggregate partially in every task before the shuffle, so an
-athlete holding a large share of the runs never lands in one task.
-
-Starts are seeded with k-means++ from reproducible hash draws, so re-running
-gives the same result. Among starts, the lowest within-cluster sum of squares
-wins (ties: lowest start). Iteration stops when no centre moves (squared move
-at most ``tol``, i.e. the assignment no longer changes, so every point is
-nearest to its own cluster's mean) or after ``max_iter`` rounds. A centre that
-loses all its points keeps its place. Points are checkpointed once and the
+Athletes whose points fit in one task are fitted there: grouped pandas with
+NumPy Lloyd iterations, one Spark job for all of them, k-means++ seeding from a
+generator seeded by (seed, athlete, k, start).
+
+A heavier athlete, such as a shared account holding a large share of all runs,
+is fitted by distributed Lloyd iterations instead. One iteration is one Spark
+job over all such athletes at once: each point meets its athlete's current
+centres (a bounded list: starts x sum(ks) centres per athlete, joined on
+``athlete_id``), picks the nearest centre of every model (k, start) with array
+functions, and the new centres are grouped means that aggregate partially in
+every task before the shuffle, so the athlete's runs never land in one task.
+Seeding there is k-means++ from reproducible hash draws.
+
+Either way re-running gives the same result; among starts the lowest
+within-cluster sum of squares wins (ties: earliest start); iteration runs until
+the assignment no longer changes (so every point is nearest to its own
+cluster's mean) or ``max_iter`` rounds; a centre that loses all its points
+keeps its place. In the distributed path points are checkpointed once and the
 centres after every round, so a lost executor recomputes at most one round.
 """
 
