@@ -2,8 +2,10 @@
 profiles and the per-athlete composition.
 
 The classifier works per athlete. Per-athlete statistics (medians, quartiles,
-run counts) are grouped aggregates joined back on ``athlete_id``; Spark merges
-their partial buffers, so a heavy account never lands in one task as rows.
+run counts) are grouped results joined back on ``athlete_id``; counts merge
+partial aggregates and the exact medians and quartiles come from
+:mod:`stridelab.operators.quantiles`, so a heavy account never lands in one
+task as rows.
 """
 
 from __future__ import annotations
@@ -13,6 +15,7 @@ from pyspark.sql import functions as F
 
 from stridelab.functions.numbers import nan_to_null, safe_div
 from stridelab.operators import kmeans
+from stridelab.operators.quantiles import exact_quantiles, grouped_quantiles
 
 FEATURES = [
     "distance_km", "duration_min", "avg_pace", "elevation_gain", "avg_hr",
@@ -64,7 +67,8 @@ def derive_and_impute(base: DataFrame) -> DataFrame:
     imputation; finally every remaining NULL becomes its column's median over
     the athlete's runs (a column that is NULL for all of them stays NULL).
     """
-    pace_median = base.groupBy("athlete_id").agg(F.median("avg_pace").alias("_pace_median"))
+    pace_median = exact_quantiles(base, ["athlete_id"], "avg_pace", [0.5]).select(
+        "athlete_id", F.col("quantiles")[0].alias("_pace_median"))
     hr = F.col("avg_hr")
     derived = base.join(pace_median, "athlete_id", "left").select(
         "activity_id", "athlete_id", "distance_km", "duration_min", "avg_pace",
@@ -78,11 +82,10 @@ def derive_and_impute(base: DataFrame) -> DataFrame:
          + 0.3 * F.col("effort_spikes")).alias("variability_score"),
     ).withColumn("intensity_score",
                  0.6 * F.col("hr_intensity") + 0.4 * F.col("high_intensity_time"))
-    medians = derived.groupBy("athlete_id").agg(
-        *[F.median(c).alias(f"_m_{c}") for c in FEATURES])
+    medians = grouped_quantiles(derived, "athlete_id", FEATURES, [0.5])
     return derived.join(medians, "athlete_id", "left").select(
         "activity_id", "athlete_id",
-        *[F.coalesce(F.col(c), F.col(f"_m_{c}")).alias(c) for c in FEATURES])
+        *[F.coalesce(F.col(c), F.col(f"_q_{c}")[0]).alias(c) for c in FEATURES])
 
 
 def run_features(runs: DataFrame, stream_stats: DataFrame) -> DataFrame:
@@ -152,13 +155,12 @@ def residual_runs(labelled_features: DataFrame, min_runs: int = 5,
 def robust_scale(rows: DataFrame, features: list[str] | None = None) -> DataFrame:
     """(x - median) / IQR per athlete and feature, fitted on ``rows`` themselves.
 
-    Quartiles interpolate linearly between order statistics (exact
-    ``percentile``). A zero IQR divides by 1; a column with no values scales to 0,
+    Quartiles are exact and interpolate linearly between order statistics. A
+    zero IQR divides by 1; a column with no values scales to 0,
     and so does a NaN, so clustering only ever sees finite numbers.
     """
     cols = features or FEATURES
-    fits = rows.groupBy("athlete_id").agg(
-        *[F.percentile(c, [0.25, 0.5, 0.75]).alias(f"_q_{c}") for c in cols])
+    fits = grouped_quantiles(rows, "athlete_id", cols, [0.25, 0.5, 0.75])
     scaled = []
     for c in cols:
         q = F.col(f"_q_{c}")

@@ -3,10 +3,9 @@ weekly rollups, last run, medians of pace and the labelled-run summaries.
 
 All grouping is per athlete. Rollups aggregate partially before the shuffle, so
 a heavy account sends one partial row per (athlete, bucket) per task, not its
-runs. Exact medians use Spark's ``percentile`` aggregate, whose buffer is a map
-of distinct value -> count (stored paces have two decimals, so it stays small)
-and which merges partial buffers; the ``*_approx`` variants use
-``percentile_approx`` sketches for athletes too large even for that.
+runs. Exact medians come from a sketch that brackets the middle ranks and a
+count of the few values inside the bracket, so no athlete's values are ever
+gathered in one task; the ``*_approx`` variants stop at the sketch.
 """
 
 from __future__ import annotations
@@ -17,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stridelab.functions.numbers import safe_div
+from stridelab.operators.quantiles import exact_quantiles
 
 DEFAULT_CUTOFF = dt.datetime(2020, 1, 1)
 
@@ -69,8 +69,10 @@ def last_run(runs: DataFrame) -> DataFrame:
 
 def athlete_median(df: DataFrame, value: str, alias: str = "median") -> DataFrame:
     """Exact per-athlete median of ``value`` (NULLs skipped; mean of the two
-    middle values for an even count)."""
-    return df.groupBy("athlete_id").agg(F.median(value).alias(alias))
+    middle values for an even count), computed without gathering any
+    athlete's values in one task (see :mod:`stridelab.operators.quantiles`)."""
+    q = exact_quantiles(df, ["athlete_id"], value, [0.5])
+    return q.select("athlete_id", F.col("quantiles")[0].alias(alias))
 
 
 def relative_pace(runs: DataFrame) -> DataFrame:

@@ -51,3 +51,14 @@ def test_one_sample_shuffle_for_statistics_and_profiles(spark, data_dir):
     for job in (samples.stream_features, samples.run_profiles, samples.samples_with_stats):
         plan = _plan(job(spark, root))
         assert plan.count("Exchange hashpartitioning(activity_id") == 1, plan
+
+
+def test_exact_medians_gather_no_group(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.001")
+    from stridelab.operators import classify as classify_ops
+
+    for df in (dashboard.relative_pace(spark, root),
+               classify_ops.robust_scale(classify.stable_features(spark, root))):
+        plan = _plan(df)
+        assert not re.search(r"\bpercentile\(", plan), plan
+        assert "percentile_approx" in plan
