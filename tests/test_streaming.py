@@ -84,3 +84,26 @@ def test_incremental_sync_equals_one_batch(spark, sf001, tmp_path):
     batch_sleep = ingest.replace_sleep(load_table(spark, sf001, "sleep"), records)
     assert _rows(tables["sleep"], batch_sleep.columns) == _rows(batch_sleep, batch_sleep.columns)
     assert tables["runs"].filter(F.col("updated_at").isNull()).count() == 0
+
+
+def test_incremental_sync_restart_neither_loses_nor_repeats(spark, sf001, tmp_path):
+    names = ("activity_feed", "stream_payloads", "weather_payloads", "wearable_feed")
+    tables = {n: pq.read_table(os.path.join(sf001, f"{n}.parquet")) for n in names}
+    sources = {n: str(tmp_path / n) for n in names}
+    checkpoint = str(tmp_path / "cp")
+    for n in names:
+        _land(tables[n], sources[n], 4, 0, 2)
+    sync.sync_from_streams(spark, sf001, sources, checkpoint, max_files_per_trigger=1)
+    for n in names:
+        _land(tables[n], sources[n], 4, 2, 2)
+    after = sync.sync_from_streams(spark, sf001, sources, checkpoint, max_files_per_trigger=1)
+    batch_runs = sync_plan.merged_runs(spark, sf001)
+    cols = [c for c in batch_runs.columns if c != "updated_at"]
+    assert _rows(after["runs"], cols) == _rows(batch_runs, cols)
+    fresh = ingest.explode_streams(load_table(spark, sf001, "stream_payloads"))
+    expected = ingest.replace_streams(load_table(spark, sf001, "run_streams"), fresh)
+    assert _rows(after["run_streams"], expected.columns) == _rows(expected, expected.columns)
+    records = ingest.unwrap_wearable_records(load_table(spark, sf001, "wearable_feed"))
+    batch_ready = ingest.replace_readiness(load_table(spark, sf001, "readiness"), records)
+    assert _rows(after["readiness"], batch_ready.columns) == _rows(batch_ready,
+                                                                  batch_ready.columns)
