@@ -1,15 +1,18 @@
 """Incremental sync as Structured Streaming jobs.
 
-Each landed feed is read as a file stream. Every micro-batch reduces its rows
-to what can still matter (the latest fetch per key within the batch, the
-normalised run row, the exploded samples) and writes that to a per-feed log
-folder named by batch id, stamped with the batch's processing time. The final
-tables are then merged from the stored tables and the log with the same
-operators as the batch sync, always choosing the latest ``fetched_at`` per key
-across all batches. So an older fetch landing later never overwrites a newer
-one, the split into micro-batches does not matter, and a restart from the
-checkpoint resumes where it stopped; a full sync is the same job with a new
-checkpoint. There is no watermark: edits of old runs still apply.
+Each landed feed is read as a file stream. Activity summaries pass through a
+stateful operator keyed by run id (``applyInPandasWithState`` on the RocksDB
+state store) that lets a fetch through only when it is newer than every fetch
+of that id seen before, so an older fetch landing later is dropped on arrival.
+Every micro-batch then writes what can still matter (the surviving normalised
+run rows, the latest payload per activity with its exploded samples, distinct
+weather payloads, wearable responses) to a per-feed log folder named by batch
+id, stamped with the batch's processing time. The final tables are merged from
+the stored tables and the logs with the same operators as the batch sync,
+always choosing the latest ``fetched_at`` per key across batches. So the split
+into micro-batches does not matter, a restart from the checkpoint resumes where
+it stopped, and a full sync is the same job with a new checkpoint. There is no
+watermark: edits of old runs still apply.
 """
 
 from __future__ import annotations
@@ -17,14 +20,18 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 
+import pandas as pd
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupStateTimeout
 
 from stridelab import schemas
 from stridelab.operators import ingest
 from stridelab.operators.merge import latest_per_key, replace_groups, upsert
 from stridelab.sources.tables import load_table, write_new_version
+from stridelab.streaming.intent import ROCKSDB_PROVIDER
 from stridelab.streaming.landing import (batch_writer, feed_source, new_checkpoint,
                                          processing_time, read_feed_stream, read_log,
                                          run_until_drained, start_draining)
@@ -47,10 +54,43 @@ _SAMPLE_LOG = T.StructType(schemas.RUN_STREAMS.fields
 
 # -- per-batch reductions ------------------------------------------------------
 
+_NEWER_STATE = "fetched_us long"
+
+
+def _keep_newer(key: tuple, frames, state):
+    """Per run id: pass on a fetch only if it is newer than every fetch of the
+    id seen in earlier micro-batches (the state holds that fetch time)."""
+    rows = pd.concat(list(frames), ignore_index=True)
+    seen = state.get[0] if state.exists else None
+    if len(rows) == 0:
+        yield rows
+        return
+    best = rows.loc[[rows["fetched_us"].idxmax()]]
+    newest = int(best["fetched_us"].iloc[0])
+    if seen is None or newest > seen:
+        state.update((newest,))
+        yield best
+    else:
+        yield rows.iloc[0:0]
+
+
+def newer_run_fetches(feed_stream: DataFrame) -> DataFrame:
+    """Streaming: normalised run rows, only those newer than any earlier fetch
+    of the same id.
+
+    A stateful operator keyed by run id keeps the latest fetch time seen (in
+    the RocksDB state store), so an older fetch that lands later is dropped as
+    it arrives and within a micro-batch only the latest fetch of an id passes.
+    """
+    rows = (ingest.normalize_rows(ingest.only_runs(feed_stream))
+            .withColumn("fetched_us", F.unix_micros("fetched_at")))
+    return rows.groupBy("activity_id").applyInPandasWithState(
+        _keep_newer, rows.schema, _NEWER_STATE, "append", GroupStateTimeout.NoTimeout)
+
+
 def _run_batch(batch: DataFrame) -> DataFrame:
-    """Latest fetch per run id in the batch, normalised, with its batch time."""
-    latest = latest_per_key(ingest.only_runs(batch), ["id"], [F.col("fetched_at").desc()])
-    return ingest.normalize_rows(latest).withColumn("updated_at", processing_time())
+    """The batch's surviving run fetches, stamped with the batch time."""
+    return batch.drop("fetched_us").withColumn("updated_at", processing_time())
 
 
 def _payload_batch(batch: DataFrame) -> DataFrame:
@@ -137,6 +177,7 @@ def sync_from_streams(spark: SparkSession, root: str, sources: dict[str, str],
     """
     log = f"{checkpoint}/log"
     sample_writer, index_log, sample_log = _sample_writer(checkpoint)
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
     feeds = [
         ("activity_feed", "activities", batch_writer(f"{log}/runs", _run_batch)),
         ("stream_payloads", "samples", sample_writer),
@@ -145,8 +186,10 @@ def sync_from_streams(spark: SparkSession, root: str, sources: dict[str, str],
         ("wearable_feed", "wearable", batch_writer(f"{log}/wearable", lambda b: b)),
     ]
     # The four feeds are independent, so their streams drain side by side.
-    queries = [start_draining(read_feed_stream(spark, sources[name], name, max_files_per_trigger),
-                              f"{checkpoint}/query/{label}", writer)
+    streams = {name: read_feed_stream(spark, sources[name], name, max_files_per_trigger)
+               for name, _, _ in feeds}
+    streams["activity_feed"] = newer_run_fetches(streams["activity_feed"])
+    queries = [start_draining(streams[name], f"{checkpoint}/query/{label}", writer)
                for name, label, writer in feeds]
     for query in queries:
         query.awaitTermination()
