@@ -163,7 +163,10 @@ SELECT conv_id, turn, athlete_id,
        COALESCE(lower(content) LIKE '%predict%' OR lower(content) LIKE '%pace%'
                 OR lower(content) LIKE '%5k%' OR lower(content) LIKE '%10k%'
                 OR lower(content) LIKE '%marathon%', false) AS intent
-FROM (SELECT DISTINCT * FROM chat_turns WHERE role = 'user')
+FROM (SELECT * FROM chat_turns WHERE role = 'user'
+      QUALIFY row_number() OVER (PARTITION BY conv_id, turn
+                                 ORDER BY sent_at DESC NULLS LAST, role DESC NULLS LAST,
+                                          content DESC NULLS LAST) = 1)
 """
 
 RUN_TABLE_SQL = """

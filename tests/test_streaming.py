@@ -107,3 +107,17 @@ def test_incremental_sync_restart_neither_loses_nor_repeats(spark, sf001, tmp_pa
     batch_ready = ingest.replace_readiness(load_table(spark, sf001, "readiness"), records)
     assert _rows(after["readiness"], batch_ready.columns) == _rows(batch_ready,
                                                                   batch_ready.columns)
+
+
+def test_intent_stream_is_split_independent_with_differing_copies(spark, odd, tmp_path):
+    # The odd-row tables hold turns stored twice with different text.
+    table = pq.read_table(os.path.join(odd, "chat_turns.parquet"))
+    expected = coaching.prediction_intent(load_table(spark, odd, "chat_turns"))
+    cols = ["conv_id", "turn", "athlete_id", "intent"]
+    for parts, reverse in ((1, False), (5, False), (5, True)):
+        rows = table.take(list(range(table.num_rows))[::-1]) if reverse else table
+        source = str(tmp_path / f"turns-{parts}-{reverse}")
+        _land(rows, source, parts)
+        out = intent.flag_messages(spark, source, str(tmp_path / f"cp-{parts}-{reverse}"),
+                                   max_files_per_trigger=1)
+        assert _rows(out, cols) == _rows(expected, cols)
