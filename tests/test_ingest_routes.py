@@ -194,3 +194,56 @@ def test_samples_replaced_report_matches_the_merge(spark, sf001):
                         F.sum("activities_replaced")).first()
     assert merged.count() == stored.count() - totals[0] + totals[1]
     assert totals[2] == fresh.select("activity_id").distinct().count()
+
+
+def test_incomplete_reading_adds_no_row(spark):
+    runs = spark.createDataFrame([(5, 1, dt.datetime(2025, 5, 30, 9, 30), 2.2, -0.75)],
+                                 "activity_id bigint, athlete_id bigint, "
+                                 "start_date_local timestamp_ntz, latitude double, longitude double")
+    weather = spark.createDataFrame([], schemas.WEATHER_BY_RUN)
+    payloads = spark.createDataFrame(
+        [(2.2, -0.75, (["2025-05-30T09:00"], [10.0], [None]), FETCH)], schemas.WEATHER_PAYLOADS)
+    backlog = ingest.weather_backlog(runs, weather)
+    matches = ingest.match_weather_hour(backlog, ingest.explode_weather_hourly(payloads))
+    assert [r.complete for r in matches.collect()] == [False]
+    assert ingest.fill_weather(weather, backlog, matches).count() == 0
+
+
+def test_sync_window_ranks_all_sports_newest_first(spark):
+    feed = _feed(spark, [
+        (1, "Ride", "2025-05-30T07:00:00Z", 1.0, 1.0, None, None, FETCH),
+        (2, "Run", "2025-05-31T07:00:00Z", 1.0, 1.0, None, None, FETCH),
+        (3, "Run", None, 1.0, 1.0, None, None, FETCH),
+        (4, "Walk", "2025-05-31T07:00:00Z", 1.0, 1.0, None, None, FETCH),
+        (2, "Run", "2025-05-29T07:00:00Z", 1.0, 1.0, None, None, FETCH - dt.timedelta(days=1)),
+    ])
+    ranked = [(r.id, r.rank) for r in ingest.sync_window(feed, None).orderBy("rank").collect()]
+    assert ranked == [(4, 1), (2, 2), (1, 3), (3, 4)]
+    assert [r.id for r in ingest.sync_window(feed, 2).collect()] in ([4, 2], [2, 4])
+
+
+def test_wearable_records_unwrap(spark):
+    # Responses made up for the test.
+    data = [
+        (7, "readiness", [("2025-05-30", "2025-05-30T00:00:00.000+03:00", None, None, None, 80,
+                           "8894848840313252807632"),
+                          ("2025-05-20", "2025-05-20T00:00:00+03:00", None, None, None, 70, "1")],
+         FETCH),
+        (7, "sleep", [("2025-05-31", None, "2025-05-30T23:10:00+03:00", 27000, 25000, None, "2")],
+         FETCH),
+        (7, "sleep", [], FETCH + dt.timedelta(hours=1)),
+        (8, "sleep", [(None, None, "2025-05-28T22:00:00+02:00", None, 20000, None, "3")], FETCH),
+    ]
+    feed = spark.createDataFrame(data, schemas.WEARABLE_FEED)
+    out = {(r.athlete_id, r.kind, r.record_id): r
+           for r in ingest.unwrap_wearable_records(feed).collect()}
+    assert set(out) == {(7, "readiness", "8894848840313252807632"), (7, "sleep", "2"),
+                        (8, "sleep", "3")}
+    ready = out[(7, "readiness", "8894848840313252807632")]
+    assert ready.timestamp == dt.datetime(2025, 5, 30) and ready.score == 80
+    sleep = out[(7, "sleep", "2")]
+    assert sleep.timestamp == dt.datetime(2025, 5, 31) and sleep.day == dt.date(2025, 5, 31)
+    assert sleep.total_sleep_duration == 25000 and sleep.sleep_minutes == 450.0
+    late = out[(8, "sleep", "3")]
+    assert late.timestamp == dt.datetime(2025, 5, 28, 22, 0) and late.day == dt.date(2025, 5, 28)
+    assert late.sleep_minutes is None
