@@ -23,7 +23,7 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     if "://" not in path:
         return os.path.exists(path)
     jvm = spark.sparkContext._jvm
@@ -81,7 +81,7 @@ def load_table(spark: SparkSession, root: str, name: str,
     """
     schema = schema or schemas.TABLES[name]
     path = table_path(root, name)
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
     return conform(spark.read.parquet(path), schema)
 
@@ -140,7 +140,7 @@ def derived_table(spark: SparkSession, root: str, name: str, inputs: list[str],
     """
     digest = table_fingerprint(spark, root, inputs)
     path = f"{shared_dir(spark)}/stridelab/derived/{name}/{digest}"
-    if not _exists(spark, f"{path}/_SUCCESS"):
+    if not path_exists(spark, f"{path}/_SUCCESS"):
         build().write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 

@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stridelab import schemas
 from stridelab.session import fresh_path
-from stridelab.sources.tables import _exists, table_path
+from stridelab.sources.tables import path_exists, table_path
 
 
 def feed_source(root: str, name: str) -> str:
@@ -70,7 +70,7 @@ def run_until_drained(stream: DataFrame, checkpoint: str, writer: Callable) -> N
 def read_log(spark: SparkSession, log_path: str, schema: T.StructType) -> DataFrame:
     """All micro-batch outputs under ``log_path`` with a ``batch_id`` column."""
     with_batch = T.StructType(schema.fields + [T.StructField("batch_id", T.LongType(), True)])
-    if not _exists(spark, log_path):
+    if not path_exists(spark, log_path):
         return spark.createDataFrame([], with_batch)
     return spark.read.schema(with_batch).parquet(log_path)
 
