@@ -251,7 +251,7 @@ def choose_k(features: DataFrame, max_k: int = 6, min_k: int = 3, small_n: int =
     points = scaled.select("athlete_id", "activity_id",
                            F.array(*[F.col(c) for c in FEATURES]).alias("x"))
     big = counts.filter(F.col("n_runs") >= small_n)
-    candidates = points.join(big.select("athlete_id", "n_runs"), "athlete_id", "inner")
+    candidates = points.join(big.select("athlete_id"), "athlete_id", "left_semi")
     ks = list(range(min_k, max_k + 1))
     sil = kmeans.silhouettes(candidates.select("athlete_id", "activity_id", "x"), ks=ks,
                              starts=starts, seed=seed, max_iter=max_iter, dim=len(FEATURES),

@@ -119,8 +119,15 @@ def sync_window(feed: DataFrame, limit: int | None = 30) -> DataFrame:
 
 
 def split_new_existing(batch: DataFrame, runs: DataFrame) -> DataFrame:
-    """Mark each batch run as new (no stored row) or existing."""
-    stored = runs.select("activity_id", F.lit(True).alias("_stored")).distinct()
+    """Mark each batch run as new (no stored row) or existing.
+
+    The stored table is only semi-joined with the batch's ids (the small side,
+    which Spark may broadcast), so the stored runs are scanned once and never
+    shuffled or shipped whole.
+    """
+    ids = batch.select("activity_id")
+    stored = (runs.select("activity_id").join(ids, "activity_id", "left_semi").distinct()
+              .withColumn("_stored", F.lit(True)))
     return (batch.select("activity_id", "athlete_id")
             .join(stored, "activity_id", "left")
             .select("activity_id", "athlete_id", F.col("_stored").isNull().alias("is_new")))

@@ -72,7 +72,7 @@ def _seed_centres(vectors: DataFrame, max_k: int, starts: int, seed: int) -> Dat
         d2 = F.array_min(F.transform(
             F.filter("cs", lambda e: e["start"] == F.col("start")),
             lambda e: sq_dist(F.col("x"), e["c"])))
-        cand = (per_start.join(lists, "athlete_id", "inner")
+        cand = (per_start.join(lists, "athlete_id", "left")
                 .select("athlete_id", "start", "x", d2.alias("d2"))
                 .filter(F.col("d2") > 0))
         key = F.log(_uniform(seed, F.col("start"), step, F.col("x"))) / F.col("d2")
@@ -105,7 +105,7 @@ def _nearest(points: DataFrame, centres: DataFrame) -> DataFrame:
         F.collect_list(F.struct("cluster", "c")).alias("cents"))
     lists = per_model.groupBy("athlete_id").agg(
         F.collect_list(F.struct("k", "start", "cents")).alias("ms"))
-    joined = points.join(lists, "athlete_id", "inner")
+    joined = points.join(lists, "athlete_id", "left")
     best = F.transform("ms", lambda m: F.struct(
         m["k"].alias("k"), m["start"].alias("start"),
         F.array_min(F.transform(m["cents"], lambda e: F.struct(
@@ -240,7 +240,7 @@ def silhouettes(points: DataFrame, ks: list[int], starts: int = 10, seed: int =
     """
     points = points.select("athlete_id", "activity_id", "x")
     counts = points.groupBy("athlete_id").agg(F.count(F.lit(1)).alias("n"))
-    sized = points.join(counts, "athlete_id")
+    sized = points.join(counts, "athlete_id", "left")
     local = _silhouettes_locally(sized.filter(F.col("n") <= local_limit).drop("n"), ks, starts,
                                  seed, max_iter, cap_by_half)
     heavy = counts.filter(F.col("n") > local_limit)
@@ -311,7 +311,7 @@ def fit_assign(points: DataFrame, ks: list[int], starts: int = 10, seed: int = 4
     shared_dir(spark)
     points = points.select("athlete_id", "activity_id", "x")
     counts = points.groupBy("athlete_id").agg(F.count(F.lit(1)).alias("n"))
-    sized = points.join(counts, "athlete_id")
+    sized = points.join(counts, "athlete_id", "left")
     small = sized.filter(F.col("n") <= local_limit).drop("n")
     local = _fit_groups_locally(small, ks, starts, seed, max_iter, cap_by_half)
     heavy = counts.filter(F.col("n") > local_limit)
@@ -346,7 +346,7 @@ def silhouette(assigned: DataFrame, dim: int) -> DataFrame:
     def total(e):
         return e["n"] * xx - 2 * _dot(F.col("x"), e["s"]) + e["q"]
 
-    scored = assigned.join(lists, ["athlete_id", "k"], "inner").select(
+    scored = assigned.join(lists, ["athlete_id", "k"], "left").select(
         "athlete_id", "k", "cluster",
         F.aggregate(F.filter("cl", lambda e: e["cluster"] == F.col("cluster")),
                     F.lit(None).cast("struct<n:bigint,t:double>"),

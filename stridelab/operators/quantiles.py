@@ -54,7 +54,9 @@ def exact_quantiles(df: DataFrame, keys: list[str], value: str, probs: list[floa
     per_k = F.explode(F.array(*[F.struct(F.lit(k).alias("k"), F.col("_lo")[k].alias("lo"),
                                          F.col("_hi")[k].alias("hi"))
                                 for k in range(len(probs))])).alias("_b")
-    joined = vals.join(bounds, keys, "inner")
+    # Per-group tables always sit on the right of a left join, so only they
+    # can ever be broadcast; the values are never shipped whole to a task.
+    joined = vals.join(bounds, keys, "left")
     below = joined.groupBy(*keys).agg(
         F.array(*[F.count_if(F.col("_v") < F.col("_lo")[k]) for k in range(len(probs))])
         .alias("_below"))
@@ -67,8 +69,8 @@ def exact_quantiles(df: DataFrame, keys: list[str], value: str, probs: list[floa
     ranked = band.withColumn("_cum", F.sum("_c").over(running))
 
     prob = F.element_at(F.array(*[F.lit(float(p)) for p in probs]), F.col("_k") + 1)
-    located = (ranked.join(bounds.select(*keys, "_n"), keys, "inner")
-               .join(below, keys, "inner")
+    located = (ranked.join(bounds.select(*keys, "_n"), keys, "left")
+               .join(below, keys, "left")
                .withColumn("_pos", (F.col("_n") - 1).cast("double") * prob)
                .withColumn("_first", F.element_at("_below", F.col("_k") + 1)))
     lower_rank = F.floor(F.col("_pos")) + 1
