@@ -9,6 +9,7 @@ scan of it; the stored input is never overwritten.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -122,13 +123,20 @@ def dashboard_refresh(spark: SparkSession, root: str,
     stored = write_new_version(
         merge.upsert_run_types(load_table(spark, root, "run_types"), labels, now), "run_types")
     fresh = stored.join(runs.select("activity_id"), "activity_id", "left_semi")
-    write_new_version(trends.monthly_trends(runs), "monthly_trends")
-    write_new_version(trends.weekly_distance(runs), "weekly_distance")
-    write_new_version(trends.last_run(runs), "last_run")
-    write_new_version(routes.route_heat_cells(routes.route_point_units(runs)), "route_heat_cells")
-    listing = write_new_version(reports.run_table(runs, fresh), "run_table")
+    outputs = {
+        "monthly_trends": trends.monthly_trends(runs),
+        "weekly_distance": trends.weekly_distance(runs),
+        "last_run": trends.last_run(runs),
+        "route_heat_cells": routes.route_heat_cells(routes.route_point_units(runs)),
+        "run_table": reports.run_table(runs, fresh),
+    }
+    # The five outputs are independent jobs over the cached runs; submitting
+    # them together lets the scheduler fill the cluster with all of them.
+    with ThreadPoolExecutor(max_workers=len(outputs)) as pool:
+        written = dict(zip(outputs, pool.map(lambda item: write_new_version(item[1], item[0]),
+                                             outputs.items())))
     runs.unpersist()
-    return listing
+    return written["run_table"]
 
 
 # DuckDB statements of the same results, over views named like the tables.
