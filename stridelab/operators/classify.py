@@ -207,22 +207,32 @@ def cluster_profiles(assigned: DataFrame, features: DataFrame) -> DataFrame:
     return prof.withColumn("cluster_name", _cluster_name())
 
 
+def residual_clusters(features: DataFrame, min_runs: int = 5, min_residual: int = 4,
+                      k: int = 4, starts: int = 10, seed: int = 42, max_iter: int = 300,
+                      local_limit: int = 50000) -> DataFrame:
+    """Cluster assignment of every rule-unmatched run that gets clustered."""
+    residual = residual_runs(with_rule_labels(features), min_runs, min_residual)
+    return cluster_residual(robust_scale(residual), k=k, starts=starts, seed=seed,
+                            max_iter=max_iter, local_limit=local_limit)
+
+
 def classify_runs(features: DataFrame, min_runs: int = 5, min_residual: int = 4,
                   k: int = 4, starts: int = 10, seed: int = 42,
-                  max_iter: int = 300, local_limit: int = 50000) -> DataFrame:
+                  max_iter: int = 300, local_limit: int = 50000,
+                  assigned: DataFrame | None = None) -> DataFrame:
     """Every run's workout type.
 
     Per athlete: with fewer than ``min_runs`` runs, all 'unknown'. Otherwise
     a rule label where a rule matches; if at least ``min_residual`` runs match
     none, they are clustered and take their cluster's name; any run still
-    unlabelled is a 'recovery run'.
+    unlabelled is a 'recovery run'. ``assigned`` may supply the clusters of
+    :func:`residual_clusters` computed earlier for the same features.
     """
     labelled = with_rule_labels(features)
     counts = labelled.groupBy("athlete_id").agg(F.count(F.lit(1)).alias("_n"))
-    residual = residual_runs(labelled, min_runs, min_residual)
-    scaled = robust_scale(residual)
-    assigned = cluster_residual(scaled, k=k, starts=starts, seed=seed, max_iter=max_iter,
-                                local_limit=local_limit)
+    if assigned is None:
+        assigned = residual_clusters(features, min_runs, min_residual, k, starts, seed,
+                                     max_iter, local_limit)
     names = cluster_profiles(assigned, features).select("athlete_id", "cluster", "cluster_name")
     named = assigned.join(names, ["athlete_id", "cluster"], "left").select(
         "activity_id", "cluster_name")

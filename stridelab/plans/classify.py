@@ -68,21 +68,32 @@ def robust_scale(spark: SparkSession, root: str) -> DataFrame:
     return ops.robust_scale(residual)
 
 
+def stable_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Residual-run clusters written once per version of the input tables.
+
+    The profiles, the labels, the stored labels and the dashboard all name the
+    same clusters; fitting once per data version keeps them consistent and
+    runs the k-means passes once.
+    """
+    feats = stable_features(spark, root)
+    return derived_table(spark, root, "residual_clusters", ["runs", "run_streams"],
+                         lambda: ops.residual_clusters(feats))
+
+
 def cluster_residual(spark: SparkSession, root: str) -> DataFrame:
     """k-means (k = 4) cluster of each athlete's rule-unmatched runs."""
-    _, residual = _residual(spark, root)
-    return ops.cluster_residual(ops.robust_scale(residual))
+    return stable_clusters(spark, root)
 
 
 def cluster_profiles(spark: SparkSession, root: str) -> DataFrame:
     """Unscaled means and names of each athlete's residual clusters."""
-    feats, residual = _residual(spark, root)
-    return ops.cluster_profiles(ops.cluster_residual(ops.robust_scale(residual)), feats)
+    return ops.cluster_profiles(stable_clusters(spark, root), stable_features(spark, root))
 
 
 def classify_runs(spark: SparkSession, root: str) -> DataFrame:
     """Workout type of every run since 2020: rules, then named clusters."""
-    return ops.classify_runs(stable_features(spark, root))
+    return ops.classify_runs(stable_features(spark, root),
+                             assigned=stable_clusters(spark, root))
 
 
 def choose_k(spark: SparkSession, root: str) -> DataFrame:
@@ -102,7 +113,8 @@ def classify_and_store_labels(spark: SparkSession, root: str,
                               now: dt.datetime = DEFAULT_NOW) -> DataFrame:
     """Classify every run since 2020 and upsert the labels into a new
     version of ``run_types`` with one classification time."""
-    labels = ops.classify_runs(stable_features(spark, root))
+    labels = ops.classify_runs(stable_features(spark, root),
+                               assigned=stable_clusters(spark, root))
     stored = merge.upsert_run_types(load_table(spark, root, "run_types"), labels, now)
     return write_new_version(stored, "run_types")
 
@@ -119,7 +131,10 @@ def dashboard_refresh(spark: SparkSession, root: str,
     unchanged).
     """
     runs = trends.runs_since(load_table(spark, root, "runs")).persist(StorageLevel.MEMORY_AND_DISK)
-    labels = ops.classify_runs(stable_features(spark, root, runs))
+    feats = stable_features(spark, root, runs)
+    clusters = derived_table(spark, root, "residual_clusters", ["runs", "run_streams"],
+                             lambda: ops.residual_clusters(feats))
+    labels = ops.classify_runs(feats, assigned=clusters)
     stored = write_new_version(
         merge.upsert_run_types(load_table(spark, root, "run_types"), labels, now), "run_types")
     fresh = stored.join(runs.select("activity_id"), "activity_id", "left_semi")
