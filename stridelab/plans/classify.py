@@ -15,12 +15,16 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from stridelab.operators import classify as ops
-from stridelab.operators import merge, reports, routes, trends
+from stridelab.operators import kmeans, merge, quantiles, reports, routes, trends
+from stridelab.operators import samples as samples_ops
 from stridelab.operators.samples import stream_features
 from stridelab.sources.tables import derived_table, load_table, write_new_version
 
 DEFAULT_NOW = dt.datetime(2025, 6, 1, 0, 0, 0)
 
+# Modules whose code computes the stored features and clusters.
+CODE = (ops, kmeans, quantiles, samples_ops, trends)
+
 
 def stable_features(spark: SparkSession, root: str,
                     runs: DataFrame | None = None) -> DataFrame:
@@ -41,7 +45,8 @@ def stable_features(spark: SparkSession, root: str,
         cached.append(base.persist(StorageLevel.MEMORY_AND_DISK))
         return ops.derive_and_impute(cached[0])
 
-    feats = derived_table(spark, root, "classifier_features", ["runs", "run_streams"], build)
+    feats = derived_table(spark, root, "classifier_features", ["runs", "run_streams"], build,
+                          code=CODE)
     for base in cached:
         base.unpersist()
     return feats
@@ -77,7 +82,7 @@ def stable_clusters(spark: SparkSession, root: str) -> DataFrame:
     """
     feats = stable_features(spark, root)
     return derived_table(spark, root, "residual_clusters", ["runs", "run_streams"],
-                         lambda: ops.residual_clusters(feats))
+                         lambda: ops.residual_clusters(feats), code=CODE)
 
 
 def cluster_residual(spark: SparkSession, root: str) -> DataFrame:
@@ -133,7 +138,7 @@ def dashboard_refresh(spark: SparkSession, root: str,
     runs = trends.runs_since(load_table(spark, root, "runs")).persist(StorageLevel.MEMORY_AND_DISK)
     feats = stable_features(spark, root, runs)
     clusters = derived_table(spark, root, "residual_clusters", ["runs", "run_streams"],
-                             lambda: ops.residual_clusters(feats))
+                             lambda: ops.residual_clusters(feats), code=CODE)
     labels = ops.classify_runs(feats, assigned=clusters)
     stored = write_new_version(
         merge.upsert_run_types(load_table(spark, root, "run_types"), labels, now), "run_types")

@@ -129,16 +129,29 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     return df.sparkSession.read.parquet(path)
 
 
+def code_fingerprint(*modules) -> str:
+    """A digest of the source of ``modules``: results stored under it are
+    rebuilt whenever the code that computes them changes."""
+    import hashlib
+    import inspect
+
+    text = "\n".join(inspect.getsource(m) for m in modules)
+    return hashlib.sha256(text.encode()).hexdigest()[:12]
+
+
 def derived_table(spark: SparkSession, root: str, name: str, inputs: list[str],
-                  build) -> DataFrame:
+                  build, code: tuple = ()) -> DataFrame:
     """A table derived from ``inputs`` under ``root``, built once per version.
 
     The result of ``build()`` is written under a digest of the input tables'
-    files in the shared folder; while those files are unchanged, later calls
-    read the written table instead of recomputing it. A folder without Spark's
-    success marker is an interrupted earlier build and is written again.
+    files (and of the source of the ``code`` modules that compute it) in the
+    shared folder; while those are unchanged, later calls read the written
+    table instead of recomputing it. A folder without Spark's success marker
+    is an interrupted earlier build and is written again.
     """
     digest = table_fingerprint(spark, root, inputs)
+    if code:
+        digest = f"{digest}-{code_fingerprint(*code)}"
     path = f"{shared_dir(spark)}/stridelab/derived/{name}/{digest}"
     if not path_exists(spark, f"{path}/_SUCCESS"):
         build().write.mode("overwrite").parquet(path)
