@@ -48,14 +48,14 @@ def _rank(sent_us, role, content) -> tuple:
 
 
 def _keep_best(key: tuple, frames, state):
+    """Per turn: pass on the batch's best version only if it ranks above every
+    version of the turn seen in earlier micro-batches (held in the state)."""
     rows = pd.concat(list(frames), ignore_index=True)
     if len(rows) == 0:
-        yield rows
         return
     ranks = [_rank(*r) for r in rows[["sent_us", "role", "content"]].itertuples(index=False)]
     best_at = max(range(len(ranks)), key=ranks.__getitem__)
     if state.exists and _rank(*state.get) >= ranks[best_at]:
-        yield rows.iloc[0:0]
         return
     best = rows.iloc[[best_at]]
     state.update((None if pd.isna(best["sent_us"].iloc[0]) else int(best["sent_us"].iloc[0]),

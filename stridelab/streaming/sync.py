@@ -63,15 +63,12 @@ def _keep_newer(key: tuple, frames, state):
     rows = pd.concat(list(frames), ignore_index=True)
     seen = state.get[0] if state.exists else None
     if len(rows) == 0:
-        yield rows
         return
     best = rows.loc[[rows["fetched_us"].idxmax()]]
     newest = int(best["fetched_us"].iloc[0])
     if seen is None or newest > seen:
         state.update((newest,))
         yield best
-    else:
-        yield rows.iloc[0:0]
 
 
 def newer_run_fetches(feed_stream: DataFrame) -> DataFrame:
