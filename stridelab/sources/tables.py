@@ -89,17 +89,12 @@ def load_table(spark: SparkSession, root: str, name: str,
 def read_json_feed(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read a feed landed as JSON lines with the feed's fixed schema.
 
-    Malformed lines are set aside by the reader's PERMISSIVE mode into
-    ``_corrupt_record`` and dropped here, so one bad line fails no sync.
+    Malformed lines are dropped by the reader (``DROPMALFORMED``), so one bad
+    line fails no sync.
     """
-    schema = schemas.TABLES[name]
-    with_corrupt = T.StructType(schema.fields + [
-        T.StructField("_corrupt_record", T.StringType(), True)])
-    df = (spark.read.schema(with_corrupt)
-          .option("mode", "PERMISSIVE")
-          .option("columnNameOfCorruptRecord", "_corrupt_record")
-          .json(path))
-    return df.filter(F.col("_corrupt_record").isNull()).drop("_corrupt_record")
+    return (spark.read.schema(schemas.TABLES[name])
+            .option("mode", "DROPMALFORMED")
+            .json(path))
 
 
 # Sort order of each table's files: rows of one key sit together, so Parquet

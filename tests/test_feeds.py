@@ -51,3 +51,18 @@ def test_select_runs(spark, sf001):
     runs = load_table(spark, sf001, "runs")
     ids = runs.select("activity_id").limit(3).union(spark.createDataFrame([(-1,)], "activity_id bigint"))
     assert lookups.select_runs(runs, ids).count() == 3
+
+
+def test_payload_json_round_trips(spark, sf001, tmp_path):
+    for name, reader in (("stream_payloads", feeds.read_stream_payloads),
+                         ("weather_payloads", feeds.read_weather_payloads),
+                         ("chat_turns", feeds.read_chat_turns)):
+        stored = load_table(spark, sf001, name)
+        path = str(tmp_path / name)
+        stored.write.json(path)
+        back = reader(spark, path)
+        assert back.count() == stored.count()
+        assert back.exceptAll(stored).count() == 0 and stored.exceptAll(back).count() == 0
+    hourly = feeds.read_weather_hourly(spark, str(tmp_path / "weather_payloads"))
+    assert hourly.count() == ingest.explode_weather_hourly(
+        load_table(spark, sf001, "weather_payloads")).count()
