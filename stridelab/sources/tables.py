@@ -9,6 +9,8 @@ same plans as every later one.
 
 from __future__ import annotations
 
+import hashlib
+import inspect
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,8 +41,6 @@ def table_fingerprint(spark: SparkSession, root: str, names: list[str]) -> str:
     or rewritten in between, so results derived from the tables (a fitted
     model) can be stored under it and reused.
     """
-    import hashlib
-
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     parts = []
@@ -127,9 +127,6 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
 def code_fingerprint(*modules) -> str:
     """A digest of the source of ``modules``: results stored under it are
     rebuilt whenever the code that computes them changes."""
-    import hashlib
-    import inspect
-
     text = "\n".join(inspect.getsource(m) for m in modules)
     return hashlib.sha256(text.encode()).hexdigest()[:12]
 
