@@ -3,8 +3,9 @@
 A sync lands each provider response as it came (activity summaries, sensor
 arrays, hourly weather, wearable records), one JSON object per line, stamped
 with ``fetched_at``. These readers apply the feed's fixed schema, so a field
-that drifts in type reads as NULL instead of changing the table, and set
-malformed lines aside instead of failing the batch.
+that drifts in type reads as NULL instead of changing the table, and drop
+malformed lines instead of failing the batch; :func:`malformed_lines` returns
+what was dropped.
 """
 
 from __future__ import annotations
@@ -13,7 +14,9 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from stridelab import schemas
 from stridelab.operators import ingest
 from stridelab.sources.tables import read_json_feed
 
@@ -50,3 +53,19 @@ def read_wearable(spark: SparkSession, path: str, kind: str | None = None,
 def read_chat_turns(spark: SparkSession, path: str) -> DataFrame:
     """Chat turns landed as JSON lines."""
     return read_json_feed(spark, path, "chat_turns")
+
+
+def malformed_lines(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """The landed lines of feed ``name`` that the readers drop as malformed.
+
+    Read once with a corrupt-record column and checkpointed (Spark does not
+    query that column alone over raw files), so a sync's rejects can be
+    inspected or landed again after a fix.
+    """
+    schema = T.StructType(schemas.TABLES[name].fields
+                          + [T.StructField("_corrupt_record", T.StringType(), True)])
+    raw = (spark.read.schema(schema).option("mode", "PERMISSIVE")
+           .option("columnNameOfCorruptRecord", "_corrupt_record").json(path))
+    return (raw.checkpoint(eager=True)
+            .filter(F.col("_corrupt_record").isNotNull())
+            .select(F.col("_corrupt_record").alias("line")))

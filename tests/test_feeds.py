@@ -21,6 +21,8 @@ def test_activity_feed_json_round_trip(spark, sf001, tmp_path):
     back = feeds.read_activities(spark, path)
     cols = [c for c in stored.columns if c != "map"]
     assert sorted(back.select(*cols).collect()) == sorted(stored.select(*cols).collect())
+    bad = feeds.malformed_lines(spark, path, "activity_feed").collect()
+    assert [r.line.strip() for r in bad] == ['{"id": 1, "type": "Run", "distance":']
 
 
 def test_wearable_json_round_trip(spark, sf001, tmp_path):
