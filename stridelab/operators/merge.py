@@ -13,6 +13,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stridelab.functions.times import utc_literal
+
 
 def latest_per_key(df: DataFrame, keys: list[str], order: list[Column]) -> DataFrame:
     """One row per key: the first in ``order`` (e.g. latest ``fetched_at``).
@@ -45,8 +47,8 @@ def replace_groups(target: DataFrame, batch: DataFrame, keys: list[str]) -> Data
 
 
 def stamp(df: DataFrame, column: str, now: dt.datetime) -> DataFrame:
-    """Set ``column`` to the single batch time ``now`` (UTC) on every row."""
-    return df.withColumn(column, F.lit(now).cast("timestamp"))
+    """Set ``column`` to the single batch time ``now`` (UTC when naive) on every row."""
+    return df.withColumn(column, utc_literal(now))
 
 
 def upsert_run_types(run_types: DataFrame, labels: DataFrame, now: dt.datetime) -> DataFrame:

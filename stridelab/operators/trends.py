@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stridelab.functions.numbers import safe_div
+from stridelab.functions.times import local_literal
 from stridelab.operators.quantiles import exact_quantiles
 
 DEFAULT_CUTOFF = dt.datetime(2020, 1, 1)
@@ -23,7 +24,7 @@ DEFAULT_CUTOFF = dt.datetime(2020, 1, 1)
 
 def runs_since(runs: DataFrame, cutoff: dt.datetime = DEFAULT_CUTOFF) -> DataFrame:
     """Runs starting at or after ``cutoff`` (local time, inclusive); NULL starts drop."""
-    return runs.filter(F.col("start_date_local") >= F.lit(cutoff).cast("timestamp_ntz"))
+    return runs.filter(F.col("start_date_local") >= local_literal(cutoff))
 
 
 def week_start(ts: Column) -> Column:
