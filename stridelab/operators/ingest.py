@@ -29,8 +29,12 @@ def local_time(text: Column, fmt: str = LOCAL_SECONDS, width: int = 19) -> Colum
 
     A trailing zone letter or offset is ignored. Unreadable text gives NULL.
     """
-    parsed = F.try_to_timestamp(F.substr(text, F.lit(1), F.lit(width)), F.lit(fmt))
-    return F.when(F.length(text) >= width, parsed.cast("timestamp_ntz"))
+    head = F.substr(text, F.lit(1), F.lit(width))
+    # The zoned parse only checks readability; the wall-clock value comes from
+    # the zone-free parse, so no session time zone (or its clock changes) can
+    # shift it.
+    readable = (F.length(text) >= width) & F.try_to_timestamp(head, F.lit(fmt)).isNotNull()
+    return F.when(readable, F.to_timestamp_ntz(head, F.lit(fmt)))
 
 
 # -- activities ---------------------------------------------------------------
@@ -260,7 +264,8 @@ def unwrap_wearable_records(feed: DataFrame, as_of: dt.date = dt.date(2025, 6, 1
                             [F.col("fetched_at").desc()])
     recs = latest.select("athlete_id", "kind", F.explode("data").alias("r"))
     day_text = F.col("r.day")
-    day_midnight = F.try_to_timestamp(day_text, F.lit("yyyy-MM-dd")).cast("timestamp_ntz")
+    day_midnight = F.when(F.try_to_timestamp(day_text, F.lit("yyyy-MM-dd")).isNotNull(),
+                          F.to_timestamp_ntz(day_text, F.lit("yyyy-MM-dd")))
     ts = F.coalesce(local_time(F.col("r.timestamp")), day_midnight,
                     local_time(F.col("r.bedtime_start")))
     day = F.coalesce(day_midnight.cast("date"), F.to_date(ts))

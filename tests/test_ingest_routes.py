@@ -247,3 +247,14 @@ def test_wearable_records_unwrap(spark):
     late = out[(8, "sleep", "3")]
     assert late.timestamp == dt.datetime(2025, 5, 28, 22, 0) and late.day == dt.date(2025, 5, 28)
     assert late.sleep_minutes is None
+
+
+def test_local_times_ignore_the_session_zone(spark):
+    df = spark.createDataFrame([("2025-03-30T02:30:00Z",), ("2025-02-30T02:30:00Z",)], "s string")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Europe/Berlin")
+        got = [r.t for r in df.select(ingest.local_time(F.col("s")).alias("t")).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert got == [dt.datetime(2025, 3, 30, 2, 30), None]
