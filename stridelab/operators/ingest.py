@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from stridelab.functions import polyline
 from stridelab.functions.numbers import round_exact
 from stridelab.operators.merge import latest_per_key, replace_groups, stamp, upsert
+from stridelab.operators.ranking import spread_row_number
 
 LOCAL_SECONDS = "yyyy-MM-dd'T'HH:mm:ss"
 LOCAL_HOUR = "yyyy-MM-dd'T'HH:mm"
@@ -116,10 +117,17 @@ def sync_window(feed: DataFrame, limit: int | None = 30) -> DataFrame:
     """
     latest = latest_per_key(feed, ["id"], [F.col("fetched_at").desc()])
     start_text = F.substr(F.col("start_date_local"), F.lit(1), F.lit(19))
-    w = Window.partitionBy("athlete_id").orderBy(start_text.desc_nulls_last(),
-                                                 F.col("id").desc())
+    order = [start_text.desc_nulls_last(), F.col("id").desc()]
+    if limit is None:
+        # Every id is kept, so a window group limit cannot trim the rows; number
+        # them without sorting any athlete's feed in one task.
+        shaped = latest.select("athlete_id", "id", "type", start_text.alias("_start"))
+        ranked = spread_row_number(shaped, "athlete_id",
+                                   [F.col("_start").desc_nulls_last(), F.col("id").desc()])
+        return ranked.select("athlete_id", "id", "type", "rank")
+    w = Window.partitionBy("athlete_id").orderBy(*order)
     ranked = latest.select("athlete_id", "id", "type", F.row_number().over(w).alias("rank"))
-    return ranked if limit is None else ranked.filter(F.col("rank") <= limit)
+    return ranked.filter(F.col("rank") <= limit)
 
 
 def split_new_existing(batch: DataFrame, runs: DataFrame) -> DataFrame:
