@@ -12,6 +12,7 @@ from __future__ import annotations
 import hashlib
 import inspect
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -131,6 +132,22 @@ def code_fingerprint(*modules) -> str:
     return hashlib.sha256(text.encode()).hexdigest()[:12]
 
 
+def complete_folders(spark: SparkSession, parent: str, marker: str = "_SUCCESS") -> list[str]:
+    """Sub-folders of ``parent`` holding ``marker`` (finished writes), by name;
+    every sub-folder when ``marker`` is empty."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(parent)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return []
+    found = []
+    for status in fs.listStatus(hpath):
+        if status.isDirectory() and (not marker or fs.exists(
+                jvm.org.apache.hadoop.fs.Path(status.getPath(), marker))):
+            found.append(status.getPath().toString())
+    return sorted(found)
+
+
 def derived_table(spark: SparkSession, root: str, name: str, inputs: list[str],
                   build, code: tuple = ()) -> DataFrame:
     """A table derived from ``inputs`` under ``root``, built once per version.
@@ -138,16 +155,20 @@ def derived_table(spark: SparkSession, root: str, name: str, inputs: list[str],
     The result of ``build()`` is written under a digest of the input tables'
     files (and of the source of the ``code`` modules that compute it) in the
     shared folder; while those are unchanged, later calls read the written
-    table instead of recomputing it. A folder without Spark's success marker
-    is an interrupted earlier build and is written again.
+    table instead of recomputing it. Each build writes a new attempt folder
+    and only finished ones (with Spark's success marker) are read, so an
+    interrupted build is simply built again and nothing is ever overwritten.
     """
     digest = table_fingerprint(spark, root, inputs)
     if code:
         digest = f"{digest}-{code_fingerprint(*code)}"
-    path = f"{shared_dir(spark)}/stridelab/derived/{name}/{digest}"
-    if not path_exists(spark, f"{path}/_SUCCESS"):
-        build().write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    base = f"{shared_dir(spark)}/stridelab/derived/{name}/{digest}"
+    done = complete_folders(spark, base)
+    if not done:
+        path = f"{base}/{uuid.uuid4().hex}"
+        build().write.mode("errorifexists").parquet(path)
+        done = [path]
+    return spark.read.parquet(done[0])
 
 
 def write_new_version(df: DataFrame, name: str) -> DataFrame:

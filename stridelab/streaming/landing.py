@@ -1,15 +1,17 @@
 """Structured Streaming plumbing shared by the streaming jobs.
 
 Landed feeds are read as file streams with their fixed schemas. Micro-batch
-outputs are written by ``foreachBatch`` into folders named by batch id, with
-overwrite, so a retried batch replaces its own output and never duplicates it;
-the query checkpoint records which files each batch consumed, so a restart
-neither loses nor re-reads a landed file.
+outputs are written by ``foreachBatch`` into a new attempt folder under the
+batch id, and readers take one finished attempt per batch id, so a retried
+batch is counted once and nothing is overwritten; the query checkpoint records
+which files each batch consumed, so a restart neither loses nor re-reads a
+landed file.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stridelab import schemas
 from stridelab.session import fresh_path
-from stridelab.sources.tables import path_exists, table_path
+from stridelab.sources.tables import complete_folders, table_path
 
 
 def feed_source(root: str, name: str) -> str:
@@ -43,12 +45,19 @@ def read_feed_stream(spark: SparkSession, source: str, name: str,
     return reader.parquet(source)
 
 
+def attempt_path(log_path: str, batch_id: int) -> str:
+    """A new folder for one attempt at writing micro-batch ``batch_id``."""
+    return f"{log_path}/batch_id={batch_id}/attempt={uuid.uuid4().hex}"
+
+
 def batch_writer(log_path: str, shape: Callable[[DataFrame], DataFrame]) -> Callable:
-    """A ``foreachBatch`` function that writes ``shape(batch)`` to
-    ``log_path/batch_id=<id>``, replacing any earlier attempt of that batch."""
+    """A ``foreachBatch`` function that writes ``shape(batch)`` to a new
+    attempt folder of its batch id under ``log_path``; readers take one
+    finished attempt per batch id, so a retried batch is counted once and no
+    earlier attempt is ever overwritten."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        shape(batch).write.mode("overwrite").parquet(f"{log_path}/batch_id={batch_id}")
+        shape(batch).write.mode("errorifexists").parquet(attempt_path(log_path, batch_id))
 
     return write
 
@@ -68,11 +77,17 @@ def run_until_drained(stream: DataFrame, checkpoint: str, writer: Callable) -> N
 
 
 def read_log(spark: SparkSession, log_path: str, schema: T.StructType) -> DataFrame:
-    """All micro-batch outputs under ``log_path`` with a ``batch_id`` column."""
-    with_batch = T.StructType(schema.fields + [T.StructField("batch_id", T.LongType(), True)])
-    if not path_exists(spark, log_path):
-        return spark.createDataFrame([], with_batch)
-    return spark.read.schema(with_batch).parquet(log_path)
+    """All micro-batch outputs under ``log_path`` with a ``batch_id`` column:
+    the first finished attempt of every batch id."""
+    with_batch = T.StructType(schema.fields + [
+        T.StructField("batch_id", T.LongType(), True),
+        T.StructField("attempt", T.StringType(), True)])
+    chosen = [attempts[0] for batch in complete_folders(spark, log_path, marker="")
+              if (attempts := complete_folders(spark, batch))]
+    if not chosen:
+        return spark.createDataFrame([], with_batch).drop("attempt")
+    return (spark.read.schema(with_batch).option("basePath", log_path).parquet(*chosen)
+            .drop("attempt"))
 
 
 def new_checkpoint(spark: SparkSession, job: str) -> str:

@@ -32,9 +32,9 @@ from stridelab.operators import ingest
 from stridelab.operators.merge import latest_per_key, replace_groups, upsert
 from stridelab.sources.tables import load_table, write_new_version
 from stridelab.streaming.intent import ROCKSDB_PROVIDER
-from stridelab.streaming.landing import (batch_writer, feed_source, new_checkpoint,
-                                         processing_time, read_feed_stream, read_log,
-                                         run_until_drained, start_draining)
+from stridelab.streaming.landing import (attempt_path, batch_writer, feed_source,
+                                         new_checkpoint, processing_time, read_feed_stream,
+                                         read_log, run_until_drained, start_draining)
 
 DEFAULT_AS_OF = dt.date(2025, 6, 1)
 
@@ -132,10 +132,10 @@ def _sample_writer(checkpoint: str) -> tuple[Callable, str, str]:
         latest = _payload_batch(batch).persist()
         (latest.select("activity_id", "athlete_id", "fetched_at",
                        (F.size("time") > 0).alias("usable"))
-         .write.mode("overwrite").parquet(f"{index_log}/batch_id={batch_id}"))
+         .write.mode("errorifexists").parquet(attempt_path(index_log, batch_id)))
         exploded = ingest.explode_streams(latest).join(
             latest.select("activity_id", "fetched_at"), "activity_id")
-        exploded.write.mode("overwrite").parquet(f"{sample_log}/batch_id={batch_id}")
+        exploded.write.mode("errorifexists").parquet(attempt_path(sample_log, batch_id))
         latest.unpersist()
 
     return write, index_log, sample_log
