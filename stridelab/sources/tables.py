@@ -148,6 +148,15 @@ def complete_folders(spark: SparkSession, parent: str, marker: str = "_SUCCESS")
     return sorted(found)
 
 
+def mark_complete(spark: SparkSession, folder: str, marker: str = "_DONE") -> None:
+    """Write an empty ``marker`` file into ``folder`` once everything else in
+    it has been written, so readers can tell a finished write from a partial one."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(folder, marker)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.create(hpath, False).close()
+
+
 def derived_table(spark: SparkSession, root: str, name: str, inputs: list[str],
                   build, code: tuple = ()) -> DataFrame:
     """A table derived from ``inputs`` under ``root``, built once per version.
