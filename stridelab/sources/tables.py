@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stridelab import schemas
-from stridelab.session import fresh_path, shared_dir
+from stridelab.session import fresh_path, shared_dir, ship_code
 
 
 def table_path(root: str, name: str) -> str:
@@ -80,6 +80,7 @@ def load_table(spark: SparkSession, root: str, name: str,
 
     A table that does not exist yet reads as empty.
     """
+    ship_code(spark)
     schema = schema or schemas.TABLES[name]
     path = table_path(root, name)
     if not path_exists(spark, path):
