@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stridelab.llm.words import chunks
+from stridelab.llm.words import CHUNK_BYTES, chunks
 from stridelab.session import ship_code
 
 
@@ -49,7 +49,7 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, per_cla
     return rows["text"].combine_chunks(), rows["mark"].to_numpy().astype(np.int64)
 
 
-def text_udf(score: Callable[[pa.Array], pa.Array], kind: str) -> Callable[..., Column]:
+def text_udf(score: Callable[[pa.Array], pa.Array], kind: str, limit: int = CHUNK_BYTES) -> Callable[..., Column]:
     """A column function that applies ``score`` to bounded pieces of each Arrow batch.
 
     Other columns of the DataFrame stay with Spark; only the text reaches Python.
@@ -58,7 +58,7 @@ def text_udf(score: Callable[[pa.Array], pa.Array], kind: str) -> Callable[...,
     @F.arrow_udf(kind)
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            parts = [score(texts[a:b]) for a, b in chunks(texts)]
+            parts = [score(texts[a:b]) for a, b in chunks(texts, limit)]
             yield pa.concat_arrays(parts) if parts else score(texts)
 
     return apply
