@@ -103,7 +103,21 @@ class AttentionModel:
         inner = np.maximum(h @ p["up"], 0)
         return x, q, k, v, attention, mixed, h, inner, h + inner @ p["down"]
 
-    def score(self, stream: np.ndarray, bounds: np.ndarray, batch: int = 1024) -> np.ndarray:
+    def last_layer(self, before: np.ndarray) -> np.ndarray:
+        """The last of ``hidden``'s results, with sums taken inside matrix products."""
+        p = self.parameters
+        x = p["tokens"][before] + p["places"]
+        values = np.ones((*x.shape[:2], WIDTH + 1), np.float32)
+        values[..., :WIDTH] = x @ p["value"]
+        odds = (x @ p["query"]) @ (x @ p["key"]).transpose(0, 2, 1)
+        np.exp(np.minimum(odds, 60, out=odds), out=odds)
+        odds *= _BEFORE
+        mixed = odds @ values
+        h = x + (mixed[..., :WIDTH] / mixed[..., WIDTH:]) @ p["out"]
+        inner = h @ p["up"]
+        return h + np.maximum(inner, 0, out=inner) @ p["down"]
+
+    def score(self, stream: np.ndarray, bounds: np.ndarray, batch: int = 512) -> np.ndarray:
         """Log10 probability of each text."""
         p, slots = self.parameters, self.slot[stream]
         total = np.bincount(np.repeat(np.arange(len(bounds) - 1), np.diff(bounds)), self.rare[stream], len(bounds) - 1)
@@ -112,25 +126,26 @@ class AttentionModel:
             part = slice(i, i + batch)
             before, target, present = self.inputs(slots, bounds, first[part], text[part])
             present[:, :OVERLAP] &= (place[part] == 0)[:, None]
-            f = self.hidden(before)[-1][present]
+            f = self.last_layer(before)[present]
             target, owner = target[present], np.repeat(text[part], present.sum(1))
             order = np.argsort(target // MEMBERS, kind="stable")
             f, target, owner = f[order], target[order], owner[order]
             odds = f @ p["classes"] + p["class_bias"]
-            of_class = np.take_along_axis(odds, target[:, None] // MEMBERS, 1)[:, 0] - np.log(np.exp(odds).sum(1))
+            of_class = np.take_along_axis(odds, target[:, None] // MEMBERS, 1)[:, 0] - np.log(np.exp(odds) @ np.ones(odds.shape[1], np.float32))
             edges = np.searchsorted(target // MEMBERS, np.arange(CLASSES + 1))
             for c in range(CLASSES):
                 rows = slice(edges[c], edges[c + 1])
                 odds = f[rows] @ p["members"][c] + p["member_bias"][c]
-                of_class[rows] += np.take_along_axis(odds, target[rows, None] % MEMBERS, 1)[:, 0] - np.log(np.exp(odds).sum(1))
+                of_class[rows] += np.take_along_axis(odds, target[rows, None] % MEMBERS, 1)[:, 0] - np.log(np.exp(odds) @ np.ones(odds.shape[1], np.float32))
             total += np.bincount(owner, of_class, len(total))
         return total / np.log(10)
 
 
-_MASK = np.where(np.tri(WINDOW, dtype=bool), 0, -1e9).astype(np.float32)
+_BEFORE = np.tri(WINDOW, dtype=np.float32)
+_MASK = np.where(_BEFORE > 0, 0, -1e9).astype(np.float32)
 
 
-def train_attention(stream: np.ndarray, bounds: np.ndarray, ids: int, steps: int = 1500, batch: int = 128, rate: float = 0.01) -> AttentionModel:
+def train_attention(stream: np.ndarray, bounds: np.ndarray, ids: int, steps: int = 2000, batch: int = 128, rate: float = 0.02) -> AttentionModel:
     """Learn from a sample's tokens by Adam on random windows; ``ids`` is the number of subword ids with the end."""
     rng = np.random.default_rng(4)
     counts = np.bincount(stream, minlength=ids)
