@@ -79,12 +79,11 @@ def link_conversations(messages: DataFrame) -> DataFrame:
     found = quotes.join(writers, "passage").where("writer < message_id")
     parents = found.groupBy("message_id").agg(F.min(F.struct("n", "place", "writer")).alias("best")).select("message_id", F.col("best.writer").alias("parent_id"))
     linked = stored(read.select("message_id").distinct().join(parents, "message_id", "left"), "parents")
-    # Every message looks up its ancestor's ancestor until all have reached the first one.
-    reach = linked.select("message_id", F.coalesce("parent_id", "message_id").alias("root"), F.col("parent_id").isNotNull().cast("long").alias("depth"))
-    while True:
-        up = reach.select(F.col("message_id").alias("root"), F.col("root").alias("above"), F.col("depth").alias("more"))
-        reach = stored(reach.select("message_id", "root", "depth").join(up, "root").select("message_id", F.col("above").alias("root"), (F.col("depth") + F.col("more")).alias("depth"), "more"), "reach")
-        if reach.where("more > 0").isEmpty():
-            break
+    # Messages look up their ancestor's ancestor until they have reached the first one.
+    reach = stored(linked.select("message_id", F.coalesce("parent_id", "message_id").alias("root"), F.col("parent_id").isNotNull().cast("long").alias("depth"), F.col("parent_id").isNotNull().alias("open")), "reach")
+    while not (climbing := reach.where("open")).isEmpty():
+        up = reach.select(F.col("message_id").alias("root"), F.col("root").alias("above"), F.col("depth").alias("more"), F.col("open").alias("goes_on"))
+        moved = climbing.join(up, "root").select("message_id", F.col("above").alias("root"), (F.col("depth") + F.col("more")).alias("depth"), F.col("goes_on").alias("open"))
+        reach = stored(reach.where("not open").union(moved), "reach")
     places = linked.join(reach, "message_id").select("message_id", "parent_id", F.col("root").alias("conversation_id"), "depth")
     return read.drop("thread_wrote", "thread_quotes").join(places, "message_id", "left")
