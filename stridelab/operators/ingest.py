@@ -227,10 +227,10 @@ def match_weather_hour(backlog: DataFrame, hourly: DataFrame) -> DataFrame:
                       "fetched_at", "pos", "hour_text", "temp_c", "humidity_pct")
     runs = backlog.select("activity_id", "athlete_id", "latitude", "longitude",
                           F.date_format("start_date_local", "yyyy-MM-dd'T'HH").alias("_hour"))
-    joined = runs.join(h, ["latitude", "longitude", "_hour"], "inner")
-    best = latest_per_key(joined, ["activity_id"],
-                          [F.col("fetched_at").desc(), F.col("pos").asc()])
-    return best.select(
+    # One reading per place and hour before the join, however often it was fetched.
+    latest = latest_per_key(h, ["latitude", "longitude", "_hour"],
+                            [F.col("fetched_at").desc(), F.col("pos").asc()])
+    return runs.join(latest, ["latitude", "longitude", "_hour"], "inner").select(
         "activity_id", "athlete_id", "hour_text", "temp_c", "humidity_pct",
         (F.col("temp_c").isNotNull() & F.col("humidity_pct").isNotNull()).alias("complete"))
 

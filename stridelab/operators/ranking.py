@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stridelab.session import fresh_path
+
 
 def spread_row_number(df: DataFrame, key: str, order: list[Column], alias: str = "rank",
                       partitions: int | None = None) -> DataFrame:
@@ -23,8 +25,12 @@ def spread_row_number(df: DataFrame, key: str, order: list[Column], alias: str =
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, F.col(key), *order).withColumn(
-        "_part", F.spark_partition_id())
+    # Range bounds are sampled anew each time they are planned, so the numbers and
+    # the counts below have to come from one written partitioning.
+    path = fresh_path(spark, "ranged")
+    df.repartitionByRange(n, F.col(key), *order).withColumn(
+        "_part", F.spark_partition_id()).write.parquet(path)
+    ranged = spark.read.parquet(path)
     numbered = ranged.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_part", key).orderBy(*order)))
     counts = ranged.groupBy("_part", key).agg(F.count(F.lit(1)).alias("_rows"))

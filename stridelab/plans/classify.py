@@ -13,7 +13,9 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from stridelab.functions import numbers, times
 from stridelab.operators import classify as ops
 from stridelab.operators import kmeans, merge, quantiles, reports, routes, trends
 from stridelab.operators import samples as samples_ops
@@ -23,7 +25,7 @@ from stridelab.sources.tables import derived_table, load_table, write_new_versio
 DEFAULT_NOW = dt.datetime(2025, 6, 1, 0, 0, 0)
 
 # Modules whose code computes the stored features and clusters.
-CODE = (ops, kmeans, quantiles, samples_ops, trends)
+CODE = (ops, kmeans, quantiles, samples_ops, trends, numbers, times)
 
 
 def stable_features(spark: SparkSession, root: str,
@@ -156,7 +158,8 @@ def dashboard_refresh(spark: SparkSession, root: str,
         written = dict(zip(outputs, pool.map(lambda item: write_new_version(item[1], item[0]),
                                              outputs.items())))
     runs.unpersist()
-    return written["run_table"]
+    # A scan doesn't keep the order in which the files were written.
+    return written["run_table"].orderBy(F.col("start_date_local").desc(), F.col("activity_id").desc())
 
 
 # DuckDB statements of the same results, over views named like the tables.

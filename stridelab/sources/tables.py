@@ -13,6 +13,8 @@ import hashlib
 import inspect
 import os
 import uuid
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -62,13 +64,14 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Select the schema's columns in order, cast to the schema's types.
 
     Columns missing from ``df`` become NULL, so older files without a later
-    field still load.
+    field still load. So does a value that the type can't hold, such as text in a
+    numeric column.
     """
     have = set(df.columns)
     cols = []
     for field in schema.fields:
         if field.name in have:
-            cols.append(F.col(field.name).cast(field.dataType).alias(field.name))
+            cols.append(F.col(field.name).try_cast(field.dataType).alias(field.name))
         else:
             cols.append(F.lit(None).cast(field.dataType).alias(field.name))
     return df.select(*cols)
@@ -91,12 +94,12 @@ def load_table(spark: SparkSession, root: str, name: str,
 def read_json_feed(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read a feed landed as JSON lines with the feed's fixed schema.
 
-    Malformed lines are dropped by the reader (``DROPMALFORMED``), so one bad
-    line fails no sync.
+    A field that can't be read is NULL and the rest of its record is kept. Lines
+    that aren't JSON give no row, so one bad line fails no sync.
     """
-    return (spark.read.schema(schemas.TABLES[name])
-            .option("mode", "DROPMALFORMED")
-            .json(path))
+    schema = schemas.TABLES[name]
+    rows = spark.read.schema(schema).option("mode", "PERMISSIVE").json(path)
+    return rows.filter(reduce(or_, (F.col(f.name).isNotNull() for f in schema.fields)))
 
 
 # Sort order of each table's files: rows of one key sit together, so Parquet

@@ -25,6 +25,15 @@ def test_activity_feed_json_round_trip(spark, sf001, tmp_path):
     assert [r.line.strip() for r in bad] == ['{"id": 1, "type": "Run", "distance":']
 
 
+def test_unreadable_field_is_null_and_its_record_stays(spark, tmp_path):
+    # An activity made up for the test, with text in a numeric field.
+    path = tmp_path / "activities.json"
+    path.write_text('{"id": 7, "type": "Run", "average_heartrate": "n/a", "distance": 5000.0}\n')
+    row = feeds.read_activities(spark, str(path)).first()
+    assert (row.id, row.distance, row.average_heartrate) == (7, 5000.0, None)
+    assert feeds.read_activities(spark, str(path)).count() == 1
+
+
 def test_wearable_json_round_trip(spark, sf001, tmp_path):
     stored = load_table(spark, sf001, "wearable_feed")
     path = str(tmp_path / "wearable")

@@ -146,8 +146,15 @@ def test_known_routes(spark, route, points):
     assert got == points
 
 
+def test_zero_padded_token_of_any_length(spark):
+    df = spark.createDataFrame([(1, 1, "_" * 15 + "?" + "_ulL")], "activity_id bigint, athlete_id bigint, "
+                                                                  "summary_polyline string")
+    assert [(r.lat, r.lon) for r in routes.route_points(df).collect()] == [(0.0, 2.2)]
+    assert [(r.latitude, r.longitude) for r in routes.start_points(df).collect()] == [(0.0, 2.2)]
+
+
 def test_malformed_routes_give_nothing(spark):
-    bad = ["", "_ulL nnqC", "_ulLnnqCg", "_ulLnnq", None, "_ulLnnqCé"]
+    bad = ["", "_ulLnnqC\n", "_ulL nnqC", "_ulLnnqCg", "_ulLnnq", None, "_ulLnnqCé"]
     df = spark.createDataFrame([(i, 1, r) for i, r in enumerate(bad)],
                                "activity_id bigint, athlete_id bigint, summary_polyline string")
     assert routes.route_points(df).count() == 0

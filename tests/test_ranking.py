@@ -23,6 +23,17 @@ def test_matches_window_row_number(spark):
     assert got.count() == 5000
 
 
+def test_ranks_hold_on_many_rows_with_other_columns(spark):
+    df = spark.range(1_000_000).select(
+        F.when(F.col("id") % 3 > 0, 1).otherwise(F.col("id") % 50).alias("k"), "id",
+        F.xxhash64("id").alias("v"), F.col("id").cast("string").alias("spare"))
+    got = spread_row_number(df, "k", [F.col("v").desc()], partitions=9).select("id", "rank")
+    want = df.select("id", F.row_number().over(Window.partitionBy("k").orderBy(F.col("v").desc()))
+                     .alias("plain"))
+    both = got.join(want, "id")
+    assert both.count() == 1_000_000 and both.filter("rank != plain").isEmpty()
+
+
 def test_sync_window_without_cap(spark, sf001):
     from stridelab.operators import ingest
     from stridelab.sources.tables import load_table

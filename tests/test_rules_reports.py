@@ -125,3 +125,18 @@ def test_chat_request_order(spark):
 def test_card_pace_rounds_half_even(spark, pace, expected):
     df = spark.createDataFrame([(pace,)], "p double")
     assert df.select(reports.card_pace_text(F.col("p")).alias("t")).first().t == expected
+
+
+def test_coaching_prompt_holds_the_athletes_figures(spark):
+    summary = spark.createDataFrame([(1, 21.1, 4.5, 150.0)], "athlete_id long, longest_km double, fastest_pace double, mean_hr double")
+    weather = spark.createDataFrame([(1, 5.0, 19.5, 40.0, 90.0)], "athlete_id long, min_temp_c double, max_temp_c double, min_humidity_pct double, max_humidity_pct double")
+    lines = spark.createDataFrame([(1, 2, "older run"), (1, 1, "newest run")], "athlete_id long, rank int, line string")
+    recovery = spark.createDataFrame([(1, "slept well")], "athlete_id long, digest string")
+    base = coaching.athlete_context(summary, weather, lines, recovery)
+    races = spark.createDataFrame([(1, "5K: 4.40")], "athlete_id long, race_text string")
+    asks = spark.createDataFrame([(1, 0, 1, True), (2, 0, 1, False), (3, 0, 9, True)], "conv_id long, turn long, athlete_id long, intent boolean")
+    told = {r.conv_id: r.context for r in coaching.coach_context(asks, base, races).collect()}
+    for part in ("21.1 km", "4.50 min/km", "5.0 to 19.5", "newest run\nolder run", "slept well"):
+        assert part in told[1] and part in told[2]
+    assert "5K: 4.40" in told[1] and "5K" not in told[2]
+    assert told[3] == coaching.NO_RUNS_NOTICE
