@@ -7,13 +7,12 @@ there are coordinates, round t + i fills coordinate i for certain. Two sketches
 in a coordinate with a probability equal to the similarity of the sets, and the share
 of agreeing coordinates concentrates around it as for independent hash functions.
 
-Documents that agree in a whole band of coordinates meet in a bucket. Within a bucket
-they aren't all paired: in each pass a few members, the hubs, are compared with the
-members that aren't yet connected with them, and then leave the bucket. Passes end when
-all that is left in every bucket is already connected, so no link that could join two
-groups is skipped, and a bucket of a thousand copies takes about a thousand comparisons.
-The first pass has one hub a bucket; later ones, for members that turned out different,
-have up to four times as many as the pass before.
+Documents that agree in a whole band of coordinates meet in a bucket. Large groups of
+copies are joined up first: in two passes, one member of each bucket, the hub, is
+compared with the members that aren't yet connected with it. Buckets whose members are
+all connected are then done. In the others, every two members are compared, so no link is
+missed: a bucket is cut into tiles of bounded size, and a task compares the texts of two
+tiles at a time and returns only links that connect something new.
 """
 
 from __future__ import annotations
@@ -33,6 +32,8 @@ SHINGLE = 5
 BANDS = 30
 ROWS = 6
 COORDINATES = BANDS * ROWS
+HUB_PASSES = 2
+TILE = 256
 
 
 def shingle_sets(words: Words, size: int = SHINGLE) -> tuple[np.ndarray, np.ndarray]:
@@ -106,6 +107,45 @@ def _similarity(percent: int):
     return linked
 
 
+def _compare(percent: int):
+    """Links between the differently labelled texts of a group, without those that others imply."""
+
+    def compare(rows: pa.Table) -> pa.Table:
+        nodes, labels = rows["node"].to_numpy(), rows["label"].to_pylist()
+        sets, bounds = shingle_sets(Words(pa.concat_arrays(rows["text"].chunks)))
+        sizes = np.diff(bounds)
+        _, which, often = np.unique(sets, return_inverse=True, return_counts=True)
+        owners = np.repeat(np.arange(len(nodes)), sizes)
+        both = np.zeros((len(nodes), len(nodes)), np.float32)
+        shared = np.flatnonzero(often > 1)
+        place = np.full(len(often), -1)
+        place[shared] = np.arange(len(shared))
+        where = place[which]
+        order = np.argsort(where, kind="stable")
+        for at in range(0, len(shared), 4096):
+            part = order[slice(*np.searchsorted(where[order], (at, at + 4096)))]
+            holds = np.zeros((len(nodes), 4096), np.float32)
+            holds[owners[part], where[part] - at] = 1
+            both += holds @ holds.T
+        near = np.triu(100 * both >= percent * (sizes[:, None] + sizes - both), 1)
+        group = {x: x for x in labels}
+
+        def top(x: int) -> int:
+            while group[x] != x:
+                group[x] = x = group[group[x]]
+            return x
+
+        links = []
+        for i, j in zip(*(x.tolist() for x in np.nonzero(near))):
+            a, b = top(labels[i]), top(labels[j])
+            if a != b:
+                group[a] = b
+                links.append((nodes[i], nodes[j]))
+        return pa.table({"a": pa.array([min(x) for x in links], pa.int64()), "b": pa.array([max(x) for x in links], pa.int64())})
+
+    return compare
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """The rows, written to the shared folder and read again, which cuts their lineage."""
     path = fresh_path(df.sparkSession, name)
@@ -150,28 +190,32 @@ def near_duplicates(documents: DataFrame, percent: int = 85) -> DataFrame:
     members = stored(kept.join(shared, "bucket").withColumn("label", F.col("node")), "members")
     candidates = members.select(F.col("node").alias("doc_id")).distinct()
     whole = stored(texts.join(candidates, "doc_id").groupBy("doc_id").agg(F.min("text").alias("text")), "texts")
-    linked, links, labels, slots = _similarity(percent), None, None, 1
-    while not members.isEmpty():
-        mixed = members.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high").select("bucket")
-        members = stored(members.join(mixed, "bucket").withColumn("slot", F.pmod(F.xxhash64("node"), F.lit(slots))), "members")
-        hubs = stored(members.groupBy("bucket", "slot").agg(F.min(F.struct("node", "size", "label")).alias("hub")), "hubs")
-        # Sets whose sizes differ too much can't be similar enough.
-        pairs = (
-            members.join(hubs.select("bucket", "hub"), "bucket")
-            .where("label != hub.label")
-            .where(100 * F.least("size", "hub.size") >= percent * F.greatest("size", "hub.size"))
-            .select(F.least("hub.node", "node").alias("a"), F.greatest("hub.node", "node").alias("b"))
-            .distinct()
-        )
-        one, two = (whole.select(F.col("doc_id").alias(k), F.col("text").alias(f"text_{k}")) for k in "ab")
-        found = stored(pairs.join(one, "a").join(two, "b").where(linked("text_a", "text_b")).select("a", "b"), "links")
-        members = members.join(hubs.select("bucket", F.col("hub.node").alias("node")), ["bucket", "node"], "left_anti")
+    linked, links, labels = _similarity(percent), None, None
+    for turn in range(HUB_PASSES + 1):
+        mixed = members.groupBy("bucket").agg(F.count("*").alias("n"), F.min("label").alias("low"), F.max("label").alias("high")).where("low < high").select("bucket", "n")
+        members = stored(members.drop("n").join(mixed, "bucket"), "members")
+        if turn < HUB_PASSES:
+            hubs = members.groupBy("bucket").agg(F.min_by(F.struct("node", "size", "label"), F.xxhash64("node", F.lit(turn))).alias("hub"))
+            # Sets whose sizes differ too much can't be similar enough.
+            pairs = (
+                members.join(hubs, "bucket")
+                .where("label != hub.label")
+                .where(100 * F.least("size", "hub.size") >= percent * F.greatest("size", "hub.size"))
+                .select(F.least("hub.node", "node").alias("a"), F.greatest("hub.node", "node").alias("b"))
+                .distinct()
+            )
+            one, two = (whole.select(F.col("doc_id").alias(k), F.col("text").alias(f"text_{k}")) for k in "ab")
+            found = pairs.join(one, "a").join(two, "b").where(linked("text_a", "text_b")).select("a", "b")
+        else:
+            tiles = F.ceil(F.col("n") / TILE)
+            own = members.withColumn("own", F.pmod(F.xxhash64("node"), tiles)).withColumn("other", F.explode(F.sequence(F.lit(0), tiles - 1)))
+            tiled = own.select("bucket", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "node", "label").join(whole.withColumnRenamed("doc_id", "node"), "node")
+            found = tiled.groupBy("bucket", "low", "high").applyInArrow(_compare(percent), "a long, b long").distinct()
+        found = stored(found, "links")
         if not found.isEmpty():
             links = found if links is None else links.union(found)
             labels = connect(links)
-            members = members.join(labels.withColumnRenamed("label", "now"), F.col("node") == F.col("a"), "left").withColumn("label", F.coalesce("now", "label"))
-        members = stored(members.select("bucket", "node", "size", "label"), "members")
-        slots *= 4
+            members = members.drop("label").join(labels.withColumnRenamed("a", "node"), "node", "left").withColumn("label", F.coalesce("label", "node"))
     classes = nodes.withColumn("component", F.col("node")) if labels is None else nodes.join(labels, F.col("node") == F.col("a"), "left").withColumn("component", F.coalesce("label", "node"))
     one_each = sets.groupBy("doc_id").agg(F.min(F.struct("size", "first", "second")).alias("set")).select("doc_id", "set.*")
     return one_each.join(classes.select("size", "first", "second", "component"), ["size", "first", "second"], "left").select(
