@@ -170,17 +170,12 @@ def robust_scale(rows: DataFrame, features: list[str] | None = None) -> DataFram
     return rows.join(fits, "athlete_id", "left").select("activity_id", "athlete_id", *scaled)
 
 
-def cluster_residual(scaled: DataFrame, k: int = 4, starts: int = 10, seed: int = 42,
-                     max_iter: int = 300, local_limit: int = 50000) -> DataFrame:
-    """k-means per athlete on the scaled features; best of ``starts`` starts.
-
-    Athletes with more than ``local_limit`` runs to cluster are fitted by
-    distributed iterations rather than inside one task.
-    """
+def cluster_residual(scaled: DataFrame, k: int = 4, starts: int = 10,
+                     seed: int = 42) -> DataFrame:
+    """k-means per athlete on the scaled features; best of ``starts`` starts."""
     points = scaled.select("athlete_id", "activity_id",
                            F.array(*[F.col(c) for c in FEATURES]).alias("x"))
-    assigned = kmeans.fit_assign(points, ks=[k], starts=starts, seed=seed, max_iter=max_iter,
-                                 dim=len(FEATURES), local_limit=local_limit)
+    assigned = kmeans.fit_assign(points, ks=[k], dim=len(FEATURES), starts=starts, seed=seed)
     return assigned.select("activity_id", "athlete_id", "cluster")
 
 
@@ -208,17 +203,14 @@ def cluster_profiles(assigned: DataFrame, features: DataFrame) -> DataFrame:
 
 
 def residual_clusters(features: DataFrame, min_runs: int = 5, min_residual: int = 4,
-                      k: int = 4, starts: int = 10, seed: int = 42, max_iter: int = 300,
-                      local_limit: int = 50000) -> DataFrame:
+                      k: int = 4, starts: int = 10, seed: int = 42) -> DataFrame:
     """Cluster assignment of every rule-unmatched run that gets clustered."""
     residual = residual_runs(with_rule_labels(features), min_runs, min_residual)
-    return cluster_residual(robust_scale(residual), k=k, starts=starts, seed=seed,
-                            max_iter=max_iter, local_limit=local_limit)
+    return cluster_residual(robust_scale(residual), k=k, starts=starts, seed=seed)
 
 
 def classify_runs(features: DataFrame, min_runs: int = 5, min_residual: int = 4,
                   k: int = 4, starts: int = 10, seed: int = 42,
-                  max_iter: int = 300, local_limit: int = 50000,
                   assigned: DataFrame | None = None) -> DataFrame:
     """Every run's workout type.
 
@@ -231,8 +223,7 @@ def classify_runs(features: DataFrame, min_runs: int = 5, min_residual: int = 4,
     labelled = with_rule_labels(features)
     counts = labelled.groupBy("athlete_id").agg(F.count(F.lit(1)).alias("_n"))
     if assigned is None:
-        assigned = residual_clusters(features, min_runs, min_residual, k, starts, seed,
-                                     max_iter, local_limit)
+        assigned = residual_clusters(features, min_runs, min_residual, k, starts, seed)
     names = cluster_profiles(assigned, features).select("athlete_id", "cluster", "cluster_name")
     named = assigned.join(names, ["athlete_id", "cluster"], "left").select(
         "activity_id", "cluster_name")
@@ -246,8 +237,7 @@ def classify_runs(features: DataFrame, min_runs: int = 5, min_residual: int = 4,
 
 
 def choose_k(features: DataFrame, max_k: int = 6, min_k: int = 3, small_n: int = 10,
-             small_k: int = 5, starts: int = 10, seed: int = 42,
-             max_iter: int = 300, local_limit: int = 50000) -> DataFrame:
+             small_k: int = 5, starts: int = 10, seed: int = 42) -> DataFrame:
     """Each athlete's cluster count with the best silhouette.
 
     Candidates are k = ``min_k`` .. min(``max_k``, n // 2 - 1) for an athlete
@@ -263,9 +253,9 @@ def choose_k(features: DataFrame, max_k: int = 6, min_k: int = 3, small_n: int =
     big = counts.filter(F.col("n_runs") >= small_n)
     candidates = points.join(big.select("athlete_id"), "athlete_id", "left_semi")
     ks = list(range(min_k, max_k + 1))
-    sil = kmeans.silhouettes(candidates.select("athlete_id", "activity_id", "x"), ks=ks,
-                             starts=starts, seed=seed, max_iter=max_iter, dim=len(FEATURES),
-                             cap_by_half=True, local_limit=local_limit)
+    assigned = kmeans.fit_assign(candidates, ks=ks, dim=len(FEATURES), starts=starts, seed=seed,
+                                 cap_by_half=True)
+    sil = kmeans.silhouette(assigned, len(FEATURES))
     best = (sil.groupBy("athlete_id")
             .agg(F.min_by(F.struct(F.col("k"), F.col("silhouette")),
                           F.struct(-F.col("silhouette"), F.col("k"))).alias("b"))

@@ -1,35 +1,41 @@
-"""k-means fitted separately for every athlete.
-
-Athletes whose points fit in one task are fitted there: grouped pandas with
-NumPy Lloyd iterations, one Spark job for all of them, k-means++ seeding from a
-generator seeded by (seed, athlete, k, start).
-
-A heavier athlete, such as a shared account holding a large share of all runs,
-is fitted by distributed Lloyd iterations instead. One iteration is one Spark
-job over all such athletes at once: each point meets its athlete's current
-centres (a bounded list: starts x sum(ks) centres per athlete, joined on
-``athlete_id``), picks the nearest centre of every model (k, start) with array
-functions, and the new centres are grouped means that aggregate partially in
-every task before the shuffle, so the athlete's runs never land in one task.
-Seeding there is k-means++ from reproducible hash draws.
-
-Either way re-running gives the same result; among starts the lowest
-within-cluster sum of squares wins (ties: earliest start); iteration runs until
-the assignment no longer changes (so every point is nearest to its own
-cluster's mean) or ``max_iter`` rounds; a centre that loses all its points
-keeps its place. In the distributed path points are checkpointed once and the
-centres after every round, so a lost executor recomputes at most one round.
+"""k-means fitted separately for every athlete, all athletes at once.
+
+Each athlete's points are dealt into blocks of about ``BLOCK`` points, so a shared
+account holding a large share of all runs is many small groups instead of one large
+one. A round is one Spark job over all athletes: every block meets its athlete's
+current centres, finds each point's nearest centre in every model (k, start), and
+returns sums per centre; their totals are the next centres. Models whose centres
+no longer move are finished and cost nothing more.
+
+Seeding is k-means++: one pass over the blocks for each further centre, which is drawn
+with a probability in proportion to the squared distance from those drawn before.
+Draws come from a generator seeded by (seed, athlete, block, start, step), so fitting
+again gives the same clusters. Among starts the lowest within-cluster sum of squares
+wins (ties: earliest start). A centre that loses all its points keeps its place.
+
+Points and the centres of every round are written to the shared folder, so a lost
+executor costs at most the round at work.
 """
 
 from __future__ import annotations
 
+from itertools import groupby
+
 import numpy as np
-import pandas as pd
-from pyspark import StorageLevel
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stridelab.session import shared_dir
+from stridelab.session import fresh_path
+
+#: Points of one athlete that a task handles at once.
+BLOCK = 4096
+
+#: Relative differences up to this size are rounding, which depends on the order of a sum.
+ROUNDING = 1e-9
+
+CENTRES = "athlete_id long, n long, k int, start int, cluster int, c array<double>, cost double, moved boolean"
+ASSIGNED = "athlete_id long, activity_id long, k int, cluster int, d double, x array<double>"
 
 
 def sq_dist(a: Column, b: Column) -> Column:
@@ -42,288 +48,145 @@ def _dot(a: Column, b: Column) -> Column:
     return F.aggregate(F.zip_with(a, b, lambda u, v: u * v), F.lit(0.0), lambda acc, t: acc + t)
 
 
-def _uniform(seed: int, start: Column, step: int, x: Column) -> Column:
-    """A reproducible uniform draw in (0, 1) from a hash of its inputs."""
-    h = F.pmod(F.xxhash64(F.lit(seed), start, F.lit(step), x), F.lit(1 << 52))
-    return (h.cast("double") + 1.0) / float((1 << 52) + 2)
-
-
-def _seed_centres(vectors: DataFrame, max_k: int, starts: int, seed: int) -> DataFrame:
-    """k-means++ seeding for every (athlete, start), up to ``max_k`` centres.
-
-    The first centre is the distinct vector with the smallest hash draw; each
-    next one is drawn with probability proportional to its squared distance
-    from the centres chosen so far (weighted sampling by the largest
-    log(u) / d2, one grouped ``max_by`` per step). A model with k clusters
-    uses the first k centres of its start, so all k share the seeding passes.
-    Vectors already chosen have d2 = 0 and are never drawn again, so an
-    athlete with fewer distinct vectors than k gets fewer centres.
-    """
-    start_col = F.explode(F.sequence(F.lit(0), F.lit(starts - 1))).alias("start")
-    per_start = vectors.select("athlete_id", "x", start_col)
-    first = (per_start.groupBy("athlete_id", "start")
-             .agg(F.min_by("x", F.struct(_uniform(seed, F.col("start"), 0, F.col("x")),
-                                         F.col("x").cast("string"))).alias("c"))
-             .select("athlete_id", "start", F.lit(0).alias("cluster"), "c"))
-    chosen = first.checkpoint(eager=True)
-    for step in range(1, max_k):
-        lists = chosen.groupBy("athlete_id").agg(
-            F.collect_list(F.struct("start", "c")).alias("cs"))
-        d2 = F.array_min(F.transform(
-            F.filter("cs", lambda e: e["start"] == F.col("start")),
-            lambda e: sq_dist(F.col("x"), e["c"])))
-        cand = (per_start.join(lists, "athlete_id", "left")
-                .select("athlete_id", "start", "x", d2.alias("d2"))
-                .filter(F.col("d2") > 0))
-        key = F.log(_uniform(seed, F.col("start"), step, F.col("x"))) / F.col("d2")
-        nxt = (cand.groupBy("athlete_id", "start")
-               .agg(F.max_by("x", F.struct(key, F.col("x").cast("string"))).alias("c"))
-               .select("athlete_id", "start", F.lit(step).alias("cluster"), "c"))
-        chosen = chosen.unionByName(nxt).checkpoint(eager=True)
+def _stored(df: DataFrame, name: str) -> DataFrame:
+    path = fresh_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def _table(rows: list[tuple], schema: str) -> pa.Table:
+    kinds = {"long": pa.int64(), "int": pa.int32(), "double": pa.float64(), "boolean": pa.bool_(),
+             "array<double>": pa.list_(pa.float64())}
+    fields = [f.split() for f in schema.split(", ")]
+    columns = list(zip(*rows)) or [()] * len(fields)
+    return pa.table({name: pa.array(values, kinds[kind])
+                     for (name, kind), values in zip(fields, columns)})
+
+
+def _vectors(points: pa.Table) -> np.ndarray:
+    flat = points["x"].combine_chunks().flatten().to_numpy(zero_copy_only=False)
+    return flat.reshape(len(points), -1) if len(points) else np.zeros((0, 0))
+
+
+def _distances(x: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    return ((x[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2)
+
+
+def _models(centres: pa.Table):
+    """((k, start), rows by cluster) of every model of a block's athlete."""
+    rows = sorted(centres.to_pylist(), key=lambda r: (r["k"], r["start"], r["cluster"]))
+    return [(key, list(model)) for key, model in groupby(rows, lambda r: (r["k"], r["start"]))]
+
+
+def _meet(points: DataFrame, centres: DataFrame, work, schema: str) -> DataFrame:
+    """``work`` on each block of points together with all centres of its athlete."""
+    blocks = F.sequence(F.lit(0), F.ceil(F.col("n") / BLOCK).cast("int") - 1)
+    per_block = centres.withColumn("block", F.explode(blocks))
+    return points.groupBy("athlete_id", "block").cogroup(
+        per_block.groupBy("athlete_id", "block")).applyInArrow(work, schema)
+
+
+def _draw(starts: int, seed: int, step: int, schema: str):
+    """Each start's candidate for the next centre within a block, and its rank."""
+    def draw(points: pa.Table, centres: pa.Table) -> pa.Table:
+        x, out = _vectors(points), []
+        chosen = {start: rows for (_, start), rows in _models(centres)}
+        for start in range(starts if len(x) else 0):
+            weight = np.ones(len(x))
+            if step:
+                weight = _distances(x, np.array([r["c"] for r in chosen[start]])).min(axis=1)
+            athlete, block, n = (points[c][0].as_py() for c in ("athlete_id", "block", "n"))
+            source = np.random.default_rng([seed, athlete % (1 << 64), block, start, step])
+            # The smallest of exponential draws falls on each point in proportion to its weight.
+            with np.errstate(divide="ignore"):
+                wait = source.exponential(size=len(x)) / weight
+            best = int(wait.argmin())
+            if weight[best] > 0:
+                out.append((athlete, n, start, float(wait[best]), x[best]))
+        return _table(out, schema)
+    return draw
+
+
+def _seed_centres(points: DataFrame, most: int, starts: int, seed: int) -> DataFrame:
+    """Up to ``most`` distinct points of every athlete and start as first centres."""
+    schema = "athlete_id long, n long, start int, wait double, c array<double>"
+    chosen = points.sparkSession.createDataFrame([], CENTRES)
+    for step in range(most):
+        drawn = (_meet(points, chosen, _draw(starts, seed, step, schema), schema)
+                 .groupBy("athlete_id", "n", "start").agg(F.min_by("c", F.struct("wait", "c")).alias("c"))
+                 .select("athlete_id", "n", F.lit(0).alias("k"), "start", F.lit(step).alias("cluster"),
+                         "c", F.lit(0.0).alias("cost"), F.lit(True).alias("moved")))
+        chosen = _stored(chosen.union(drawn), "seeds")
     return chosen
 
 
-def _initial_centres(points: DataFrame, ks: list[int], starts: int, seed: int,
-                     counts: DataFrame, cap_by_half: bool) -> DataFrame:
-    vectors = points.select("athlete_id", "x").distinct()
-    seeds = _seed_centres(vectors, max(ks), starts, seed)
-    per_model = seeds.withColumn("k", F.explode(F.array(*[F.lit(k) for k in ks])))
-    per_model = per_model.filter(F.col("cluster") < F.col("k"))
-    if cap_by_half:
-        per_model = (per_model.join(counts, "athlete_id", "inner")
-                     .filter(F.col("k") <= F.floor(F.col("n") / 2) - 1))
-    return per_model.select("athlete_id", "k", "start", "cluster", "c")
-
-
-def _nearest(points: DataFrame, centres: DataFrame) -> DataFrame:
-    """(athlete_id, activity_id, x, k, start, cluster, d) for every model.
-
-    Centres reach each point as an array of models, each holding its own
-    centres, so every point computes each distance exactly once.
-    """
-    per_model = centres.groupBy("athlete_id", "k", "start").agg(
-        F.collect_list(F.struct("cluster", "c")).alias("cents"))
-    lists = per_model.groupBy("athlete_id").agg(
-        F.collect_list(F.struct("k", "start", "cents")).alias("ms"))
-    joined = points.join(lists, "athlete_id", "left")
-    best = F.transform("ms", lambda m: F.struct(
-        m["k"].alias("k"), m["start"].alias("start"),
-        F.array_min(F.transform(m["cents"], lambda e: F.struct(
-            sq_dist(F.col("x"), e["c"]).alias("d"), e["cluster"].alias("cluster"))))
-        .alias("best")))
-    exploded = joined.select("athlete_id", "activity_id", "x", F.explode(best).alias("m"))
-    return exploded.filter(F.col("m.best").isNotNull()).select(
-        "athlete_id", "activity_id", "x", F.col("m.k").alias("k"),
-        F.col("m.start").alias("start"), F.col("m.best.cluster").alias("cluster"),
-        F.col("m.best.d").alias("d"))
-
-
-def allowed_ks(ks: list[int], n: int, cap_by_half: bool) -> list[int]:
-    """The k of ``ks`` fitted for a group of ``n`` points."""
-    return [k for k in ks if not cap_by_half or k <= n // 2 - 1]
-
-
-def _kmeans_plus_plus(x: np.ndarray, k: int, rng: np.random.Generator) -> np.ndarray:
-    centres = [x[rng.integers(len(x))]]
-    d2 = ((x - centres[0]) ** 2).sum(axis=1)
-    while len(centres) < k and d2.sum() > 0:
-        nxt = x[rng.choice(len(x), p=d2 / d2.sum())]
-        centres.append(nxt)
-        d2 = np.minimum(d2, ((x - nxt) ** 2).sum(axis=1))
-    return np.array(centres)
-
-
-def lloyd(x: np.ndarray, k: int, starts: int, seed: tuple[int, ...],
-          max_iter: int) -> tuple[np.ndarray, np.ndarray]:
-    """Best-of-``starts`` k-means of the rows of ``x``: (labels, squared distances).
-
-    k-means++ seeding from a generator seeded by ``seed`` and the start;
-    iterations run until no label changes; an emptied centre keeps its place;
-    the lowest within-cluster sum of squares wins (ties: earliest start).
-    """
-    best = None
-    for start in range(starts):
-        rng = np.random.default_rng([*seed, start])
-        centres = _kmeans_plus_plus(x, k, rng)
-        labels = None
-        for _ in range(max_iter):
-            dist = ((x[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2)
-            new = dist.argmin(axis=1)
-            if labels is not None and np.array_equal(new, labels):
-                break
-            labels = new
-            sums = np.zeros_like(centres)
-            np.add.at(sums, labels, x)
-            counts = np.bincount(labels, minlength=len(centres))
-            filled = counts > 0
-            centres[filled] = sums[filled] / counts[filled, None]
-        dist = ((x[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2)
-        labels = dist.argmin(axis=1)
-        d = dist[np.arange(len(x)), labels]
-        if best is None or d.sum() < best[1].sum():
-            best = (labels, d)
-    return best
-
-
-def _fit_groups_locally(points: DataFrame, ks: list[int], starts: int, seed: int,
-                        max_iter: int, cap_by_half: bool) -> DataFrame:
-    """k-means of each group inside one task (groups small enough to hold)."""
-    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("activity_id", kind="stable")
-        athlete = int(pdf.athlete_id.iloc[0])
-        x = np.vstack(pdf.x.to_numpy()).astype(float)
-        out = []
-        for k in allowed_ks(ks, len(pdf), cap_by_half):
-            labels, d = lloyd(x, k, starts, (seed, athlete & 0xFFFFFFFF, k), max_iter)
-            out.append(pd.DataFrame({"athlete_id": athlete, "activity_id": pdf.activity_id.values,
-                                     "k": k, "cluster": labels.astype("int32"), "d": d,
-                                     "x": list(x)}))
-        if not out:
-            return pd.DataFrame({c: [] for c in ASSIGNED_COLUMNS})
-        return pd.concat(out, ignore_index=True)
-
-    return points.groupBy("athlete_id").applyInPandas(fit, ASSIGNED_SCHEMA)
-
-
-def squared_silhouette(x: np.ndarray, labels: np.ndarray) -> float:
-    """Mean silhouette with squared Euclidean distance, from per-cluster sums.
-
-    Same definition as :func:`silhouette`: a point alone in its cluster and a
-    single-cluster labelling score 0.
-    """
-    clusters, index = np.unique(labels, return_inverse=True)
-    if len(clusters) < 2:
-        return 0.0
-    count = np.bincount(index).astype(float)
-    sums = np.zeros((len(clusters), x.shape[1]))
-    np.add.at(sums, index, x)
-    norms = (x * x).sum(axis=1)
-    sq_norms = np.bincount(index, weights=norms)
-    total = count[None, :] * norms[:, None] - 2 * x @ sums.T + sq_norms[None, :]
-    rows = np.arange(len(x))
-    own_n = count[index]
-    with np.errstate(divide="ignore", invalid="ignore"):
-        a = total[rows, index] / (own_n - 1)
-        other = total / count[None, :]
-        other[rows, index] = np.inf
-        b = other.min(axis=1)
-        s = (b - a) / np.maximum(a, b)
-    s = np.where((own_n <= 1) | ~np.isfinite(s), 0.0, s)
-    return float(s.mean())
-
-
-def _silhouettes_locally(points: DataFrame, ks: list[int], starts: int, seed: int,
-                         max_iter: int, cap_by_half: bool) -> DataFrame:
-    """Silhouette of each allowed k for groups small enough for one task."""
-    def score(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("activity_id", kind="stable")
-        athlete = int(pdf.athlete_id.iloc[0])
-        x = np.vstack(pdf.x.to_numpy()).astype(float)
-        rows = []
-        for k in allowed_ks(ks, len(pdf), cap_by_half):
-            labels, _ = lloyd(x, k, starts, (seed, athlete & 0xFFFFFFFF, k), max_iter)
-            rows.append((athlete, k, squared_silhouette(x, labels)))
-        return pd.DataFrame(rows, columns=["athlete_id", "k", "silhouette"])
-
-    return points.groupBy("athlete_id").applyInPandas(
-        score, "athlete_id bigint, k int, silhouette double")
-
-
-def silhouettes(points: DataFrame, ks: list[int], starts: int = 10, seed: int = 42,
-                max_iter: int = 300, dim: int | None = None, cap_by_half: bool = False,
-                local_limit: int = 50000) -> DataFrame:
-    """(athlete_id, k, silhouette) of the best k-means fit for every allowed k.
-
-    Athletes with at most ``local_limit`` points are fitted and scored inside
-    one task each; heavier athletes are fitted by distributed iterations and
-    scored from per-cluster sums with Spark aggregates.
-    """
-    points = points.select("athlete_id", "activity_id", "x")
-    counts = points.groupBy("athlete_id").agg(F.count(F.lit(1)).alias("n"))
-    sized = points.join(counts, "athlete_id", "left")
-    local = _silhouettes_locally(sized.filter(F.col("n") <= local_limit).drop("n"), ks, starts,
-                                 seed, max_iter, cap_by_half)
-    heavy = counts.filter(F.col("n") > local_limit)
-    if heavy.limit(1).count() == 0:
-        return local
-    large = sized.filter(F.col("n") > local_limit).drop("n")
-    if dim is None:
-        row = large.select(F.max(F.size("x")).alias("dim")).first()
-        dim = int(row["dim"] or 0) if row else 0
-    assigned = _fit_groups_distributed(large, heavy, ks, starts, seed,
-                                       max_iter, 1e-18, dim, cap_by_half)
-    return local.unionByName(silhouette(assigned, dim).select(
-        "athlete_id", F.col("k").cast("int").alias("k"), "silhouette"))
-
-
-ASSIGNED_SCHEMA = ("athlete_id bigint, activity_id bigint, k int, cluster int, d double, "
-                   "x array<double>")
-ASSIGNED_COLUMNS = ["athlete_id", "activity_id", "k", "cluster", "d", "x"]
-
-
-def _fit_groups_distributed(points: DataFrame, counts: DataFrame, ks: list[int], starts: int,
-                            seed: int, max_iter: int, tol: float, dim: int,
-                            cap_by_half: bool) -> DataFrame:
-    pts = points.checkpoint(eager=True)
-    centres = _initial_centres(pts, ks, starts, seed, counts, cap_by_half).checkpoint(eager=True)
-    keys = ["athlete_id", "k", "start", "cluster"]
-    for _ in range(max_iter):
-        near = _nearest(pts, centres)
-        means = near.groupBy(*keys).agg(*[F.avg(F.col("x")[i]).alias(f"_m{i}")
-                                          for i in range(dim)])
-        means = means.select(*keys, F.array(*[F.col(f"_m{i}") for i in range(dim)]).alias("nc"))
-        updated = (centres.join(means, keys, "left")
-                   .select(*keys, F.coalesce(F.col("nc"), F.col("c")).alias("c"),
-                           F.coalesce(sq_dist(F.col("c"), F.col("nc")), F.lit(0.0))
-                           .alias("shift")))
-        # A reliable checkpoint every round keeps both the lineage and the
-        # logical plan one round long; persisting first lets the checkpoint
-        # write reuse the computed rows.
-        updated = updated.persist(StorageLevel.MEMORY_AND_DISK)
-        checkpointed = updated.checkpoint(eager=True)
-        updated.unpersist()
-        moved = checkpointed.agg(F.max("shift").alias("m")).first()["m"]
-        centres = checkpointed.drop("shift")
-        if moved is None or moved <= tol:
-            break
-    final = _nearest(pts, centres)
-    cost = final.groupBy("athlete_id", "k", "start").agg(F.sum("d").alias("cost"))
-    best = cost.groupBy("athlete_id", "k").agg(
-        F.min_by("start", F.struct("cost", "start")).alias("start"))
-    return final.join(best, ["athlete_id", "k", "start"], "left_semi").select(*ASSIGNED_COLUMNS)
-
-
-def fit_assign(points: DataFrame, ks: list[int], starts: int = 10, seed: int = 42,
-               max_iter: int = 300, tol: float = 1e-18, dim: int | None = None,
-               cap_by_half: bool = False, local_limit: int = 50000) -> DataFrame:
+SUMS = ("athlete_id long, n long, k int, start int, cluster int, c array<double>, cost double, "
+        "size long, sums array<double>")
+
+
+def _sum_up(points: pa.Table, centres: pa.Table) -> pa.Table:
+    """Size, sum and cost of every cluster within a block."""
+    x, out = _vectors(points), []
+    first = centres["block"][0].as_py() == 0 if len(centres) else False
+    for (k, start), rows in _models(centres):
+        keys = [(r["athlete_id"], r["n"], k, start, r["cluster"], r["c"]) for r in rows]
+        c = np.array([r["c"] for r in rows])
+        if not any(r["moved"] for r in rows):  # finished: handed on once
+            out += [(*key, r["cost"], 0, np.zeros(c.shape[1])) for key, r in zip(keys, rows) if first]
+        elif len(x):
+            distances = _distances(x, c)
+            nearest = distances.argmin(axis=1)
+            sums = np.zeros_like(c)
+            np.add.at(sums, nearest, x)
+            cost = np.bincount(nearest, distances.min(axis=1), len(c))
+            out += [(*key, *rest) for key, *rest in zip(keys, cost, np.bincount(nearest, minlength=len(c)), sums)]
+    return _table(out, SUMS)
+
+
+def _assign(points: pa.Table, centres: pa.Table) -> pa.Table:
+    """Each point's cluster in the best start of every k."""
+    x, out = _vectors(points), []
+    for k, models in groupby(_models(centres), lambda m: m[0][0]):
+        costs = [(sum(r["cost"] for r in rows), rows) for _, rows in models]
+        lowest = min(cost for cost, _ in costs)
+        rows = next(rows for cost, rows in costs if cost <= lowest * (1 + ROUNDING) + ROUNDING ** 2)
+        if len(x):
+            distances = _distances(x, np.array([r["c"] for r in rows]))
+            out += zip(points["athlete_id"].to_pylist(), points["activity_id"].to_pylist(), [k] * len(x),
+                       distances.argmin(axis=1), distances.min(axis=1), x)
+    return _table(out, ASSIGNED)
+
+
+def fit_assign(points: DataFrame, ks: list[int], dim: int, starts: int = 10, seed: int = 42,
+               cap_by_half: bool = False) -> DataFrame:
     """Fit k-means for every athlete and every k in ``ks``; assign each point.
 
-    ``points`` has (athlete_id, activity_id, x array<double>) with vectors of
-    length ``dim``. With ``cap_by_half`` an athlete with n points is fitted
-    only for k <= n // 2 - 1. Athletes with at most ``local_limit`` points are
-    fitted inside one task each (grouped pandas, NumPy Lloyd iterations);
-    larger ones - a heavy shared account - run as distributed Lloyd iterations,
-    so no task ever holds more than ``local_limit`` points of one athlete.
-    Returns (athlete_id, activity_id, k, cluster, d, x) for the best start of
-    each (athlete, k).
+    ``points`` has (athlete_id, activity_id, x array<double>) with vectors of length
+    ``dim``; rows without an athlete are left out. With ``cap_by_half`` an athlete with
+    n points is fitted only for k <= n // 2 - 1. Rounds go on until no centre moves.
+    Returns (athlete_id, activity_id, k, cluster, d, x), where d is the squared
+    distance from the cluster's centre, for the best start of each (athlete, k).
     """
-    spark = points.sparkSession
-    shared_dir(spark)
-    points = points.select("athlete_id", "activity_id", "x")
+    points = _stored(points.where("athlete_id IS NOT NULL").select("athlete_id", "activity_id", "x"), "points")
     counts = points.groupBy("athlete_id").agg(F.count(F.lit(1)).alias("n"))
-    sized = points.join(counts, "athlete_id", "left")
-    small = sized.filter(F.col("n") <= local_limit).drop("n")
-    local = _fit_groups_locally(small, ks, starts, seed, max_iter, cap_by_half)
-    heavy = counts.filter(F.col("n") > local_limit)
-    if heavy.limit(1).count() == 0:
-        return local
-    if dim is None:
-        row = points.select(F.max(F.size("x")).alias("dim")).first()
-        dim = int(row["dim"] or 0) if row else 0
-    large = sized.filter(F.col("n") > local_limit).drop("n")
-    spread = _fit_groups_distributed(large, heavy, ks, starts, seed, max_iter, tol, dim,
-                                     cap_by_half)
-    return local.unionByName(spread)
+    block = F.pmod(F.xxhash64("activity_id"), F.ceil(F.col("n") / BLOCK)).cast("int")
+    # One order of the points within a block, whatever task they come from.
+    points = _stored(points.join(counts, "athlete_id", "left").withColumn("block", block)
+                     .repartition("athlete_id", "block").sortWithinPartitions("athlete_id", "block", "activity_id", "x"), "blocks")
+    allowed = F.col("k") <= F.floor(F.col("n") / 2) - 1 if cap_by_half else F.lit(True)
+    centres = (_seed_centres(points, max(ks), starts, seed)
+               .withColumn("k", F.explode(F.array(*[F.lit(k) for k in ks])))
+               .where((F.col("cluster") < F.col("k")) & allowed))
+    mean = F.when(F.col("size") > 0, F.transform("sums", lambda s: s / F.col("size"))).otherwise(F.col("c"))
+    moved = F.exists(F.zip_with("c", "next", lambda a, b: F.abs(a - b) > ROUNDING * (1 + F.abs(a))), lambda far: far)
+    while True:
+        totals = _meet(points, centres, _sum_up, SUMS).groupBy("athlete_id", "n", "k", "start", "cluster").agg(
+            F.first("c").alias("c"), F.sum("cost").alias("cost"), F.sum("size").alias("size"),
+            F.array(*[F.sum(F.col("sums")[i]) for i in range(dim)]).alias("sums"))
+        centres = _stored(totals.withColumn("next", mean).select(
+            "athlete_id", "n", "k", "start", "cluster", F.col("next").alias("c"), "cost", moved.alias("moved")), "centres")
+        if centres.where("moved").isEmpty():
+            return _stored(_meet(points, centres, _assign, ASSIGNED), "assigned")
 
 
 def silhouette(assigned: DataFrame, dim: int) -> DataFrame:
