@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stridelab.functions.numbers import safe_div
-
+from stridelab.operators.trends import week_start
 
 
 def run_order() -> Window:
@@ -199,3 +199,20 @@ def run_profiles(samples: DataFrame, width: int = 7) -> DataFrame:
         F.avg("pace").over(trailing).alias("smoothed_pace"),
         F.avg("heartrate").over(trailing).alias("smoothed_hr"),
     )
+
+
+def weekly_profiles(profiles: DataFrame, runs: DataFrame) -> DataFrame:
+    """Mean smoothed pace and heart rate per athlete and training week.
+
+    Every profile row weighs the same. Profiles are summed per run first, on the
+    partitioning they already have, so only one row a run meets the runs table.
+    Runs without a start time are left out.
+    """
+    per_run = profiles.groupBy("activity_id").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("smoothed_pace").alias("pace"),
+        F.sum("smoothed_hr").alias("hr"))
+    started = runs.filter(F.col("start_date_local").isNotNull()).select(
+        "activity_id", "athlete_id", week_start(F.col("start_date_local")).alias("week_start"))
+    return (per_run.join(started, "activity_id").groupBy("athlete_id", "week_start")
+            .agg((F.sum("pace") / F.sum("n")).alias("avg_smoothed_pace"),
+                 (F.sum("hr") / F.sum("n")).alias("avg_smoothed_hr")))

@@ -63,6 +63,32 @@ def weekly_distance(runs: DataFrame) -> DataFrame:
     return weekly.withColumn("cumulative_km", F.sum("total_km").over(so_far))
 
 
+def training_load(runs: DataFrame) -> DataFrame:
+    """Distance of every calendar day from an athlete's first run to the last,
+    over that day, 7 and 28 days, and the ratio of the two daily means.
+
+    Days without a run hold 0 km. The ratio is NULL while the 28 days hold no
+    distance. Runs are summed per day before an athlete's days meet in one task.
+    """
+    daily = (runs.filter(F.col("start_date_local").isNotNull())
+             .groupBy("athlete_id", F.to_date("start_date_local").alias("run_day"))
+             .agg(F.coalesce(F.sum("distance_km"), F.lit(0.0)).alias("run_km")))
+    next_run = F.lead("run_day").over(Window.partitionBy("athlete_id").orderBy("run_day"))
+    until = F.coalesce(F.date_sub(next_run, 1), F.col("run_day"))
+    days = (daily.withColumn("days", F.sequence("run_day", until))
+            .select("athlete_id", "run_km", F.posexplode("days").alias("rest", "day"))
+            .select("athlete_id", "day",
+                    F.when(F.col("rest") == 0, F.col("run_km")).otherwise(0.0).alias("km")))
+
+    def total(n: int) -> Column:
+        return F.sum("km").over(
+            Window.partitionBy("athlete_id").orderBy("day").rowsBetween(1 - n, 0))
+
+    return (days.withColumn("km_7d", total(7)).withColumn("km_28d", total(28))
+            .withColumn("load_ratio", F.when(F.col("km_28d") > 0,
+                                             F.col("km_7d") * (28 / 7) / F.col("km_28d"))))
+
+
 def last_run(runs: DataFrame) -> DataFrame:
     """Each athlete's latest run start."""
     return runs.groupBy("athlete_id").agg(F.max("start_date_local").alias("last_start"))

@@ -41,6 +41,11 @@ def weekly_distance(spark: SparkSession, root: str) -> DataFrame:
     return trends.weekly_distance(_dashboard_runs(spark, root))
 
 
+def training_load(spark: SparkSession, root: str) -> DataFrame:
+    """Every athlete's distance day by day, rest days included, over 7 and 28 days."""
+    return trends.training_load(_runs(spark, root))
+
+
 def last_run(spark: SparkSession, root: str) -> DataFrame:
     """Most recent run start per athlete since 2020."""
     return trends.last_run(_dashboard_runs(spark, root))
@@ -150,6 +155,24 @@ SELECT athlete_id, week_start, total_km, n_runs,
 FROM weekly
 """
 
+TRAINING_LOAD_SQL = """
+WITH daily AS (
+  SELECT athlete_id, CAST(start_date_local AS DATE) AS day, SUM(distance_km) AS km
+  FROM runs WHERE start_date_local IS NOT NULL GROUP BY 1, 2),
+span AS (SELECT athlete_id, MIN(day) AS a, MAX(day) AS b FROM daily GROUP BY 1),
+days AS (
+  SELECT athlete_id, CAST(unnest(generate_series(a, b, INTERVAL 1 DAY)) AS DATE) AS day FROM span),
+filled AS (
+  SELECT athlete_id, day, COALESCE(km, 0.0) AS km FROM days LEFT JOIN daily USING (athlete_id, day)),
+sums AS (
+  SELECT f.athlete_id, f.day, f.km,
+         SUM(p.km) FILTER (WHERE p.day > f.day - 7) AS km_7d, SUM(p.km) AS km_28d
+  FROM filled f JOIN filled p
+    ON p.athlete_id = f.athlete_id AND p.day BETWEEN f.day - 27 AND f.day
+  GROUP BY 1, 2, 3)
+SELECT *, CASE WHEN km_28d > 0 THEN (km_7d / 7) / (km_28d / 28) END AS load_ratio FROM sums
+"""
+
 LAST_RUN_SQL = """
 SELECT athlete_id, MAX(start_date_local) AS last_start
 FROM runs WHERE start_date_local >= TIMESTAMP '2020-01-01 00:00:00'

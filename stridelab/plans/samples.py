@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stridelab.operators import efforts
 from stridelab.operators import samples as ops
 from stridelab.sources.tables import load_table
 
@@ -47,6 +48,16 @@ def run_profiles(spark: SparkSession, root: str) -> DataFrame:
     return ops.run_profiles(_samples(spark, root))
 
 
+def run_profiles_by_athlete_week(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly means of smoothed pace and heart rate, for a chart of training intensity."""
+    return ops.weekly_profiles(run_profiles(spark, root), load_table(spark, root, "runs"))
+
+
+def best_efforts(spark: SparkSession, root: str) -> DataFrame:
+    """Each athlete's fastest 5K, 10K, half marathon and marathon within any run."""
+    return efforts.best_efforts(load_table(spark, root, "runs"), _samples(spark, root))
+
+
 # DuckDB statements of the same results, over views named like the tables.
 
 _FEATURES_KEEP = ("velocity_smooth > 0 AND velocity_smooth < 20 "
@@ -150,3 +161,33 @@ FROM i WHERE pace > 3 AND pace < 12
 WINDOW w AS (PARTITION BY activity_id ORDER BY time_sec, stream_index
              ROWS BETWEEN 6 PRECEDING AND CURRENT ROW)
 """
+
+RUN_PROFILES_BY_ATHLETE_WEEK_SQL = f"""
+SELECT r.athlete_id, CAST(date_trunc('week', r.start_date_local) AS DATE) AS week_start,
+       AVG(p.smoothed_pace) AS avg_smoothed_pace, AVG(p.smoothed_hr) AS avg_smoothed_hr
+FROM ({RUN_PROFILES_SQL}) p JOIN runs r USING (activity_id)
+WHERE r.start_date_local IS NOT NULL
+GROUP BY 1, 2
+"""
+
+BEST_EFFORTS_SQL = """
+WITH races(race, metres) AS (
+  VALUES ('5K', 5000), ('10K', 10000), ('Half Marathon', 21100), ('Marathon', 42200)),
+glitches AS (SELECT DISTINCT activity_id, time_sec FROM run_streams WHERE velocity_smooth >= 20),
+points AS (
+  SELECT s.activity_id, s.time_sec, s.distance_m, COUNT(g.time_sec) AS part
+  FROM (SELECT DISTINCT activity_id, time_sec, distance_m FROM run_streams
+        WHERE distance_m IS NOT NULL) s
+  LEFT JOIN glitches g ON g.activity_id = s.activity_id AND g.time_sec <= s.time_sec
+  GROUP BY 1, 2, 3),
+stretches AS (
+  SELECT a.activity_id, r.race, r.metres, MIN(b.time_sec - a.time_sec) AS seconds
+  FROM points a
+  JOIN points b ON b.activity_id = a.activity_id AND b.part = a.part AND b.time_sec > a.time_sec
+  JOIN races r ON b.distance_m - a.distance_m >= r.metres
+  GROUP BY 1, 2, 3)
+SELECT athlete_id, race, activity_id, CAST(seconds AS BIGINT) AS seconds,
+       seconds / 60 / (metres / 1000) AS pace_min_per_km
+FROM stretches JOIN runs USING (activity_id)
+QUALIFY row_number() OVER (PARTITION BY athlete_id, race ORDER BY seconds, activity_id) = 1
+"""

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 
 from stridelab import schemas
+from stridelab.operators.efforts import best_efforts, shortest_time
 from stridelab.operators import samples as ops
 
 
@@ -103,3 +106,22 @@ def test_one_exchange_for_window_and_aggregate(spark):
         .executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") <= 1
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_best_effort_example(spark):
+    way = [(0, 0.0), (600, 2600.0), (1500, 5200.0), (1700, 7600.0)]
+    glitch = [(1600, None, 25.0)]
+    rows = [(1, 4, i, None, 3.0, t, d) for i, (t, d) in enumerate(way)]
+    rows += [(2, 4, i, None, v, t, d) for i, (t, d, v) in enumerate([(t, d, 3.0) for t, d in way] + glitch)]
+    samples = spark.createDataFrame(rows, schemas.RUN_STREAMS)
+    runs = spark.createDataFrame([(1, 4), (2, 5), (3, 6)], "activity_id long, athlete_id long")
+    found = {(r.athlete_id, r.race): (r.activity_id, r.seconds) for r in best_efforts(runs, samples).collect()}
+    assert found == {(4, "5K"): (1, 1100), (5, "5K"): (2, 1500)}
+
+
+@pytest.mark.parametrize("seed", range(20))
+def test_shortest_time_equals_all_pairs(seed):
+    rng = random.Random(seed)
+    samples = [(t, low := rng.uniform(0, 30) + t, low + rng.choice([0, 5])) for t in range(0, 60, 2)]
+    pairs = [b[0] - a[0] for a in samples for b in samples if b[0] > a[0] and b[2] - a[1] >= 25]
+    assert shortest_time(samples, 25) == min(pairs, default=None)
