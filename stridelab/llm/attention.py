@@ -22,8 +22,8 @@ import tiktoken
 from stridelab.llm.words import Words, ranges
 
 WINDOW, OVERLAP = 32, 8
-WIDTH, HIDDEN = 16, 32
-CLASSES, MEMBERS = 32, 24
+WIDTH, HIDDEN = 24, 48
+CLASSES, MEMBERS = 40, 40
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
