@@ -153,15 +153,23 @@ def upsert_runs(runs: DataFrame, batch: DataFrame, now: dt.datetime) -> DataFram
 
 # -- sensor samples -----------------------------------------------------------
 
+def usable_payloads(payloads: DataFrame) -> DataFrame:
+    """Each activity's latest payload, unless its ``time`` is NULL or empty."""
+    latest = latest_per_key(payloads, ["activity_id"], [F.col("fetched_at").desc()])
+    return latest.filter(F.size("time") > 0)
+
+
 def explode_streams(payloads: DataFrame) -> DataFrame:
-    """One row per sample of each activity's latest usable payload.
+    """One row per sample of each activity's latest usable payload."""
+    return payload_samples(usable_payloads(payloads))
 
-    The latest fetch per activity counts; a NULL or empty ``time`` makes it
-    unusable. The run is cut to the shortest of ``time`` and the channels that
-    are present and non-empty; absent channels and NULL elements give NULL.
+
+def payload_samples(usable: DataFrame) -> DataFrame:
+    """One row per sample of usable payloads.
+
+    A run is cut to the shortest of ``time`` and the channels that are present
+    and non-empty; absent channels and NULL elements give NULL.
     """
-    latest = latest_per_key(payloads, ["activity_id"], [F.col("fetched_at").desc()])
-    usable = latest.filter(F.size("time") > 0)
 
     def present(name: str) -> Column:
         return F.when(F.size(name) > 0, F.size(name))
@@ -298,12 +306,13 @@ def replace_sleep(stored: DataFrame, records: DataFrame) -> DataFrame:
     """Replace each athlete's sleep rows with its landed sleep records.
 
     Durations stay in seconds as given; ``sleep_minutes`` comes from the
-    record's time in bed and is NULL for stored rows.
+    record's time in bed; stored rows keep what an earlier sync gave them.
     """
     landed = records.filter(F.col("kind") == "sleep").select(
         "athlete_id", "day", "total_sleep_duration", "sleep_minutes")
+    minutes = F.col("sleep_minutes") if "sleep_minutes" in stored.columns else F.lit(None)
     kept = stored.select("athlete_id", "day", "total_sleep_duration",
-                         F.lit(None).cast("double").alias("sleep_minutes"))
+                         minutes.cast("double").alias("sleep_minutes"))
     return replace_groups(kept, landed, ["athlete_id"])
 
 

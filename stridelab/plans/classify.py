@@ -20,7 +20,7 @@ from stridelab.operators import classify as ops
 from stridelab.operators import kmeans, merge, quantiles, reports, routes, trends
 from stridelab.operators import samples as samples_ops
 from stridelab.operators.samples import stream_features
-from stridelab.sources.tables import derived_table, load_table, write_new_version
+from stridelab.sources.tables import derived_table, load_table, write_new_version, write_version
 
 DEFAULT_NOW = dt.datetime(2025, 6, 1, 0, 0, 0)
 
@@ -120,10 +120,14 @@ def classify_and_store_labels(spark: SparkSession, root: str,
                               now: dt.datetime = DEFAULT_NOW) -> DataFrame:
     """Classify every run since 2020 and upsert the labels into a new
     version of ``run_types`` with one classification time."""
-    labels = ops.classify_runs(stable_features(spark, root),
-                               assigned=stable_clusters(spark, root))
+    return spark.read.parquet(write_labels(spark, root, now))
+
+
+def write_labels(spark: SparkSession, root: str, now: dt.datetime) -> str:
+    """Write ``run_types`` with a fresh label for every run since 2020; return its folder."""
+    labels = classify_runs(spark, root)
     stored = merge.upsert_run_types(load_table(spark, root, "run_types"), labels, now)
-    return write_new_version(stored, "run_types")
+    return write_version(stored, "run_types")
 
 
 def dashboard_refresh(spark: SparkSession, root: str,

@@ -55,6 +55,10 @@ READINESS = _struct(("athlete_id", _ID), ("timestamp", _NTZ), ("score", _ID))
 SLEEP = _struct(("athlete_id", _ID), ("day", T.DateType()),
                 ("total_sleep_duration", _ID))
 
+# Sleep as syncs store it: records with a time in bed have its minutes.
+SYNCED_SLEEP = _struct(("athlete_id", _ID), ("day", T.DateType()),
+                       ("total_sleep_duration", _ID), ("sleep_minutes", _D))
+
 DAILY_ACTIVITY = _struct(("athlete_id", _ID), ("day", T.DateType()),
                          ("timestamp", _NTZ), ("score", _ID), ("record_id", _S))
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 import hashlib
 import inspect
 import os
+import time
 import uuid
 from functools import reduce
 from operator import or_
@@ -48,15 +49,15 @@ def table_fingerprint(spark: SparkSession, root: str, names: list[str]) -> str:
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     parts = []
     for name in names:
-        hpath = jvm.org.apache.hadoop.fs.Path(table_path(root, name))
-        fs = hpath.getFileSystem(conf)
-        if not fs.exists(hpath):
+        folders = current_parts(spark, root, name).values()
+        if not folders:
             parts.append(f"{name}:absent")
-            continue
-        files = fs.listFiles(hpath, True)
-        while files.hasNext():
-            st = files.next()
-            parts.append(f"{st.getPath().toString()}:{st.getLen()}:{st.getModificationTime()}")
+        for folder in folders:
+            hpath = jvm.org.apache.hadoop.fs.Path(folder)
+            files = hpath.getFileSystem(conf).listFiles(hpath, True)
+            while files.hasNext():
+                st = files.next()
+                parts.append(f"{st.getPath().toString()}:{st.getLen()}:{st.getModificationTime()}")
     return hashlib.sha256("\n".join(sorted(parts)).encode()).hexdigest()[:24]
 
 
@@ -77,18 +78,75 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select(*cols)
 
 
+# A published version lists the folders of all tables; bucketed tables have one per bucket.
+PARTS = "name string, bucket int, folder string"
+BUCKETS = 256
+
+
+def current_parts(spark: SparkSession, root: str, name: str) -> dict[int | None, str]:
+    """The folders that hold table ``name`` now, by bucket (None: not bucketed).
+
+    They are those of the newest version published under ``root``, else the
+    table's own folder there.
+    """
+    versions = complete_folders(spark, f"{root.rstrip('/')}/versions")
+    if versions:
+        listed = spark.read.schema(PARTS).parquet(versions[-1]).filter(F.col("name") == name)
+        return {r.bucket: r.folder for r in listed.collect()}
+    path = table_path(root, name)
+    return {None: path} if path_exists(spark, path) else {}
+
+
+def publish(spark: SparkSession, root: str, changed: dict[str, dict[int | None, str]]) -> None:
+    """Make the given folders the current version of their tables under ``root``.
+
+    Other tables keep theirs. Readers see all changes at once, when the list of
+    folders is complete. One job at a time may publish to a root.
+    """
+    rows = [(name, bucket, folder) for name, parts in changed.items() for bucket, folder in parts.items()]
+    versions = complete_folders(spark, f"{root}/versions")
+    if versions:
+        kept = spark.read.schema(PARTS).parquet(versions[-1]).filter(~F.col("name").isin(list(changed)))
+        rows += [tuple(r) for r in kept.collect()]
+    spark.createDataFrame(rows, PARTS).coalesce(1).write.parquet(f"{root}/versions/{time.time_ns():020d}")
+
+
+def replace_in_buckets(spark: SparkSession, root: str, name: str, key: str, replaced: DataFrame,
+                       rows: DataFrame) -> dict[int | None, str]:
+    """Replace every row of table ``name`` whose ``key`` is in ``replaced`` by ``rows``.
+
+    Returns the table's folders, to be published. Only the buckets of replaced keys
+    are read and written; the others keep their files. A table that isn't bucketed
+    yet is written whole, once.
+    """
+    bucket = F.pmod(F.xxhash64(key), F.lit(BUCKETS)).cast("int")
+    parts = current_parts(spark, root, name)
+    touched = {r[0] for r in replaced.select(bucket).distinct().collect()}
+    untouched = {b: folder for b, folder in parts.items() if b is not None and b not in touched}
+    read = [folder for b, folder in parts.items() if b not in untouched]
+    if not touched and not read:
+        return parts
+    stored = conform(spark.read.parquet(*read), schemas.TABLES[name]) if read else spark.createDataFrame([], schemas.TABLES[name])
+    path = fresh_path(spark, name)
+    (stored.join(replaced, key, "left_anti").unionByName(rows).withColumn("bucket", bucket)
+     .hint("rebalance", "bucket").sortWithinPartitions("bucket", *WRITE_ORDER[name])
+     .write.partitionBy("bucket").parquet(path))
+    written = complete_folders(spark, path, marker="")
+    return untouched | {int(folder.rsplit("=", 1)[1]): folder for folder in written}
+
+
 def load_table(spark: SparkSession, root: str, name: str,
                schema: T.StructType | None = None) -> DataFrame:
-    """Scan stored table ``name`` under ``root`` with its fixed schema.
+    """Scan the current version of table ``name`` under ``root`` with its fixed schema.
 
     A table that does not exist yet reads as empty.
     """
     ship_code(spark)
     schema = schema or schemas.TABLES[name]
-    path = table_path(root, name)
-    if not path_exists(spark, path):
+    folders = current_parts(spark, root, name).values()
+    if not folders:
         return spark.createDataFrame([], schema)
-    return conform(spark.read.parquet(path), schema)
+    return conform(spark.read.parquet(*folders), schema)
 
 
 def read_json_feed(spark: SparkSession, path: str, name: str) -> DataFrame:
@@ -184,7 +242,13 @@ def derived_table(spark: SparkSession, root: str, name: str, inputs: list[str],
     return spark.read.parquet(done[0])
 
 
-def write_new_version(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` as a new version of table ``name`` in the shared folder."""
+def write_version(df: DataFrame, name: str) -> str:
+    """Write ``df`` as a new version of table ``name`` and return its folder."""
     order = [c for c in WRITE_ORDER.get(name, []) if c in df.columns]
-    return write_table(df, fresh_path(df.sparkSession, name), order=order)
+    write_table(df, path := fresh_path(df.sparkSession, name), order=order)
+    return path
+
+
+def write_new_version(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as a new version of table ``name`` and return a scan of it."""
+    return df.sparkSession.read.parquet(write_version(df, name))
