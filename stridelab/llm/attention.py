@@ -145,12 +145,11 @@ _BEFORE = np.tri(WINDOW, dtype=np.float32)
 _MASK = np.where(_BEFORE > 0, 0, -1e9).astype(np.float32)
 
 
-def train_attention(stream: np.ndarray, bounds: np.ndarray, ids: int, steps: int = 2000, batch: int = 128, rate: float = 0.02) -> AttentionModel:
-    """Learn from a sample's tokens by Adam on random windows; ``ids`` is the number of subword ids with the end."""
+def start_attention(counts: np.ndarray) -> AttentionModel:
+    """A model that has learned nothing yet; ``counts`` says how often each subword id, and at last the end, occurs."""
     rng = np.random.default_rng(4)
-    counts = np.bincount(stream, minlength=ids)
     own = np.argsort(-counts, kind="stable")[: CLASSES * MEMBERS - 1]
-    slot = np.full(ids, CLASSES * MEMBERS - 1)
+    slot = np.full(len(counts), CLASSES * MEMBERS - 1)
     # Neighbours in frequency share a class, so frequent ones are told apart by few numbers.
     slot[own] = np.arange(len(own))
     rest = slot == CLASSES * MEMBERS - 1
@@ -163,53 +162,84 @@ def train_attention(stream: np.ndarray, bounds: np.ndarray, ids: int, steps: int
         "tokens": start(CLASSES * MEMBERS + 1, WIDTH) * 8, "places": start(WINDOW, WIDTH) * 0.5, "query": start(WIDTH, WIDTH), "key": start(WIDTH, WIDTH), "value": start(WIDTH, WIDTH), "out": start(WIDTH, WIDTH),
         "up": start(WIDTH, HIDDEN), "down": start(HIDDEN, WIDTH), "classes": start(WIDTH, CLASSES), "class_bias": np.zeros(CLASSES, np.float32), "members": start(CLASSES, WIDTH, MEMBERS), "member_bias": np.zeros((CLASSES, MEMBERS), np.float32),
     }
-    model = AttentionModel(slot, rare, p)
+    return AttentionModel(slot, rare, p)
+
+
+class Adam:
+    """Changes a model's parameters in place, one batch of windows at a time."""
+
+    def __init__(self, model: AttentionModel) -> None:
+        self.model, self.step = model, 0
+        self.mean, self.square = ({k: np.zeros_like(x) for k, x in model.parameters.items()} for _ in range(2))
+
+    def learn(self, before: np.ndarray, target: np.ndarray, present: np.ndarray, rate: float) -> None:
+        self.step += 1
+        for name, d in gradients(self.model, before, target, present).items():
+            self.mean[name] += 0.1 * (d - self.mean[name])
+            self.square[name] += 0.01 * (d * d - self.square[name])
+            self.model.parameters[name] -= rate * (self.mean[name] / (1 - 0.9**self.step)) / (np.sqrt(self.square[name] / (1 - 0.99**self.step)) + 1e-8)
+
+
+def gradients(model: AttentionModel, before: np.ndarray, target: np.ndarray, present: np.ndarray) -> dict[str, np.ndarray]:
+    """How the mean loss of a batch of windows changes with every parameter."""
+    p = model.parameters
+    x, q, k, v, attention, mixed, h, inner, f = model.hidden(before)
+    n = present.sum()
+    g = {}
+    off = _softmax(f @ p["classes"] + p["class_bias"])
+    np.put_along_axis(off, target[..., None] // MEMBERS, np.take_along_axis(off, target[..., None] // MEMBERS, 2) - 1, 2)
+    off *= present[..., None] / n
+    flat = f.reshape(-1, WIDTH)
+    g["classes"], g["class_bias"] = flat.T @ off.reshape(-1, CLASSES), off.sum((0, 1))
+    df = (off @ p["classes"].T).reshape(-1, WIDTH)
+    g["members"], g["member_bias"] = np.zeros_like(p["members"]), np.zeros_like(p["member_bias"])
+    kinds, exists = (target // MEMBERS).ravel(), present.ravel()
+    for c in range(CLASSES):
+        rows = np.flatnonzero((kinds == c) & exists)
+        off = _softmax(flat[rows] @ p["members"][c] + p["member_bias"][c])
+        off[np.arange(len(rows)), target.ravel()[rows] % MEMBERS] -= 1
+        off /= n
+        g["members"][c], g["member_bias"][c] = flat[rows].T @ off, off.sum(0)
+        df[rows] += off @ p["members"][c].T
+    df = df.reshape(f.shape)
+    over = lambda a, b: a.reshape(-1, a.shape[-1]).T @ b.reshape(-1, b.shape[-1])
+    g["down"] = over(inner, df)
+    dinner = (df @ p["down"].T) * (inner > 0)
+    g["up"] = over(h, dinner)
+    dh = df + dinner @ p["up"].T
+    g["out"] = over(mixed, dh)
+    dmixed = dh @ p["out"].T
+    dv = attention.transpose(0, 2, 1) @ dmixed
+    da = dmixed @ v.transpose(0, 2, 1)
+    da = attention * (da - (da * attention).sum(-1, keepdims=True))
+    dq, dk = da @ k, da.transpose(0, 2, 1) @ q
+    dx = dh
+    for name, d in (("query", dq), ("key", dk), ("value", dv)):
+        g[name] = over(x, d)
+        dx = dx + d @ p[name].T
+    g["places"] = dx.sum(0)
+    g["tokens"] = np.stack([np.bincount(before.ravel(), dx[..., i].ravel(), len(p["tokens"])) for i in range(WIDTH)], 1).astype(np.float32)
+    return g
+
+
+def train_attention(model: AttentionModel, stream: np.ndarray, bounds: np.ndarray, steps: int = 2000, batch: int = 128, rate: float = 0.02) -> None:
+    """Learn from random windows of a sample's tokens."""
+    rng = np.random.default_rng(4)
     first, text, _ = model.windows(bounds)
-    slots = slot[stream]
-    mean, square = ({k: np.zeros_like(x) for k, x in p.items()} for _ in range(2))
+    slots, adam = model.slot[stream], Adam(model)
     for step in range(1, steps + 1 if len(first) else 1):
         chosen = rng.integers(0, len(first), batch)
-        before, target, present = model.inputs(slots, bounds, first[chosen], text[chosen])
-        x, q, k, v, attention, mixed, h, inner, f = model.hidden(before)
-        n = present.sum()
-        g = {}
-        off = _softmax(f @ p["classes"] + p["class_bias"])
-        np.put_along_axis(off, target[..., None] // MEMBERS, np.take_along_axis(off, target[..., None] // MEMBERS, 2) - 1, 2)
-        off *= present[..., None] / n
-        flat = f.reshape(-1, WIDTH)
-        g["classes"], g["class_bias"] = flat.T @ off.reshape(-1, CLASSES), off.sum((0, 1))
-        df = (off @ p["classes"].T).reshape(-1, WIDTH)
-        g["members"], g["member_bias"] = np.zeros_like(p["members"]), np.zeros_like(p["member_bias"])
-        kinds, exists = (target // MEMBERS).ravel(), present.ravel()
-        for c in range(CLASSES):
-            rows = np.flatnonzero((kinds == c) & exists)
-            off = _softmax(flat[rows] @ p["members"][c] + p["member_bias"][c])
-            off[np.arange(len(rows)), target.ravel()[rows] % MEMBERS] -= 1
-            off /= n
-            g["members"][c], g["member_bias"][c] = flat[rows].T @ off, off.sum(0)
-            df[rows] += off @ p["members"][c].T
-        df = df.reshape(f.shape)
-        over = lambda a, b: a.reshape(-1, a.shape[-1]).T @ b.reshape(-1, b.shape[-1])
-        g["down"] = over(inner, df)
-        dinner = (df @ p["down"].T) * (inner > 0)
-        g["up"] = over(h, dinner)
-        dh = df + dinner @ p["up"].T
-        g["out"] = over(mixed, dh)
-        dmixed = dh @ p["out"].T
-        dv = attention.transpose(0, 2, 1) @ dmixed
-        da = dmixed @ v.transpose(0, 2, 1)
-        da = attention * (da - (da * attention).sum(-1, keepdims=True))
-        dq, dk = da @ k, da.transpose(0, 2, 1) @ q
-        dx = dh
-        for name, d in (("query", dq), ("key", dk), ("value", dv)):
-            g[name] = over(x, d)
-            dx = dx + d @ p[name].T
-        g["places"] = dx.sum(0)
-        g["tokens"] = np.zeros_like(p["tokens"])
-        np.add.at(g["tokens"], before.ravel(), dx.reshape(-1, WIDTH))
-        for name, d in g.items():
-            mean[name] += 0.1 * (d - mean[name])
-            square[name] += 0.01 * (d * d - square[name])
-            scale = rate * min(1, 3 * (1 - step / (steps + 1)))
-            p[name] -= scale * (mean[name] / (1 - 0.9**step)) / (np.sqrt(square[name] / (1 - 0.99**step)) + 1e-8)
-    return model
+        adam.learn(*model.inputs(slots, bounds, first[chosen], text[chosen]), rate * min(1, 3 * (1 - step / (steps + 1))))
+
+
+def learn_all(adam: Adam, stream: np.ndarray, bounds: np.ndarray, rate: float, batch: int = 128) -> None:
+    """Learn once from every token: windows follow each other without overlap, in random order."""
+    sizes = np.diff(bounds)
+    many = -(-sizes // WINDOW)
+    first = np.repeat(bounds[:-1], many) + ranges(np.zeros(len(many), np.int64), many) * WINDOW
+    text, slots = np.repeat(np.arange(len(many)), many), adam.model.slot[stream]
+    order = np.random.default_rng(len(first)).permutation(len(first))
+    for at in range(0, len(order), batch):
+        chosen = order[at : at + batch]
+        # The first steps are small, as their direction rests on few windows.
+        adam.learn(*adam.model.inputs(slots, bounds, first[chosen], text[chosen]), rate * min(1, (adam.step + 1) / 50))

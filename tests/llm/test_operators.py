@@ -174,3 +174,13 @@ def test_base_scores_equal_counts_and_odd_texts_have_scores(spark, odd_rows):
         base = sum(np.log10((seen.count(w) + 1) / (len(seen) + len(set(seen)) + 1)) for w in words)
         assert (got[i].n_tokens, got[i].n_known, got[i].train_tokens) == (len(words), sum(w in seen for w in words), len(seen))
         assert got[i].base_score == pytest.approx(base) and got[i].score < 0
+
+
+def test_texts_outside_the_first_sample_teach_the_model(spark):
+    rng = random.Random(9)
+    rows = [(i, "north wind south rain " * 500 if i % 2 else prose(rng, 500)) for i in range(400)]
+    asked = [(0, "north wind south rain " * 10), (1, "rain south wind north " * 10)]
+    df, both = (spark.createDataFrame(x, "doc_id long, text string") for x in (rows, asked))
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], scoring.TOKENIZER), "rb") as file:
+        got = {r.doc_id: r.score for r in scoring.score_texts(both, df, file.read(), sample=0).collect()}
+    assert got[0] > got[1] + 10 and got[0] > -40
