@@ -16,6 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +25,7 @@ from stridelab.llm.words import ALPHANUMERIC, Words, ranges
 
 BUCKETS = 1 << 16
 CHAIN = 48
+WORD_BYTES = 12
 UNDETERMINED = "und"
 
 
@@ -145,11 +147,103 @@ def train_language(texts: pa.Array, langs: np.ndarray, epochs: int = 3, batch: i
     return model
 
 
-def fit_language(documents: DataFrame, per_language: int = 500) -> LanguageModel:
-    """Train on about ``per_language`` whole documents of each language."""
+@dataclass
+class KnownLanguages:
+    """Tells texts in a learned language from all others.
+
+    The labels above only compare the learned languages with each other, so they also
+    give foreign text a language. Here a word's fit is how common its features are in a
+    language, in standard deviations from that language's own words, for the language that
+    it fits best. A text's fit is the mean of its distinct words'. Words with digits don't
+    count, and a long run of letters, as in scripts without spaces, counts as several words.
+    """
+
+    shares: np.ndarray  # logarithm of each feature's share in a language: [bucket, label]
+    centre: np.ndarray
+    spread: np.ndarray
+    usual: float = 0.0
+    deviation: float = 0.0
+    slack: float = np.inf
+
+    def fits(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Each text's fit and the number of words it rests on."""
+        words = Words(pc.utf8_lower(texts), ALPHANUMERIC)
+        where, which = words.distinct()
+        counts = _plain(words, where) * -(-(words.ends - words.starts)[where] // WORD_BYTES)
+        fit = ((_word_fits(self.shares, words, where) - self.centre) / self.spread).max(1)
+        owners, which = np.divmod(np.unique(words.owners * max(len(where), 1) + which), max(len(where), 1))
+        many = np.bincount(owners, counts[which], len(texts))
+        return np.bincount(owners, (fit * counts)[which], len(texts)) / np.maximum(many, 1), many
+
+    def limit(self, many: np.ndarray) -> np.ndarray:
+        """The lowest fit of a text in a learned language; short texts vary more."""
+        return self.usual - self.slack - 5 * self.deviation / np.sqrt(np.maximum(many, 1))
+
+    def known(self, texts: pa.Array) -> pa.Array:
+        fit, many = self.fits(texts)
+        return pa.array((many > 0) & (fit >= self.limit(many)))
+
+
+def _plain(words: Words, where: np.ndarray) -> np.ndarray:
+    """Which words have no digit."""
+    digits = np.append(0, np.cumsum((words.data >= 0x30) & (words.data <= 0x39)))
+    return digits[words.ends[where]] == digits[words.starts[where]]
+
+
+def _word_fits(shares: np.ndarray, words: Words, where: np.ndarray) -> np.ndarray:
+    buckets, owners = _word_features(words, where)
+    many = np.bincount(owners, minlength=len(where))
+    return np.stack([np.bincount(owners, shares[buckets, k], len(where)) / many for k in range(shares.shape[1])], 1)
+
+
+def learn_known_languages(texts: pa.Array, langs: np.ndarray) -> KnownLanguages | None:
+    """Count features in every other text; the texts between them set the limit."""
+    labels, truth = np.unique(langs, return_inverse=True)
+    if not len(labels):
+        return None
+    order = np.argsort(truth, kind="stable")
+    taught, others = order[::2], order[1::2]
+    words = Words(pc.utf8_lower(texts.take(pa.array(taught))), ALPHANUMERIC)
+    where, which = words.distinct()
+    buckets, owners = _word_features(words, where)
+    plain, label = _plain(words, where), truth[taught][words.owners]
+    often = np.stack([np.bincount(which[label == k], minlength=len(where)) * plain for k in range(len(labels))], 1)
+    found = np.stack([np.bincount(buckets, often[owners, k], BUCKETS) for k in range(len(labels))], 1) + 0.5
+    shares = np.log(found / found.sum(0))
+    fit, total = _word_fits(shares, words, where), np.maximum(often.sum(0), 1)
+    centre = (fit * often).sum(0) / total
+    model = KnownLanguages(shares, centre, np.sqrt(((fit - centre) ** 2 * often).sum(0) / total) + 1e-3)
+    fit, many = model.fits(texts.take(pa.array(others)))
+    fit, many = fit[many > 0], many[many > 0]
+    if len(fit):
+        model.usual = float(np.average(fit, weights=many))
+        model.deviation = float(np.sqrt(np.mean(many * (fit - model.usual) ** 2)))
+        model.slack = 0.0
+        model.slack = 0.25 + max(0.0, float(np.quantile(model.limit(many) - fit, 0.999)))
+    return model
+
+
+def labelled_texts(documents: DataFrame, per_language: int) -> tuple[pa.Array, np.ndarray]:
+    """About ``per_language`` whole documents of each language."""
     rows = balanced_sample(documents.select("doc_id", "lang", "text"), "doc_id", "lang", per_language)
     got = rows.where(F.col("text").isNotNull()).select("text", "lang", F.xxhash64("doc_id").alias("at")).toArrow().sort_by("at")
-    return train_language(got["text"].combine_chunks(), np.array(got["lang"].to_pylist(), dtype=str))
+    return got["text"].combine_chunks(), np.array(got["lang"].to_pylist(), dtype=str)
+
+
+def fit_language(documents: DataFrame, per_language: int = 500) -> LanguageModel:
+    """Train on about ``per_language`` whole documents of each language."""
+    return train_language(*labelled_texts(documents, per_language))
+
+
+def in_known_language(documents: DataFrame, text: str, per_language: int = 500) -> Column:
+    """Whether a text is in one of the languages that ``documents`` are labelled with.
+
+    False for texts that are null or have no word of letters, and when there are no labels.
+    """
+    model = learn_known_languages(*labelled_texts(documents, per_language))
+    if model is None:
+        return F.lit(False)
+    return F.col(text).rlike(r"\p{L}") & text_udf(model.known, "boolean")(F.col(text))
 
 
 def identify_language(model: LanguageModel, text: str | Column) -> Column:

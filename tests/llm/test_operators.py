@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+import corpus_pipeline
 from stridelab.llm import decontaminate, dedup, language, mixing, neighbours, pages, quality, scoring, threads, toxicity
 
 DOCUMENT = "doc_id long, text string, lang string, source string"
@@ -184,3 +185,14 @@ def test_texts_outside_the_first_sample_teach_the_model(spark):
     with open(os.path.join(os.environ["TOKENIZER_DIR"], scoring.TOKENIZER), "rb") as file:
         got = {r.doc_id: r.score for r in scoring.score_texts(both, df, file.read(), sample=0).collect()}
     assert got[0] > got[1] + 10 and got[0] > -40
+
+
+def test_corpus_keeps_only_languages_it_is_labelled_with(spark, odd_rows):
+    rng = random.Random(10)
+    one, two = [w + "ing" for w in VOCABULARY], [w + "heit" for w in VOCABULARY]
+    clean = [(i, prose(rng, rng.randint(3, 80), (one, two)[i % 2]), ("en", "de")[i % 2], "s") for i in range(400)]
+    clean += [(400, clean[0][1].upper(), None, "s"), (401, prose(rng, 30, one) + " " + prose(rng, 30, two), None, "s")]
+    foreign = ["Все люди рождаются свободными и равными в своем достоинстве и правах.", "人人生而自由,在尊严和权利上一律平等。他们赋有理性和良心,并应以兄弟关系的精神相对待。", " ".join("".join(rng.choices("qwxyzkvj", k=6)) for _ in range(40))]
+    rows = clean + [(500 + i, t, None, "s") for i, t in enumerate(foreign)] + odd_rows[:4]
+    kept = {r.doc_id for r in corpus_pipeline.keep_known_languages(spark, spark.createDataFrame(rows, DOCUMENT), "").collect()}
+    assert kept == {r[0] for r in clean}
