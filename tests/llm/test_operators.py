@@ -196,3 +196,11 @@ def test_corpus_keeps_only_languages_it_is_labelled_with(spark, odd_rows):
     rows = clean + [(500 + i, t, None, "s") for i, t in enumerate(foreign)] + odd_rows[:4]
     kept = {r.doc_id for r in corpus_pipeline.keep_known_languages(spark, spark.createDataFrame(rows, DOCUMENT), "").collect()}
     assert kept == {r[0] for r in clean}
+
+
+def test_corpus_drops_copies_that_are_80_percent_similar(spark):
+    words = prose(random.Random(11), 104).split()  # 100 shingles
+    near, far = (" ".join(words[:-n] + [f"new{i}" for i in range(n)]) for n in (10, 13))  # 90 of 110 and 87 of 113 are shared
+    rows = [(1, " ".join(words), "en", "s"), (2, near, "en", "s"), (3, " ".join(words[::-1]), "en", "s"), (4, far[::-1], "en", "s"), (5, " ".join(words)[::-1], "en", "s")]
+    kept = {r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(rows, DOCUMENT), "").collect()}
+    assert kept == {1, 3, 4, 5}
