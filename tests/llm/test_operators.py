@@ -204,3 +204,10 @@ def test_corpus_drops_copies_that_are_80_percent_similar(spark):
     rows = [(1, " ".join(words), "en", "s"), (2, near, "en", "s"), (3, " ".join(words[::-1]), "en", "s"), (4, far[::-1], "en", "s"), (5, " ".join(words)[::-1], "en", "s")]
     kept = {r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(rows, DOCUMENT), "").collect()}
     assert kept == {1, 3, 4, 5}
+
+
+def test_corpus_drops_copies_that_share_or_lack_an_id(spark):
+    one, two, three, four = (prose(random.Random(i), 40) for i in range(12, 16))
+    rows = [(1, one, "en", "s"), (1, one, "en", "s"), (2, two, "en", "s"), (2, three, "en", "s"), (None, one, "en", "t"), (None, four, "en", "s"), (None, four, "en", "t"), (None, four, "en", "t"), (3, two, "en", "s")]
+    kept = [(r.doc_id, r.text) for r in corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(rows, DOCUMENT), "").collect()]
+    assert len(kept) == 4 and {text for _, text in kept} == {one, two, three, four} and (3, two) in kept
