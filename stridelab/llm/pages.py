@@ -25,6 +25,11 @@ _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"
 #: Elements whose content is never text of the page.
 _SKIPPED = frozenset("script style noscript template title textarea select option button svg iframe object canvas head".split())
 _RAW = frozenset("script style title textarea".split())
+#: Those of them that can stand inside one of their own kind.
+_NESTED = frozenset("template svg object canvas".split())
+#: Elements of a head; any other one ends it, also without an end tag.
+_HEAD = frozenset("head title meta link base script style noscript template".split())
+_UNQUOTED_END = re.compile(r"=\s*[^\s\"']*/$")
 _VOID = frozenset("br hr img input meta link source wbr area base col embed track param".split())
 _INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i img input ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr meta link".split())
 #: Elements that a new one of the same kind closes.
@@ -53,12 +58,19 @@ def _element_weight(tag: str, attributes: str) -> float:
     return weight
 
 
+def _self_closed(attributes: str) -> bool:
+    """Whether a tag ends in a slash that isn't part of an unquoted value."""
+    attributes = attributes.rstrip()
+    return attributes.endswith("/") and not _UNQUOTED_END.search(attributes)
+
+
 def read_blocks(page: str) -> list[tuple[str, float, int]]:
     """The text blocks of a page in order, each with its log-odds of content and its parent element."""
     blocks: list[tuple[str, float, int]] = []
     stack: list[tuple[str, float, int]] = [("", 0.0, 0)]  # tag, evidence, number
     text: list[str] = []
-    linked = made = skipped = 0
+    linked = made = depth = 0
+    skipped = ""  # the element whose content is being left out
     in_link = False
 
     def close() -> None:
@@ -94,16 +106,20 @@ def read_blocks(page: str) -> list[tuple[str, float, int]]:
             continue
         if tag in _RAW and not found[1]:
             end = re.compile(f"</{tag}\\b[^>]*>", re.I).search(page, at)
-            at = end.end() if end else len(page)
+            at = end.end() if end else at if _self_closed(found[3]) else len(page)
             continue
+        if tag == "body" or (skipped == "option" and tag != "option") or (skipped == "head" and tag not in _HEAD):
+            skipped = ""
         if tag in _SKIPPED:
-            if tag == "head" and skipped and found[1]:
-                skipped = 0
-            else:
-                skipped = max(0, skipped + (-1 if found[1] else 1))
+            if found[1]:
+                depth -= tag == skipped
+                skipped = skipped if depth else ""
+            elif not _self_closed(found[3]):
+                if not skipped:
+                    skipped, depth = tag, 1
+                elif tag == skipped and tag in _NESTED:
+                    depth += 1
             continue
-        if tag == "body":
-            skipped = 0
         if tag == "a":
             in_link = not found[1]
         if tag == "br":

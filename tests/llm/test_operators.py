@@ -133,6 +133,9 @@ def test_main_text_of_a_page():
     <section id="comments"><article><p>I, a reader, have an opinion on this that I want to share.</p></article></section><footer>(c) me</footer>"""
     assert pages.main_text(page) == "Title & more\n\nFirst part of it.\n\nShort."
     assert pages.main_text(None) == pages.main_text("") == pages.main_text("<!-- x") == ""
+    article = "<article><p>This is the text of an article, long enough to be told from a menu.</p></article>"
+    for before in ("<select><option>en<option>de</select>", "<datalist><option value=a><option value=b></datalist>", '<svg class="i"/>', "<svg><svg></svg>x</svg>", "<button>Go<svg/></button>", "<head><title>T</title><meta name=a>", "<object data=/a/>x</object>", "</svg>"):
+        assert pages.main_text(f"<html>{before}{article}") == "This is the text of an article, long enough to be told from a menu."
     rng = random.Random(6)
     for _ in range(30):  # the cut is the cheapest labelling of all
         evidence = [rng.uniform(-2, 2) for _ in range(7)]
