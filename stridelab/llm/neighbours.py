@@ -8,13 +8,17 @@ lead there. Candidates of all tables are merged and ranked by their exact distan
 The number of buckets to visit is fitted on a bounded sample of vectors; all vectors
 are hashed. Queries are sent to the executors in blocks of bounded size, and every task
 keeps only the nearest vectors it has seen for each query.
+
+Queries that lie apart from the sample's usual distances find too few vectors that way, or
+only vectors further away than the buckets around them reach. These are compared with
+all vectors, in blocks too.
 """
 
 from __future__ import annotations
 
 import itertools
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,6 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stridelab.llm.common import table
+from stridelab.llm.dedup import stored
 
 PROJECTIONS = 5
 TABLES = 8
@@ -88,6 +93,35 @@ def fit_tables(sample: np.ndarray, k: int = 10, recall: float = 0.97, seed: int
     return tables, int(min(np.quantile(needed, recall, method="higher"), len(_MOVES)))
 
 
+@dataclass
+class Scan:
+    """Finds the nearest vectors of a block of queries by comparing them with all of a task's vectors."""
+
+    ids: np.ndarray
+    queries: np.ndarray
+    k: int
+
+    def __call__(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        best = (np.zeros(0, np.int64), np.zeros(0), np.zeros(0, np.int64))  # query, distance, vector
+        lengths = (self.queries**2).sum(1)
+        limit = np.full(len(self.ids), np.inf)  # of the squared distance, once k vectors are known
+        for batch in batches:
+            for at in range(0, batch.num_rows, ROWS):
+                part = batch.slice(at, ROWS)
+                ids, vectors = part[0].to_numpy(), matrix(part[1], self.queries.shape[1])
+                sizes = (vectors**2).sum(1)[:, None] + lengths
+                # Products round differently from differences, so the limit has some room.
+                near = (sizes - 2 * vectors @ self.queries.T <= limit + 1e-9 * sizes) & (ids[:, None] != self.ids)
+                rows, query = np.nonzero(near)
+                for i in range(0, len(rows), 50_000):
+                    one, two = rows[i : i + 50_000], query[i : i + 50_000]
+                    distance = np.sqrt(((vectors[one] - self.queries[two]) ** 2).sum(1))
+                    best = nearest(self.k, *(np.concatenate(x) for x in zip(best, (two, distance, ids[one]))))
+                full = np.flatnonzero(np.bincount(best[0], minlength=len(self.ids)) == self.k)
+                limit[full] = best[1][np.searchsorted(best[0], full, "right") - 1] ** 2
+        yield pa.record_batch({"query_id": self.ids[best[0]], "vec_id": best[2], "score": best[1]})
+
+
 @dataclass
 class Search:
     """Finds the nearest vectors of a block of queries among a task's vectors."""
@@ -121,18 +155,20 @@ class Search:
                 candidates &= ids[:, None] != self.ids
                 rows, query = np.nonzero(candidates)
                 distance = np.concatenate([np.zeros(0)] + [np.sqrt(((vectors[rows[i : i + 50_000]] - self.queries[query[i : i + 50_000]]) ** 2).sum(1)) for i in range(0, len(rows), 50_000)])
-                best = self.nearest(*(np.concatenate(x) for x in zip(best, (query, distance, ids[rows]))))
+                best = nearest(self.k, *(np.concatenate(x) for x in zip(best, (query, distance, ids[rows]))))
         yield pa.record_batch({"query_id": self.ids[best[0]], "vec_id": best[2], "score": best[1]})
 
-    def nearest(self, query: np.ndarray, distance: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, ...]:
-        order = np.lexsort((distance, ids, query))
-        first = np.ones(len(order), bool)  # a vector stored twice counts once, at its nearest
-        first[1:] = (np.diff(query[order]) != 0) | (np.diff(ids[order]) != 0)
-        order = order[first]
-        order = order[np.lexsort((ids[order], distance[order], query[order]))]
-        rank = np.arange(len(order)) - np.searchsorted(query[order], query[order])
-        order = order[rank < self.k]
-        return query[order], distance[order], ids[order]
+
+def nearest(k: int, query: np.ndarray, distance: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The ``k`` nearest vectors of each query, by query and distance."""
+    order = np.lexsort((distance, ids, query))
+    first = np.ones(len(order), bool)  # a vector stored twice counts once, at its nearest
+    first[1:] = (np.diff(query[order]) != 0) | (np.diff(ids[order]) != 0)
+    order = order[first]
+    order = order[np.lexsort((ids[order], distance[order], query[order]))]
+    rank = np.arange(len(order)) - np.searchsorted(query[order], query[order])
+    order = order[rank < k]
+    return query[order], distance[order], ids[order]
 
 
 def usable(vector: Column) -> Column:
@@ -157,15 +193,24 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10, samp
     good, asked = (x.where(F.size("embedding") == sizes["size"]) for x in (good, asked))
     share = F.pmod(F.xxhash64("vec_id", F.lit(1)), F.lit(1_000_000)) < 1_000_000 * sample / sizes["count"]
     tables, visits = fit_tables(matrix(good.where(share).select("embedding").toArrow()[0].combine_chunks(), sizes["size"]), k)
-    blocks = max(1, math.ceil(asked.count() / block))
-    found = None
-    for i in range(blocks):
-        rows = asked.where(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)) == i).dropDuplicates(["vec_id"]).toArrow()
-        search = Search(tables, rows[0].to_numpy(), matrix(rows[1].combine_chunks(), sizes["size"]), visits, k)
-        part = good.mapInArrow(search, schema)
-        found = part if found is None else found.union(part)
-    nearest = Window.partitionBy("query_id").orderBy("score", "vec_id")
-    return found.groupBy("query_id", "vec_id").agg(F.min("score").alias("score")).withColumn("rank", F.row_number().over(nearest)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    nearest_first = Window.partitionBy("query_id").orderBy("score", "vec_id")
+
+    def search(queries: DataFrame, make: Callable[[np.ndarray, np.ndarray], Search | Scan]) -> DataFrame:
+        blocks, found = max(1, math.ceil(queries.count() / block)), None
+        for i in range(blocks):
+            rows = queries.where(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)) == i).dropDuplicates(["vec_id"]).toArrow()
+            part = good.mapInArrow(make(rows[0].to_numpy(), matrix(rows[1].combine_chunks(), sizes["size"])), schema)
+            found = part if found is None else found.union(part)
+        return found.groupBy("query_id", "vec_id").agg(F.min("score").alias("score")).withColumn("rank", F.row_number().over(nearest_first)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+
+    hashed = stored(search(asked, lambda ids, queries: Search(tables, ids, queries, visits, k)), "neighbours")
+    # A vector lies about its distance away on a projection, and the cells next to a query's own
+    # cover one width on each side, so further neighbours may have been missed.
+    sure = hashed.groupBy("query_id").agg(F.count("*").alias("n"), F.max("score").alias("furthest")).where((F.col("n") == k) & (F.col("furthest") <= tables.width)).select(F.col("query_id").alias("vec_id"))
+    apart = stored(asked.join(sure, "vec_id", "left_anti"), "queries-apart")
+    if apart.isEmpty():
+        return hashed
+    return hashed.join(sure.withColumnRenamed("vec_id", "query_id"), "query_id", "left_semi").union(search(apart, lambda ids, queries: Scan(ids, queries, k)))
 
 
 def embedding_neighbours(spark: SparkSession, root: str) -> DataFrame:

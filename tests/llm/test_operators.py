@@ -125,6 +125,19 @@ def test_neighbours_are_mostly_the_true_ones(spark):
     assert neighbours.nearest_neighbours(df.limit(0), df.limit(0)).count() == 0
 
 
+def test_queries_far_from_all_others_have_all_neighbours(spark):
+    rng = np.random.default_rng(6)
+    vectors = np.concatenate([rng.normal(size=(30, 16)) * 5, np.repeat(rng.normal(size=(20, 16)), 50, 0) + rng.normal(size=(1000, 16)) * 0.001])
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    got: dict = {}
+    for r in neighbours.nearest_neighbours(df, df.where("vec_id < 40"), block=15).orderBy("query_id", "rank").collect():
+        got.setdefault(r.query_id, []).append(r.vec_id)
+    assert sorted(got) == list(range(40)) and all(len(x) == 10 for x in got.values())
+    for query in range(30):
+        distance = np.sqrt(((vectors - vectors[query]) ** 2).sum(1))
+        assert got[query] == [i for i in np.argsort(distance, kind="stable") if i != query][:10]
+
+
 def test_main_text_of_a_page():
     # A page made up for the test.
     page = """<html><head><title>T</title><script>var a="</p>";</script></head><body><nav><a href=/>Home</a></nav>
