@@ -15,9 +15,9 @@ from __future__ import annotations
 import base64
 import functools
 from dataclasses import dataclass
+from typing import Any
 
 import numpy as np
-import tiktoken
 
 from stridelab.llm.words import Words, ranges
 
@@ -28,8 +28,10 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 
 
 @functools.lru_cache(1)
-def _encoding(ranks: bytes) -> tuple[tiktoken.Encoding, np.ndarray]:
+def _encoding(ranks: bytes) -> tuple[Any, np.ndarray]:
     """The tokenizer of a rank file's content, and which of its ids begin with a space."""
+    import tiktoken
+
     table = {base64.b64decode(a): int(b) for a, b in map(bytes.split, ranks.splitlines())}
     spaced = np.zeros(max(table.values()) + 2, bool)
     spaced[[i for piece, i in table.items() if piece[:1] == b" "]] = True
