@@ -18,6 +18,7 @@ from stridelab.functions import polyline
 from stridelab.functions.numbers import round_exact
 from stridelab.operators.merge import latest_per_key, replace_groups, stamp, upsert
 from stridelab.operators.ranking import spread_row_number
+from stridelab.operators.records import is_date_text
 
 LOCAL_SECONDS = "yyyy-MM-dd'T'HH:mm:ss"
 LOCAL_HOUR = "yyyy-MM-dd'T'HH:mm"
@@ -349,9 +350,6 @@ def sync_counts(feed: DataFrame, split: DataFrame, records: DataFrame,
 
 # -- schema coercion for inferred payloads ------------------------------------
 
-_DATE_PREFIX = r"^\d{4}-\d{2}-\d{2}"
-
-
 def _profile(df: DataFrame, exprs: dict[str, Column]) -> dict:
     """One aggregate pass over ``df`` returning a dict of named flags."""
     if not exprs:
@@ -363,19 +361,13 @@ def _profile(df: DataFrame, exprs: dict[str, Column]) -> dict:
 def coerce_date_columns(df: DataFrame) -> DataFrame:
     """Turn text columns that hold dates into timestamps.
 
-    A text column becomes a timestamp when some value starts with
-    'YYYY-MM-DD' and every non-NULL value parses; otherwise it stays text.
-    The decision takes one profiling aggregate over all text columns.
+    A text column becomes a timestamp when it has values and each is a whole date,
+    alone or with a time; otherwise it stays text. The decision takes one profiling
+    aggregate over all text columns.
     """
     text = [f.name for f in df.schema.fields if f.dataType.typeName() == "string"]
-    flags = _profile(df, {
-        **{f"d_{c}": F.coalesce(F.bool_or(F.col(c).rlike(_DATE_PREFIX)), F.lit(False))
-           for c in text},
-        **{f"p_{c}": F.coalesce(F.bool_and(F.col(c).isNull()
-                                           | F.try_to_timestamp(F.col(c)).isNotNull()),
-                                F.lit(True)) for c in text},
-    })
-    cast = {c for c in text if flags.get(f"d_{c}") and flags.get(f"p_{c}")}
+    flags = _profile(df, {c: F.bool_and(is_date_text(F.col(c))) for c in text})
+    cast = {c for c in text if flags.get(c)}
     return df.select(*[F.try_to_timestamp(F.col(c)).alias(c) if c in cast else F.col(c)
                        for c in df.columns])
 
@@ -385,9 +377,10 @@ def protect_long_digits(df: DataFrame, digits: int = 20) -> DataFrame:
     text, so identifiers too long for a 64-bit integer keep every digit."""
     numeric = [f.name for f in df.schema.fields
                if f.dataType.typeName() in ("decimal", "long", "integer", "double")]
-    flags = _profile(df, {
-        c: F.coalesce(F.bool_or(F.length(F.regexp_replace(
-            F.abs(F.col(c)).cast("decimal(38,0)").cast("string"), r"\D", "")) >= digits),
-            F.lit(False)) for c in numeric})
-    return df.select(*[F.col(c).cast("decimal(38,0)").cast("string").alias(c)
-                       if flags.get(c) else F.col(c) for c in df.columns])
+    flags = _profile(df, {c: F.bool_or(F.abs(F.col(c)) >= F.lit(str(10 ** (digits - 1))).cast("decimal(38,0)")) for c in numeric})
+
+    def whole(c: str) -> Column:
+        return F.when(F.col(c) == F.floor(c), F.col(c).try_cast("decimal(38,0)").cast("string"))
+
+    return df.select(*[F.coalesce(whole(c), F.col(c).cast("string")).alias(c) if flags.get(c) else F.col(c)
+                       for c in df.columns])

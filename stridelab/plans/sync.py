@@ -14,7 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stridelab.operators import ingest
-from stridelab.sources.tables import load_table, write_new_version
+from stridelab.operators import records as records_ops
+from stridelab.session import fresh_path, ship_code
+from stridelab.sources.tables import load_table, table_path, write_new_version, write_table
 
 DEFAULT_NOW = dt.datetime(2025, 6, 1, 0, 0, 0)
 DEFAULT_AS_OF = dt.date(2025, 6, 1)
@@ -172,6 +174,34 @@ def weather_changes(spark: SparkSession, root: str, now: dt.datetime = DEFAULT_N
                  F.count_if(F.col("reason") == "incomplete").alias("updated")))
 
 
+def write_wearable_tables(responses: DataFrame) -> tuple[DataFrame, dict[str, str]]:
+    """Write one table per kind of wearable response, with the fields that its records hold.
+
+    Returns how every field is stored and filled, and each kind's folder.
+    """
+    spark = responses.sparkSession
+    records = records_ops.latest_records(responses)
+    records.write.partitionBy("kind").parquet(path := fresh_path(spark, "wearable_records"))
+    # As text again: a folder's name alone would make a kind such as '2025' a number.
+    records = spark.read.schema(records.schema).parquet(path)
+    write_table(records_ops.field_types(records), path := fresh_path(spark, "wearable_fields"))
+    fields = spark.read.parquet(path)
+    types: dict[str, dict[str, str]] = {}
+    for row in fields.collect():  # one for each field that the provider knows
+        types.setdefault(row.kind, {})[row.field] = row.sql_type
+    tables = {kind: fresh_path(spark, "wearable") for kind in types}
+    for kind, folder in tables.items():
+        records_ops.typed_records(records.filter(F.col("kind") == kind), types[kind]).write.parquet(folder)
+    return fields, tables
+
+
+def load_wearable_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Load the landed wearable responses into one table per kind; report each field's type and fill."""
+    ship_code(spark)
+    fields, _ = write_wearable_tables(spark.read.parquet(table_path(root, "wearable_feed")))
+    return fields.drop("sql_type")
+
+
 # DuckDB statements of the same results, over views named like the tables.
 
 _BATCH_IDS = """

@@ -50,6 +50,11 @@ def read_wearable(spark: SparkSession, path: str, kind: str | None = None,
     return records if kind is None else records.filter(F.col("kind") == kind)
 
 
+def read_wearable_responses(spark: SparkSession, path: str) -> DataFrame:
+    """Landed wearable responses with their records as JSON text, whatever fields those hold."""
+    return spark.read.schema("athlete_id bigint, kind string, data array<string>, fetched_at timestamp").json(path)
+
+
 def read_chat_turns(spark: SparkSession, path: str) -> DataFrame:
     """Chat turns landed as JSON lines."""
     return read_json_feed(spark, path, "chat_turns")
