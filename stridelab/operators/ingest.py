@@ -380,7 +380,7 @@ def protect_long_digits(df: DataFrame, digits: int = 20) -> DataFrame:
     flags = _profile(df, {c: F.bool_or(F.abs(F.col(c)) >= F.lit(str(10 ** (digits - 1))).cast("decimal(38,0)")) for c in numeric})
 
     def whole(c: str) -> Column:
-        return F.when(F.col(c) == F.floor(c), F.col(c).try_cast("decimal(38,0)").cast("string"))
+        return F.when(F.col(c) % 1 == 0, F.col(c).try_cast("decimal(38,0)").cast("string"))
 
     return df.select(*[F.coalesce(whole(c), F.col(c).cast("string")).alias(c) if flags.get(c) else F.col(c)
                        for c in df.columns])
