@@ -244,26 +244,25 @@ def match_weather_hour(backlog: DataFrame, hourly: DataFrame) -> DataFrame:
         (F.col("temp_c").isNotNull() & F.col("humidity_pct").isNotNull()).alias("complete"))
 
 
-def fill_weather(weather: DataFrame, backlog: DataFrame, matches: DataFrame) -> DataFrame:
-    """Merge accepted readings (both measures present) into stored weather.
+def weather_fills(weather: DataFrame, backlog: DataFrame, matches: DataFrame) -> DataFrame:
+    """The weather rows that accepted readings (both measures present) change, each with its ``reason``.
 
-    Incomplete rows get both measures replaced, other columns kept; runs
-    without a row get one; complete rows are never touched.
+    Incomplete rows get both measures replaced, other columns kept; runs without a row
+    get one.
     """
-    accepted = matches.filter(F.col("complete")).select(
-        "activity_id", F.col("temp_c").alias("_t"), F.col("humidity_pct").alias("_h"))
-    updated = weather.join(accepted, "activity_id", "left").select(
-        "activity_id", "athlete_id", "timestamp", "lat", "lon",
-        F.when(F.col("_t").isNotNull(), F.col("_t")).otherwise(F.col("temp_c")).alias("temp_c"),
-        F.when(F.col("_t").isNotNull(), F.col("_h")).otherwise(F.col("humidity_pct"))
-        .alias("humidity_pct"))
-    inserted = (backlog.filter(F.col("reason") == "missing")
-                .join(accepted, "activity_id", "inner")
-                .select("activity_id", "athlete_id",
-                        F.col("start_date_local").alias("timestamp"),
-                        F.col("latitude").alias("lat"), F.col("longitude").alias("lon"),
-                        F.col("_t").alias("temp_c"), F.col("_h").alias("humidity_pct")))
-    return updated.unionByName(inserted)
+    accepted = matches.filter(F.col("complete")).select("activity_id", "temp_c", "humidity_pct")
+    due = backlog.join(accepted, "activity_id")
+    updated = (weather.drop("temp_c", "humidity_pct")
+               .join(due.filter(F.col("reason") == "incomplete").select("activity_id", "temp_c", "humidity_pct", "reason"), "activity_id"))
+    inserted = due.filter(F.col("reason") == "missing").select(
+        "activity_id", "athlete_id", F.col("start_date_local").alias("timestamp"), F.col("latitude").alias("lat"),
+        F.col("longitude").alias("lon"), "temp_c", "humidity_pct", "reason")
+    return updated.select(*inserted.columns).unionByName(inserted)
+
+
+def fill_weather(weather: DataFrame, backlog: DataFrame, matches: DataFrame) -> DataFrame:
+    """Stored weather with the rows of :func:`weather_fills`; complete rows are never touched."""
+    return upsert(weather, weather_fills(weather, backlog, matches), ["activity_id"])
 
 
 # -- wearable records ---------------------------------------------------------
@@ -296,32 +295,39 @@ def unwrap_wearable_records(feed: DataFrame, as_of: dt.date = dt.date(2025, 6, 1
     return typed.filter((F.col("day") >= lo) & (F.col("day") <= F.lit(as_of)))
 
 
+# The stored table of each kind of wearable record, and its columns. Sleep durations stay in
+# seconds as given; ``sleep_minutes`` comes from the record's time in bed.
+WEARABLE_TABLES = {
+    "readiness": ("readiness", ["athlete_id", "timestamp", "score"]),
+    "sleep": ("sleep", ["athlete_id", "day", "total_sleep_duration", "sleep_minutes"]),
+    "activity": ("daily_activity", ["athlete_id", "day", "timestamp", "score", "record_id"]),
+}
+
+
+def landed_records(records: DataFrame, kind: str) -> DataFrame:
+    """Landed records of one kind, as the rows of its stored table."""
+    return records.filter(F.col("kind") == kind).select(*WEARABLE_TABLES[kind][1])
+
+
+def replace_records(stored: DataFrame, records: DataFrame, kind: str) -> DataFrame:
+    """Replace each athlete's stored rows with its landed records of the kind.
+
+    Other athletes keep theirs; a column that the table lacks so far is NULL in them.
+    """
+    landed = landed_records(records, kind)
+    missing = {c: F.lit(None).cast(landed.schema[c].dataType) for c in landed.columns if c not in stored.columns}
+    return replace_groups(stored.withColumns(missing).select(*landed.columns), landed, ["athlete_id"])
+
+
 def replace_readiness(stored: DataFrame, records: DataFrame) -> DataFrame:
     """Replace each athlete's readiness rows with its landed readiness records."""
-    landed = records.filter(F.col("kind") == "readiness").select("athlete_id", "timestamp",
-                                                                 "score")
-    return replace_groups(stored, landed, ["athlete_id"])
+    return replace_records(stored, records, "readiness")
 
 
 def replace_sleep(stored: DataFrame, records: DataFrame) -> DataFrame:
-    """Replace each athlete's sleep rows with its landed sleep records.
-
-    Durations stay in seconds as given; ``sleep_minutes`` comes from the
-    record's time in bed; stored rows keep what an earlier sync gave them.
-    """
-    landed = records.filter(F.col("kind") == "sleep").select(
-        "athlete_id", "day", "total_sleep_duration", "sleep_minutes")
-    minutes = F.col("sleep_minutes") if "sleep_minutes" in stored.columns else F.lit(None)
-    kept = stored.select("athlete_id", "day", "total_sleep_duration",
-                         minutes.cast("double").alias("sleep_minutes"))
-    return replace_groups(kept, landed, ["athlete_id"])
-
-
-def replace_daily_activity(stored: DataFrame, records: DataFrame) -> DataFrame:
-    """Replace each athlete's daily activity rows with its landed records."""
-    landed = records.filter(F.col("kind") == "activity").select(
-        "athlete_id", "day", "timestamp", "score", "record_id")
-    return replace_groups(stored.select(*landed.columns), landed, ["athlete_id"])
+    """Replace each athlete's sleep rows with its landed sleep records; rows that an
+    earlier sync stored keep what it gave them."""
+    return replace_records(stored, records, "sleep")
 
 
 def records_loaded(records: DataFrame) -> DataFrame:

@@ -13,26 +13,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stridelab import schemas
-from stridelab.operators import ingest
-from stridelab.plans import classify
-from stridelab.sources.tables import (complete_folders, current_parts, load_table, path_exists, publish,
-                                      read_json_feed, replace_in_buckets, write_version)
+from stridelab.plans import classify, sync
+from stridelab.sources.tables import changes_of, complete_folders, load_table, open_store, path_exists, publish, read_json_feed
 from stridelab.session import fresh_path
 
 FEEDS = ["activity_feed", "stream_payloads", "weather_payloads", "wearable_feed"]
-STORED = ["runs", "run_streams", "weather_by_run", "readiness", "sleep", "daily_activity", "run_types"]
 REPORT = ("sync_date date, activities_pulled bigint, runs_new bigint, runs_updated bigint, "
           "activities_sampled bigint, weather_inserted bigint, weather_updated bigint, "
           "wearable_records bigint, runs_labelled bigint")
 
 
-def open_store(spark: SparkSession, root: str) -> str:
-    """A new store whose first version is the tables under ``root``, where they lie."""
-    store = fresh_path(spark, "store")
-    publish(spark, store, {name: current_parts(spark, root, name) for name in STORED})
-    return store
-
-
 def land_by_day(spark: SparkSession, feeds: dict[str, DataFrame]) -> str:
     """Write feed rows as JSON lines, one folder per feed and UTC date of ``fetched_at``."""
     landing = fresh_path(spark, "landing")
@@ -50,10 +40,6 @@ def landed_days(spark: SparkSession, landing: str) -> list[dt.date]:
     return sorted({dt.date.fromisoformat(f.rsplit("=", 1)[1]) for f in folders})
 
 
-def _written(df: DataFrame, name: str) -> DataFrame:
-    return df.sparkSession.read.parquet(write_version(df, name))
-
-
 def sync_day(spark: SparkSession, store: str, landing: str, day: dt.date, as_of: dt.date) -> tuple:
     """Apply one day's landed feeds to the store, relabel its runs and report the changes."""
 
@@ -62,37 +48,18 @@ def sync_day(spark: SparkSession, store: str, landing: str, day: dt.date, as_of:
         return read_json_feed(spark, path, name) if path_exists(spark, path) else spark.createDataFrame([], schemas.TABLES[name])
 
     now = dt.datetime.combine(day, dt.time()) + dt.timedelta(days=1)
-    activities, runs = feed("activity_feed"), load_table(spark, store, "runs")
-    pulled = activities.agg(F.count_distinct("id")).first()[0]
-    batch = _written(ingest.normalize_activities(activities), "run_batch")
-    new, updated = ingest.split_new_existing(batch, runs).agg(F.count_if("is_new"), F.count_if(~F.col("is_new"))).first()
-    changed = {"runs": {None: write_version(ingest.upsert_runs(runs, batch, now), "runs")}}
-    runs = spark.read.parquet(changed["runs"][None])
-
-    payloads = _written(ingest.usable_payloads(feed("stream_payloads")), "payload_batch")
-    changed["run_streams"] = replace_in_buckets(
-        spark, store, "run_streams", "activity_id", payloads.select("activity_id"), ingest.payload_samples(payloads))
-
-    weather = load_table(spark, store, "weather_by_run")
-    backlog = _written(ingest.weather_backlog(runs, weather), "weather_backlog")
-    readings = _written(ingest.match_weather_hour(backlog, ingest.explode_weather_hourly(feed("weather_payloads"))), "weather_readings")
-    filled = backlog.join(readings.filter("complete"), "activity_id", "left_semi")
-    inserted, completed = filled.agg(F.count_if(F.col("reason") == "missing"), F.count_if(F.col("reason") == "incomplete")).first()
-    changed["weather_by_run"] = {None: write_version(ingest.fill_weather(weather, backlog, readings), "weather_by_run")}
-
-    records = _written(ingest.unwrap_wearable_records(feed("wearable_feed"), as_of), "wearable_batch")
-    for name, replace, schema in [("readiness", ingest.replace_readiness, None), ("sleep", ingest.replace_sleep, schemas.SYNCED_SLEEP),
-                                  ("daily_activity", ingest.replace_daily_activity, None)]:
-        changed[name] = {None: write_version(replace(load_table(spark, store, name, schema), records), name)}
-    publish(spark, store, changed)
-
-    publish(spark, store, {"run_types": {None: classify.write_labels(spark, store, now)}})
+    runs = sync.store_runs(spark, store, feed("activity_feed"), now)
+    samples = sync.store_samples(spark, store, feed("stream_payloads"))
+    weather = sync.store_weather(spark, store, feed("weather_payloads"))
+    wearable = sync.store_wearable(spark, store, feed("wearable_feed"), as_of)
+    publish(spark, store, {"run_types": {None: classify.write_labels(spark, store, now)}, changes_of("run_types"): {}})
     labelled = classify.classify_runs(spark, store).count()
-    return day, pulled, new, updated, payloads.count(), inserted, completed, records.count(), labelled
+    return (day, runs["activities_pulled"], runs["runs_new"], runs["runs_updated"], samples["activities_replaced"],
+            weather["weather_inserted"], weather["weather_updated"], sum(wearable.values()), labelled)
 
 
 def daily_refresh(spark: SparkSession, root: str, as_of: dt.date = dt.date(2025, 6, 1)) -> DataFrame:
     """Sync the landed feeds day by day and report what each day changed."""
-    store = open_store(spark, root)
+    store = open_store(spark, root, sync.STORED)
     landing = land_by_day(spark, {name: load_table(spark, root, name) for name in FEEDS})
     return spark.createDataFrame([sync_day(spark, store, landing, day, as_of) for day in landed_days(spark, landing)], REPORT)

@@ -1,22 +1,25 @@
 """Sync jobs: merge one landed batch of feeds into the stored tables under ``root``.
 
-Feeds are read with their fixed schemas. Jobs that produce a new version of a
-stored table write it to a fresh folder in the session's shared checkpoint
-location and return a scan of it; the stored input is never overwritten, so a
-retried sync starts again from the same stored version.
+Feeds are read with their fixed schemas. A job applies its batch to a store: a folder in
+the session's shared checkpoint location whose versions list every table's files. It
+writes the changed rows only and publishes them as a new version, together with
+a report of what it counted while writing. The tables under ``root`` are never
+written, so a retried sync starts again from the same version.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stridelab.operators import ingest
 from stridelab.operators import records as records_ops
+from stridelab.operators.merge import stamp
+from stridelab.schemas import SYNCED_SLEEP
 from stridelab.session import fresh_path, ship_code
-from stridelab.sources.tables import load_table, table_path, write_new_version, write_table
+from stridelab.sources.tables import current_parts, load_table, open_store, publish, table_path, write_changes, write_table
 
 DEFAULT_NOW = dt.datetime(2025, 6, 1, 0, 0, 0)
 DEFAULT_AS_OF = dt.date(2025, 6, 1)
@@ -69,9 +72,77 @@ def merged_runs(spark: SparkSession, root: str, now: dt.datetime = DEFAULT_NOW)
     return ingest.upsert_runs(runs, batch, now)
 
 
-def sync_runs(spark: SparkSession, root: str, now: dt.datetime = DEFAULT_NOW) -> DataFrame:
-    """Merge the landed activity batch into a new version of ``runs``."""
-    return write_new_version(merged_runs(spark, root, now), "runs")
+STORED = ["runs", "run_streams", "weather_by_run", "readiness", "sleep", "daily_activity", "run_types"]
+REPORTS = "sync_reports"
+REPORT = "step string, measure string, value bigint"
+
+
+def store_changes(spark: SparkSession, store: str, step: str, changes: dict[str, tuple[DataFrame, dict[str, Column]]],
+                  **known: int) -> dict[str, int]:
+    """Publish the changed rows of some tables at once, with a report of this step.
+
+    ``changes`` has each table's rows and what to count while they are written;
+    ``known`` are further measures of the report.
+    """
+    published, report = {}, dict(known)
+    for name, (rows, counts) in changes.items():
+        parts, seen = write_changes(spark, store, name, rows, SYNCED_SLEEP if name == "sleep" else None, **counts)
+        published |= parts
+        report |= {measure: seen[measure] for measure in counts}
+    if report:
+        spark.createDataFrame([(step, *x) for x in report.items()], REPORT).coalesce(1).write.parquet(path := fresh_path(spark, REPORTS))
+        earlier = current_parts(spark, store, REPORTS)
+        published[REPORTS] = earlier | {len(earlier): path}
+    publish(spark, store, published)
+    return report
+
+
+def sync_reports(spark: SparkSession, store: str) -> DataFrame:
+    """What every sync of the store counted: step, measure and value."""
+    folders = current_parts(spark, store, REPORTS).values()
+    return spark.read.schema(REPORT).parquet(*folders) if folders else spark.createDataFrame([], REPORT)
+
+
+def store_runs(spark: SparkSession, store: str, feed: DataFrame, now: dt.datetime) -> dict[str, int]:
+    """Apply a batch of activity summaries: activities pulled, runs new and runs updated."""
+    batch = ingest.normalize_activities(feed)
+    marked = batch.join(ingest.split_new_existing(batch, load_table(spark, store, "runs")).drop("athlete_id"), "activity_id")
+    counts = {"runs_new": F.count_if("is_new"), "runs_updated": F.count_if(~F.col("is_new"))}
+    pulled = feed.agg(F.count_distinct("id")).first()[0]
+    return store_changes(spark, store, "runs", {"runs": (stamp(marked, "updated_at", now), counts)}, activities_pulled=pulled)
+
+
+def store_samples(spark: SparkSession, store: str, payloads: DataFrame) -> dict[str, int]:
+    """Replace the samples of every activity with a usable payload: activities replaced."""
+    return store_changes(spark, store, "samples", {
+        "run_streams": (ingest.explode_streams(payloads), {"activities_replaced": F.count_if(F.col("stream_index") == 0)})})
+
+
+def store_weather(spark: SparkSession, store: str, payloads: DataFrame) -> dict[str, int]:
+    """Fill missing or incomplete weather: rows inserted and updated."""
+    weather = load_table(spark, store, "weather_by_run")
+    backlog = ingest.weather_backlog(load_table(spark, store, "runs"), weather)
+    fills = ingest.weather_fills(weather, backlog, ingest.match_weather_hour(backlog, ingest.explode_weather_hourly(payloads)))
+    return store_changes(spark, store, "weather", {"weather_by_run": (fills, {
+        "weather_inserted": F.count_if(F.col("reason") == "missing"), "weather_updated": F.count_if(F.col("reason") == "incomplete")})})
+
+
+def store_wearable(spark: SparkSession, store: str, feed: DataFrame, as_of: dt.date, kinds: tuple[str, ...] = tuple(ingest.WEARABLE_TABLES)) -> dict[str, int]:
+    """Replace each athlete's wearable records of some kinds: records loaded per kind."""
+    records = ingest.unwrap_wearable_records(feed, as_of)
+    return store_changes(spark, store, "wearable", {
+        ingest.WEARABLE_TABLES[kind][0]: (ingest.landed_records(records, kind), {f"{kind}_records": F.count("*")}) for kind in kinds})
+
+
+def sync_runs(spark: SparkSession, root: str, now: dt.datetime = DEFAULT_NOW, store: str | None = None) -> DataFrame:
+    """Merge the landed activity batch into ``runs``; return the merged table.
+
+    ``store`` is the store to apply it to, by default a new one of the tables under
+    ``root``. This and the other syncs leave their report there (:func:`sync_reports`).
+    """
+    store = store or open_store(spark, root, STORED)
+    store_runs(spark, store, load_table(spark, root, "activity_feed"), now)
+    return load_table(spark, store, "runs")
 
 
 def explode_streams(spark: SparkSession, root: str) -> DataFrame:
@@ -79,11 +150,11 @@ def explode_streams(spark: SparkSession, root: str) -> DataFrame:
     return ingest.explode_streams(load_table(spark, root, "stream_payloads"))
 
 
-def sync_samples(spark: SparkSession, root: str) -> DataFrame:
-    """Replace stored samples from the landed payloads in a new ``run_streams``."""
-    fresh = ingest.explode_streams(load_table(spark, root, "stream_payloads"))
-    merged = ingest.replace_streams(load_table(spark, root, "run_streams"), fresh)
-    return write_new_version(merged, "run_streams")
+def sync_samples(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Replace stored samples from the landed payloads; return the new ``run_streams``."""
+    store = store or open_store(spark, root, STORED)
+    store_samples(spark, store, load_table(spark, root, "stream_payloads"))
+    return load_table(spark, store, "run_streams")
 
 
 def samples_replaced(spark: SparkSession, root: str) -> DataFrame:
@@ -128,9 +199,12 @@ def merged_weather(spark: SparkSession, root: str, now: dt.datetime = DEFAULT_NO
     return ingest.fill_weather(weather, backlog, ingest.match_weather_hour(backlog, hourly))
 
 
-def sync_weather(spark: SparkSession, root: str, now: dt.datetime = DEFAULT_NOW) -> DataFrame:
-    """Fill missing or incomplete weather of the synced runs in a new ``weather_by_run``."""
-    return write_new_version(merged_weather(spark, root, now), "weather_by_run")
+def sync_weather(spark: SparkSession, root: str, now: dt.datetime = DEFAULT_NOW, store: str | None = None) -> DataFrame:
+    """Sync the runs, then fill their missing or incomplete weather; return the new ``weather_by_run``."""
+    store = store or open_store(spark, root, STORED)
+    store_runs(spark, store, load_table(spark, root, "activity_feed"), now)
+    store_weather(spark, store, load_table(spark, root, "weather_payloads"))
+    return load_table(spark, store, "weather_by_run")
 
 
 def unwrap_wearable_records(spark: SparkSession, root: str,
@@ -139,20 +213,18 @@ def unwrap_wearable_records(spark: SparkSession, root: str,
     return ingest.unwrap_wearable_records(load_table(spark, root, "wearable_feed"), as_of)
 
 
-def sync_readiness(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    """Replace readiness (and the daily activity table) from the landed records."""
-    records = unwrap_wearable_records(spark, root, as_of)
-    write_new_version(ingest.replace_daily_activity(
-        load_table(spark, root, "daily_activity"), records), "daily_activity")
-    return write_new_version(
-        ingest.replace_readiness(load_table(spark, root, "readiness"), records), "readiness")
+def sync_readiness(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF, store: str | None = None) -> DataFrame:
+    """Replace readiness and daily activity from the landed records; return the new ``readiness``."""
+    store = store or open_store(spark, root, STORED)
+    store_wearable(spark, store, load_table(spark, root, "wearable_feed"), as_of, ("readiness", "activity"))
+    return load_table(spark, store, "readiness")
 
 
-def sync_sleep(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    """Replace sleep from the landed records in a new ``sleep`` table."""
-    records = unwrap_wearable_records(spark, root, as_of)
-    return write_new_version(ingest.replace_sleep(load_table(spark, root, "sleep"), records),
-                             "sleep")
+def sync_sleep(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF, store: str | None = None) -> DataFrame:
+    """Replace sleep from the landed records; return the new ``sleep``."""
+    store = store or open_store(spark, root, STORED)
+    store_wearable(spark, store, load_table(spark, root, "wearable_feed"), as_of, ("sleep",))
+    return load_table(spark, store, "sleep", SYNCED_SLEEP)
 
 
 def wearable_records_loaded(spark: SparkSession, root: str,

@@ -105,7 +105,11 @@ RACE_SCENARIOS = _struct(
     ("requested_at", _TS),
 )
 
+# The latest fetch of each activity, payload or wearable response that streams have applied.
+FETCHES = _struct(("fetched", _S), ("fetched_at", _TS))
+
 TABLES: dict[str, T.StructType] = {
+    "fetches": FETCHES,
     "runs": RUNS,
     "run_streams": RUN_STREAMS,
     "weather_by_run": WEATHER_BY_RUN,

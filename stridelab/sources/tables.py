@@ -17,7 +17,7 @@ import uuid
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -49,7 +49,7 @@ def table_fingerprint(spark: SparkSession, root: str, names: list[str]) -> str:
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     parts = []
     for name in names:
-        folders = current_parts(spark, root, name).values()
+        folders = [*current_parts(spark, root, name).values(), *current_parts(spark, root, changes_of(name)).values()]
         if not folders:
             parts.append(f"{name}:absent")
         for folder in folders:
@@ -112,7 +112,7 @@ def publish(spark: SparkSession, root: str, changed: dict[str, dict[int | None,
 
 
 def replace_in_buckets(spark: SparkSession, root: str, name: str, key: str, replaced: DataFrame,
-                       rows: DataFrame) -> dict[int | None, str]:
+                       rows: DataFrame, schema: T.StructType | None = None) -> dict[int | None, str]:
     """Replace every row of table ``name`` whose ``key`` is in ``replaced`` by ``rows``.
 
     Returns the table's folders, to be published. Only the buckets of replaced keys
@@ -126,15 +126,66 @@ def replace_in_buckets(spark: SparkSession, root: str, name: str, key: str, repl
     read = [folder for b, folder in parts.items() if b not in untouched]
     if not touched and not read:
         return parts
-    stored = conform(spark.read.parquet(*read), schemas.TABLES[name]) if read else spark.createDataFrame([], schemas.TABLES[name])
+    schema = schema or schemas.TABLES[name]
+    stored = conform(spark.read.parquet(*read), schema) if read else spark.createDataFrame([], schema)
     path = fresh_path(spark, name)
     (stored.join(replaced, key, "left_anti").unionByName(rows).withColumn("bucket", bucket)
-     .hint("rebalance", "bucket").sortWithinPartitions("bucket", *WRITE_ORDER[name])
+     .hint("rebalance", "bucket").sortWithinPartitions("bucket", *WRITE_ORDER.get(name, [key]))
      .write.partitionBy("bucket").parquet(path))
     written = complete_folders(spark, path, marker="")
     return untouched | {int(folder.rsplit("=", 1)[1]): folder for folder in written}
 
 
+# A merge writes the new rows of the keys it changes to a folder of their own. Reading lays these
+# changes over the table; after so many, they are written into the buckets they belong to.
+CHANGES_KEPT = 8
+MERGE_KEYS = {"runs": "activity_id", "run_streams": "activity_id", "weather_by_run": "activity_id", "run_types": "activity_id",
+              "readiness": "athlete_id", "sleep": "athlete_id", "daily_activity": "athlete_id", "fetches": "fetched"}
+
+
+def changes_of(name: str) -> str:
+    """The name under which a version lists the changes of table ``name``, numbered in order."""
+    return f"{name}.changes"
+
+
+def _latest_changes(spark: SparkSession, name: str, changes: dict[int, str], schema: T.StructType) -> tuple[DataFrame, DataFrame]:
+    """The changed keys, and their rows by the latest change of each."""
+    key, stored = MERGE_KEYS[name], T.StructType([*schema.fields, T.StructField("is_live", T.BooleanType())])
+    rows = reduce(DataFrame.union, (spark.read.schema(stored).parquet(folder).withColumn("turn", F.lit(turn)) for turn, folder in sorted(changes.items())))
+    keys = rows.groupBy(key).agg(F.max("turn").alias("turn"))
+    return keys.select(key), rows.join(keys, [key, "turn"], "left_semi").filter("is_live").select(*schema.names)
+
+
+def write_changes(spark: SparkSession, root: str, name: str, rows: DataFrame, schema: T.StructType | None = None,
+                  **counts: Column) -> tuple[dict[str, dict], dict[str, int]]:
+    """Replace all rows of each key in ``rows`` by those given, without touching the others' files.
+
+    Returns what to publish, and ``counts`` as they were observed while writing. A key that
+    is to have no rows has one whose ``is_live`` is false; the column may be left out.
+    """
+    schema, changes = schema or schemas.TABLES[name], current_parts(spark, root, changes_of(name))
+    if "is_live" not in rows.columns:
+        rows = rows.withColumn("is_live", F.lit(True))
+    seen = Observation()
+    path = fresh_path(spark, changes_of(name))
+    rows.observe(seen, F.count("*").alias("rows"), *(c.alias(k) for k, c in counts.items())).select(*schema.names, "is_live").write.parquet(path)
+    observed = seen.get
+    if not observed["rows"]:
+        return {}, observed
+    changes = changes | {max(changes, default=0) + 1: path}
+    if len(changes) <= CHANGES_KEPT:
+        return {changes_of(name): changes}, observed
+    keys, live = _latest_changes(spark, name, changes, schema)
+    return {name: replace_in_buckets(spark, root, name, MERGE_KEYS[name], keys, live, schema), changes_of(name): {}}, observed
+
+
+def open_store(spark: SparkSession, root: str, names: list[str], store: str | None = None) -> str:
+    """A new store whose first version is the current tables under ``root``, where they lie."""
+    store = store or fresh_path(spark, "store")
+    publish(spark, store, {x: current_parts(spark, root, x) for name in names for x in (name, changes_of(name))})
+    return store
+
+
 def load_table(spark: SparkSession, root: str, name: str,
                schema: T.StructType | None = None) -> DataFrame:
     """Scan the current version of table ``name`` under ``root`` with its fixed schema.
@@ -143,10 +194,12 @@ def load_table(spark: SparkSession, root: str, name: str,
     """
     ship_code(spark)
     schema = schema or schemas.TABLES[name]
-    folders = current_parts(spark, root, name).values()
-    if not folders:
-        return spark.createDataFrame([], schema)
-    return conform(spark.read.parquet(*folders), schema)
+    folders, changes = current_parts(spark, root, name).values(), current_parts(spark, root, changes_of(name))
+    stored = conform(spark.read.parquet(*folders), schema) if folders else spark.createDataFrame([], schema)
+    if not changes:
+        return stored
+    keys, rows = _latest_changes(spark, name, changes, schema)
+    return stored.join(keys, MERGE_KEYS[name], "left_anti").select(*schema.names).union(rows)
 
 
 def read_json_feed(spark: SparkSession, path: str, name: str) -> DataFrame:

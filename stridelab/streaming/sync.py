@@ -1,18 +1,18 @@
 """Incremental sync as Structured Streaming jobs.
 
-Each landed feed is read as a file stream. Activity summaries pass through a
-stateful operator keyed by run id (``applyInPandasWithState`` on the RocksDB
-state store) that lets a fetch through only when it is newer than every fetch
-of that id seen before, so an older fetch landing later is dropped on arrival.
-Every micro-batch then writes what can still matter (the surviving normalised
-run rows, the latest payload per activity with its exploded samples, distinct
-weather payloads, wearable responses) to a per-feed log folder named by batch
-id, stamped with the batch's processing time. The final tables are merged from
-the stored tables and the logs with the same operators as the batch sync,
-always choosing the latest ``fetched_at`` per key across batches. So the split
-into micro-batches does not matter, a restart from the checkpoint resumes where
-it stopped, and a full sync is the same job with a new checkpoint. There is no
-watermark: edits of old runs still apply.
+Each landed feed is read as a file stream, and every micro-batch is applied at once to a
+store: the stored tables, laid over with the rows that syncs changed. The end state is
+that of one batch sync over everything landed, however the input is split:
+
+- The store knows the latest fetch applied of every activity, payload and wearable
+  response, so an older one that lands later changes nothing.
+- If the latest fetch is one that a sync sets aside, the original rows come back.
+- Weather depends on runs and readings together. Hourly readings are stored as they
+  land, and the weather rows that they change are written when all streams have caught up.
+
+The query checkpoint records which files each micro-batch consumed. A restart reads
+new files only and goes on from the published tables; a batch that is retried writes the
+same rows again. A full sync is the same job with a new checkpoint.
 """
 
 from __future__ import annotations
@@ -20,201 +20,140 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 
-import pandas as pd
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from stridelab import schemas
 from stridelab.operators import ingest
-from stridelab.operators.merge import latest_per_key, replace_groups, upsert
-from stridelab.sources.tables import load_table, write_new_version
-from stridelab.streaming.intent import ROCKSDB_PROVIDER
-from stridelab.streaming.landing import (attempt_path, batch_writer, feed_source,
-                                         new_checkpoint, processing_time, read_feed_stream,
-                                         read_log, run_until_drained, start_draining)
+from stridelab.operators.merge import latest_per_key
+from stridelab.plans.sync import STORED, store_changes
+from stridelab.sources.tables import complete_folders, current_parts, load_table, open_store, publish
+from stridelab.streaming.landing import attempt_path, feed_source, new_checkpoint, processing_time, read_feed_stream, run_until_drained
 
 DEFAULT_AS_OF = dt.date(2025, 6, 1)
+HOURS = "weather_hours"
 
-_RUN_LOG = T.StructType(
-    [f for f in schemas.RUNS.fields if f.name != "updated_at"]
-    + [T.StructField("fetched_at", T.TimestampType()), T.StructField("readable", T.BooleanType()),
-       T.StructField("updated_at", T.TimestampType())])
-
-_SAMPLE_INDEX = T.StructType([
-    T.StructField("activity_id", T.LongType()), T.StructField("athlete_id", T.LongType()),
-    T.StructField("fetched_at", T.TimestampType()), T.StructField("usable", T.BooleanType()),
-])
-
-_SAMPLE_LOG = T.StructType(schemas.RUN_STREAMS.fields
-                           + [T.StructField("fetched_at", T.TimestampType())])
-
-
-# -- per-batch reductions ------------------------------------------------------
-
-_NEWER_STATE = "fetched_us long"
 
+def _not_older(store: str, batch: DataFrame, feed: str, keys: list[str], path: str) -> DataFrame:
+    """The latest row of each key in the batch, unless a later one has been applied.
 
-def _keep_newer(key: tuple, frames, state):
-    """Per run id: pass on a fetch only if it is newer than every fetch of the
-    id seen in earlier micro-batches (the state holds that fetch time)."""
-    rows = pd.concat(list(frames), ignore_index=True)
-    seen = state.get[0] if state.exists else None
-    if len(rows) == 0:
-        return
-    best = rows.loc[[rows["fetched_us"].idxmax()]]
-    newest = int(best["fetched_us"].iloc[0])
-    if seen is None or newest > seen:
-        state.update((newest,))
-        yield best
+    The rows are written to ``path``, as several tables are made from them; ``fetched`` names the key.
+    """
+    latest = latest_per_key(batch, keys, [F.col("fetched_at").desc()]).withColumn("fetched", F.concat_ws(":", F.lit(feed), *keys))
+    applied = load_table(batch.sparkSession, store, "fetches").select("fetched", F.col("fetched_at").alias("applied_at"))
+    (latest.join(applied, "fetched", "left").filter(F.col("applied_at").isNull() | (F.col("fetched_at") >= F.col("applied_at")))
+     .drop("applied_at").write.parquet(path))
+    return batch.sparkSession.read.parquet(path)
 
 
-def newer_run_fetches(feed_stream: DataFrame) -> DataFrame:
-    """Streaming: normalised run rows, only those newer than any earlier fetch
-    of the same id.
+def _originals(original: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that a table first had for some keys; a key without any is marked as gone."""
+    key = keys.columns[0]
+    back = original.join(keys, key, "left_semi").withColumn("is_live", F.lit(True))
+    return back.unionByName(keys.join(original, key, "left_anti").withColumn("is_live", F.lit(False)), allowMissingColumns=True)
 
-    A stateful operator keyed by run id keeps the latest fetch time seen (in
-    the RocksDB state store), so an older fetch that lands later is dropped as
-    it arrives and within a micro-batch only the latest fetch of an id passes.
-    """
-    rows = (ingest.normalize_rows(ingest.only_runs(feed_stream))
-            .withColumn("fetched_us", F.unix_micros("fetched_at")))
-    return rows.groupBy("activity_id").applyInPandasWithState(
-        _keep_newer, rows.schema, _NEWER_STATE, "append", GroupStateTimeout.NoTimeout)
 
+def _with_originals(rows: DataFrame, original: DataFrame, keys: DataFrame) -> DataFrame:
+    return rows.withColumn("is_live", F.lit(True)).unionByName(_originals(original, keys), allowMissingColumns=True)
 
-def _run_batch(batch: DataFrame) -> DataFrame:
-    """The batch's surviving run fetches, stamped with the batch time."""
-    return batch.drop("fetched_us").withColumn("updated_at", processing_time())
 
+def _apply_runs(root: str, store: str, batch: DataFrame, path: str) -> None:
+    spark = batch.sparkSession
+    rows = _not_older(store, ingest.normalize_rows(ingest.only_runs(batch)), "activity", ["activity_id"], path)
+    read = rows.filter("readable").drop("readable", "fetched", "fetched_at").withColumn("updated_at", processing_time())
+    runs = _with_originals(read, load_table(spark, root, "runs"), rows.filter("not readable").select("activity_id"))
+    store_changes(spark, store, "runs", {"runs": (runs, {"runs_applied": F.count_if("is_live")}), "fetches": (rows, {})})
 
-def _payload_batch(batch: DataFrame) -> DataFrame:
-    return latest_per_key(batch, ["activity_id"], [F.col("fetched_at").desc()])
 
+def _apply_samples(root: str, store: str, batch: DataFrame, path: str) -> None:
+    spark = batch.sparkSession
+    rows = _not_older(store, batch, "samples", ["activity_id"], path)
+    usable = F.coalesce(F.size("time") > 0, F.lit(False))
+    samples = _with_originals(ingest.payload_samples(rows.filter(usable)), load_table(spark, root, "run_streams"), rows.filter(~usable).select("activity_id"))
+    store_changes(spark, store, "samples", {"run_streams": (samples, {"samples_applied": F.count_if("is_live")}), "fetches": (rows, {})})
 
-# -- final merges from the logs ------------------------------------------------
 
-def merge_run_log(runs: DataFrame, log: DataFrame) -> DataFrame:
-    """Stored runs with the latest logged fetch of every id applied.
+def _apply_wearable(as_of: dt.date) -> Callable:
+    def apply(root: str, store: str, batch: DataFrame, path: str) -> None:
+        spark = batch.sparkSession
+        rows = _not_older(store, batch.filter(F.size("data") > 0), "wearable", ["athlete_id", "kind"], path)
+        records, changes = ingest.unwrap_wearable_records(rows.drop("fetched"), as_of), {}
+        for kind, (name, _) in ingest.WEARABLE_TABLES.items():
+            landed = ingest.landed_records(records, kind)
+            outdated = rows.filter(F.col("kind") == kind).select("athlete_id").join(landed, "athlete_id", "left_anti")
+            changes[name] = _with_originals(landed, load_table(spark, root, name), outdated), {f"{kind}_records": F.count_if("is_live")}
+        store_changes(spark, store, "wearable", changes | {"fetches": (rows, {})})
 
-    A set-aside latest fetch (unreadable start) changes nothing, as in the
-    batch sync. ``updated_at`` is the processing time of the winning batch.
-    """
-    latest = latest_per_key(log, ["activity_id"],
-                            [F.col("fetched_at").desc(), F.col("batch_id").desc()])
-    applied = latest.filter(F.col("readable")).select(*schemas.RUNS.fieldNames())
-    return upsert(runs, applied, ["activity_id"])
+    return apply
 
 
-def merge_sample_log(stored: DataFrame, index: DataFrame, samples: DataFrame) -> DataFrame:
-    """Stored samples with each activity's latest logged payload applied.
+def _keep_hours(root: str, store: str, batch: DataFrame, path: str) -> None:
+    """Store the hourly readings of a batch beside the earlier ones."""
+    spark = batch.sparkSession
+    ingest.explode_weather_hourly(batch).write.parquet(path)
+    earlier = current_parts(spark, store, HOURS)
+    publish(spark, store, {HOURS: earlier | {len(earlier): path}})
 
-    Only the globally latest payload of an activity counts; an unusable one
-    leaves the stored samples, exactly as the batch sync does.
-    """
-    latest = latest_per_key(index, ["activity_id"],
-                            [F.col("fetched_at").desc(), F.col("batch_id").desc()])
-    winners = latest.filter(F.col("usable")).select("activity_id", "fetched_at", "batch_id")
-    fresh = samples.join(winners, ["activity_id", "fetched_at", "batch_id"], "left_semi")
-    return replace_groups(stored, fresh.select(*schemas.RUN_STREAMS.fieldNames()),
-                          ["activity_id"])
 
+def _refill_weather(spark: SparkSession, root: str, store: str) -> None:
+    """Bring the weather up to date with the runs and readings so far; only rows that differ are written."""
+    folders = current_parts(spark, store, HOURS).values()
+    if not folders:
+        return
+    original, stored = load_table(spark, root, "weather_by_run"), load_table(spark, store, "weather_by_run")
+    backlog = ingest.weather_backlog(load_table(spark, store, "runs"), original)
+    due = ingest.fill_weather(original, backlog, ingest.match_weather_hour(backlog, spark.read.parquet(*folders)))
+    before = stored.select("activity_id", F.struct(*stored.columns).alias("before"))
+    changed = due.join(before, "activity_id", "left").filter(~F.struct(*stored.columns).eqNullSafe(F.col("before"))).drop("before")
+    gone = stored.join(due, "activity_id", "left_anti").select("activity_id")
+    rows = _with_originals(changed, original, gone)
+    store_changes(spark, store, "weather", {"weather_by_run": (rows, {"weather_applied": F.count_if("is_live")})})
 
-# -- jobs ----------------------------------------------------------------------
 
-def _sample_writer(checkpoint: str) -> tuple[Callable, str, str]:
-    """foreachBatch writer of the sample log, with the index and sample folders."""
-    index_log, sample_log = f"{checkpoint}/log/sample_index", f"{checkpoint}/log/samples"
+def _drain(spark: SparkSession, root: str, store: str, source: str, name: str, checkpoint: str, apply: Callable, max_files: int | None) -> None:
+    """Apply what has landed of one feed since the last time, batch by batch."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        latest = _payload_batch(batch).persist()
-        (latest.select("activity_id", "athlete_id", "fetched_at",
-                       (F.size("time") > 0).alias("usable"))
-         .write.mode("errorifexists").parquet(attempt_path(index_log, batch_id)))
-        exploded = ingest.explode_streams(latest).join(
-            latest.select("activity_id", "fetched_at"), "activity_id")
-        exploded.write.mode("errorifexists").parquet(attempt_path(sample_log, batch_id))
-        latest.unpersist()
+        apply(root, store, batch, attempt_path(f"{checkpoint}/batches/{name}", batch_id))
 
-    return write, index_log, sample_log
+    run_until_drained(read_feed_stream(spark, source, name, max_files), f"{checkpoint}/query/{name}", write)
 
 
-def land_samples(spark: SparkSession, source: str, checkpoint: str,
-                 max_files_per_trigger: int | None = None) -> tuple[DataFrame, DataFrame]:
-    """Stream sensor payloads into the sample log; return (index, samples) logs."""
-    write, index_log, sample_log = _sample_writer(checkpoint)
-    stream = read_feed_stream(spark, source, "stream_payloads", max_files_per_trigger)
-    run_until_drained(stream, f"{checkpoint}/query/samples", write)
-    return read_log(spark, index_log, _SAMPLE_INDEX), read_log(spark, sample_log, _SAMPLE_LOG)
+def _store_of(spark: SparkSession, root: str, checkpoint: str) -> str:
+    """The store that belongs to a checkpoint; the first run opens it on the tables under ``root``."""
+    store = f"{checkpoint}/store"
+    return store if complete_folders(spark, f"{store}/versions") else open_store(spark, root, STORED, store)
 
 
 def replace_samples_from_stream(spark: SparkSession, root: str, source: str, checkpoint: str,
                                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Apply streamed payloads to the stored samples; write and return the new table."""
-    index, samples = land_samples(spark, source, checkpoint, max_files_per_trigger)
-    merged = merge_sample_log(load_table(spark, root, "run_streams"), index, samples)
-    return write_new_version(merged, "run_streams")
+    """Apply streamed payloads to the stored samples; return the new table."""
+    store = _store_of(spark, root, checkpoint)
+    _drain(spark, root, store, source, "stream_payloads", checkpoint, _apply_samples, max_files_per_trigger)
+    return load_table(spark, store, "run_streams")
 
 
 def streaming_sample_replace(spark: SparkSession, root: str) -> DataFrame:
     """Replace stored samples from the landed payloads read as a stream."""
-    return replace_samples_from_stream(spark, root, feed_source(root, "stream_payloads"),
-                                       new_checkpoint(spark, "sample_replace"))
+    return replace_samples_from_stream(spark, root, feed_source(root, "stream_payloads"), new_checkpoint(spark, "sample_replace"))
 
 
 def sync_from_streams(spark: SparkSession, root: str, sources: dict[str, str],
                       checkpoint: str, as_of: dt.date = DEFAULT_AS_OF,
                       max_files_per_trigger: int | None = None) -> dict[str, DataFrame]:
-    """Apply all four landed feeds; write and return the new stored tables.
+    """Apply what has landed of all four feeds since the checkpoint's last run; return the stored tables.
 
-    ``sources`` maps feed name (activity_feed, stream_payloads,
-    weather_payloads, wearable_feed) to its streaming source path.
+    ``sources`` maps feed name (activity_feed, stream_payloads, weather_payloads,
+    wearable_feed) to its streaming source path. ``root`` holds the tables as they were
+    before the first run.
     """
-    log = f"{checkpoint}/log"
-    sample_writer, index_log, sample_log = _sample_writer(checkpoint)
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
-    feeds = [
-        ("activity_feed", "activities", batch_writer(f"{log}/runs", _run_batch)),
-        ("stream_payloads", "samples", sample_writer),
-        ("weather_payloads", "weather",
-         batch_writer(f"{log}/weather", lambda b: b.dropDuplicates())),
-        ("wearable_feed", "wearable", batch_writer(f"{log}/wearable", lambda b: b)),
-    ]
-    # The four feeds are independent, so their streams drain side by side.
-    streams = {name: read_feed_stream(spark, sources[name], name, max_files_per_trigger)
-               for name, _, _ in feeds}
-    streams["activity_feed"] = newer_run_fetches(streams["activity_feed"])
-    queries = [start_draining(streams[name], f"{checkpoint}/query/{label}", writer)
-               for name, label, writer in feeds]
-    for query in queries:
-        query.awaitTermination()
-    index = read_log(spark, index_log, _SAMPLE_INDEX)
-    samples = read_log(spark, sample_log, _SAMPLE_LOG)
-
-    runs = write_new_version(
-        merge_run_log(load_table(spark, root, "runs"), read_log(spark, f"{log}/runs", _RUN_LOG)),
-        "runs")
-    streams = write_new_version(
-        merge_sample_log(load_table(spark, root, "run_streams"), index, samples), "run_streams")
-    payloads = read_log(spark, f"{log}/weather", schemas.WEATHER_PAYLOADS).drop("batch_id")
-    weather_stored = load_table(spark, root, "weather_by_run")
-    backlog = ingest.weather_backlog(runs, weather_stored)
-    matches = ingest.match_weather_hour(backlog, ingest.explode_weather_hourly(payloads))
-    weather = write_new_version(ingest.fill_weather(weather_stored, backlog, matches),
-                                "weather_by_run")
-    records = ingest.unwrap_wearable_records(
-        read_log(spark, f"{log}/wearable", schemas.WEARABLE_FEED).drop("batch_id"), as_of)
-    readiness = write_new_version(
-        ingest.replace_readiness(load_table(spark, root, "readiness"), records), "readiness")
-    sleep = write_new_version(ingest.replace_sleep(load_table(spark, root, "sleep"), records),
-                              "sleep")
-    daily = write_new_version(
-        ingest.replace_daily_activity(load_table(spark, root, "daily_activity"), records),
-        "daily_activity")
-    return {"runs": runs, "run_streams": streams, "weather_by_run": weather,
-            "readiness": readiness, "sleep": sleep, "daily_activity": daily}
+    store = _store_of(spark, root, checkpoint)
+    feeds = {"activity_feed": _apply_runs, "stream_payloads": _apply_samples, "weather_payloads": _keep_hours, "wearable_feed": _apply_wearable(as_of)}
+    for name, apply in feeds.items():
+        _drain(spark, root, store, sources[name], name, checkpoint, apply, max_files_per_trigger)
+    _refill_weather(spark, root, store)
+    synced = {"sleep": schemas.SYNCED_SLEEP}
+    return {name: load_table(spark, store, name, synced.get(name)) for name in STORED if name != "run_types"}
 
 
 def incremental_sync(spark: SparkSession, root: str) -> DataFrame:
@@ -222,5 +161,4 @@ def incremental_sync(spark: SparkSession, root: str) -> DataFrame:
     (a full sync) and return the new runs table."""
     sources = {name: feed_source(root, name) for name in
                ("activity_feed", "stream_payloads", "weather_payloads", "wearable_feed")}
-    tables = sync_from_streams(spark, root, sources, new_checkpoint(spark, "incremental_sync"))
-    return tables["runs"]
+    return sync_from_streams(spark, root, sources, new_checkpoint(spark, "incremental_sync"))["runs"]

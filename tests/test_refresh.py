@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from stridelab.operators import ingest
 from stridelab.plans import refresh
 from stridelab.session import fresh_path
 from stridelab.sources.tables import current_parts, load_table, publish, replace_in_buckets
@@ -18,7 +19,7 @@ def test_each_day_starts_from_the_last(spark, data_dir):
     stored = {r.activity_id for r in load_table(spark, root, "runs").collect()}
     landed = load_table(spark, root, "activity_feed").withColumn("day", F.to_date("fetched_at"))
     for r in days:
-        batch = refresh.ingest.normalize_activities(landed.filter(F.col("day") == r.sync_date)).collect()
+        batch = ingest.normalize_activities(landed.filter(F.col("day") == r.sync_date)).collect()
         ids = {x.activity_id for x in batch}
         assert (r.runs_new, r.runs_updated) == (len(ids - stored), len(ids & stored))
         stored |= ids
