@@ -1,11 +1,9 @@
 """Structured Streaming plumbing shared by the streaming jobs.
 
 Landed feeds are read as file streams with their fixed schemas. Micro-batch
-outputs are written by ``foreachBatch`` into a new attempt folder under the
-batch id, and readers take one finished attempt per batch id, so a retried
-batch is counted once and nothing is overwritten; the query checkpoint records
-which files each batch consumed, so a restart neither loses nor re-reads a
-landed file.
+outputs go into a new attempt folder under the batch id, so a retried batch
+overwrites nothing; the query checkpoint records which files each batch consumed,
+so a restart neither loses nor re-reads a landed file.
 """
 
 from __future__ import annotations
@@ -16,12 +14,10 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming import StreamingQuery
 
 from stridelab import schemas
 from stridelab.session import fresh_path
-from stridelab.sources.tables import complete_folders, table_path
+from stridelab.sources.tables import table_path
 
 
 def feed_source(root: str, name: str) -> str:
@@ -50,44 +46,13 @@ def attempt_path(log_path: str, batch_id: int) -> str:
     return f"{log_path}/batch_id={batch_id}/attempt={uuid.uuid4().hex}"
 
 
-def batch_writer(log_path: str, shape: Callable[[DataFrame], DataFrame]) -> Callable:
-    """A ``foreachBatch`` function that writes ``shape(batch)`` to a new
-    attempt folder of its batch id under ``log_path``; readers take one
-    finished attempt per batch id, so a retried batch is counted once and no
-    earlier attempt is ever overwritten."""
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        shape(batch).write.mode("errorifexists").parquet(attempt_path(log_path, batch_id))
-
-    return write
-
-
-def start_draining(stream: DataFrame, checkpoint: str, writer: Callable) -> StreamingQuery:
-    """Start processing everything landed so far in micro-batches; the query
-    stops by itself once it has caught up."""
-    return (stream.writeStream.foreachBatch(writer)
-            .option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True)
-            .start())
-
-
 def run_until_drained(stream: DataFrame, checkpoint: str, writer: Callable) -> None:
     """Process everything landed so far in micro-batches, then stop."""
-    start_draining(stream, checkpoint, writer).awaitTermination()
-
-
-def read_log(spark: SparkSession, log_path: str, schema: T.StructType) -> DataFrame:
-    """All micro-batch outputs under ``log_path`` with a ``batch_id`` column:
-    the first finished attempt of every batch id."""
-    with_batch = T.StructType(schema.fields + [
-        T.StructField("batch_id", T.LongType(), True),
-        T.StructField("attempt", T.StringType(), True)])
-    chosen = [attempts[0] for batch in complete_folders(spark, log_path, marker="")
-              if (attempts := complete_folders(spark, batch))]
-    if not chosen:
-        return spark.createDataFrame([], with_batch).drop("attempt")
-    return (spark.read.schema(with_batch).option("basePath", log_path).parquet(*chosen)
-            .drop("attempt"))
+    query = (stream.writeStream.foreachBatch(writer)
+             .option("checkpointLocation", checkpoint)
+             .trigger(availableNow=True)
+             .start())
+    query.awaitTermination()
 
 
 def new_checkpoint(spark: SparkSession, job: str) -> str:
