@@ -4,17 +4,20 @@ Each athlete's points are dealt into blocks of about ``BLOCK`` points, so a shar
 account holding a large share of all runs is many small groups instead of one large
 one. A round is one Spark job over all athletes: every block meets its athlete's
 current centres, finds each point's nearest centre in every model (k, start), and
-returns sums per centre; their totals are the next centres. Models whose centres
-no longer move are finished and cost nothing more.
+returns sums per centre; their totals are the next centres. Where a block holds all of
+its athlete's points, its sums are the totals, and the task goes on until no centre
+moves. Models whose centres no longer move are finished and cost nothing more.
 
 Seeding is k-means++: one pass over the blocks for each further centre, which is drawn
 with a probability in proportion to the squared distance from those drawn before.
 Draws come from a generator seeded by (seed, athlete, block, start, step), so fitting
 again gives the same clusters. Among starts the lowest within-cluster sum of squares
-wins (ties: earliest start). A centre that loses all its points keeps its place.
+wins (ties: earliest start). A centre that loses all its points moves to the point
+farthest from its own centre, one such centre a round.
 
-Points and the centres of every round are written to the shared folder, so a lost
-executor costs at most the round at work.
+Points are dealt over the executors once and kept there; a round moves centres and sums
+only. Points and the centres of every round are also written to the shared folder, so a
+lost executor costs at most its blocks and the round at work.
 """
 
 from __future__ import annotations
@@ -23,7 +26,7 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stridelab.session import fresh_path
@@ -86,42 +89,72 @@ def _meet(points: DataFrame, centres: DataFrame, work, schema: str) -> DataFrame
         per_block.groupBy("athlete_id", "block")).applyInArrow(work, schema)
 
 
-def _draw(starts: int, seed: int, step: int, schema: str):
-    """Each start's candidate for the next centre within a block, and its rank."""
+DRAWN = "athlete_id long, n long, start int, cluster int, wait double, c array<double>"
+
+
+def _draw(starts: int, seed: int, step: int, most: int):
+    """Each start's candidate for the next centre within a block, and its rank; all
+    further centres at once where the block is the whole athlete."""
     def draw(points: pa.Table, centres: pa.Table) -> pa.Table:
         x, out = _vectors(points), []
-        chosen = {start: rows for (_, start), rows in _models(centres)}
+        chosen = {start: [r["c"] for r in rows] for (_, start), rows in _models(centres)}
         for start in range(starts if len(x) else 0):
-            weight = np.ones(len(x))
-            if step:
-                weight = _distances(x, np.array([r["c"] for r in chosen[start]])).min(axis=1)
             athlete, block, n = (points[c][0].as_py() for c in ("athlete_id", "block", "n"))
-            source = np.random.default_rng([seed, athlete % (1 << 64), block, start, step])
-            # The smallest of exponential draws falls on each point in proportion to its weight.
-            with np.errstate(divide="ignore"):
-                wait = source.exponential(size=len(x)) / weight
-            best = int(wait.argmin())
-            if weight[best] > 0:
-                out.append((athlete, n, start, float(wait[best]), x[best]))
-        return _table(out, schema)
+            taken = list(chosen.get(start, []))
+            for cluster in range(step, most if points["blocks"][0].as_py() == 1 else step + 1):
+                weight = _distances(x, np.array(taken)).min(axis=1) if taken else np.ones(len(x))
+                source = np.random.default_rng([seed, athlete % (1 << 64), block, start, cluster])
+                # The smallest of exponential draws falls on each point in proportion to its weight.
+                with np.errstate(divide="ignore"):
+                    wait = source.exponential(size=len(x)) / weight
+                best = int(wait.argmin())
+                if weight[best] > 0:
+                    out.append((athlete, n, start, cluster, float(wait[best]), x[best]))
+                    taken.append(x[best])
+        return _table(out, DRAWN)
     return draw
 
 
 def _seed_centres(points: DataFrame, most: int, starts: int, seed: int) -> DataFrame:
     """Up to ``most`` distinct points of every athlete and start as first centres."""
-    schema = "athlete_id long, n long, start int, wait double, c array<double>"
     chosen = points.sparkSession.createDataFrame([], CENTRES)
     for step in range(most):
-        drawn = (_meet(points, chosen, _draw(starts, seed, step, schema), schema)
-                 .groupBy("athlete_id", "n", "start").agg(F.min_by("c", F.struct("wait", "c")).alias("c"))
-                 .select("athlete_id", "n", F.lit(0).alias("k"), "start", F.lit(step).alias("cluster"),
+        drawn = (_meet(points, chosen, _draw(starts, seed, step, most), DRAWN)
+                 .groupBy("athlete_id", "n", "start", "cluster").agg(F.min_by("c", F.struct("wait", "c")).alias("c"))
+                 .select("athlete_id", "n", F.lit(0).alias("k"), "start", "cluster",
                          "c", F.lit(0.0).alias("cost"), F.lit(True).alias("moved")))
         chosen = _stored(chosen.union(drawn), "seeds")
+        points = points.where("blocks > 1")  # the others have all their centres
+        if not step and points.isEmpty():
+            break
     return chosen
 
 
 SUMS = ("athlete_id long, n long, k int, start int, cluster int, c array<double>, cost double, "
-        "size long, sums array<double>")
+        "size long, sums array<double>, far double, farthest array<double>")
+
+
+def _round(x: np.ndarray, c: np.ndarray) -> tuple:
+    """Cost, size and sum of every cluster; the point farthest from its centre, and how far."""
+    distances = _distances(x, c)
+    nearest, least = distances.argmin(axis=1), distances.min(axis=1)
+    sums = np.zeros_like(c)
+    np.add.at(sums, nearest, x)
+    far = int(least.argmax())
+    return np.bincount(nearest, least, len(c)), np.bincount(nearest, minlength=len(c)), sums, float(least[far]), x[far]
+
+
+def _settle(x: np.ndarray, c: np.ndarray) -> np.ndarray:
+    """Where the centres come to rest, if ``x`` is all of the athlete's points."""
+    while True:
+        _, sizes, sums, far, farthest = _round(x, c)
+        after = np.where(sizes[:, None] > 0, sums / np.maximum(sizes, 1)[:, None], c)
+        lost = np.flatnonzero(sizes == 0)
+        if len(lost) and far > ROUNDING:
+            after[lost[0]] = farthest
+        if (np.abs(after - c) <= ROUNDING * (1 + np.abs(c))).all():
+            return c
+        c = after
 
 
 def _sum_up(points: pa.Table, centres: pa.Table) -> pa.Table:
@@ -129,17 +162,15 @@ def _sum_up(points: pa.Table, centres: pa.Table) -> pa.Table:
     x, out = _vectors(points), []
     first = centres["block"][0].as_py() == 0 if len(centres) else False
     for (k, start), rows in _models(centres):
-        keys = [(r["athlete_id"], r["n"], k, start, r["cluster"], r["c"]) for r in rows]
+        keys = [(r["athlete_id"], r["n"], k, start, r["cluster"]) for r in rows]
         c = np.array([r["c"] for r in rows])
         if not any(r["moved"] for r in rows):  # finished: handed on once
-            out += [(*key, r["cost"], 0, np.zeros(c.shape[1])) for key, r in zip(keys, rows) if first]
+            out += [(*key, r["c"], r["cost"], 0, np.zeros(c.shape[1]), 0.0, r["c"]) for key, r in zip(keys, rows) if first]
         elif len(x):
-            distances = _distances(x, c)
-            nearest = distances.argmin(axis=1)
-            sums = np.zeros_like(c)
-            np.add.at(sums, nearest, x)
-            cost = np.bincount(nearest, distances.min(axis=1), len(c))
-            out += [(*key, *rest) for key, *rest in zip(keys, cost, np.bincount(nearest, minlength=len(c)), sums)]
+            if points["blocks"][0].as_py() == 1:
+                c = _settle(x, c)
+            *sums, far, farthest = _round(x, c)
+            out += [(*key, own, *rest, far, farthest) for key, own, *rest in zip(keys, c, *sums)]
     return _table(out, SUMS)
 
 
@@ -169,24 +200,31 @@ def fit_assign(points: DataFrame, ks: list[int], dim: int, starts: int = 10, see
     """
     points = _stored(points.where("athlete_id IS NOT NULL").select("athlete_id", "activity_id", "x"), "points")
     counts = points.groupBy("athlete_id").agg(F.count(F.lit(1)).alias("n"))
-    block = F.pmod(F.xxhash64("activity_id"), F.ceil(F.col("n") / BLOCK)).cast("int")
+    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
+    block = F.pmod(F.xxhash64("activity_id"), F.col("blocks")).cast("int")
     # One order of the points within a block, whatever task they come from.
-    points = _stored(points.join(counts, "athlete_id", "left").withColumn("block", block)
-                     .repartition("athlete_id", "block").sortWithinPartitions("athlete_id", "block", "activity_id", "x"), "blocks")
+    tasks = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    points = (points.join(counts, "athlete_id", "left").withColumn("blocks", blocks).withColumn("block", block)
+              .repartition(tasks, "athlete_id", "block").sortWithinPartitions("athlete_id", "block", "activity_id", "x").persist())
     allowed = F.col("k") <= F.floor(F.col("n") / 2) - 1 if cap_by_half else F.lit(True)
     centres = (_seed_centres(points, max(ks), starts, seed)
                .withColumn("k", F.explode(F.array(*[F.lit(k) for k in ks])))
                .where((F.col("cluster") < F.col("k")) & allowed))
-    mean = F.when(F.col("size") > 0, F.transform("sums", lambda s: s / F.col("size"))).otherwise(F.col("c"))
+    lost = F.min(F.when(F.col("size") == 0, F.col("cluster"))).over(Window.partitionBy("athlete_id", "k", "start"))
+    after = (F.when(F.col("size") > 0, F.transform("sums", lambda s: s / F.col("size")))
+             .when((F.col("far") > ROUNDING) & (F.col("cluster") == lost), F.col("farthest")).otherwise(F.col("c")))
     moved = F.exists(F.zip_with("c", "next", lambda a, b: F.abs(a - b) > ROUNDING * (1 + F.abs(a))), lambda far: far)
     while True:
         totals = _meet(points, centres, _sum_up, SUMS).groupBy("athlete_id", "n", "k", "start", "cluster").agg(
             F.first("c").alias("c"), F.sum("cost").alias("cost"), F.sum("size").alias("size"),
-            F.array(*[F.sum(F.col("sums")[i]) for i in range(dim)]).alias("sums"))
-        centres = _stored(totals.withColumn("next", mean).select(
+            F.array(*[F.sum(F.col("sums")[i]) for i in range(dim)]).alias("sums"),
+            F.max("far").alias("far"), F.max_by("farthest", F.struct("far", "farthest")).alias("farthest"))
+        centres = _stored(totals.withColumn("next", after).select(
             "athlete_id", "n", "k", "start", "cluster", F.col("next").alias("c"), "cost", moved.alias("moved")), "centres")
         if centres.where("moved").isEmpty():
-            return _stored(_meet(points, centres, _assign, ASSIGNED), "assigned")
+            assigned = _stored(_meet(points, centres, _assign, ASSIGNED), "assigned")
+            points.unpersist()
+            return assigned
 
 
 def silhouette(assigned: DataFrame, dim: int) -> DataFrame:
