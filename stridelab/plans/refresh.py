@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 
 from stridelab import schemas
 from stridelab.plans import classify, sync
-from stridelab.sources.tables import changes_of, complete_folders, load_table, open_store, path_exists, publish, read_json_feed
+from stridelab.sources.tables import changes_of, complete_folders, current_parts, load_table, open_store, path_exists, publish, split_json_feed
 from stridelab.session import fresh_path
 
 FEEDS = ["activity_feed", "stream_payloads", "weather_payloads", "wearable_feed"]
+REJECTED = "rejected_lines"
 REPORT = ("sync_date date, activities_pulled bigint, runs_new bigint, runs_updated bigint, "
           "activities_sampled bigint, weather_inserted bigint, weather_updated bigint, "
           "wearable_records bigint, runs_labelled bigint")
@@ -45,7 +46,14 @@ def sync_day(spark: SparkSession, store: str, landing: str, day: dt.date, as_of:
 
     def feed(name: str) -> DataFrame:
         path = f"{landing}/{name}/sync_date={day}"
-        return read_json_feed(spark, path, name) if path_exists(spark, path) else spark.createDataFrame([], schemas.TABLES[name])
+        if not path_exists(spark, path):
+            return spark.createDataFrame([], schemas.TABLES[name])
+        rows, bad, n_bad = split_json_feed(spark, path, name)
+        if n_bad:
+            bad.withColumn("sync_date", F.lit(day)).write.parquet(folder := fresh_path(spark, REJECTED))
+            earlier = current_parts(spark, store, REJECTED)
+            publish(spark, store, {REJECTED: earlier | {len(earlier): folder}})
+        return rows
 
     now = dt.datetime.combine(day, dt.time()) + dt.timedelta(days=1)
     runs = sync.store_runs(spark, store, feed("activity_feed"), now)
@@ -58,6 +66,12 @@ def sync_day(spark: SparkSession, store: str, landing: str, day: dt.date, as_of:
             weather["weather_inserted"], weather["weather_updated"], sum(wearable.values()), labelled)
 
 
+def rejected_lines(spark: SparkSession, store: str) -> DataFrame:
+    """The landed lines that syncs of the store couldn't read in full: feed, line and sync_date."""
+    folders = current_parts(spark, store, REJECTED).values()
+    return spark.read.parquet(*folders) if folders else spark.createDataFrame([], "feed string, line string, sync_date date")
+
+
 def daily_refresh(spark: SparkSession, root: str, as_of: dt.date = dt.date(2025, 6, 1)) -> DataFrame:
     """Sync the landed feeds day by day and report what each day changed."""
     store = open_store(spark, root, sync.STORED)

@@ -14,11 +14,9 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from stridelab import schemas
 from stridelab.operators import ingest
-from stridelab.sources.tables import read_json_feed
+from stridelab.sources.tables import read_json_feed, split_json_feed
 
 
 def read_activities(spark: SparkSession, path: str) -> DataFrame:
@@ -61,16 +59,6 @@ def read_chat_turns(spark: SparkSession, path: str) -> DataFrame:
 
 
 def malformed_lines(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """The landed lines of feed ``name`` that the readers drop as malformed.
-
-    Read once with a corrupt-record column and checkpointed (Spark does not
-    query that column alone over raw files), so a sync's rejects can be
-    inspected or landed again after a fix.
-    """
-    schema = T.StructType(schemas.TABLES[name].fields
-                          + [T.StructField("_corrupt_record", T.StringType(), True)])
-    raw = (spark.read.schema(schema).option("mode", "PERMISSIVE")
-           .option("columnNameOfCorruptRecord", "_corrupt_record").json(path))
-    return (raw.checkpoint(eager=True)
-            .filter(F.col("_corrupt_record").isNotNull())
-            .select(F.col("_corrupt_record").alias("line")))
+    """The landed lines of feed ``name`` with anything that the readers can't read, so that
+    they can be inspected, or landed again after a fix."""
+    return split_json_feed(spark, path, name)[1].select("line")

@@ -213,6 +213,20 @@ def read_json_feed(spark: SparkSession, path: str, name: str) -> DataFrame:
     return rows.filter(reduce(or_, (F.col(f.name).isNotNull() for f in schema.fields)))
 
 
+def split_json_feed(spark: SparkSession, path: str, name: str) -> tuple[DataFrame, DataFrame, int]:
+    """The rows of a feed landed as JSON lines, the lines with anything unreadable, and their number.
+
+    The lines are parsed once and stored. Rows are those of :func:`read_json_feed`; a line with one
+    unreadable field gives a row and is listed too.
+    """
+    schema, bad = schemas.TABLES[name], Observation()
+    raw = spark.read.schema(T.StructType([*schema.fields, T.StructField("line", T.StringType())])).option("columnNameOfCorruptRecord", "line").json(path)
+    raw.observe(bad, F.count("line").alias("n")).write.parquet(landed := fresh_path(spark, f"landed_{name}"))
+    rows = spark.read.parquet(landed)
+    filled = reduce(or_, (F.col(f.name).isNotNull() for f in schema.fields))
+    return rows.filter(filled).select(*schema.names), rows.filter(F.col("line").isNotNull()).select(F.lit(name).alias("feed"), "line"), bad.get["n"]
+
+
 # Sort order of each table's files: rows of one key sit together, so Parquet
 # min/max statistics let a lookup by activity or athlete skip most row groups.
 WRITE_ORDER = {

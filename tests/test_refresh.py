@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
 from stridelab.operators import ingest
-from stridelab.plans import refresh
+from stridelab.plans import refresh, sync
 from stridelab.session import fresh_path
-from stridelab.sources.tables import current_parts, load_table, publish, replace_in_buckets
+from stridelab.sources.tables import current_parts, load_table, open_store, publish, replace_in_buckets
 
 
 def test_each_day_starts_from_the_last(spark, data_dir):
@@ -38,3 +40,17 @@ def test_untouched_buckets_keep_their_files(spark, data_dir):
         publish(spark, store, {"run_streams": after})
     assert sum(before[b] != after[b] for b in before) == 1 and before.keys() == after.keys()
     assert load_table(spark, store, "run_streams").count() == count - size + 1
+
+
+def test_unreadable_lines_are_found_after_a_sync(spark, data_dir, tmp_path):
+    root, day = f"{data_dir}/sf0.001", dt.date(2025, 5, 31)
+    folder = tmp_path / "activity_feed" / f"sync_date={day}"
+    folder.mkdir(parents=True)
+    # Lines made up for the test: a whole one, one with a distance that is no number, and one cut off.
+    whole = '{"id": 1, "athlete_id": 1, "type": "Run", "distance": 5000.0, "moving_time": 1500.0, "start_date_local": "2025-05-30T07:00:00Z", "fetched_at": "2025-05-31T08:00:00Z"}'
+    lines = [whole, whole.replace('"id": 1', '"id": 2').replace("5000.0", '"far"'), whole[:40]]
+    (folder / "part.json").write_text("\n".join(lines))
+    store = open_store(spark, root, sync.STORED)
+    report = refresh.sync_day(spark, store, str(tmp_path), day, day)
+    assert report[:3] == (day, 2, 1)
+    assert sorted(tuple(r) for r in refresh.rejected_lines(spark, store).collect()) == sorted(("activity_feed", x, day) for x in lines[1:])
