@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Callable, Iterator
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from stridelab.llm.words import CHUNK_BYTES, chunks
 from stridelab.session import ship_code
@@ -37,16 +40,41 @@ def balanced_sample(rows: DataFrame, key: str, by: str, per_class: int) -> DataF
     return rows.where(chosen)
 
 
-def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, per_class: int) -> tuple[pa.Array, np.ndarray]:
-    """Whole texts and 0/1 labels of about ``per_class`` labelled documents of each class.
+def labelled_rows(documents: DataFrame, labels: DataFrame, label: str, per_class: int) -> DataFrame:
+    """Whole texts and 0/1 labels (``mark``) of about ``per_class`` labelled documents of each class.
 
-    Only the sample is broadcast and fetched. A document labelled twice counts as 1 if
-    any of its labels is 1.
+    Only the sample's ids are broadcast. A document labelled twice counts as 1 if any of
+    its labels is 1. ``at`` is the order in which to learn.
     """
     marks = labels.where(F.col(label).isNotNull()).groupBy("doc_id").agg(F.max(label).alias("mark"))
     chosen = balanced_sample(marks, "doc_id", "mark", per_class)
-    rows = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "mark", F.xxhash64("doc_id").alias("at")).toArrow().sort_by("at")
-    return rows["text"].combine_chunks(), rows["mark"].to_numpy().astype(np.int64)
+    return documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "mark", F.xxhash64("doc_id").alias("at"))
+
+
+def texts_and_marks(sample: pa.Table) -> tuple[pa.Array, np.ndarray]:
+    rows = sample.sort_by("at").combine_chunks()
+    return pa.concat_arrays(rows["text"].chunks or [pa.array([], pa.string())]), rows["mark"].to_numpy().astype(np.int64)
+
+
+def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, per_class: int) -> tuple[pa.Array, np.ndarray]:
+    """The texts and labels of :func:`labelled_rows`, fetched."""
+    return texts_and_marks(labelled_rows(documents, labels, label, per_class).toArrow())
+
+
+def train_in_task(sample: DataFrame, train: Callable[[pa.Table], Any]) -> Any:
+    """What ``train`` makes of a sample of bounded size.
+
+    It runs in one task, so texts and working memory stay on an executor, and only the
+    model comes back. Another executor takes over if that one is lost.
+    """
+    schema = to_arrow_schema(sample.schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = pa.Table.from_batches([x.cast(schema) for x in batches], schema)
+        yield pa.record_batch({"model": pa.array([pickle.dumps(train(rows))], pa.binary())})
+
+    made = sample.repartition(1).mapInArrow(run, "model binary").first()
+    return pickle.loads(made.model) if made else train(schema.empty_table())
 
 
 def text_udf(score: Callable[[pa.Array], pa.Array], kind: str, limit: int = CHUNK_BYTES) -> Callable[..., Column]:

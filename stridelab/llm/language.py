@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stridelab.llm.common import balanced_sample, remainder, table, text_udf
+from stridelab.llm.common import balanced_sample, remainder, table, text_udf, train_in_task
 from stridelab.llm.words import ALPHANUMERIC, Words, ranges
 
 BUCKETS = 1 << 16
@@ -223,16 +223,20 @@ def learn_known_languages(texts: pa.Array, langs: np.ndarray) -> KnownLanguages
     return model
 
 
-def labelled_texts(documents: DataFrame, per_language: int) -> tuple[pa.Array, np.ndarray]:
-    """About ``per_language`` whole documents of each language."""
+def labelled_texts(documents: DataFrame, per_language: int) -> DataFrame:
+    """About ``per_language`` whole documents of each language; ``at`` is the order in which to learn."""
     rows = balanced_sample(documents.select("doc_id", "lang", "text"), "doc_id", "lang", per_language)
-    got = rows.where(F.col("text").isNotNull()).select("text", "lang", F.xxhash64("doc_id").alias("at")).toArrow().sort_by("at")
-    return got["text"].combine_chunks(), np.array(got["lang"].to_pylist(), dtype=str)
+    return rows.where(F.col("text").isNotNull()).select("text", "lang", F.xxhash64("doc_id").alias("at"))
+
+
+def _texts_and_languages(sample: pa.Table) -> tuple[pa.Array, np.ndarray]:
+    rows = sample.sort_by("at")
+    return pa.concat_arrays(rows["text"].chunks or [pa.array([], pa.string())]), np.array(rows["lang"].to_pylist(), dtype=str)
 
 
 def fit_language(documents: DataFrame, per_language: int = 500) -> LanguageModel:
     """Train on about ``per_language`` whole documents of each language."""
-    return train_language(*labelled_texts(documents, per_language))
+    return train_language(*_texts_and_languages(labelled_texts(documents, per_language).toArrow()))
 
 
 def in_known_language(documents: DataFrame, text: str, per_language: int = 500) -> Column:
@@ -240,7 +244,7 @@ def in_known_language(documents: DataFrame, text: str, per_language: int = 500)
 
     False for texts that are null or have no word of letters, and when there are no labels.
     """
-    model = learn_known_languages(*labelled_texts(documents, per_language))
+    model = train_in_task(labelled_texts(documents, per_language), lambda rows: learn_known_languages(*_texts_and_languages(rows)))
     if model is None:
         return F.lit(False)
     return F.col(text).rlike(r"\p{L}") & text_udf(model.known, "boolean")(F.col(text))

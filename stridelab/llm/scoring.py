@@ -24,7 +24,7 @@ from stridelab.llm.words import Words, chunks
 from stridelab.session import fresh_path
 
 TOKENIZER = "byte_bpe_multi_50k.tiktoken"
-CHUNK = 4 << 20
+CHUNK = 1 << 20
 PASSES = 4
 TASK_TOKENS = 500_000  # fewer teach a task too little between two averages
 

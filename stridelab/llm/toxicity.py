@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stridelab.llm.common import labelled_sample, remainder, table, text_udf
+from stridelab.llm.common import labelled_rows, labelled_sample, remainder, table, text_udf, texts_and_marks, train_in_task
 from stridelab.llm.words import ALPHANUMERIC, Words
 
 BITS = 20
@@ -97,6 +97,11 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, per_class: int = 4000)
     return train_toxicity(*labelled_sample(documents, labels, "toxic", per_class))
 
 
+def fit_toxicity_in_task(documents: DataFrame, labels: DataFrame, per_class: int = 4000) -> ToxicityModel:
+    """The same model, trained on an executor."""
+    return train_in_task(labelled_rows(documents, labels, "toxic", per_class), lambda rows: train_toxicity(*texts_and_marks(rows)))
+
+
 def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     """Score every document for toxicity, learning outside the held-out quarter."""
     documents = table(spark, root, "documents")
