@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from stridelab.llm.common import table, text_udf
 
-_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][\w:-]*)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
+#: A quote counts only at the start of an attribute's value; anywhere else it is a character like others.
+_TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][\w:-]*)((?>[^>=]|=\s*(?:"[^"]*"|'[^']*')|=)*+)>""", re.S)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+))""", re.I)
 
 #: Elements whose content is never text of the page.
@@ -43,14 +44,20 @@ BOILERPLATE_NAMES = frozenset(
     "ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies copyright disqus footer form header legal login masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo related replies reply search share sharing sidebar signup social sponsor sponsored subscribe tags toolbar widget".split()
 )
 CONTENT_NAMES = frozenset("article content entry main post story".split())
+#: Elements that hold text themselves; a word in a longer name of theirs says what the text is about.
+_TEXT_ELEMENTS = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd td th blockquote pre".split())
 OUTER_WEIGHT = 0.8  # of each further element around the block
 ADJACENT, SAME_PARENT = 0.4, 0.4
+_NOTHING = 1e-9  # less than this is rounding
 
 
 def _element_weight(tag: str, attributes: str) -> float:
     weight = ELEMENT_WEIGHTS.get(tag, 0.0)
     if attributes and tag not in ("html", "body", "article", "main"):
-        names = {w for found in _NAMES.findall(attributes) for w in re.split(r"[^a-z]+", "".join(found).lower())}
+        between = r"\s+" if tag in _TEXT_ELEMENTS else r"[^a-z]+"
+        names = {w for found in _NAMES.findall(attributes) for w in re.split(between, "".join(found).lower())}
+        if names & BOILERPLATE_NAMES == {"header"}:
+            return min(weight, ELEMENT_WEIGHTS["header"])
         if names & BOILERPLATE_NAMES:
             return min(weight, -8.0)
         if names & CONTENT_NAMES:
@@ -65,8 +72,14 @@ def _self_closed(attributes: str) -> bool:
 
 
 def read_blocks(page: str) -> list[tuple[str, float, int]]:
-    """The text blocks of a page in order, each with its log-odds of content and its parent element."""
-    blocks: list[tuple[str, float, int]] = []
+    """The text blocks of a page in order, each with its log-odds of content and its parent element.
+
+    An element that holds most of the page's text, its title or article included, is the
+    page's frame: it speaks for content only, whatever its kind or name.
+    """
+    found_blocks: list[tuple] = []
+    size: dict[int, int] = {}  # of the text in each element
+    titled: set[int] = set()  # elements around an article or a main title
     stack: list[tuple[str, float, int]] = [("", 0.0, 0)]  # tag, evidence, number
     text: list[str] = []
     linked = made = depth = 0
@@ -77,17 +90,9 @@ def read_blocks(page: str) -> list[tuple[str, float, int]]:
         nonlocal linked
         whole = " ".join(html.unescape("".join(text)).split())
         if whole:
-            evidence, factor = 0.0, 1.0
-            for _, weight, _ in reversed(stack):
-                if weight:
-                    evidence += factor * weight
-                    factor *= OUTER_WEIGHT
-            heading = any(x[0] in ("h1", "h2", "h3") for x in stack[-2:])
-            if heading and any(x[0] == "article" for x in stack):
-                evidence = max(evidence, 2.0) if not any(x[1] <= -8 for x in stack) else evidence
-            words = whole.count(" ") + 1
-            shape = min(words, 40) / 20 - 1 - 4 * min(1.0, linked / len(whole))
-            blocks.append((whole, evidence + shape, next(x[2] for x in reversed(stack) if x[0] not in ("p", "li", *_INLINE))))
+            for _, _, number in stack:
+                size[number] = size.get(number, 0) + len(whole)
+            found_blocks.append((whole, linked, tuple(stack)))
         text.clear()
         linked = 0
 
@@ -139,44 +144,76 @@ def read_blocks(page: str) -> list[tuple[str, float, int]]:
                 stack.pop()
             made += 1
             stack.append((tag, _element_weight(tag, found[3]), made))
+            if tag in ("article", "main", "h1"):
+                titled.update(x[2] for x in stack)
     close()
-    return blocks
+    frame = {x for x in titled if 2 * size.get(x, 0) > size.get(0, 0)}
+    return [(whole, _log_odds(whole, linked, around, frame), next(x[2] for x in reversed(around) if x[0] not in ("p", "li", *_INLINE))) for whole, linked, around in found_blocks]
+
+
+def _log_odds(text: str, linked: int, around: tuple, frame: set[int]) -> float:
+    """How much speaks for content: the elements around a block, its length, and how little of it is links."""
+    weights = [(tag, max(weight, 0.0) if number in frame else weight) for tag, weight, number in around]
+    evidence, factor = 0.0, 1.0
+    for _, weight in reversed(weights):
+        if weight:
+            evidence += factor * weight
+            factor *= OUTER_WEIGHT
+    heading = any(tag in ("h1", "h2", "h3") for tag, _ in weights[-2:])
+    if heading and any(tag == "article" for tag, _ in weights) and all(weight > -8 for _, weight in weights):
+        evidence = max(evidence, 2.0)
+    return evidence + min(text.count(" ") + 1, 40) / 20 - 1 - 4 * min(1.0, linked / len(text))
 
 
 def minimum_cut(evidence: list[float], edges: list[tuple[int, int, float]]) -> list[bool]:
     """Which nodes stay on the source's side of the cheapest cut.
 
     A node with positive evidence hangs on the source with that capacity, one with
-    negative evidence on the sink. Flow is sent along shortest paths until none is left.
+    negative evidence on the sink. In each phase, flow is sent along all shortest paths at
+    once, so long pages take few phases.
     """
     spare = list(evidence)  # what the source can still send into a node, or a node to the sink
     room: list[dict[int, float]] = [{} for _ in evidence]
     for a, b, weight in edges:
         room[a][b] = room[a].get(b, 0.0) + weight
         room[b][a] = room[b].get(a, 0.0) + weight
+    ahead = [list(x) for x in room]
     while True:
-        came = {i: i for i, x in enumerate(spare) if x > 1e-9}
-        queue, end = deque(came), None
-        while queue and end is None:
+        level = {i: 0 for i, x in enumerate(spare) if x > _NOTHING}
+        sources, queue, reached = list(level), deque(level), False
+        while queue:
             a = queue.popleft()
-            for b, more in room[a].items():
-                if more > 1e-9 and b not in came:
-                    came[b] = a
-                    if spare[b] < -1e-9:
-                        end = b
-                        break
+            reached = reached or spare[a] < -_NOTHING
+            for b in ahead[a]:
+                if b not in level and room[a][b] > _NOTHING:
+                    level[b] = level[a] + 1
                     queue.append(b)
-        if end is None:
-            return [i in came for i in range(len(evidence))]
-        path = [end]
-        while came[path[-1]] != path[-1]:
-            path.append(came[path[-1]])
-        flow = min(spare[path[-1]], -spare[end], *(room[a][b] for b, a in zip(path, path[1:])))
-        spare[path[-1]] -= flow
-        spare[end] += flow
-        for b, a in zip(path, path[1:]):
-            room[a][b] -= flow
-            room[b][a] += flow
+        if not reached:
+            return [i in level for i in range(len(evidence))]
+        tried = [0] * len(evidence)  # neighbours of each node that lead no further in this phase
+        for source in sources:
+            path = [source]
+            while path and spare[source] > _NOTHING:
+                a = path[-1]
+                if spare[a] < -_NOTHING:
+                    steps = list(zip(path, path[1:]))
+                    flow = min(spare[source], -spare[a], *(room[x][y] for x, y in steps))
+                    spare[source] -= flow
+                    spare[a] += flow
+                    for x, y in steps:
+                        room[x][y] -= flow
+                        room[y][x] += flow
+                    path = [source]
+                elif tried[a] == len(ahead[a]):
+                    path.pop()
+                    if path:
+                        tried[path[-1]] += 1
+                else:
+                    b = ahead[a][tried[a]]
+                    if level.get(b) == level[a] + 1 and room[a][b] > _NOTHING:
+                        path.append(b)
+                    else:
+                        tried[a] += 1
 
 
 def main_text(page: str | None) -> str:
