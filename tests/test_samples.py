@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from stridelab import schemas
-from stridelab.operators.efforts import best_efforts, shortest_time
+from stridelab.operators import efforts
 from stridelab.operators import samples as ops
+from stridelab.operators.efforts import best_efforts, shortest_time
 
 
 def _samples(spark, rows):
@@ -125,3 +128,21 @@ def test_shortest_time_equals_all_pairs(seed):
     samples = [(t, low := rng.uniform(0, 30) + t, low + rng.choice([0, 5])) for t in range(0, 60, 2)]
     pairs = [b[0] - a[0] for a in samples for b in samples if b[0] > a[0] and b[2] - a[1] >= 25]
     assert shortest_time(samples, 25) == min(pairs, default=None)
+
+
+@pytest.mark.parametrize("seed", range(20))
+def test_all_ends_at_once_equal_one_after_another(seed):
+    rng = random.Random(seed)
+    low = [0.0]
+    for _ in range(40):
+        low.append(low[-1] + rng.choice([0, 0.1, 0.7, 3]))
+    samples = [(2 * i, d, d + rng.choice([0, 5])) for i, d in enumerate(low)]
+    times, low, high = (np.array(x) for x in zip(*samples))
+    assert efforts._shortest_forward(times, low, high, 7) == shortest_time(samples, 7)
+
+
+def test_runs_may_go_on_in_the_next_batch():
+    rows = [(a, 10 * i, 100.0 * i * a, 3.0) for a in (1, 2, 3) for i in range(60)]
+    table = pa.table(dict(zip(("activity_id", "time_sec", "distance_m", "velocity_smooth"), zip(*rows))))
+    found = [sorted(tuple(r.values()) for b in efforts._efforts_by_run(iter(table.to_batches(size))) for r in b.to_pylist()) for size in (7, 1000)]
+    assert found[0] == found[1] == [(1, "5K", 500), (2, "10K", 500), (2, "5K", 250), (3, "10K", 340), (3, "5K", 170)]
