@@ -2,8 +2,10 @@
 
 Spark's exact ``percentile`` keeps every distinct value of a group in one
 aggregation buffer, so a group holding a third of all rows (a shared account's
-runs) must fit in one task's memory. This operator reaches the same exact,
-linearly interpolated quantiles in a fixed number of distributed passes:
+runs) must fit in one task's memory. Groups of at most ``accuracy`` rows are
+small enough to be sorted as one array, all columns in one pass. For larger
+groups this operator reaches the same exact, linearly interpolated quantiles in a
+fixed number of distributed passes:
 
 1. A mergeable ``percentile_approx`` sketch per group (rank error at most
    n / accuracy) brackets each wanted order statistic between two values a few
@@ -21,10 +23,40 @@ linearly interpolated quantiles in a fixed number of distributed passes:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def _by_size(df: DataFrame, keys: list[str], accuracy: int) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of groups of at most ``accuracy`` rows, and those of larger groups, if any.
+
+    There is at most one larger group for every ``accuracy`` rows, so their keys are few.
+    """
+    large = df.groupBy(*keys).count().filter(F.col("count") > accuracy).select(*keys).collect()
+    if not large:
+        return df, None
+    named = F.broadcast(df.sparkSession.createDataFrame(large, df.select(*keys).schema))
+    return df.join(named, keys, "left_anti"), df.join(named, keys, "left_semi")
+
+
+def _sorted_quantiles(df: DataFrame, keys: list[str], columns: dict[str, str], probs: list[float]) -> DataFrame:
+    """Quantiles of small groups by sorting their values; ``columns`` maps result to value columns.
+
+    A column without values in a group is NULL there.
+    """
+    values = [F.col(c).cast("double") for c in columns.values()]
+    lists = df.groupBy(*keys).agg(*[F.sort_array(F.collect_list(F.when(~F.isnan(v), v))).alias(name)
+                                    for name, v in zip(columns, values)])
+
+    def at(ordered: Column, prob: float) -> Column:
+        place = (F.size(ordered) - 1) * F.lit(float(prob))
+        lower, upper = (F.get(ordered, f(place).cast("int")) for f in (F.floor, F.ceil))
+        return lower + (place - F.floor(place)) * (upper - lower)
+
+    return lists.select(*keys, *[F.when(F.size(name) > 0, F.array(*[at(F.col(name), p) for p in probs])).alias(name)
+                                 for name in columns])
+
+
 def exact_quantiles(df: DataFrame, keys: list[str], value: str, probs: list[float],
                     accuracy: int = 10000, alias: str = "quantiles") -> DataFrame:
     """Per group of ``keys``: an array of the exact ``probs`` quantiles of
@@ -32,6 +64,14 @@ def exact_quantiles(df: DataFrame, keys: list[str], value: str, probs: list[floa
 
     Groups whose values are all NULL give no row.
     """
+    small, large = _by_size(df.filter(F.col(value).isNotNull()).select(*keys, value), keys, accuracy)
+    found = _sorted_quantiles(small, keys, {alias: value}, probs).filter(F.col(alias).isNotNull())
+    return found if large is None else found.union(_bracketed_quantiles(large, keys, value, probs, accuracy, alias))
+
+
+def _bracketed_quantiles(df: DataFrame, keys: list[str], value: str, probs: list[float],
+                         accuracy: int, alias: str) -> DataFrame:
+    """Quantiles of groups of any size, in the passes that the module describes."""
     margin = 3.0 / accuracy
     lo_probs = [max(0.0, p - margin) for p in probs]
     hi_probs = [min(1.0, p + margin) for p in probs]
@@ -102,8 +142,12 @@ def grouped_quantiles(df: DataFrame, group: str, columns: list[str], probs: list
     Returns ``group`` and one array column per input column, named
     ``_q_<column>``; a column with no values in a group is NULL there.
     """
-    long = melt(df, [group], columns)
-    q = exact_quantiles(long, [group, "feature"], "value", probs, accuracy)
-    return (q.groupBy(group).pivot("feature", columns)
-            .agg(F.first("quantiles"))
-            .select(group, *[F.col(c).alias(f"_q_{c}") for c in columns]))
+    small, large = _by_size(df, [group], accuracy)
+    names = {f"_q_{c}": c for c in columns}
+    found = _sorted_quantiles(small, [group], names, probs)
+    if large is None:
+        return found
+    q = _bracketed_quantiles(melt(large, [group], columns), [group, "feature"], "value", probs, accuracy, "quantiles")
+    return found.union(q.groupBy(group).pivot("feature", columns)
+                       .agg(F.first("quantiles"))
+                       .select(group, *[F.col(c).alias(name) for name, c in names.items()]))
