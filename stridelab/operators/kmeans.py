@@ -1,14 +1,16 @@
 """k-means fitted separately for every athlete, all athletes at once.
 
-Each athlete's points are dealt into blocks of about ``BLOCK`` points, so a shared
-account holding a large share of all runs is many small groups instead of one large
-one. A round is one Spark job over all athletes: every block meets its athlete's
-current centres, finds each point's nearest centre in every model (k, start), and
-returns sums per centre; their totals are the next centres. Where a block holds all of
-its athlete's points, its sums are the totals, and the task goes on until no centre
-moves. Models whose centres no longer move are finished and cost nothing more.
-
-Seeding is k-means++: one pass over the blocks for each further centre, which is drawn
+An athlete with up to ``BLOCK`` points is one group, whose task fits all models (k,
+start). With up to ``WHOLE`` points every start is a group of its own, as starts don't need
+each other. Both go on within the task until no centre moves, so they take one Spark job.
+
+The points of still larger athletes are dealt into blocks of about ``BLOCK`` points. A
+round is one Spark job over these athletes: every block meets its athlete's current
+centres, finds each point's nearest centre in every model, and returns sums per centre;
+their totals are the next centres. Models whose centres no longer move are finished and
+cost nothing more.
+
+Seeding is k-means++: one pass over the points for each further centre, which is drawn
 with a probability in proportion to the squared distance from those drawn before.
 Draws come from a generator seeded by (seed, athlete, block, start, step), so fitting
 again gives the same clusters. Among starts the lowest within-cluster sum of squares
@@ -22,6 +24,7 @@ lost executor costs at most its blocks and the round at work.
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import groupby
 
 import numpy as np
@@ -34,6 +37,9 @@ from stridelab.session import fresh_path
 #: Points of one athlete that a task handles at once.
 BLOCK = 4096
 
+#: Points of one athlete that a task holds to fit one start.
+WHOLE = 200_000
+
 #: Relative differences up to this size are rounding, which depends on the order of a sum.
 ROUNDING = 1e-9
 
@@ -92,25 +98,27 @@ def _meet(points: DataFrame, centres: DataFrame, work, schema: str) -> DataFrame
 DRAWN = "athlete_id long, n long, start int, cluster int, wait double, c array<double>"
 
 
-def _draw(starts: int, seed: int, step: int, most: int):
-    """Each start's candidate for the next centre within a block, and its rank; all
-    further centres at once where the block is the whole athlete."""
+def _candidate(weight: np.ndarray, seeds: list[int]) -> tuple[int, float]:
+    """A point drawn in proportion to its weight, and its rank among those of other blocks."""
+    # The smallest of exponential draws falls on each point in proportion to its weight.
+    with np.errstate(divide="ignore"):
+        wait = np.random.default_rng(seeds).exponential(size=len(weight)) / weight
+    best = int(wait.argmin())
+    return best, float(wait[best])
+
+
+def _draw(starts: int, seed: int, step: int):
+    """Each start's candidate for the next centre within a block, and its rank."""
     def draw(points: pa.Table, centres: pa.Table) -> pa.Table:
         x, out = _vectors(points), []
         chosen = {start: [r["c"] for r in rows] for (_, start), rows in _models(centres)}
         for start in range(starts if len(x) else 0):
             athlete, block, n = (points[c][0].as_py() for c in ("athlete_id", "block", "n"))
-            taken = list(chosen.get(start, []))
-            for cluster in range(step, most if points["blocks"][0].as_py() == 1 else step + 1):
-                weight = _distances(x, np.array(taken)).min(axis=1) if taken else np.ones(len(x))
-                source = np.random.default_rng([seed, athlete % (1 << 64), block, start, cluster])
-                # The smallest of exponential draws falls on each point in proportion to its weight.
-                with np.errstate(divide="ignore"):
-                    wait = source.exponential(size=len(x)) / weight
-                best = int(wait.argmin())
-                if weight[best] > 0:
-                    out.append((athlete, n, start, cluster, float(wait[best]), x[best]))
-                    taken.append(x[best])
+            taken = chosen.get(start, [])
+            weight = _distances(x, np.array(taken)).min(axis=1) if taken else np.ones(len(x))
+            best, wait = _candidate(weight, [seed, athlete % (1 << 64), block, start, step])
+            if weight[best] > 0:
+                out.append((athlete, n, start, step, wait, x[best]))
         return _table(out, DRAWN)
     return draw
 
@@ -119,14 +127,11 @@ def _seed_centres(points: DataFrame, most: int, starts: int, seed: int) -> DataF
     """Up to ``most`` distinct points of every athlete and start as first centres."""
     chosen = points.sparkSession.createDataFrame([], CENTRES)
     for step in range(most):
-        drawn = (_meet(points, chosen, _draw(starts, seed, step, most), DRAWN)
+        drawn = (_meet(points, chosen, _draw(starts, seed, step), DRAWN)
                  .groupBy("athlete_id", "n", "start", "cluster").agg(F.min_by("c", F.struct("wait", "c")).alias("c"))
                  .select("athlete_id", "n", F.lit(0).alias("k"), "start", "cluster",
                          "c", F.lit(0.0).alias("cost"), F.lit(True).alias("moved")))
         chosen = _stored(chosen.union(drawn), "seeds")
-        points = points.where("blocks > 1")  # the others have all their centres
-        if not step and points.isEmpty():
-            break
     return chosen
 
 
@@ -145,16 +150,69 @@ def _round(x: np.ndarray, c: np.ndarray) -> tuple:
 
 
 def _settle(x: np.ndarray, c: np.ndarray) -> np.ndarray:
-    """Where the centres come to rest, if ``x`` is all of the athlete's points."""
-    while True:
-        _, sizes, sums, far, farthest = _round(x, c)
-        after = np.where(sizes[:, None] > 0, sums / np.maximum(sizes, 1)[:, None], c)
-        lost = np.flatnonzero(sizes == 0)
-        if len(lost) and far > ROUNDING:
-            after[lost[0]] = farthest
-        if (np.abs(after - c) <= ROUNDING * (1 + np.abs(c))).all():
-            return c
-        c = after
+    """Where the centres come to rest, if ``x`` is all of the athlete's points.
+
+    ``c`` is [cluster, dimension], or has one more dimension in front: starts that settle side by side.
+    """
+    settled = c.reshape(-1, *c.shape[-2:]).astype(float)
+    active, (k, dim) = np.arange(len(settled)), c.shape[-2:]
+    while len(active):
+        now = settled[active]
+        distances = np.stack([_distances(x, one) for one in now]) if len(x) > BLOCK else ((x[None, :, None] - now[:, None]) ** 2).sum(axis=3)
+        nearest, least = distances.argmin(axis=2), distances.min(axis=2)
+        owners = nearest + k * np.arange(len(now))[:, None]
+        sizes = np.bincount(owners.ravel(), minlength=len(now) * k).reshape(-1, k, 1)
+        sums = np.stack([np.bincount(owners.ravel(), np.tile(x[:, i], len(now)), len(now) * k) for i in range(dim)], 1).reshape(now.shape)
+        after = np.where(sizes > 0, sums / np.maximum(sizes, 1), now)
+        for i in np.flatnonzero((sizes == 0).any(axis=(1, 2)) & (least.max(axis=1) > ROUNDING)):
+            after[i, np.flatnonzero(sizes[i] == 0)[0]] = x[least[i].argmax()]
+        moved = (np.abs(after - now) > ROUNDING * (1 + np.abs(now))).any(axis=(1, 2))
+        settled[active[moved]] = after[moved]
+        active = active[moved]
+    return settled.reshape(c.shape)
+
+
+def _models_of(x: np.ndarray, athlete: int, ks: list[int], starts: list[int], seed: int):
+    """(k, start, centres, cost of each) of every model, fitted to all points of an athlete."""
+    seeds = []
+    for start in starts:
+        taken, weight = [], np.ones(len(x))
+        for cluster in range(max(ks, default=0)):
+            best, _ = _candidate(weight, [seed, athlete % (1 << 64), 0, start, cluster])
+            if weight[best] <= 0:
+                break
+            distance = _distances(x, x[best][None])[:, 0]
+            weight = np.minimum(weight, distance) if taken else distance
+            taken.append(x[best])
+        seeds.append(taken)
+    for k in ks:
+        first = min(k, *map(len, seeds))
+        for start, c in zip(starts, _settle(x, np.array([taken[:first] for taken in seeds]))):
+            cost, sizes, sums, *_ = _round(x, c)
+            yield k, start, np.where(sizes[:, None] > 0, sums / np.maximum(sizes, 1)[:, None], c), cost
+
+
+def _fit_all(ks: list[int], starts: int, seed: int, cap_by_half: bool):
+    """Fit every model of an athlete and assign the points, within one task."""
+    def fit(points: pa.Table) -> pa.Table:
+        x, models = _vectors(points), {}
+        allowed = [k for k in ks if not cap_by_half or k <= len(x) // 2 - 1]
+        for k, _, c, cost in _models_of(x, points["athlete_id"][0].as_py(), allowed, list(range(starts)), seed):
+            models.setdefault(k, []).append((sum(cost.tolist()), c))
+        return _nearest(points, x, {k: _best(found) for k, found in models.items()})
+    return fit
+
+
+def _fit_start(ks: list[int], seed: int, cap_by_half: bool):
+    """The centres of one start for every k, from all points of an athlete."""
+    def fit(points: pa.Table) -> pa.Table:
+        x = _vectors(points)
+        x = x[np.lexsort((*x.T, points["activity_id"].to_numpy()))]
+        athlete, start = (points[c][0].as_py() for c in ("athlete_id", "start"))
+        allowed = [k for k in ks if not cap_by_half or k <= len(x) // 2 - 1]
+        return _table([(athlete, len(x), k, start, i, own, paid, False) for k, _, c, cost in _models_of(x, athlete, allowed, [start], seed)
+                       for i, (own, paid) in enumerate(zip(c, cost))], CENTRES)
+    return fit
 
 
 def _sum_up(points: pa.Table, centres: pa.Table) -> pa.Table:
@@ -167,25 +225,36 @@ def _sum_up(points: pa.Table, centres: pa.Table) -> pa.Table:
         if not any(r["moved"] for r in rows):  # finished: handed on once
             out += [(*key, r["c"], r["cost"], 0, np.zeros(c.shape[1]), 0.0, r["c"]) for key, r in zip(keys, rows) if first]
         elif len(x):
-            if points["blocks"][0].as_py() == 1:
-                c = _settle(x, c)
             *sums, far, farthest = _round(x, c)
             out += [(*key, own, *rest, far, farthest) for key, own, *rest in zip(keys, c, *sums)]
     return _table(out, SUMS)
 
 
+def _best(models: list[tuple[float, np.ndarray]]) -> np.ndarray:
+    """The centres of the first model with the lowest cost."""
+    lowest = min(cost for cost, _ in models)
+    return next(c for cost, c in models if cost <= lowest * (1 + ROUNDING) + ROUNDING ** 2)
+
+
+def _nearest(points: pa.Table, x: np.ndarray, centres: dict[int, np.ndarray]) -> pa.Table:
+    """Each point's cluster among the centres of every k."""
+    if not len(x) or not centres:
+        return _table([], ASSIGNED)
+    distances = [_distances(x, c) for c in centres.values()]
+    many, flat = len(centres), np.tile(x.ravel(), len(centres))
+    return pa.table({
+        "athlete_id": pa.chunked_array(points["athlete_id"].chunks * many), "activity_id": pa.chunked_array(points["activity_id"].chunks * many),
+        "k": np.repeat(np.array(list(centres), np.int32), len(x)),
+        "cluster": np.concatenate([d.argmin(axis=1) for d in distances]).astype(np.int32),
+        "d": np.concatenate([d.min(axis=1) for d in distances]),
+        "x": pa.ListArray.from_arrays(np.arange(0, len(flat) + 1, x.shape[1], np.int32), flat)})
+
+
 def _assign(points: pa.Table, centres: pa.Table) -> pa.Table:
     """Each point's cluster in the best start of every k."""
-    x, out = _vectors(points), []
-    for k, models in groupby(_models(centres), lambda m: m[0][0]):
-        costs = [(sum(r["cost"] for r in rows), rows) for _, rows in models]
-        lowest = min(cost for cost, _ in costs)
-        rows = next(rows for cost, rows in costs if cost <= lowest * (1 + ROUNDING) + ROUNDING ** 2)
-        if len(x):
-            distances = _distances(x, np.array([r["c"] for r in rows]))
-            out += zip(points["athlete_id"].to_pylist(), points["activity_id"].to_pylist(), [k] * len(x),
-                       distances.argmin(axis=1), distances.min(axis=1), x)
-    return _table(out, ASSIGNED)
+    best = {k: _best([(sum(r["cost"] for r in rows), np.array([r["c"] for r in rows])) for _, rows in models])
+            for k, models in groupby(_models(centres), lambda m: m[0][0])}
+    return _nearest(points, _vectors(points), best)
 
 
 def fit_assign(points: DataFrame, ks: list[int], dim: int, starts: int = 10, seed: int = 42,
@@ -206,6 +275,23 @@ def fit_assign(points: DataFrame, ks: list[int], dim: int, starts: int = 10, see
     tasks = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     points = (points.join(counts, "athlete_id", "left").withColumn("blocks", blocks).withColumn("block", block)
               .repartition(tasks, "athlete_id", "block").sortWithinPartitions("athlete_id", "block", "activity_id", "x").persist())
+    small = points.where("blocks = 1").groupBy("athlete_id", "block").applyInArrow(_fit_all(ks, starts, seed, cap_by_half), ASSIGNED)
+    larger = points.where(F.col("blocks") > 1)
+    medium, large = larger.where(F.col("n") <= WHOLE), larger.where(F.col("n") > WHOLE)
+    found = [small]
+    if not medium.isEmpty():
+        every = medium.select("athlete_id", "activity_id", "x", F.explode(F.sequence(F.lit(0), F.lit(starts - 1))).alias("start"))
+        centres = every.groupBy("athlete_id", "start").applyInArrow(_fit_start(ks, seed, cap_by_half), CENTRES)
+        found.append(_meet(medium, _stored(centres, "centres"), _assign, ASSIGNED))
+    if not large.isEmpty():
+        found.append(_meet(large, _fit_in_rounds(large, ks, dim, starts, seed, cap_by_half), _assign, ASSIGNED))
+    assigned = _stored(reduce(DataFrame.union, found), "assigned")
+    points.unpersist()
+    return assigned
+
+
+def _fit_in_rounds(points: DataFrame, ks: list[int], dim: int, starts: int, seed: int, cap_by_half: bool) -> DataFrame:
+    """The centres of every model of athletes whose points are in several blocks."""
     allowed = F.col("k") <= F.floor(F.col("n") / 2) - 1 if cap_by_half else F.lit(True)
     centres = (_seed_centres(points, max(ks), starts, seed)
                .withColumn("k", F.explode(F.array(*[F.lit(k) for k in ks])))
@@ -222,9 +308,7 @@ def fit_assign(points: DataFrame, ks: list[int], dim: int, starts: int = 10, see
         centres = _stored(totals.withColumn("next", after).select(
             "athlete_id", "n", "k", "start", "cluster", F.col("next").alias("c"), "cost", moved.alias("moved")), "centres")
         if centres.where("moved").isEmpty():
-            assigned = _stored(_meet(points, centres, _assign, ASSIGNED), "assigned")
-            points.unpersist()
-            return assigned
+            return centres
 
 
 def silhouette(assigned: DataFrame, dim: int) -> DataFrame:
