@@ -20,7 +20,8 @@ from stridelab.session import fresh_path
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without text in any of the corpus's languages."""
+    """Identify the language of every document's words; drop documents without text that
+    reads like any of the corpus's languages."""
     return docs.where(in_known_language(docs, "text"))
 
 

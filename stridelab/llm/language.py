@@ -151,13 +151,15 @@ def train_language(texts: pa.Array, langs: np.ndarray, epochs: int = 3, batch: i
 class KnownLanguages:
     """Tells texts in a learned language from all others.
 
-    The labels above only compare the learned languages with each other, so they also
-    give foreign text a language. Here a word's fit is how common its features are in a
-    language, in standard deviations from that language's own words, for the language that
-    it fits best. A text's fit is the mean of its distinct words'. Words with digits don't
-    count, and a long run of letters, as in scripts without spaces, counts as several words.
+    The random field names the language of every word, but compares the learned languages
+    with each other only, so it gives foreign text a language too. A word's fit checks the
+    name: it is how common the word's features are in that language, in standard deviations
+    from the language's own words. A text's fit is the mean of its distinct words'. Words with
+    digits don't count, and a long run of letters, as in scripts without spaces, counts as
+    several words.
     """
 
+    language: LanguageModel  # has learned from texts in lower case
     shares: np.ndarray  # logarithm of each feature's share in a language: [bucket, label]
     centre: np.ndarray
     spread: np.ndarray
@@ -167,13 +169,16 @@ class KnownLanguages:
 
     def fits(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Each text's fit and the number of words it rests on."""
-        words = Words(pc.utf8_lower(texts), ALPHANUMERIC)
+        words, chances = self.language.word_probabilities(pc.utf8_lower(texts))
         where, which = words.distinct()
         counts = _plain(words, where) * -(-(words.ends - words.starts)[where] // WORD_BYTES)
-        fit = ((_word_fits(self.shares, words, where) - self.centre) / self.spread).max(1)
-        owners, which = np.divmod(np.unique(words.owners * max(len(where), 1) + which), max(len(where), 1))
-        many = np.bincount(owners, counts[which], len(texts))
-        return np.bincount(owners, (fit * counts)[which], len(texts)) / np.maximum(many, 1), many
+        fit = (_word_fits(self.shares, words, where) - self.centre) / self.spread
+        # A word counts once for every language it has in a text.
+        labelled = which * fit.shape[1] + chances.argmax(1)
+        owners, labelled = np.divmod(np.unique(words.owners * max(fit.size, 1) + labelled), max(fit.size, 1))
+        counts = counts.repeat(fit.shape[1])[labelled]
+        many = np.bincount(owners, counts, len(texts))
+        return np.bincount(owners, fit.ravel()[labelled] * counts, len(texts)) / np.maximum(many, 1), many
 
     def limit(self, many: np.ndarray) -> np.ndarray:
         """The lowest fit of a text in a learned language; short texts vary more."""
@@ -212,7 +217,8 @@ def learn_known_languages(texts: pa.Array, langs: np.ndarray) -> KnownLanguages
     shares = np.log(found / found.sum(0))
     fit, total = _word_fits(shares, words, where), np.maximum(often.sum(0), 1)
     centre = (fit * often).sum(0) / total
-    model = KnownLanguages(shares, centre, np.sqrt(((fit - centre) ** 2 * often).sum(0) / total) + 1e-3)
+    language = train_language(pc.utf8_lower(texts), langs)
+    model = KnownLanguages(language, shares, centre, np.sqrt(((fit - centre) ** 2 * often).sum(0) / total) + 1e-3)
     fit, many = model.fits(texts.take(pa.array(others)))
     fit, many = fit[many > 0], many[many > 0]
     if len(fit):
@@ -242,6 +248,7 @@ def fit_language(documents: DataFrame, per_language: int = 500) -> LanguageModel
 def in_known_language(documents: DataFrame, text: str, per_language: int = 500) -> Column:
     """Whether a text is in one of the languages that ``documents`` are labelled with.
 
+    Each word is given a language, and the text has to read like the languages of its words.
     False for texts that are null or have no word of letters, and when there are no labels.
     """
     model = train_in_task(labelled_texts(documents, per_language), lambda rows: learn_known_languages(*_texts_and_languages(rows)))

@@ -214,6 +214,15 @@ def test_corpus_keeps_only_languages_it_is_labelled_with(spark, odd_rows):
     assert kept == {r[0] for r in clean}
 
 
+def test_a_text_has_to_read_like_the_language_identified():
+    rng = random.Random(11)
+    texts = pa.array([prose(rng, 40, [w + ("ing", "heit")[i % 2] for w in VOCABULARY]) for i in range(200)])
+    model = language.learn_known_languages(texts, np.array(["en", "de"] * 100))
+    assert model.known(texts).to_pylist() == [True] * 200
+    model.language.weights = model.language.weights[:, ::-1]  # takes each language for the other
+    assert model.known(texts).to_pylist() == [False] * 200
+
+
 def test_corpus_drops_copies_that_are_80_percent_similar(spark):
     words = prose(random.Random(11), 104).split()  # 100 shingles
     near, far = (" ".join(words[:-n] + [f"new{i}" for i in range(n)]) for n in (10, 13))  # 90 of 110 and 87 of 113 are shared
