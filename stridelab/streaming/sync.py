@@ -49,8 +49,10 @@ def _not_older(store: str, batch: DataFrame, feed: str, keys: list[str], path: s
 def _originals(original: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that a table first had for some keys; a key without any is marked as gone."""
     key = keys.columns[0]
-    back = original.join(keys, key, "left_semi").withColumn("is_live", F.lit(True))
-    return back.unionByName(keys.join(original, key, "left_anti").withColumn("is_live", F.lit(False)), allowMissingColumns=True)
+    found = original.join(keys, key, "left_semi")
+    # Compared with the rows found, not with the whole table, which no task could hold.
+    gone = keys.join(found.select(key).distinct(), key, "left_anti")
+    return found.withColumn("is_live", F.lit(True)).unionByName(gone.withColumn("is_live", F.lit(False)), allowMissingColumns=True)
 
 
 def _with_originals(rows: DataFrame, original: DataFrame, keys: DataFrame) -> DataFrame:
