@@ -121,3 +121,11 @@ def test_intent_stream_is_split_independent_with_differing_copies(spark, odd, tm
         out = intent.flag_messages(spark, source, str(tmp_path / f"cp-{parts}-{reverse}"),
                                    max_files_per_trigger=1)
         assert _rows(out, cols) == _rows(expected, cols)
+
+
+def test_original_rows_are_looked_up_without_holding_the_table(spark):
+    original = spark.createDataFrame([(1, "a"), (1, "b"), (2, "c")], "activity_id long, name string")
+    rows = sync._originals(original, spark.createDataFrame([(1,), (3,)], "activity_id long"))
+    assert sorted(map(tuple, rows.collect()), key=str) == [(1, "a", True), (1, "b", True), (3, None, False)]
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    assert "LeftSemi" in plan[plan.index("LeftAnti"):]  # missing keys are told from the rows found
