@@ -48,13 +48,15 @@ def _sorted_quantiles(df: DataFrame, keys: list[str], columns: dict[str, str], p
     lists = df.groupBy(*keys).agg(*[F.sort_array(F.collect_list(F.when(~F.isnan(v), v))).alias(name)
                                     for name, v in zip(columns, values)])
 
-    def at(ordered: Column, prob: float) -> Column:
-        place = (F.size(ordered) - 1) * F.lit(float(prob))
+    def at(ordered: Column, prob: Column) -> Column:
+        place = (F.size(ordered) - 1) * prob
         lower, upper = (F.get(ordered, f(place).cast("int")) for f in (F.floor, F.ceil))
         return lower + (place - F.floor(place)) * (upper - lower)
 
-    return lists.select(*keys, *[F.when(F.size(name) > 0, F.array(*[at(F.col(name), p) for p in probs])).alias(name)
-                                 for name in columns])
+    # One expression for all columns and quantiles: written out for each, planning takes longer than sorting.
+    places = F.array(*[F.lit(float(p)) for p in probs])
+    every = lists.select(*keys, F.transform(F.array(*columns), lambda x: F.when(F.size(x) > 0, F.transform(places, lambda p: at(x, p)))).alias("found"))
+    return every.select(*keys, *[F.col("found")[i].alias(name) for i, name in enumerate(columns)])
 
 
 def exact_quantiles(df: DataFrame, keys: list[str], value: str, probs: list[float],

@@ -8,13 +8,15 @@ writes only new folders, so a failed day leaves the store as it was and can run
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stridelab import schemas
+from stridelab.operators.merge import stamp
 from stridelab.plans import classify, sync
-from stridelab.sources.tables import changes_of, complete_folders, current_parts, load_table, open_store, path_exists, publish, split_json_feed
+from stridelab.sources.tables import complete_folders, current_parts, load_table, open_store, path_exists, publish_more, split_json_feed
 from stridelab.session import fresh_path
 
 FEEDS = ["activity_feed", "stream_payloads", "weather_payloads", "wearable_feed"]
@@ -41,8 +43,11 @@ def landed_days(spark: SparkSession, landing: str) -> list[dt.date]:
     return sorted({dt.date.fromisoformat(f.rsplit("=", 1)[1]) for f in folders})
 
 
-def sync_day(spark: SparkSession, store: str, landing: str, day: dt.date, as_of: dt.date) -> tuple:
-    """Apply one day's landed feeds to the store, relabel its runs and report the changes."""
+def sync_feeds(spark: SparkSession, store: str, landing: str, day: dt.date, as_of: dt.date) -> tuple:
+    """Apply one day's landed feeds to the store and report the changes.
+
+    Samples and wearable records need nothing from the runs, so they are synced beside them.
+    """
 
     def feed(name: str) -> DataFrame:
         path = f"{landing}/{name}/sync_date={day}"
@@ -51,19 +56,31 @@ def sync_day(spark: SparkSession, store: str, landing: str, day: dt.date, as_of:
         rows, bad, n_bad = split_json_feed(spark, path, name)
         if n_bad:
             bad.withColumn("sync_date", F.lit(day)).write.parquet(folder := fresh_path(spark, REJECTED))
-            earlier = current_parts(spark, store, REJECTED)
-            publish(spark, store, {REJECTED: earlier | {len(earlier): folder}})
+            publish_more(spark, store, REJECTED, folder)
         return rows
 
-    now = dt.datetime.combine(day, dt.time()) + dt.timedelta(days=1)
-    runs = sync.store_runs(spark, store, feed("activity_feed"), now)
-    samples = sync.store_samples(spark, store, feed("stream_payloads"))
-    weather = sync.store_weather(spark, store, feed("weather_payloads"))
-    wearable = sync.store_wearable(spark, store, feed("wearable_feed"), as_of)
-    publish(spark, store, {"run_types": {None: classify.write_labels(spark, store, now)}, changes_of("run_types"): {}})
-    labelled = classify.classify_runs(spark, store).count()
-    return (day, runs["activities_pulled"], runs["runs_new"], runs["runs_updated"], samples["activities_replaced"],
-            weather["weather_inserted"], weather["weather_updated"], sum(wearable.values()), labelled)
+    with ThreadPoolExecutor(2) as beside:
+        samples = beside.submit(lambda: sync.store_samples(spark, store, feed("stream_payloads")))
+        wearable = beside.submit(lambda: sync.store_wearable(spark, store, feed("wearable_feed"), as_of))
+        runs = sync.store_runs(spark, store, feed("activity_feed"), _end_of(day))
+        weather = sync.store_weather(spark, store, feed("weather_payloads"))
+    return (day, runs["activities_pulled"], runs["runs_new"], runs["runs_updated"], samples.result()["activities_replaced"],
+            weather["weather_inserted"], weather["weather_updated"], sum(wearable.result().values()))
+
+
+def _end_of(day: dt.date) -> dt.datetime:
+    return dt.datetime.combine(day, dt.time()) + dt.timedelta(days=1)
+
+
+def relabel(spark: SparkSession, store: str, tables: str, day: dt.date) -> int:
+    """Classify every run of ``tables``, a store as a day's sync left it, and publish the labels to ``store``: runs labelled."""
+    labels = stamp(classify.classify_runs(spark, tables), "classified_at", _end_of(day))
+    return sync.store_changes(spark, store, "labels", {"run_types": (labels, {"runs_labelled": F.count("*")})})["runs_labelled"]
+
+
+def sync_day(spark: SparkSession, store: str, landing: str, day: dt.date, as_of: dt.date) -> tuple:
+    """Apply one day's landed feeds to the store, relabel its runs and report the changes."""
+    return (*sync_feeds(spark, store, landing, day, as_of), relabel(spark, store, store, day))
 
 
 def rejected_lines(spark: SparkSession, store: str) -> DataFrame:
@@ -73,7 +90,15 @@ def rejected_lines(spark: SparkSession, store: str) -> DataFrame:
 
 
 def daily_refresh(spark: SparkSession, root: str, as_of: dt.date = dt.date(2025, 6, 1)) -> DataFrame:
-    """Sync the landed feeds day by day and report what each day changed."""
+    """Sync the landed feeds day by day and report what each day changed.
+
+    No sync reads the labels, so a day's runs are classified while the next day is synced.
+    """
     store = open_store(spark, root, sync.STORED)
     landing = land_by_day(spark, {name: load_table(spark, root, name) for name in FEEDS})
-    return spark.createDataFrame([sync_day(spark, store, landing, day, as_of) for day in landed_days(spark, landing)], REPORT)
+    days = []
+    with ThreadPoolExecutor(1) as labeller:  # one day's labels after the other's
+        for day in landed_days(spark, landing):
+            changes = sync_feeds(spark, store, landing, day, as_of)
+            days.append((changes, labeller.submit(relabel, spark, store, open_store(spark, store, sync.STORED), day)))
+    return spark.createDataFrame([(*changes, labelled.result()) for changes, labelled in days], REPORT)

@@ -27,7 +27,7 @@ from stridelab import schemas
 from stridelab.operators import ingest
 from stridelab.operators.merge import latest_per_key
 from stridelab.plans.sync import STORED, store_changes
-from stridelab.sources.tables import complete_folders, current_parts, load_table, open_store, publish
+from stridelab.sources.tables import complete_folders, current_parts, load_table, open_store, publish_more
 from stridelab.streaming.landing import attempt_path, feed_source, new_checkpoint, processing_time, read_feed_stream, run_until_drained
 
 DEFAULT_AS_OF = dt.date(2025, 6, 1)
@@ -93,8 +93,7 @@ def _keep_hours(root: str, store: str, batch: DataFrame, path: str) -> None:
     """Store the hourly readings of a batch beside the earlier ones."""
     spark = batch.sparkSession
     ingest.explode_weather_hourly(batch).write.parquet(path)
-    earlier = current_parts(spark, store, HOURS)
-    publish(spark, store, {HOURS: earlier | {len(earlier): path}})
+    publish_more(spark, store, HOURS, path)
 
 
 def _refill_weather(spark: SparkSession, root: str, store: str) -> None:

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import functions as F
 
 from stridelab.operators import ingest
-from stridelab.plans import refresh, sync
+from stridelab.plans import classify, refresh, sync
 from stridelab.session import fresh_path
 from stridelab.sources.tables import current_parts, load_table, open_store, publish, replace_in_buckets
 
@@ -54,3 +55,27 @@ def test_unreadable_lines_are_found_after_a_sync(spark, data_dir, tmp_path):
     report = refresh.sync_day(spark, store, str(tmp_path), day, day)
     assert report[:3] == (day, 2, 1)
     assert sorted(tuple(r) for r in refresh.rejected_lines(spark, store).collect()) == sorted(("activity_feed", x, day) for x in lines[1:])
+
+
+def test_steps_side_by_side_keep_each_others_tables(spark):
+    store, names = fresh_path(spark, "store"), [f"table{i}" for i in range(4)]
+    with ThreadPoolExecutor(4) as pool:
+        list(pool.map(lambda name: publish(spark, store, {name: {None: f"/{name}"}}), names))
+    assert [current_parts(spark, store, name) for name in names] == [{None: f"/{name}"} for name in names]
+
+
+def test_a_version_is_read_once(spark, data_dir):
+    store, context = open_store(spark, f"{data_dir}/sf0.001", sync.STORED), spark.sparkContext
+    parts = current_parts(spark, store, "runs")
+    context.setJobGroup("read again", "the same version")
+    assert current_parts(spark, store, "runs") == parts
+    assert not context.statusTracker().getJobIdsForGroup("read again")
+    context.setLocalProperty("spark.jobGroup.id", None)
+
+
+def test_every_run_gets_a_new_label(spark, data_dir):
+    store, day = open_store(spark, f"{data_dir}/sf0.001", sync.STORED), dt.date(2025, 5, 31)
+    labelled = refresh.relabel(spark, store, open_store(spark, store, sync.STORED), day)
+    expected = {(r.activity_id, r.run_type) for r in classify.classify_runs(spark, store).collect()}
+    new = load_table(spark, store, "run_types").filter(F.to_date("classified_at") == dt.date(2025, 6, 1)).collect()
+    assert {(r.activity_id, r.run_type) for r in new} == expected and len(new) == labelled
