@@ -25,9 +25,9 @@ from pyspark.sql import functions as F
 
 from stridelab import schemas
 from stridelab.operators import ingest
-from stridelab.operators.merge import latest_per_key
+from stridelab.operators.merge import latest_per_key, upsert
 from stridelab.plans.sync import STORED, store_changes
-from stridelab.sources.tables import complete_folders, current_parts, load_table, open_store, publish_more
+from stridelab.sources.tables import complete_folders, current_parts, load_table, open_store, publish_more, write_new_version
 from stridelab.streaming.landing import attempt_path, feed_source, new_checkpoint, processing_time, read_feed_stream, run_until_drained
 
 DEFAULT_AS_OF = dt.date(2025, 6, 1)
@@ -97,13 +97,17 @@ def _keep_hours(root: str, store: str, batch: DataFrame, path: str) -> None:
 
 
 def _refill_weather(spark: SparkSession, root: str, store: str) -> None:
-    """Bring the weather up to date with the runs and readings so far; only rows that differ are written."""
+    """Bring the weather up to date with the runs and readings so far; only rows that differ are written.
+
+    The backlog and its fills are stored in between, so that no task holds the keys of every step at once.
+    """
     folders = current_parts(spark, store, HOURS).values()
     if not folders:
         return
     original, stored = load_table(spark, root, "weather_by_run"), load_table(spark, store, "weather_by_run")
-    backlog = ingest.weather_backlog(load_table(spark, store, "runs"), original)
-    due = ingest.fill_weather(original, backlog, ingest.match_weather_hour(backlog, spark.read.parquet(*folders)))
+    backlog = write_new_version(ingest.weather_backlog(load_table(spark, store, "runs"), original), "weather_backlog")
+    fills = ingest.weather_fills(original, backlog, ingest.match_weather_hour(backlog, spark.read.parquet(*folders)))
+    due = upsert(original, write_new_version(fills, "weather_fills"), ["activity_id"])
     before = stored.select("activity_id", F.struct(*stored.columns).alias("before"))
     changed = due.join(before, "activity_id", "left").filter(~F.struct(*stored.columns).eqNullSafe(F.col("before"))).drop("before")
     gone = stored.join(due, "activity_id", "left_anti").select("activity_id")

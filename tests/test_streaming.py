@@ -129,3 +129,15 @@ def test_original_rows_are_looked_up_without_holding_the_table(spark):
     assert sorted(map(tuple, rows.collect()), key=str) == [(1, "a", True), (1, "b", True), (3, None, False)]
     plan = rows._jdf.queryExecution().optimizedPlan().toString()
     assert "LeftSemi" in plan[plan.index("LeftAnti"):]  # missing keys are told from the rows found
+
+
+def test_weather_changes_hold_no_readings(spark, sf001, monkeypatch):
+    plans, store_changes = {}, sync.store_changes
+
+    def watched(spark, store, step, changes, **known):
+        plans[step] = "".join(rows._jdf.queryExecution().optimizedPlan().toString() for rows, _ in changes.values())
+        return store_changes(spark, store, step, changes, **known)
+
+    monkeypatch.setattr(sync, "store_changes", watched)
+    sync.incremental_sync(spark, sf001)
+    assert "temp_c" in plans["weather"] and "fetched_at" not in plans["weather"]
