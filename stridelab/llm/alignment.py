@@ -18,10 +18,13 @@ others are joined by a shuffle.
 from __future__ import annotations
 
 import functools
+import gc
 import hashlib
 import os
 import re
-from itertools import chain
+from collections.abc import Iterator
+from contextlib import contextmanager
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -68,12 +71,32 @@ def token_ends(starts: np.ndarray, begins: np.ndarray, ends: np.ndarray, lengths
     return np.where((begins == ends) | (following < ends), np.cumsum(lengths), starts[ends])
 
 
+class Rows(dict):
+    """Numbers words in the order in which they are first asked for."""
+
+    def __missing__(self, word: str) -> int:
+        self[word] = row = len(self)
+        return row
+
+
+@contextmanager
+def no_collector() -> Iterator[None]:
+    """Encoding makes many small lists, which the collector of cycles would visit again and again in vain."""
+    running = gc.isenabled()
+    gc.disable()
+    try:
+        yield
+    finally:
+        if running:
+            gc.enable()
+
+
 class Aligner:
     """Both tokenizers, and the words aligned so far.
 
-    ``known`` gives a word's row in the other fields: ``totals`` (tokens of both sides,
-    groups and links), ``texts`` (its groups, as ``a1,a2|b1;a3|b2;``) and ``links``,
-    from ``first`` on. A word that a tokenizer doesn't give back exactly has row -1.
+    ``known`` gives a word's row in the other fields: ``exact`` (whether both tokenizers
+    give the word back), ``totals`` (tokens of both sides, groups and links), ``texts``
+    (its groups, as ``a1,a2|b1;a3|b2;``) and ``links``, from ``first`` on.
     """
 
     def __init__(self, byte_level: bytes, pieces: bytes) -> None:
@@ -93,35 +116,32 @@ class Aligner:
             raise ValueError("a token that runs over the end of a word can't be aligned word by word")
         # Every id as text, followed by what separates it from the next one.
         self.a_texts, self.b_texts = (np.array([[f"{i},", f"{i}{end}"] for i in range(len(x))], object) for x, end in ((self.a_bytes, "|"), (self.b_bytes, ";")))
+        self.a_sizes, self.b_sizes = (np.array([len(x) for x in own]) for own in (self.a_bytes, self.b_bytes))
         self.forget()
 
     def forget(self) -> None:
-        self.known: dict[str, int] = {}
+        self.known = Rows()
         self.texts: list[str] = []
-        self.totals, self.first, self.links = np.zeros((0, 4), np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.exact, self.totals = np.zeros(0, bool), np.zeros((0, 4), np.int64)
+        self.first, self.links = np.zeros(0, np.int64), np.zeros(0, np.int64)
 
     def learn(self, words: list[str]) -> None:
-        """Encode and align new words."""
-        coded = zip(words, self.a.encode_batch([f" {x}" for x in words], add_special_tokens=False), self.b.encode(words, return_type="offset_mapping", num_threads=1))
-        exact, data = [], []
-        for word, one, two in coded:
-            whole, a, b = f" {word}".encode(), one.ids, two["ids"]
-            if b"".join([self.a_bytes[x] for x in a]) == whole == b"".join([self.b_bytes[x] for x in b]):
-                self.known[word] = len(self.texts) + len(exact)
-                exact.append((a, one.offsets, b, two["offsets"]))
-                data.append(whole)
-            else:
-                self.known[word] = -1
-        if not exact:
-            return
+        """Encode and align new words, which take the next rows."""
+        one = self.a.encode_batch([f" {x}" for x in words], add_special_tokens=False)
+        two = self.b.encode(words, return_type="offset_mapping", num_threads=1)
+        coded = [[x.ids for x in one], [x.offsets for x in one], [x["ids"] for x in two], [x["offsets"] for x in two]]
+        data = [f" {x}".encode() for x in words]
+        exact = self._given_back(data, coded[0], self.a_bytes) & self._given_back(data, coded[2], self.b_bytes)
+        self.exact = np.concatenate([self.exact, exact])
+        if not exact.all():  # the others count as words without tokens
+            data, *coded = ([x if whole else x[:0] for x, whole in zip(part, exact)] for part in (data, *coded))
         # From here on all words are one text, end to end.
         byte_ends = np.cumsum([len(x) for x in data])
         starts = np.flatnonzero(np.frombuffer(b"".join(data), np.int8) >= -64)  # not inside a character
         word_starts = np.searchsorted(starts, np.append(0, byte_ends[:-1]))
         starts = np.append(starts, byte_ends[-1])
-        a_ids, a_spans, b_ids, b_spans = zip(*exact)
-        a, a_counts, a_ends = self._flat(a_ids, a_spans, self.a_bytes, word_starts, starts)
-        b, b_counts, b_ends = self._flat(b_ids, b_spans, self.b_bytes, word_starts, starts, added=1)
+        a, a_counts, a_ends = self._flat(*coded[:2], self.a_sizes, word_starts, starts)
+        b, b_counts, b_ends = self._flat(*coded[2:], self.b_sizes, word_starts, starts, added=1)
         # Between two neighbouring ends of either side lie one token of each: a link.
         at_a, at_b = np.zeros((2, byte_ends[-1] + 1), bool)
         at_a[a_ends] = at_b[b_ends] = True
@@ -140,25 +160,35 @@ class Aligner:
         self.links = np.concatenate([self.links, links])
 
     @staticmethod
-    def _flat(ids: list, spans: list, tokens: list[bytes], word_starts: np.ndarray, starts: np.ndarray, added: int = 0) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def _given_back(data: list[bytes], ids: list[list[int]], tokens: list[bytes]) -> np.ndarray:
+        """Whether each word's tokens have exactly its bytes."""
+        return np.fromiter((b"".join([tokens[i] for i in x]) == whole for x, whole in zip(ids, data)), bool, len(data))
+
+    @staticmethod
+    def _flat(ids: list, spans: list, sizes: np.ndarray, word_starts: np.ndarray, starts: np.ndarray, added: int = 0) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Ids, tokens of each word and ends in bytes. ``added`` characters in front of a word aren't in its spans."""
         counts = np.array([len(x) for x in ids])
         flat = np.fromiter(chain.from_iterable(ids), np.int64, counts.sum())
         begins, ends = np.fromiter(chain.from_iterable(chain.from_iterable(spans)), np.int64, 2 * len(flat)).reshape(-1, 2).T + np.repeat(word_starts + added, counts)
-        begins[np.cumsum(counts) - counts] -= added
-        return flat, counts, token_ends(starts, begins, ends, np.array([len(tokens[x]) for x in flat.tolist()]))
+        begins[(np.cumsum(counts) - counts)[counts > 0]] -= added
+        return flat, counts, token_ends(starts, begins, ends, sizes[flat])
 
     def align(self, texts: pa.Array) -> pa.Array:
         """An ALIGNMENT of each text; one that is null, empty or not given back exactly has no tokens."""
-        cut = [words_of(x) for x in texts.to_pylist()]
-        rows = [list(map(self.known.get, x)) for x in cut]
-        if new := {x for words, row in zip(cut, rows) if None in row for x, known in zip(words, row) if known is None}:
-            if len(self.known) + len(new) > KNOWN_WORDS:
-                self.forget()
-                new = {x for words in cut for x in words}
-            self.learn(list(new))
-            rows = [list(map(self.known.get, x)) for x in cut]
-        rows = [[] if -1 in x else x for x in rows]
+        with no_collector():
+            return self._align([words_of(x) for x in texts.to_pylist()])
+
+    def _align(self, cut: list[list[str]]) -> pa.Array:
+        before = len(self.known)
+        rows = [list(map(self.known.__getitem__, x)) for x in cut]
+        if before < len(self.known) > KNOWN_WORDS:
+            self.forget()
+            before, rows = 0, [list(map(self.known.__getitem__, x)) for x in cut]
+        if before < len(self.known):
+            self.learn(list(islice(self.known, before, None)))
+        if not self.exact.all():
+            altered = set(np.flatnonzero(~self.exact).tolist())
+            rows = [x if altered.isdisjoint(x) else [] for x in rows]
         digests = [hashlib.sha256("".join([self.texts[i] for i in x])[:-1].encode()).hexdigest() if x else "" for x in rows]
         counts, words = np.array([len(x) for x in rows], np.int64), np.fromiter(chain.from_iterable(rows), np.int64)
         sums = np.cumsum(np.concatenate([np.zeros((1, 4), np.int64), self.totals[words]]), 0)[np.append(0, np.cumsum(counts))]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import hashlib
 import itertools
 import math
@@ -178,3 +179,23 @@ def test_words_known_or_not_give_the_same(monkeypatch):
     monkeypatch.setattr(alignment, "KNOWN_WORDS", 5)
     small = alignment.Aligner(byte_level, pieces)
     assert pa.concat_arrays([small.align(texts[i : i + 1]) for i in range(20)]).equals(whole)
+
+
+def test_aligning_new_words_holds_the_collector_of_cycles_back():
+    aligner, runs = alignment.Aligner(*tokenizer_files()), []
+    texts = pa.array([" ".join(f"{w}{i}" for w in WORDS) for i in range(500)])
+    aligner.align(texts[:1])  # imports what it needs
+    gc.collect()
+    gc.callbacks.append(watch := lambda phase, info: runs.append(phase))
+    try:
+        aligner.align(texts)
+    finally:
+        gc.callbacks.remove(watch)
+    assert runs.count("start") <= 1 and gc.isenabled()  # one may follow at the end
+
+
+def test_words_that_a_tokenizer_alters_leave_other_texts_whole():
+    aligner = alignment.Aligner(*tokenizer_files())
+    first = aligner.align(pa.array(["north", "a▁b", "north a▁b", "south north"])).to_pylist()
+    assert [x["n_a"] > 0 for x in first] == [True, False, False, True]
+    assert aligner.align(pa.array(["a▁b", "south north"])).to_pylist() == first[1::2]
