@@ -24,9 +24,17 @@ from stridelab.llm.words import Words, ranges
 WINDOW, OVERLAP = 32, 8
 WIDTH, HIDDEN = 16, 32
 CLASSES, MEMBERS = 40, 40
+#: Words whose subwords a worker remembers, before it begins anew.
+KNOWN_WORDS = 400_000
+#: Windows whose gradients are taken at once; their intermediate results fit into a core's cache.
+BLOCK = 64
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
+_LOWER = np.arange(256, dtype=np.uint8)
+_LOWER[65:91] = _LOWER[97:123]
+
+
 @functools.lru_cache(1)
 def _encoding(ranks: bytes) -> tuple[Any, np.ndarray]:
     """The tokenizer of a rank file's content, and which of its ids begin with a space."""
@@ -38,14 +46,47 @@ def _encoding(ranks: bytes) -> tuple[Any, np.ndarray]:
     return tiktoken.Encoding("subwords", pat_str=PATTERN, mergeable_ranks=table, special_tokens={}), spaced
 
 
+class Subwords:
+    """The subword ids of the words that a worker has met, by the words' hashes."""
+
+    def __init__(self) -> None:
+        self.rows: dict[int, int] = {}
+        self.ids, self.starts = np.zeros(0, np.int32), np.zeros(1, np.int64)
+
+    def find(self, ranks: bytes, words: Words, where: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        hashes = words.hashes[where].tolist()
+        rows = np.array([self.rows.get(x, -1) for x in hashes], np.int64)
+        new = np.flatnonzero(rows < 0)
+        if len(new):
+            ids, starts = _encode(ranks, words, where[new])
+            rows[new] = np.arange(len(self.rows), len(self.rows) + len(new))
+            self.ids, self.starts = np.append(self.ids, ids.astype(np.int32)), np.append(self.starts[:-1], len(self.ids) + starts)
+            self.rows.update((hashes[i], row) for i, row in zip(new.tolist(), rows[new].tolist()))
+        starts = self.starts[rows]
+        sizes = self.starts[rows + 1] - starts
+        return self.ids[ranges(starts, sizes)].astype(np.int64), np.append(0, np.cumsum(sizes))
+
+
+_met: dict[bytes, Subwords] = {}
+
+
 def subwords(ranks: bytes, words: Words, where: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Subword ids of the given words, end to end, and where each word's begin."""
+    """Subword ids of the given words, all different, end to end, and where each word's begin."""
+    if ranks not in _met or len(_met[ranks].rows) > KNOWN_WORDS:
+        _met.clear()
+        _met[ranks] = Subwords()
+    return _met[ranks].find(ranks, words, where)
+
+
+def _encode(ranks: bytes, words: Words, where: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     encoding, spaced = _encoding(ranks)
-    texts = [f" {words.text(i)}" for i in where.tolist()]
-    ids = encoding.encode_to_numpy("".join(texts)).astype(np.int64) if texts else np.zeros(0, np.int64)
+    sizes = words.ends[where] - words.starts[where]
+    text = np.full(sizes.sum() + len(where), 32, np.uint8)  # a space before every word
+    text[ranges(np.cumsum(sizes + 1) - sizes, sizes)] = _LOWER[words.data[ranges(words.starts[where], sizes)]]
+    ids = encoding.encode_to_numpy(text.tobytes().decode()).astype(np.int64)
     starts = np.flatnonzero(spaced[ids])
-    if len(starts) != len(texts):  # an odd character took a space into another subword
-        parts = [encoding.encode_ordinary(x) for x in texts]
+    if len(starts) != len(where):  # an odd character took a space into another subword
+        parts = [encoding.encode_ordinary(f" {words.text(i)}") for i in where.tolist()]
         ids, starts = np.concatenate(parts).astype(np.int64), np.cumsum([0, *map(len, parts)])[:-1]
     return ids, np.append(starts, len(ids))
 
@@ -64,10 +105,15 @@ def token_stream(ranks: bytes, words: Words, where: np.ndarray, which: np.ndarra
     return stream, bounds
 
 
-def _softmax(x: np.ndarray) -> np.ndarray:
-    x = np.exp(x - x.max(-1, keepdims=True))
-    x /= x.sum(-1, keepdims=True)
-    return x
+def _odds(x: np.ndarray) -> np.ndarray:
+    """Exponentials, in place, of which no row's sum can be zero or too large."""
+    np.clip(x, -60, 60, out=x)
+    return np.exp(x, out=x)
+
+
+def _sums(x: np.ndarray) -> np.ndarray:
+    """The sum of every row; a matrix product takes far less time for short rows."""
+    return x @ np.ones(x.shape[-1], np.float32)
 
 
 @dataclass
@@ -95,56 +141,73 @@ class AttentionModel:
         before = np.where(at == bounds[text][:, None], CLASSES * MEMBERS, slots[at - 1])
         return before, slots[at], present
 
-    def hidden(self, before: np.ndarray) -> tuple[np.ndarray, ...]:
+    def attend(self, before: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Each position's input, its query, key and value side by side, its attention to the
+        positions up to itself, and the mixture of their values."""
         p = self.parameters
-        x = p["tokens"][before] + p["places"]
-        q, k, v = x @ p["query"], x @ p["key"], x @ p["value"]
-        attention = _softmax(q @ k.transpose(0, 2, 1) + _MASK)
-        mixed = attention @ v
-        h = x + mixed @ p["out"]
-        inner = np.maximum(h @ p["up"], 0)
-        return x, q, k, v, attention, mixed, h, inner, h + inner @ p["down"]
-
-    def last_layer(self, before: np.ndarray) -> np.ndarray:
-        """The last of ``hidden``'s results, with sums taken inside matrix products."""
+        x = p["tokens"].take(before, 0)
+        x += p["places"]
+        sides = x.reshape(-1, WIDTH) @ np.concatenate([p["query"], p["key"], p["value"]], 1)
+        q, k, v = _thirds(sides.reshape(*before.shape, -1))
+        attention = _odds(q @ k.transpose(0, 2, 1))
+        attention *= _BEFORE
+        attention /= _sums(attention)[..., None]
+        return x.reshape(-1, WIDTH), sides, attention, (attention @ v).reshape(-1, WIDTH)
+
+    def feed(self, x: np.ndarray, mixed: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The feed-forward layer's input, its inner values and the last layer, which has a column of ones for the biases."""
         p = self.parameters
-        x = p["tokens"][before] + p["places"]
-        values = np.ones((*x.shape[:2], WIDTH + 1), np.float32)
-        values[..., :WIDTH] = x @ p["value"]
-        odds = (x @ p["query"]) @ (x @ p["key"]).transpose(0, 2, 1)
-        np.exp(np.minimum(odds, 60, out=odds), out=odds)
-        odds *= _BEFORE
-        mixed = odds @ values
-        h = x + (mixed[..., :WIDTH] / mixed[..., WIDTH:]) @ p["out"]
+        h = mixed @ p["out"]
+        h += x
         inner = h @ p["up"]
-        return h + np.maximum(inner, 0, out=inner) @ p["down"]
+        np.maximum(inner, 0, out=inner)
+        last = np.ones((len(x), WIDTH + 1), np.float32)
+        np.add(h, inner @ p["down"], out=last[:, :WIDTH])
+        return h, inner, last
 
-    def score(self, stream: np.ndarray, bounds: np.ndarray, batch: int = 512) -> np.ndarray:
+    def outputs(self) -> tuple[np.ndarray, np.ndarray]:
+        """The weights of classes and of their members, with the biases as the last row."""
+        p = self.parameters
+        return np.concatenate([p["classes"], p["class_bias"][None]]), np.concatenate([p["members"], p["member_bias"][:, None]], 1)
+
+    def score(self, stream: np.ndarray, bounds: np.ndarray, batch: int = 128) -> np.ndarray:
         """Log10 probability of each text."""
-        p, slots = self.parameters, self.slot[stream]
+        slots, (classes, members) = self.slot[stream], self.outputs()
         total = np.bincount(np.repeat(np.arange(len(bounds) - 1), np.diff(bounds)), self.rare[stream], len(bounds) - 1)
         first, text, place = self.windows(bounds)
         for i in range(0, len(first), batch):
             part = slice(i, i + batch)
             before, target, present = self.inputs(slots, bounds, first[part], text[part])
             present[:, :OVERLAP] &= (place[part] == 0)[:, None]
-            f = self.last_layer(before)[present]
-            target, owner = target[present], np.repeat(text[part], present.sum(1))
-            order = np.argsort(target // MEMBERS, kind="stable")
-            f, target, owner = f[order], target[order], owner[order]
-            odds = f @ p["classes"] + p["class_bias"]
-            of_class = np.take_along_axis(odds, target[:, None] // MEMBERS, 1)[:, 0] - np.log(np.exp(odds) @ np.ones(odds.shape[1], np.float32))
-            edges = np.searchsorted(target // MEMBERS, np.arange(CLASSES + 1))
-            for c in range(CLASSES):
-                rows = slice(edges[c], edges[c + 1])
-                odds = f[rows] @ p["members"][c] + p["member_bias"][c]
-                of_class[rows] += np.take_along_axis(odds, target[rows, None] % MEMBERS, 1)[:, 0] - np.log(np.exp(odds) @ np.ones(odds.shape[1], np.float32))
-            total += np.bincount(owner, of_class, len(total))
+            x, _, _, mixed = self.attend(before)
+            order, edges = by_class(target.ravel(), np.flatnonzero(present))
+            last, target = self.feed(x[order], mixed[order])[2], target.ravel()[order]
+            of_class, within = last @ classes, member_odds(last, members, edges)
+            at = np.arange(len(order))
+            value = of_class[at, target // MEMBERS] + within[at, target % MEMBERS] - np.log(_sums(_odds(of_class))) - np.log(_sums(_odds(within)))
+            total += np.bincount(text[part][order // WINDOW], value, len(total))
         return total / np.log(10)
 
 
+def _thirds(x: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    return x[..., :WIDTH], x[..., WIDTH : 2 * WIDTH], x[..., 2 * WIDTH :]
+
+
+def by_class(target: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, list[int]]:
+    """The given rows in order of their targets' classes, and where each class begins and ends."""
+    kinds = (target[rows] // MEMBERS).astype(np.uint8)
+    return rows[np.argsort(kinds, kind="stable")], [0, *np.cumsum(np.bincount(kinds, minlength=CLASSES)).tolist()]
+
+
+def member_odds(last: np.ndarray, members: np.ndarray, edges: list[int]) -> np.ndarray:
+    """How each row, in order of classes, rates the members of its class."""
+    within = np.empty((len(last), MEMBERS), np.float32)
+    for weights, a, b in zip(members, edges, edges[1:]):
+        np.matmul(last[a:b], weights, out=within[a:b])
+    return within
+
+
 _BEFORE = np.tri(WINDOW, dtype=np.float32)
-_MASK = np.where(_BEFORE > 0, 0, -1e9).astype(np.float32)
 
 
 def start_attention(counts: np.ndarray) -> AttentionModel:
@@ -176,51 +239,61 @@ class Adam:
 
     def learn(self, before: np.ndarray, target: np.ndarray, present: np.ndarray, rate: float) -> None:
         self.step += 1
-        for name, d in gradients(self.model, before, target, present).items():
+        total, tokens = {}, present.sum()
+        for i in range(0, len(before), BLOCK):
+            part = slice(i, i + BLOCK)
+            for name, d in gradients(self.model, before[part], target[part], present[part], tokens).items():
+                total[name] = total[name] + d if i else d
+        for name, d in total.items():
             self.mean[name] += 0.1 * (d - self.mean[name])
             self.square[name] += 0.01 * (d * d - self.square[name])
             self.model.parameters[name] -= rate * (self.mean[name] / (1 - 0.9**self.step)) / (np.sqrt(self.square[name] / (1 - 0.99**self.step)) + 1e-8)
 
 
-def gradients(model: AttentionModel, before: np.ndarray, target: np.ndarray, present: np.ndarray) -> dict[str, np.ndarray]:
-    """How the mean loss of a batch of windows changes with every parameter."""
-    p = model.parameters
-    x, q, k, v, attention, mixed, h, inner, f = model.hidden(before)
-    n = present.sum()
+def gradients(model: AttentionModel, before: np.ndarray, target: np.ndarray, present: np.ndarray, tokens: int) -> dict[str, np.ndarray]:
+    """How the loss of some windows changes with every parameter, as a share of ``tokens`` tokens' mean loss."""
+    p, (classes, members) = model.parameters, model.outputs()
+    x, sides, attention, mixed = model.attend(before)
+    h, inner, last = model.feed(x, mixed)
+    order, edges = by_class(target.ravel(), np.flatnonzero(present))
+    last, target, at, share = last[order], target.ravel()[order], np.arange(len(order)), np.float32(1 / tokens)
     g = {}
-    off = _softmax(f @ p["classes"] + p["class_bias"])
-    np.put_along_axis(off, target[..., None] // MEMBERS, np.take_along_axis(off, target[..., None] // MEMBERS, 2) - 1, 2)
-    off *= present[..., None] / n
-    flat = f.reshape(-1, WIDTH)
-    g["classes"], g["class_bias"] = flat.T @ off.reshape(-1, CLASSES), off.sum((0, 1))
-    df = (off @ p["classes"].T).reshape(-1, WIDTH)
-    g["members"], g["member_bias"] = np.zeros_like(p["members"]), np.zeros_like(p["member_bias"])
-    kinds, exists = (target // MEMBERS).ravel(), present.ravel()
-    for c in range(CLASSES):
-        rows = np.flatnonzero((kinds == c) & exists)
-        off = _softmax(flat[rows] @ p["members"][c] + p["member_bias"][c])
-        off[np.arange(len(rows)), target.ravel()[rows] % MEMBERS] -= 1
-        off /= n
-        g["members"][c], g["member_bias"][c] = flat[rows].T @ off, off.sum(0)
-        df[rows] += off @ p["members"][c].T
-    df = df.reshape(f.shape)
-    over = lambda a, b: a.reshape(-1, a.shape[-1]).T @ b.reshape(-1, b.shape[-1])
-    g["down"] = over(inner, df)
-    dinner = (df @ p["down"].T) * (inner > 0)
-    g["up"] = over(h, dinner)
-    dh = df + dinner @ p["up"].T
-    g["out"] = over(mixed, dh)
-    dmixed = dh @ p["out"].T
-    dv = attention.transpose(0, 2, 1) @ dmixed
-    da = dmixed @ v.transpose(0, 2, 1)
-    da = attention * (da - (da * attention).sum(-1, keepdims=True))
-    dq, dk = da @ k, da.transpose(0, 2, 1) @ q
-    dx = dh
-    for name, d in (("query", dq), ("key", dk), ("value", dv)):
-        g[name] = over(x, d)
-        dx = dx + d @ p[name].T
-    g["places"] = dx.sum(0)
-    g["tokens"] = np.stack([np.bincount(before.ravel(), dx[..., i].ravel(), len(p["tokens"])) for i in range(WIDTH)], 1).astype(np.float32)
+    off, within = _odds(last @ classes), _odds(member_odds(last, members, edges))
+    for odds, right in ((off, target // MEMBERS), (within, target % MEMBERS)):
+        odds *= (share / _sums(odds))[:, None]
+        odds[at, right] -= share
+    of_classes, of_members, dlast = last.T @ off, np.empty_like(members), np.empty((len(last), WIDTH), np.float32)
+    for weights, change, a, b in zip(p["members"].transpose(0, 2, 1), of_members, edges, edges[1:]):
+        np.matmul(last[a:b].T, within[a:b], out=change)
+        np.matmul(within[a:b], weights, out=dlast[a:b])
+    dlast += off @ p["classes"].T
+    g["classes"], g["class_bias"], g["members"], g["member_bias"] = of_classes[:-1], of_classes[-1], of_members[:, :-1], of_members[:, -1]
+    df = np.zeros_like(x)
+    df[order] = dlast
+    g["down"] = inner.T @ df
+    dinner = df @ p["down"].T
+    dinner *= inner > 0
+    g["up"] = h.T @ dinner
+    dx = dinner @ p["up"].T
+    dx += df
+    g["out"] = mixed.T @ dx
+    dmixed = dx @ p["out"].T
+    q, k, v = _thirds(sides.reshape(*before.shape, -1))
+    dsides = np.empty_like(sides)
+    dq, dk, dv = _thirds(dsides.reshape(*before.shape, -1))
+    np.matmul(attention.transpose(0, 2, 1), dmixed.reshape(v.shape), out=dv)
+    da = dmixed.reshape(v.shape) @ v.transpose(0, 2, 1)
+    da -= _sums(dmixed * mixed).reshape(*before.shape, 1)
+    da *= attention
+    np.matmul(da, k, out=dq)
+    np.matmul(da.transpose(0, 2, 1), q, out=dk)
+    g["query"], g["key"], g["value"] = _thirds(x.T @ dsides)
+    dx += dsides @ np.concatenate([p["query"], p["key"], p["value"]], 1).T
+    g["places"] = dx.reshape(len(before), -1).sum(0).reshape(WINDOW, WIDTH)
+    g["tokens"], order = np.zeros_like(p["tokens"]), np.argsort(before.ravel().astype(np.uint16), kind="stable")
+    token = before.ravel()[order]
+    starts = np.flatnonzero(np.diff(token, prepend=-1))
+    g["tokens"][token[starts]] = np.add.reduceat(dx[order], starts)
     return g
 
 

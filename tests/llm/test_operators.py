@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import os
 import random
 import re
@@ -11,7 +12,7 @@ import pyarrow as pa
 import pytest
 
 import corpus_pipeline
-from stridelab.llm import decontaminate, dedup, language, mixing, neighbours, pages, quality, scoring, threads, toxicity
+from stridelab.llm import attention, decontaminate, dedup, language, mixing, neighbours, pages, quality, scoring, threads, toxicity, words
 
 DOCUMENT = "doc_id long, text string, lang string, source string"
 VOCABULARY = [f"{a}{b}" for a in "bcdfglmnprst" for b in ("ale", "ori", "unt", "eska", "im")]
@@ -203,6 +204,37 @@ def test_texts_outside_the_first_sample_teach_the_model(spark):
     assert got[0] > got[1] + 10 and got[0] > -40
 
 
+def test_subwords_of_known_words_are_remembered(monkeypatch):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], scoring.TOKENIZER), "rb") as file:
+        ranks = file.read()
+    encoding, asked = attention._encoding(ranks)[0], []
+    encode = encoding.encode_to_numpy
+    monkeypatch.setattr(encoding, "encode_to_numpy", lambda text: asked.append(text) or encode(text))
+    want = [encoding.encode_ordinary(f" {x}") for x in ("zyxa", "zyxb\u00e9", "zyxc")]
+    end = len(attention._encoding(ranks)[1]) - 1
+    for texts, ids in ((["Zyxa zyxb\u00e9"], want[:2]), (["zyxb\u00e9 zyxc ZYXA"], [want[1], want[2], want[0]])):
+        found = words.Words(pa.array(texts))
+        stream, bounds = attention.token_stream(ranks, found, *found.distinct())
+        assert stream.tolist() == [*itertools.chain(*ids), end] and bounds.tolist() == [0, len(stream)]
+    assert sorted(" ".join(asked).split()) == ["zyxa", "zyxb\u00e9", "zyxc"]
+
+
+def test_gradients_say_how_the_loss_changes():
+    rng = np.random.default_rng(3)
+    model = attention.start_attention(np.arange(1600, 0, -1))
+    bounds = np.append(0, np.cumsum(rng.integers(1, attention.WINDOW + 1, 90)))
+    stream = rng.integers(0, 1599, bounds[-1])
+    first, text, _ = model.windows(bounds)
+    found = attention.gradients(model, *model.inputs(model.slot[stream], bounds, first, text), len(stream))
+    for name, x in model.parameters.items():
+        way, losses = found[name] / np.linalg.norm(found[name]), []
+        for step in (0.01, -0.01):
+            model.parameters[name] = (x + step * way).astype(np.float32)
+            losses.append(-model.score(stream, bounds).sum() * np.log(10) / len(stream))
+        model.parameters[name] = x
+        assert (losses[0] - losses[1]) / 0.02 == pytest.approx(np.linalg.norm(found[name]), rel=0.05)
+
+
 def test_corpus_keeps_only_languages_it_is_labelled_with(spark, odd_rows):
     rng = random.Random(10)
     one, two = [w + "ing" for w in VOCABULARY], [w + "heit" for w in VOCABULARY]
