@@ -106,8 +106,8 @@ def token_stream(ranks: bytes, words: Words, where: np.ndarray, which: np.ndarra
 
 
 def _odds(x: np.ndarray) -> np.ndarray:
-    """Exponentials, in place, of which no row's sum can be zero or too large."""
-    np.clip(x, -60, 60, out=x)
+    """Exponentials, in place, relative to the largest of each row."""
+    x -= x.max(-1, keepdims=True)
     return np.exp(x, out=x)
 
 
@@ -149,8 +149,7 @@ class AttentionModel:
         x += p["places"]
         sides = x.reshape(-1, WIDTH) @ np.concatenate([p["query"], p["key"], p["value"]], 1)
         q, k, v = _thirds(sides.reshape(*before.shape, -1))
-        attention = _odds(q @ k.transpose(0, 2, 1))
-        attention *= _BEFORE
+        attention = _odds(q @ k.transpose(0, 2, 1) + _MASK)
         attention /= _sums(attention)[..., None]
         return x.reshape(-1, WIDTH), sides, attention, (attention @ v).reshape(-1, WIDTH)
 
@@ -184,6 +183,8 @@ class AttentionModel:
             last, target = self.feed(x[order], mixed[order])[2], target.ravel()[order]
             of_class, within = last @ classes, member_odds(last, members, edges)
             at = np.arange(len(order))
+            for odds in (of_class, within) if len(order) else ():
+                odds -= odds.max(-1, keepdims=True)
             value = of_class[at, target // MEMBERS] + within[at, target % MEMBERS] - np.log(_sums(_odds(of_class))) - np.log(_sums(_odds(within)))
             total += np.bincount(text[part][order // WINDOW], value, len(total))
         return total / np.log(10)
@@ -207,7 +208,7 @@ def member_odds(last: np.ndarray, members: np.ndarray, edges: list[int]) -> np.n
     return within
 
 
-_BEFORE = np.tri(WINDOW, dtype=np.float32)
+_MASK = np.where(np.tri(WINDOW) > 0, 0, -1e9).astype(np.float32)
 
 
 def start_attention(counts: np.ndarray) -> AttentionModel:
