@@ -26,8 +26,6 @@ WIDTH, HIDDEN = 16, 32
 CLASSES, MEMBERS = 40, 40
 #: Words whose subwords a worker remembers, before it begins anew.
 KNOWN_WORDS = 400_000
-#: Windows whose gradients are taken at once; their intermediate results fit into a core's cache.
-BLOCK = 64
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
@@ -47,21 +45,25 @@ def _encoding(ranks: bytes) -> tuple[Any, np.ndarray]:
 
 
 class Subwords:
-    """The subword ids of the words that a worker has met, by the words' hashes."""
+    """The subword ids of the words that a worker has met, by the words' hashes, which are kept in order."""
 
     def __init__(self) -> None:
-        self.rows: dict[int, int] = {}
+        self.hashes, self.rows = np.zeros(0, np.uint64), np.zeros(0, np.int64)
         self.ids, self.starts = np.zeros(0, np.int32), np.zeros(1, np.int64)
 
     def find(self, ranks: bytes, words: Words, where: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        hashes = words.hashes[where].tolist()
-        rows = np.array([self.rows.get(x, -1) for x in hashes], np.int64)
-        new = np.flatnonzero(rows < 0)
+        hashes = words.hashes[where]
+        at = np.searchsorted(self.hashes, hashes)
+        met = np.append(self.hashes, np.uint64(0))[at] == hashes
+        met &= at < len(self.hashes)
+        rows = np.append(self.rows, 0)[at]
+        new = np.flatnonzero(~met)
         if len(new):
+            new = new[np.argsort(hashes[new])]
             ids, starts = _encode(ranks, words, where[new])
             rows[new] = np.arange(len(self.rows), len(self.rows) + len(new))
             self.ids, self.starts = np.append(self.ids, ids.astype(np.int32)), np.append(self.starts[:-1], len(self.ids) + starts)
-            self.rows.update((hashes[i], row) for i, row in zip(new.tolist(), rows[new].tolist()))
+            self.hashes, self.rows = np.insert(self.hashes, at[new], hashes[new]), np.insert(self.rows, at[new], rows[new])
         starts = self.starts[rows]
         sizes = self.starts[rows + 1] - starts
         return self.ids[ranges(starts, sizes)].astype(np.int64), np.append(0, np.cumsum(sizes))
@@ -94,23 +96,33 @@ def _encode(ranks: bytes, words: Words, where: np.ndarray) -> tuple[np.ndarray,
 def token_stream(ranks: bytes, words: Words, where: np.ndarray, which: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each text's subword ids and an end (one past the last id), end to end, and their bounds."""
     ids, starts = subwords(ranks, words, where)
-    end = len(_encoding(ranks)[1]) - 1
+    ids, starts = np.append(ids, len(_encoding(ranks)[1]) - 1), np.append(starts, len(ids) + 1)
+    which = np.insert(which, words.bounds[1:], len(where))  # the end follows a text's words like one more
     sizes = np.diff(starts)[which]
-    lengths = np.bincount(words.owners, sizes, len(words.bounds) - 1).astype(np.int64) + 1
-    bounds = np.append(0, np.cumsum(lengths))
-    stream = np.full(bounds[-1], end)
-    inside = np.ones(bounds[-1], bool)
-    inside[bounds[1:] - 1] = False
-    stream[inside] = ids[ranges(starts[:-1][which], sizes)]
-    return stream, bounds
+    ends = np.cumsum(sizes)
+    return ids[ranges(starts[which], sizes)], np.append(0, ends[words.bounds[1:] + np.arange(len(words.bounds) - 1)])
+
+
+def _bounded(x: np.ndarray) -> bool:
+    """Whether exponentials and their sums are neither zero nor too large."""
+    return not x.size or (x.max() < 60 and x.min() > -60)
 
 
 def _odds(x: np.ndarray) -> np.ndarray:
-    """Exponentials, in place, relative to the largest of each row."""
-    x -= x.max(-1, keepdims=True)
+    """Exponentials, in place; relative to the largest of each row, where they need it."""
+    if not _bounded(x):
+        x -= x.max(-1, keepdims=True)
     return np.exp(x, out=x)
 
 
+def _log_shares(x: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Logarithm of the share that each row's right place has in its odds."""
+    if not _bounded(x):
+        x -= x.max(-1, keepdims=True)
+    own = x[np.arange(len(x)), right]
+    return own - np.log(_sums(np.exp(x, out=x)))
+
+
 def _sums(x: np.ndarray) -> np.ndarray:
     """The sum of every row; a matrix product takes far less time for short rows."""
     return x @ np.ones(x.shape[-1], np.float32)
@@ -125,6 +137,11 @@ class AttentionModel:
     rare: np.ndarray
     parameters: dict[str, np.ndarray]
 
+    def shaped(self, values: np.ndarray) -> dict[str, np.ndarray]:
+        """Parts of ``values`` in the form of the parameters."""
+        parts = np.split(values, np.cumsum([x.size for x in self.parameters.values()])[:-1])
+        return {name: part.reshape(x.shape) for part, (name, x) in zip(parts, self.parameters.items())}
+
     def windows(self, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """First token, text and number of scored tokens' predecessors of every window."""
         step = WINDOW - OVERLAP
@@ -141,16 +158,20 @@ class AttentionModel:
         before = np.where(at == bounds[text][:, None], CLASSES * MEMBERS, slots[at - 1])
         return before, slots[at], present
 
-    def attend(self, before: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Each position's input, its query, key and value side by side, its attention to the
-        positions up to itself, and the mixture of their values."""
+    def attend(self, before: np.ndarray, begin: int = 0) -> tuple[np.ndarray, ...]:
+        """Each position's input, its query, key and value side by side, and from position
+        ``begin`` on its attention to the positions up to itself, and the mixture of their values."""
         p = self.parameters
         x = p["tokens"].take(before, 0)
         x += p["places"]
         sides = x.reshape(-1, WIDTH) @ np.concatenate([p["query"], p["key"], p["value"]], 1)
         q, k, v = _thirds(sides.reshape(*before.shape, -1))
-        attention = _odds(q @ k.transpose(0, 2, 1) + _MASK)
-        attention /= _sums(attention)[..., None]
+        attention = q[:, begin:] @ k.transpose(0, 2, 1)
+        if not _bounded(attention):
+            attention = np.where(_BEFORE[begin:] > 0, attention, -np.inf)
+        attention = _odds(attention)
+        attention *= _BEFORE[begin:]
+        attention *= (1 / _sums(attention))[..., None]
         return x.reshape(-1, WIDTH), sides, attention, (attention @ v).reshape(-1, WIDTH)
 
     def feed(self, x: np.ndarray, mixed: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -174,19 +195,16 @@ class AttentionModel:
         slots, (classes, members) = self.slot[stream], self.outputs()
         total = np.bincount(np.repeat(np.arange(len(bounds) - 1), np.diff(bounds)), self.rare[stream], len(bounds) - 1)
         first, text, place = self.windows(bounds)
-        for i in range(0, len(first), batch):
-            part = slice(i, i + batch)
-            before, target, present = self.inputs(slots, bounds, first[part], text[part])
-            present[:, :OVERLAP] &= (place[part] == 0)[:, None]
-            x, _, _, mixed = self.attend(before)
-            order, edges = by_class(target.ravel(), np.flatnonzero(present))
-            last, target = self.feed(x[order], mixed[order])[2], target.ravel()[order]
-            of_class, within = last @ classes, member_odds(last, members, edges)
-            at = np.arange(len(order))
-            for odds in (of_class, within) if len(order) else ():
-                odds -= odds.max(-1, keepdims=True)
-            value = of_class[at, target // MEMBERS] + within[at, target % MEMBERS] - np.log(_sums(_odds(of_class))) - np.log(_sums(_odds(within)))
-            total += np.bincount(text[part][order // WINDOW], value, len(total))
+        for begin, chosen in ((0, np.flatnonzero(place == 0)), (OVERLAP, np.flatnonzero(place))):
+            for i in range(0, len(chosen), batch):
+                part = chosen[i : i + batch]
+                before, target, present = self.inputs(slots, bounds, first[part], text[part])
+                x, _, _, mixed = self.attend(before, begin)
+                x, target, present = x.reshape(*before.shape, WIDTH)[:, begin:].reshape(-1, WIDTH), target[:, begin:].ravel(), present[:, begin:]
+                order, edges = by_class(target, np.flatnonzero(present))
+                last, target = self.feed(x.take(order, 0), mixed.take(order, 0))[2], target.take(order)
+                value = _log_shares(last @ classes, target // MEMBERS) + _log_shares(member_odds(last, members, edges), target % MEMBERS)
+                total += np.bincount(text[part].take(order // (WINDOW - begin)), value, len(total))
         return total / np.log(10)
 
 
@@ -208,7 +226,7 @@ def member_odds(last: np.ndarray, members: np.ndarray, edges: list[int]) -> np.n
     return within
 
 
-_MASK = np.where(np.tri(WINDOW) > 0, 0, -1e9).astype(np.float32)
+_BEFORE = np.tri(WINDOW, dtype=np.float32)
 
 
 def start_attention(counts: np.ndarray) -> AttentionModel:
@@ -232,23 +250,32 @@ def start_attention(counts: np.ndarray) -> AttentionModel:
 
 
 class Adam:
-    """Changes a model's parameters in place, one batch of windows at a time."""
+    """Changes a model's parameters in place, one batch of windows at a time.
+
+    ``values`` holds all of them, one after another; the model's arrays become parts of it."""
 
     def __init__(self, model: AttentionModel) -> None:
         self.model, self.step = model, 0
-        self.mean, self.square = ({k: np.zeros_like(x) for k, x in model.parameters.items()} for _ in range(2))
+        self.values = np.concatenate([x.ravel() for x in model.parameters.values()])
+        self.mean, self.square = np.zeros_like(self.values), np.zeros_like(self.values)
+        model.parameters = model.shaped(self.values)
 
     def learn(self, before: np.ndarray, target: np.ndarray, present: np.ndarray, rate: float) -> None:
         self.step += 1
-        total, tokens = {}, present.sum()
-        for i in range(0, len(before), BLOCK):
-            part = slice(i, i + BLOCK)
-            for name, d in gradients(self.model, before[part], target[part], present[part], tokens).items():
-                total[name] = total[name] + d if i else d
-        for name, d in total.items():
-            self.mean[name] += 0.1 * (d - self.mean[name])
-            self.square[name] += 0.01 * (d * d - self.square[name])
-            self.model.parameters[name] -= rate * (self.mean[name] / (1 - 0.9**self.step)) / (np.sqrt(self.square[name] / (1 - 0.99**self.step)) + 1e-8)
+        found = gradients(self.model, before, target, present, present.sum())
+        change = np.concatenate([found[name].ravel() for name in self.model.parameters])
+        self.mean *= 0.9
+        self.mean += np.float32(0.1) * change
+        self.square *= 0.99
+        change *= change
+        change *= 0.01
+        self.square += change
+        np.sqrt(self.square, out=change)
+        change *= (1 - 0.99**self.step) ** -0.5
+        change += 1e-8
+        np.divide(self.mean, change, out=change)
+        change *= rate / (1 - 0.9**self.step)
+        self.values -= change
 
 
 def gradients(model: AttentionModel, before: np.ndarray, target: np.ndarray, present: np.ndarray, tokens: int) -> dict[str, np.ndarray]:
@@ -257,20 +284,21 @@ def gradients(model: AttentionModel, before: np.ndarray, target: np.ndarray, pre
     x, sides, attention, mixed = model.attend(before)
     h, inner, last = model.feed(x, mixed)
     order, edges = by_class(target.ravel(), np.flatnonzero(present))
-    last, target, at, share = last[order], target.ravel()[order], np.arange(len(order)), np.float32(1 / tokens)
+    last, target, at, share = last.take(order, 0), target.ravel().take(order), np.arange(len(order)), np.float32(1 / tokens)
     g = {}
     off, within = _odds(last @ classes), _odds(member_odds(last, members, edges))
     for odds, right in ((off, target // MEMBERS), (within, target % MEMBERS)):
         odds *= (share / _sums(odds))[:, None]
         odds[at, right] -= share
-    of_classes, of_members, dlast = last.T @ off, np.empty_like(members), np.empty((len(last), WIDTH), np.float32)
+    of_classes, of_members, dlast = last.T @ off, np.empty_like(members), np.zeros((len(x), WIDTH), np.float32)
     for weights, change, a, b in zip(p["members"].transpose(0, 2, 1), of_members, edges, edges[1:]):
         np.matmul(last[a:b].T, within[a:b], out=change)
         np.matmul(within[a:b], weights, out=dlast[a:b])
-    dlast += off @ p["classes"].T
+    dlast[: len(order)] += off @ p["classes"].T
     g["classes"], g["class_bias"], g["members"], g["member_bias"] = of_classes[:-1], of_classes[-1], of_members[:, :-1], of_members[:, -1]
-    df = np.zeros_like(x)
-    df[order] = dlast
+    back = np.full(len(x), len(x) - 1)  # of positions without a token, whose row is zero
+    back[order] = at
+    df = dlast.take(back, 0)
     g["down"] = inner.T @ df
     dinner = df @ p["down"].T
     dinner *= inner > 0
@@ -292,9 +320,9 @@ def gradients(model: AttentionModel, before: np.ndarray, target: np.ndarray, pre
     dx += dsides @ np.concatenate([p["query"], p["key"], p["value"]], 1).T
     g["places"] = dx.reshape(len(before), -1).sum(0).reshape(WINDOW, WIDTH)
     g["tokens"], order = np.zeros_like(p["tokens"]), np.argsort(before.ravel().astype(np.uint16), kind="stable")
-    token = before.ravel()[order]
+    token = before.ravel().take(order)
     starts = np.flatnonzero(np.diff(token, prepend=-1))
-    g["tokens"][token[starts]] = np.add.reduceat(dx[order], starts)
+    g["tokens"][token[starts]] = np.add.reduceat(dx.take(order, 0), starts)
     return g
 
 

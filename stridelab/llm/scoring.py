@@ -50,8 +50,7 @@ def _learner(model: AttentionModel, ranks: bytes, rate: float):
     """The parameters after learning from a task's texts, times the number of their tokens, which comes first."""
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = AttentionModel(model.slot, model.rare, {k: x.copy() for k, x in model.parameters.items()})
-        adam, tokens = Adam(own), 0
+        adam, tokens = Adam(AttentionModel(model.slot, model.rare, model.parameters)), 0
         for batch in batches:
             for a, b in chunks(batch["text"], CHUNK):
                 words = Words(batch["text"][a:b])
@@ -59,7 +58,7 @@ def _learner(model: AttentionModel, ranks: bytes, rate: float):
                 learn_all(adam, stream, bounds, rate)
                 tokens += len(stream)
         if tokens:
-            values = np.concatenate([[1.0], *(x.ravel() for x in own.parameters.values())]) * tokens
+            values = np.append(1.0, adam.values) * tokens
             yield pa.record_batch({"place": np.arange(len(values)), "value": values})
 
     return learn
@@ -72,10 +71,8 @@ def teach(model: AttentionModel, training: DataFrame, ranks: bytes, tokens: int,
         part = training.where(F.pmod(F.xxhash64(*training.columns, F.lit(2)), F.lit(PASSES)) == i).select("text").coalesce(tasks)
         learned = part.mapInArrow(_learner(model, ranks, rate * (1 - i / PASSES)), "place long, value double")
         sums = learned.groupBy("place").agg(F.sum("value").alias("value")).toArrow().sort_by("place")["value"].to_numpy()
-        at = 1
-        for name, x in model.parameters.items() if len(sums) else ():
-            model.parameters[name] = (sums[at : at + x.size] / sums[0]).reshape(x.shape).astype(np.float32)
-            at += x.size
+        if len(sums):
+            model.parameters = model.shaped((sums[1:] / sums[0]).astype(np.float32))
 
 
 def _scorer(model: AttentionModel, ranks: bytes, known: np.ndarray, logs: np.ndarray):

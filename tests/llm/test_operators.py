@@ -235,6 +235,26 @@ def test_gradients_say_how_the_loss_changes():
         assert (losses[0] - losses[1]) / 0.02 == pytest.approx(np.linalg.norm(found[name]), rel=0.05)
 
 
+def test_only_positions_to_score_are_attended_from():
+    rng = np.random.default_rng(5)
+    model = attention.start_attention(np.arange(1600, 0, -1))
+    before = rng.integers(0, 1600, (3, attention.WINDOW))
+    (*_, weights, mixed), (*_, later, mixed_later) = model.attend(before), model.attend(before, attention.OVERLAP)
+    assert later.shape == (3, attention.WINDOW - attention.OVERLAP, attention.WINDOW)
+    assert later == pytest.approx(weights[:, attention.OVERLAP :], abs=1e-6)
+    assert mixed_later == pytest.approx(mixed.reshape(3, attention.WINDOW, -1)[:, attention.OVERLAP :].reshape(mixed_later.shape), abs=1e-5)
+
+
+def test_scores_stay_right_when_odds_are_large():
+    rng = np.random.default_rng(6)
+    model = attention.start_attention(np.arange(1600, 0, -1))
+    stream, bounds = rng.integers(0, 1599, 500), np.array([0, 3, 3, 90, 500])
+    scores = model.score(stream, bounds)
+    for name in ("class_bias", "member_bias"):
+        model.parameters[name] = model.parameters[name] + np.float32(200)  # alike for all, so no share changes
+    assert model.score(stream, bounds) == pytest.approx(scores, rel=1e-4) and (scores <= 0).all()
+
+
 def test_corpus_keeps_only_languages_it_is_labelled_with(spark, odd_rows):
     rng = random.Random(10)
     one, two = [w + "ing" for w in VOCABULARY], [w + "heit" for w in VOCABULARY]
