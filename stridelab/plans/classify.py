@@ -20,7 +20,7 @@ from stridelab.operators import classify as ops
 from stridelab.operators import kmeans, merge, quantiles, reports, routes, trends
 from stridelab.operators import samples as samples_ops
 from stridelab.operators.samples import stream_features
-from stridelab.sources.tables import derived_table, load_table, write_new_version, write_version
+from stridelab.sources.tables import current_parts, derived_table, load_table, write_new_version, write_version
 
 DEFAULT_NOW = dt.datetime(2025, 6, 1, 0, 0, 0)
 
@@ -28,6 +28,13 @@ DEFAULT_NOW = dt.datetime(2025, 6, 1, 0, 0, 0)
 CODE = (ops, kmeans, quantiles, samples_ops, trends, numbers, times)
 
 
+def sample_statistics(spark: SparkSession, root: str) -> DataFrame:
+    """Statistics of every run's samples: those that a store keeps, else made from the samples."""
+    if current_parts(spark, root, "run_statistics"):
+        return load_table(spark, root, "run_statistics")
+    return stream_features(load_table(spark, root, "run_streams"))
+
+
 def stable_features(spark: SparkSession, root: str,
                     runs: DataFrame | None = None) -> DataFrame:
     """Classifier features written once per version of the input tables.
@@ -43,7 +50,7 @@ def stable_features(spark: SparkSession, root: str,
 
     def build() -> DataFrame:
         since = runs if runs is not None else trends.runs_since(load_table(spark, root, "runs"))
-        base = ops.base_features(since, stream_features(load_table(spark, root, "run_streams")))
+        base = ops.base_features(since, sample_statistics(spark, root))
         cached.append(base.persist(StorageLevel.MEMORY_AND_DISK))
         return ops.derive_and_impute(cached[0])
 

@@ -93,12 +93,15 @@ def daily_refresh(spark: SparkSession, root: str, as_of: dt.date = dt.date(2025,
     """Sync the landed feeds day by day and report what each day changed.
 
     No sync reads the labels, so a day's runs are classified while the next day is synced.
+    The classifier needs statistics of all samples; they are kept in the store, so each day
+    reads the samples that it changed.
     """
     store = open_store(spark, root, sync.STORED)
+    sync.keep_statistics(spark, store)
     landing = land_by_day(spark, {name: load_table(spark, root, name) for name in FEEDS})
     days = []
     with ThreadPoolExecutor(1) as labeller:  # one day's labels after the other's
         for day in landed_days(spark, landing):
             changes = sync_feeds(spark, store, landing, day, as_of)
-            days.append((changes, labeller.submit(relabel, spark, store, open_store(spark, store, sync.STORED), day)))
+            days.append((changes, labeller.submit(relabel, spark, store, open_store(spark, store, [*sync.STORED, "run_statistics"]), day)))
     return spark.createDataFrame([(*changes, labelled.result()) for changes, labelled in days], REPORT)

@@ -7,14 +7,19 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import functions as F
 
+from stridelab import schemas
+from stridelab.operators import classify as classify_ops
 from stridelab.operators import ingest
+from stridelab.operators.samples import stream_features
 from stridelab.plans import classify, refresh, sync
 from stridelab.session import fresh_path
+from stridelab.sources import tables
 from stridelab.sources.tables import current_parts, load_table, open_store, publish, replace_in_buckets
 
 
-def test_each_day_starts_from_the_last(spark, data_dir):
+def test_each_day_starts_from_the_last(spark, data_dir, monkeypatch):
     root = f"{data_dir}/sf0.001"
+    monkeypatch.setattr(classify, "stream_features", None)  # no day goes through all samples again
     days = refresh.daily_refresh(spark, root).orderBy("sync_date").collect()
     feeds = [load_table(spark, root, name).select(F.to_date("fetched_at").alias("day")) for name in refresh.FEEDS]
     assert [r.sync_date for r in days] == sorted({r.day for feed in feeds for r in feed.distinct().collect()})
@@ -79,3 +84,25 @@ def test_every_run_gets_a_new_label(spark, data_dir):
     expected = {(r.activity_id, r.run_type) for r in classify.classify_runs(spark, store).collect()}
     new = load_table(spark, store, "run_types").filter(F.to_date("classified_at") == dt.date(2025, 6, 1)).collect()
     assert {(r.activity_id, r.run_type) for r in new} == expected and len(new) == labelled
+
+
+def test_kept_statistics_follow_the_samples(spark, data_dir, monkeypatch):
+    store = open_store(spark, f"{data_dir}/sf0.001", sync.STORED)
+    sync.keep_statistics(spark, store)
+    runs = load_table(spark, store, "runs")
+    ids = [r.activity_id for r in load_table(spark, store, "run_streams").select("activity_id").distinct().orderBy("activity_id").limit(3).collect()]
+    now, steady = dt.datetime(2025, 5, 31), [3.0] * 20
+
+    def payload(activity, speed, rate=150.0, times=range(20)):
+        return (activity, 1, list(times), [rate] * 20, speed, None, now)
+
+    monkeypatch.setattr(tables, "CHANGES_KEPT", 1)  # the second sync writes the changes into the table
+    # Made-up payloads: new samples, implausible ones, equally late ones, one without an id and an empty one.
+    for rows in ([payload(ids[0], steady), payload(ids[1], [0.0] * 20), payload(None, steady), payload(ids[2], steady, times=[])],
+                 [payload(ids[1], steady, 130.0), payload(ids[1], steady, 170.0), payload(ids[0], [0.0] * 20)]):
+        sync.store_samples(spark, store, spark.createDataFrame(rows, schemas.TABLES["stream_payloads"]))
+        kept = classify.sample_statistics(spark, store)
+        assert not any("run_streams" in path for path in kept.inputFiles())
+        anew = stream_features(load_table(spark, store, "run_streams"))
+        found, expected = (sorted(map(repr, classify_ops.base_features(runs, x).collect())) for x in (kept, anew))
+        assert found == expected
