streaming_sample_replace: look up a few changed runs without shuffling all stored samples

Symptom: replacing the samples of some runs shuffled several times the size of the tables read.
Evidence: with 72 million samples (612 MB) 4,104 MB were shuffled, nearly all in two shuffles of the whole samples table. Spark estimated the changed keys by the size of their samples or payloads, too large to broadcast.
Fix: write the changed keys, and those of unusable payloads, as small lists of their own. Spark joins by their real size and still shuffles if they are many. The original samples are looked up in one scan instead of two.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 429 -> 552 s, shuffle 4.24 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 1.29 -> 1.25 GB, longest task 7 -> 12 s, peak JVM execution memory of a task 68 -> 38 MB; at 6 GB of input CPU 1571 -> 956 s, shuffle 24.64 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 7.70 -> 7.49 GB, longest task 36 -> 16 s, peak JVM execution memory of a task 135 -> 135 MB; with hot keys, at 1 GB of input CPU 355 -> 225 s, shuffle 4.28 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 1.45 -> 1.39 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 68 -> 38 MB.

@@ -175,6 +175,15 @@ MERGE_KEYS = {"runs": "activity_id", "run_streams": "activity_id", "run_statisti
               "run_types": "activity_id", "readiness": "athlete_id", "sleep": "athlete_id", "daily_activity": "athlete_id", "fetches": "fetched"}
 
 
+# Tables with many rows for each key. Beside the rows of a change lies a list of its keys: only by the size of such
+# a list can Spark tell that a few keys don't call for a shuffle of the whole table.
+KEYS_LISTED = {"run_streams"}
+
+
+def _keys_of(change: str) -> str:
+    return f"{change}.keys"
+
+
 def changes_of(name: str) -> str:
     """The name under which a version lists the changes of table ``name``, numbered in order."""
     return f"{name}.changes"
@@ -182,9 +191,14 @@ def changes_of(name: str) -> str:
 
 def _latest_changes(spark: SparkSession, name: str, changes: dict[int, str], schema: T.StructType) -> tuple[DataFrame, DataFrame]:
     """The changed keys, and their rows by the latest change of each."""
-    key, stored = MERGE_KEYS[name], T.StructType([*schema.fields, T.StructField("is_live", T.BooleanType())])
-    rows = reduce(DataFrame.union, (spark.read.schema(stored).parquet(folder).withColumn("turn", F.lit(turn)) for turn, folder in sorted(changes.items())))
-    keys = rows.groupBy(key).agg(F.max("turn").alias("turn"))
+    key = MERGE_KEYS[name]
+
+    def read(folders: dict[int, str], fields: list[T.StructField]) -> DataFrame:
+        return reduce(DataFrame.union, (spark.read.schema(T.StructType(fields)).parquet(folder).withColumn("turn", F.lit(turn)) for turn, folder in sorted(folders.items())))
+
+    rows = read(changes, [*schema.fields, T.StructField("is_live", T.BooleanType())])
+    changed = read({turn: _keys_of(folder) for turn, folder in changes.items()}, [schema[key]]) if name in KEYS_LISTED else rows
+    keys = changed.groupBy(key).agg(F.max("turn").alias("turn"))
     return keys.select(key), rows.join(keys, [key, "turn"], "left_semi").filter("is_live").select(*schema.names)
 
 
@@ -204,6 +218,8 @@ def write_changes(spark: SparkSession, root: str, name: str, rows: DataFrame, sc
     observed = seen.get
     if not observed["rows"]:
         return {}, observed
+    if name in KEYS_LISTED:
+        spark.read.parquet(path).select(MERGE_KEYS[name]).distinct().write.parquet(_keys_of(path))
     changes = changes | {max(changes, default=0) + 1: path}
     if len(changes) <= CHANGES_KEPT:
         return {changes_of(name): changes}, observed

@@ -71,7 +71,10 @@ def _apply_samples(root: str, store: str, batch: DataFrame, path: str) -> None:
     spark = batch.sparkSession
     rows = _not_older(store, batch, "samples", ["activity_id"], path)
     usable = F.coalesce(F.size("time") > 0, F.lit(False))
-    samples = _with_originals(ingest.payload_samples(rows.filter(usable)), load_table(spark, root, "run_streams"), rows.filter(~usable).select("activity_id"))
+    # Stored first: Spark then sees how few keys there are and doesn't shuffle all samples to look them up, and it does so once.
+    unusable = write_new_version(rows.filter(~usable).select("activity_id"), "unusable_payloads")
+    original = write_new_version(load_table(spark, root, "run_streams").join(unusable, "activity_id", "left_semi"), "original_samples")
+    samples = _with_originals(ingest.payload_samples(rows.filter(usable)), original, unusable)
     store_changes(spark, store, "samples", {"run_streams": (samples, {"samples_applied": F.count_if("is_live")}), "fetches": (rows, {})})
 
 

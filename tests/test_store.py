@@ -99,3 +99,19 @@ def test_streams_keep_the_latest_fetch_and_undo_what_it_withdraws(spark, root, t
     assert (runs[1], runs[2], runs[901], len(runs)) == ("new", "stored", "new", 201) and 900 not in runs
     assert (samples[1], samples[2]) == (1, 5) and 900 not in samples
     assert synced() == (runs, samples)
+
+
+def test_a_few_changed_runs_need_no_shuffle_of_all_samples(spark, root, tmp_path):
+    landing, seconds = tmp_path / "landing", list(range(2000))
+    # Made-up payloads: long ones, and empty ones that leave the stored samples.
+    rows = [(i, 1, seconds, [100.0 + (i * k) % 97 for k in seconds], [1 + (i + k) % 89 / 7 for k in seconds], None, at(1)) for i in range(40)]
+    write(spark, landing, "stream_payloads", rows + [(i, 1, [], None, None, None, at(2)) for i in range(5)])
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", 20_000)  # less than the samples' size, more than the keys'
+    try:
+        samples = streaming.replace_samples_from_stream(spark, root, str(landing / "stream_payloads.parquet"), str(tmp_path / "checkpoint"))
+        plan = samples._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+        assert {r.activity_id: r["count"] for r in samples.groupBy("activity_id").count().collect()} == {i: 2000 if i >= 5 else 5 for i in range(40)}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
