op4_nearest_neighbours: rank only candidates that can be among the nearest

Symptom: the search took over a thousand CPU seconds for each GB of vectors, nearly all in Python.
Evidence: 1,162 task seconds a GB, 966 of them in Python (0.02 GB). A profile showed that exact distances and sorting of all candidates took most of it, though ten of them are kept for a query.
Fix: take the vectors in smaller pieces and drop candidates that lie further away than the nearest ones found so far, by a matrix product, before they are measured exactly and sorted. Results are the same.
Effect: at 0.6 GB of input CPU 539 -> 255 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 31 -> 7 s, peak JVM execution memory of a task 73 -> 73 MB; at 6 GB of input CPU 15130 -> 939 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 3.06 -> 3.06 GB, longest task 376 -> 21 s, peak JVM execution memory of a task 75 -> 75 MB; with hot keys, at 0.6 GB of input CPU 319 -> 247 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 22 -> 4 s, peak JVM execution memory of a task 71 -> 71 MB.

@@ -32,6 +32,7 @@ from stridelab.llm.dedup import stored
 PROJECTIONS = 5
 TABLES = 8
 ROWS = 2048
+PIECE = 256
 _MOVES = np.array(list(itertools.product((-1, 0, 1), repeat=PROJECTIONS)))
 
 
@@ -112,13 +113,7 @@ class Scan:
                 sizes = (vectors**2).sum(1)[:, None] + lengths
                 # Products round differently from differences, so the limit has some room.
                 near = (sizes - 2 * vectors @ self.queries.T <= limit + 1e-9 * sizes) & (ids[:, None] != self.ids)
-                rows, query = np.nonzero(near)
-                for i in range(0, len(rows), 50_000):
-                    one, two = rows[i : i + 50_000], query[i : i + 50_000]
-                    distance = np.sqrt(((vectors[one] - self.queries[two]) ** 2).sum(1))
-                    best = nearest(self.k, *(np.concatenate(x) for x in zip(best, (two, distance, ids[one]))))
-                full = np.flatnonzero(np.bincount(best[0], minlength=len(self.ids)) == self.k)
-                limit[full] = best[1][np.searchsorted(best[0], full, "right") - 1] ** 2
+                best = with_pairs(near, ids, vectors, self.queries, self.k, best, limit)
         yield pa.record_batch({"query_id": self.ids[best[0]], "vec_id": best[2], "score": best[1]})
 
 
@@ -141,6 +136,8 @@ class Search:
             visits.append(flat[order])
             owners.append(order // self.visits)
         best = (np.zeros(0, np.int64), np.zeros(0), np.zeros(0, np.int64))  # query, distance, vector
+        lengths = (self.queries**2).sum(1)
+        limit = np.full(len(self.ids), np.inf)  # of the squared distance, once k vectors are known
         for batch in batches:
             for at in range(0, batch.num_rows, ROWS):
                 part = batch.slice(at, ROWS)
@@ -153,12 +150,32 @@ class Search:
                     for u in np.flatnonzero(high > low):
                         candidates[np.ix_(which == u, owners[t][low[u] : high[u]])] = True
                 candidates &= ids[:, None] != self.ids
-                rows, query = np.nonzero(candidates)
-                distance = np.concatenate([np.zeros(0)] + [np.sqrt(((vectors[rows[i : i + 50_000]] - self.queries[query[i : i + 50_000]]) ** 2).sum(1)) for i in range(0, len(rows), 50_000)])
-                best = nearest(self.k, *(np.concatenate(x) for x in zip(best, (query, distance, ids[rows]))))
+                # Most candidates lie further away than the k nearest of the pieces before, and need no exact distance or rank.
+                for first in range(0, len(ids), PIECE):
+                    piece = vectors[first : first + PIECE]
+                    sizes = (piece**2).sum(1)[:, None] + lengths
+                    # Products round differently from differences, so the limit has some room.
+                    further = sizes - 2 * piece @ self.queries.T > limit + 1e-9 * sizes
+                    near = candidates[first : first + PIECE] & ~further
+                    best = with_pairs(near, ids[first : first + PIECE], piece, self.queries, self.k, best, limit)
         yield pa.record_batch({"query_id": self.ids[best[0]], "vec_id": best[2], "score": best[1]})
 
 
+def with_pairs(near: np.ndarray, ids: np.ndarray, vectors: np.ndarray, queries: np.ndarray, k: int, best: tuple[np.ndarray, ...], limit: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The ``k`` nearest vectors of each query among ``best`` and the pairs [vector, query] marked in ``near``.
+
+    ``limit`` is set to the squared distance of the last one of every query that has ``k``.
+    """
+    rows, query = np.nonzero(near)
+    for i in range(0, len(rows), 50_000):
+        one, two = rows[i : i + 50_000], query[i : i + 50_000]
+        distance = np.sqrt(((vectors[one] - queries[two]) ** 2).sum(1))
+        best = nearest(k, *(np.concatenate(x) for x in zip(best, (two, distance, ids[one]))))
+    full = np.flatnonzero(np.bincount(best[0], minlength=len(queries)) == k)
+    limit[full] = best[1][np.searchsorted(best[0], full, "right") - 1] ** 2
+    return best
+
+
 def nearest(k: int, query: np.ndarray, distance: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, ...]:
     """The ``k`` nearest vectors of each query, by query and distance."""
     order = np.lexsort((distance, ids, query))

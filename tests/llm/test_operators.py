@@ -126,6 +126,24 @@ def test_neighbours_are_mostly_the_true_ones(spark):
     assert neighbours.nearest_neighbours(df.limit(0), df.limit(0)).count() == 0
 
 
+def test_search_ranks_few_of_its_candidates(monkeypatch):
+    rng, ranked, rank = np.random.default_rng(1), [], neighbours.nearest
+    vectors = rng.normal(size=(4000, 8))
+    ids = np.concatenate([np.arange(3000), np.arange(1000)])  # a thousand ids come twice, with different vectors
+    asked = vectors[1500:1540]
+    tables = neighbours.Tables(rng.normal(size=(8, neighbours.TABLES * neighbours.PROJECTIONS)), np.full(neighbours.TABLES * neighbours.PROJECTIONS, 0.5), 1000.0)
+    monkeypatch.setattr(neighbours, "nearest", lambda k, query, *rest: ranked.append(len(query)) or rank(k, query, *rest))
+    rows = pa.record_batch({"vec_id": ids, "embedding": pa.array(vectors.tolist())})
+    found = next(neighbours.Search(tables, ids[1500:1540], asked, 1, 10)(iter([rows]))).to_pylist()
+    for i, query in enumerate(range(1500, 1540)):  # the cells are so wide that every vector is a candidate
+        distances = {}
+        for number, distance in zip(ids.tolist(), np.sqrt(((vectors - asked[i]) ** 2).sum(1)).tolist()):
+            distances[number] = min(distance, distances.get(number, np.inf))
+        expected = sorted((distance, number) for number, distance in distances.items() if number != query)[:10]
+        assert [(r["score"], r["vec_id"]) for r in found if r["query_id"] == query] == expected
+    assert sum(ranked) < 4000 * 40 / 4
+
+
 def test_queries_far_from_all_others_have_all_neighbours(spark):
     rng = np.random.default_rng(6)
     vectors = np.concatenate([rng.normal(size=(30, 16)) * 5, np.repeat(rng.normal(size=(20, 16)), 50, 0) + rng.normal(size=(1000, 16)) * 0.001])
